@@ -15,6 +15,15 @@ def column(source: ColumnOrName) -> Column:
     return F.col("`" + source.replace("`", "``") + "`")
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly new column that a later filter will use.
+
+    Spark pushes such a filter below the projection, and so computes the value twice. It does not
+    push a filter through a generator. The result has to be selected as it is.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def lookup(key: ColumnOrName, mapping: Mapping) -> Column:
     """The value that ``mapping`` holds for the key; null for an unknown or null key."""
     key = column(key)

@@ -21,7 +21,8 @@ _READABLE = r"^(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 def parse_time(text: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``, padded or not; null for anything else."""
-    return F.regexp_extract(strip(text), _READABLE, 0).try_cast("timestamp_ntz")
+    stripped = strip(text)
+    return F.when(stripped.rlike(_READABLE), stripped.try_cast("timestamp_ntz"))
 
 
 def parse_date(text: ColumnOrName) -> Column:

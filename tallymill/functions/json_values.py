@@ -23,24 +23,26 @@ def parse_envelope(body: Column, key: str) -> Column:
     The result is null unless the whole body is one well-formed object, and empty if the object
     has no such array. Elements that are not objects become null and keep their position.
     """
-    # Spark's parsers stop after the first value. Inside a wrapper, trailing text is an error.
-    wrapped = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
-    schema = f"body struct<`{key}`: {RECORDS_TYPE}>, whole boolean, rejected string"
+    # Spark's parsers stop after the first value. Inside a wrapper, trailing text shows up as an
+    # error, as a second body, or as a missing end mark.
+    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit('],"ended":true}'))
+    declared = f"bodies array<struct<`{key}`: {RECORDS_TYPE}>>, ended boolean, rejected string"
+    any_object = "struct<bodies: array<map<string, variant>>, ended: boolean>"
 
-    def records(parsed: Column) -> Column:
-        is_object = parsed["whole"] & parsed["body"].isNotNull()
-        return F.when(
-            parsed["rejected"].isNull(),
-            F.when(is_object, F.coalesce(parsed["body"][key], F.array())),
-        ).otherwise(_once(F.try_parse_json(wrapped), irregular_records))
+    def if_whole(parsed: Column, records: Column) -> Column:
+        bodies = parsed["bodies"]
+        one_object = parsed["ended"] & (F.size(bodies) == 1) & F.get(bodies, 0).isNotNull()
+        return F.when(one_object, F.coalesce(records, F.array()))
 
-    def irregular_records(parsed: Column) -> Column:
-        fields = F.try_variant_get(parsed, "$.body", "map<string, variant>")
-        is_object = F.try_variant_get(parsed, "$.whole", "boolean") & fields.isNotNull()
-        found = F.try_variant_get(fields[key], "$", RECORDS_TYPE)
-        return F.when(is_object, F.coalesce(found, F.array()))
+    def irregular(parsed: Column) -> Column:
+        return if_whole(parsed, F.try_variant_get(F.get(parsed["bodies"], 0)[key], "$", RECORDS_TYPE))
 
-    return _once(F.from_json(wrapped, schema, _STRICT_JSON), records)
+    def regular(parsed: Column) -> Column:
+        second_try = _once(F.try_variant_get(F.try_parse_json(wrapped), "$", any_object), irregular)
+        first_try = if_whole(parsed, F.get(parsed["bodies"], 0)[key])
+        return F.when(parsed["rejected"].isNull(), first_try).otherwise(second_try)
+
+    return _once(F.from_json(wrapped, declared, _STRICT_JSON), regular)
 
 
 def is_text(value: Column) -> Column:
@@ -69,7 +71,7 @@ def as_whole_number(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     whole = value.try_cast("long")
     return (
-        F.when(kind == "BIGINT", whole)
+        F.when(kind.isin("BIGINT", "VOID"), whole)
         .when(kind == "DOUBLE", F.when(whole == value.try_cast("double"), whole))
         .otherwise(F.regexp_extract(value.cast("string"), _WHOLE_TEXT, 1).try_cast("long"))
     )

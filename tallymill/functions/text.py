@@ -11,7 +11,11 @@ WHITESPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
 def strip(text: ColumnOrName) -> Column:
     """Text without white space at either end. Spark's own ``trim`` removes only blanks."""
-    return F.btrim(column(text), F.lit(WHITESPACE))
+    text = column(text)
+    # Trimming a set of characters is slow, and needless between two visible ASCII characters.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
 def normalize_name(name: str) -> str:

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import DAY_SECONDS, in_range
+from tallymill.functions.numbers import or_zero
 from tallymill.functions.text import normalize_name
 from tallymill.models.training import train_classifier, with_probability
-from tallymill.operators.activity import login_days
+from tallymill.operators.activity import login_blocks
+from tallymill.operators.day_sets import DaySet
 from tallymill.plans.sales.deals import seconds_to_win, since_first_lead
 from tallymill.plans.sales.events import customer_events
 from tallymill.stages import DEAL_STAGES, ON_HOLD
@@ -35,14 +37,13 @@ def lead_cases(events: DataFrame, logins: DataFrame) -> DataFrame:
             *reached,
         )
     )
-    since_lead = F.datediff("login_date", "lead_date")
     features = [value.cast("double").alias(name) for name, value in _features().items()]
     return (
-        leads.join(login_days(logins), "customer_id", "left")
+        leads.join(login_blocks(logins), "customer_id", "left")
         .groupBy(*leads.columns)
         .agg(
-            F.count_if(since_lead.between(-30, -1)).alias("days_before"),
-            F.count_if(since_lead.between(0, OBSERVED_DAYS)).alias("days_after"),
+            _login_days(-30, -1).alias("days_before"),
+            _login_days(0, OBSERVED_DAYS).alias("days_after"),
         )
         .select("customer_id", "lead_date", "won", *features)
     )
@@ -60,6 +61,12 @@ def score_leads(cases: DataFrame, first: date, last: date, model_path: str) -> D
     return scored.select("customer_id", "lead_date", "won", "win_probability")
 
 
+def _login_days(first: int, last: int) -> Column:
+    """Aggregate: the days with a login, from ``first`` to ``last`` days after the lead."""
+    days = DaySet.stored().since(F.date_add("lead_date", first)).up_to(F.date_add("lead_date", last))
+    return or_zero(F.sum(days.size()))
+
+
 def _features() -> dict[str, Column]:
     return {f"reached_{flag}": F.col(flag) > 0 for flag in _STAGE_FLAGS} | {
         "deal_size": F.log1p(F.greatest("deal_value", F.lit(0))),

@@ -4,13 +4,14 @@ Automated customers log in millions of times, so nothing here joins or sorts raw
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import calendar_days_since
 from tallymill.functions.numbers import to_cents
+from tallymill.operators.day_sets import EPOCH, DaySet, block_start, day_bit, pack_days, unpack_days
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.periods import trailing_days
 from tallymill.operators.tiers import DEFAULT_THRESHOLDS, HIGH, Thresholds, churn_tier
@@ -21,9 +22,9 @@ def known_logins(logins: DataFrame) -> DataFrame:
     return logins.where(F.col("customer_id").isNotNull() & F.col("login_date").isNotNull())
 
 
-def login_days(logins: DataFrame) -> DataFrame:
-    """The distinct days on which each customer logged in."""
-    return known_logins(logins).select("customer_id", "login_date").distinct()
+def login_blocks(logins: DataFrame, origin: date = EPOCH) -> DataFrame:
+    """The days on which each customer logged in, as `pack_days` stores them."""
+    return pack_days(known_logins(logins), ["customer_id"], "login_date", origin)
 
 
 def login_recency(
@@ -63,20 +64,23 @@ def with_current_tier(
 def with_last_login(rows: DataFrame, logins: DataFrame, day_col: str) -> DataFrame:
     """As-of join: add the customer's ``last_login_date`` on or before each row's own day.
 
-    The days asked about and the login days form one timeline of distinct days per customer.
-    Rows then find their answer by customer and day, which spreads out a busy customer.
+    The days asked about are packed beside the login days and answered there. Rows then find
+    their answer by customer and day, which spreads out a busy customer.
     """
-    asked = rows.select("customer_id", day_col).dropna().withColumn("asked", F.lit(True))
-    seen = known_logins(logins).select("customer_id", F.col("login_date").alias(day_col))
-    timeline = (
-        asked.unionByName(seen.withColumn("asked", F.lit(False)))
-        .groupBy("customer_id", day_col)
-        .agg(F.bool_or("asked").alias("asked"), F.bool_or(~F.col("asked")).alias("logged_in"))
+    asked = rows.select("customer_id", day_col).dropna()
+    marks = asked.select("customer_id", block_start(day_col), day_bit(day_col).alias("asked"))
+    visits = known_logins(logins).select(
+        "customer_id", block_start("login_date"), day_bit("login_date").alias("days")
     )
-    so_far = Window.partitionBy("customer_id").orderBy(day_col)
-    last_login = F.max(F.when(F.col("logged_in"), F.col(day_col))).over(so_far)
-    answers = timeline.withColumn("last_login_date", last_login).where("asked")
-    return join_lookup(rows, answers.drop("asked", "logged_in"), ["customer_id", day_col])
+    blocks = (
+        marks.unionByName(visits, allowMissingColumns=True)
+        .groupBy("customer_id", "block_start")
+        .agg(F.bit_or("asked").alias("asked"), F.bit_or("days").alias("days"))
+    )
+    answers = unpack_days(_with_earlier_login(blocks).dropna(subset="asked"), day_col, "asked").select(
+        "customer_id", day_col, _last_login_by(F.col(day_col)).alias("last_login_date")
+    )
+    return join_lookup(rows, answers, ["customer_id", day_col])
 
 
 def weekly_tier_moves(
@@ -93,45 +97,52 @@ def weekly_tier_moves(
     run. ``customers`` can limit the count to a table of one row per customer, whose ``sums``
     columns are added up as well.
 
-    No run is replayed. A customer's last login before a run decides its tier until the first run
-    after its next login. Equal stretches of that kind are tallied, and only the tally, whose size
-    depends on the calendar alone, is unfolded into weeks.
+    The logins are read once for all runs. Blocks start on the day after a run, and each answers
+    for the runs up to the customer's next block.
     """
-    weeks = (last_run - first_run).days // 7 + 1
-    next_run = F.greatest(F.ceil(F.datediff("login_date", F.lit(first_run)) / 7), F.lit(0))
-    history = Window.partitionBy("customer_id").orderBy("first_week")
-
-    def tier(login, week):
-        run_date = F.date_add(F.lit(first_run), week * 7)
-        return churn_tier(calendar_days_since(login, run_date), thresholds, missing=None)
-
-    stretches = (
-        known_logins(logins)
-        .where(F.col("login_date") <= F.date_add(F.lit(first_run), (weeks - 1) * 7))
-        .groupBy("customer_id", next_run.cast("int").alias("first_week"))
-        .agg(F.max("login_date").alias("login"))
-        .withColumns(
-            {
-                "last_week": F.lead("first_week", default=weeks).over(history) - 1,
-                "login_before": F.lag("login").over(history),
-            }
-        )
-        .withColumn("tier_before", tier("login_before", F.col("first_week") - 1))
+
+    def week_of(day: Column) -> Column:
+        return F.ceil(F.datediff(day, F.lit(first_run)) / 7).cast("int")
+
+    def idle_on(day: Column) -> Column:
+        return calendar_days_since(_last_login_by(day), day)
+
+    blocks = login_blocks(logins.where(F.col("login_date") <= last_run), first_run + timedelta(1))
+    next_block = F.lead("block_start").over(_history())
+    known_from = F.when(F.col("earlier_login").isNull(), DaySet.stored().first())
+    spans = _with_earlier_login(blocks).withColumns(
+        {
+            "first_week": F.greatest(week_of(F.coalesce(known_from, "block_start")), F.lit(0)),
+            "last_week": F.least(week_of(next_block) - 1, F.lit((last_run - first_run).days // 7)),
+        }
     )
     if customers is not None:
-        stretches = stretches.join(customers, "customer_id")
-    totals = [F.sum(name).alias(name) for name in sums]
-    tally = stretches.groupBy("first_week", "last_week", "login", "tier_before").agg(
-        F.count("*").alias("customers"), *totals
-    )
-    week = F.col("week")
-    from_tier = F.when(week == F.col("first_week"), F.col("tier_before"))
+        spans = spans.join(customers, "customer_id")
+    run_date = F.col("run_date")
     return (
-        tally.withColumn("week", F.explode(F.sequence("first_week", "last_week")))
+        spans.where(F.col("first_week") <= F.col("last_week"))
+        .withColumn("week", F.explode(F.sequence("first_week", "last_week")))
+        .withColumn("run_date", F.date_add(F.lit(first_run), F.col("week") * 7))
+        .withColumn("idle_before", F.when(run_date > first_run, idle_on(F.date_sub(run_date, 7))))
+        .withColumn("idle", idle_on(run_date))
         .groupBy(
-            F.date_add(F.lit(first_run), week * 7).alias("run_date"),
-            from_tier.otherwise(tier("login", week - 1)).alias("from_tier"),
-            tier("login", week).alias("to_tier"),
+            run_date,
+            churn_tier("idle_before", thresholds, missing=None).alias("from_tier"),
+            churn_tier("idle", thresholds).alias("to_tier"),
         )
-        .agg(F.sum("customers").alias("customers"), *totals)
+        .agg(F.count("*").alias("customers"), *[F.sum(name).alias(name) for name in sums])
     )
+
+
+def _history() -> WindowSpec:
+    return Window.partitionBy("customer_id").orderBy("block_start")
+
+
+def _with_earlier_login(blocks: DataFrame) -> DataFrame:
+    earlier_blocks = _history().rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.withColumn("earlier_login", F.max(DaySet.stored().last()).over(earlier_blocks))
+
+
+def _last_login_by(day: Column) -> Column:
+    """Valid from the eve of a row's block up to the customer's next block."""
+    return F.coalesce(DaySet.stored().up_to(day).last(), "earlier_login")

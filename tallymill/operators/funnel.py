@@ -78,8 +78,8 @@ def trailing_funnel(
     counts = [sum_if(F.col("_position") == at, "users") for at in stage_positions(stages)]
     per_day = (
         trailing.groupBy(day_col)
-        .agg(F.array(*counts).alias("counts"), F.sum("rows").alias("rows"))
-        .where(F.col("rows") > 0)
+        .agg(F.array(*counts).alias("counts"), F.bool_or("visited").alias("visited"))
+        .where("visited")
     )
     share = percent("users", F.col("counts")[0]).alias("pct_of_total")
     return _stage_rows(per_day, stages).select(day_col, "stage", "stage_order", "users", share)

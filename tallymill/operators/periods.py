@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import in_range
 from tallymill.functions.numbers import percent, sum_if
+from tallymill.operators.day_sets import DaySet, pack_days, unpack_days
 
 
 def date_sequence(first: date | Column, last: date | Column, step: str) -> Column:
@@ -53,8 +54,8 @@ def trailing_distinct(
 ) -> DataFrame:
     """Exact distinct keys in trailing windows, for every day that a window has any.
 
-    ``spans`` maps an output column to a window length in days, the day itself included. ``rows``
-    counts the day's own rows; those with a null key count only there.
+    ``spans`` maps an output column to a window length in days, the day itself included.
+    ``visited`` tells whether the day has a visit of its own; a null key counts only there.
 
     A visit stands for its key until the key's next visit, so no key is counted twice and no
     visit has to be copied into its windows. Visits are tallied by day and gap, and only that
@@ -62,22 +63,20 @@ def trailing_distinct(
     """
     if min(spans.values()) < 1:
         raise ValueError(f"A window must span at least one day: {dict(spans)}")
-    next_visit = F.lead(day).over(Window.partitionBy(*by, key).orderBy(day))
-    gap = F.least(F.datediff(next_visit, day), F.lit(max(spans.values())))
-    tally = (
-        visits.where(F.col(day).isNotNull())
-        .groupBy(*by, key, day)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("_gap", gap)
-        .groupBy(*by, day, "_gap")
-        .agg(F.count(key).alias("_keys"), F.sum("rows").alias("rows"))
+    days = DaySet.stored()
+    blocks = pack_days(visits, [*by, key], day).withColumn(
+        "_resumed", F.lead(days.first()).over(Window.partitionBy(*by, key).orderBy("block_start"))
     )
+    next_visit = F.coalesce(days.since(F.date_add(day, 1)).first(), "_resumed")
+    gap = F.least(F.datediff(next_visit, day), F.lit(max(spans.values())))
+    tally = unpack_days(blocks, day).groupBy(*by, day, gap.alias("_gap"))
     age = F.col("_age")
     return (
-        tally.withColumn("_age", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)))
+        tally.agg(F.count(key).alias("_keys"))
+        .withColumn("_age", F.explode(F.sequence(F.lit(0), F.col("_gap") - 1)))
         .groupBy(*by, F.date_add(day, age).alias(day))
         .agg(
-            sum_if(age == 0, "rows").alias("rows"),
+            F.bool_or(age == 0).alias("visited"),
             *[sum_if(age < span, "_keys").alias(name) for name, span in spans.items()],
         )
     )

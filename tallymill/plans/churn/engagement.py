@@ -9,8 +9,9 @@ from tallymill.functions.dates import calendar_days_since, in_range
 from tallymill.functions.numbers import from_cents, guarded_percent, percent, sum_cents, sum_if
 from tallymill.operators import tiers
 from tallymill.operators.accounts import customer_mrr, first_cancellations, with_segments
-from tallymill.operators.activity import known_logins, login_days, with_last_login
+from tallymill.operators.activity import known_logins, login_blocks, with_last_login
 from tallymill.operators.cleaning import nan_as_null
+from tallymill.operators.day_sets import unpack_days
 from tallymill.operators.periods import calendar, date_sequence, trailing_distinct, zero_filled
 from tallymill.operators.sketches import distinct_estimate, distinct_sketch, heavy_hitters
 
@@ -23,10 +24,10 @@ def daily_active_customers(logins: DataFrame, first: date, last: date) -> DataFr
     spans = {"customers": 1} | {f"within_{days}d": days + 1 for days in idle_limits}
     relevant = _logins_between(logins, first - timedelta(idle_limits[-1]), last)
     counts = trailing_distinct(relevant, "customer_id", "login_date", spans)
-    return zero_filled(
-        calendar(logins.sparkSession, "activity_date", first, last, "1 day"),
-        counts.withColumnsRenamed({"login_date": "activity_date", "rows": "logins"}),
-    )
+    rows = relevant.groupBy("login_date").agg(F.count("*").alias("logins"))
+    days = calendar(logins.sparkSession, "login_date", first, last, "1 day")
+    filled = zero_filled(days, rows.join(counts.drop("visited"), "login_date", "right"))
+    return filled.withColumnRenamed("login_date", "activity_date")
 
 
 def estimate_active_customers(
@@ -36,10 +37,10 @@ def estimate_active_customers(
 
     The windows are put together from one sketch per day and segment.
     """
-    days = login_days(_logins_between(logins, first - timedelta(idle_days), last))
+    blocks = login_blocks(_logins_between(logins, first - timedelta(idle_days), last))
     covered = F.sequence("login_date", F.date_add("login_date", idle_days))
     return (
-        with_segments(days, accounts)
+        unpack_days(with_segments(blocks, accounts), "login_date")
         .groupBy("login_date", "segment")
         .agg(distinct_sketch("customer_id").alias("customers"))
         .withColumn("activity_date", F.explode(covered))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import position_in, value_at
 from tallymill.functions.dates import DAY_SECONDS, HOUR_SECONDS, elapsed_days_since, epoch_seconds
 from tallymill.functions.numbers import from_cents, percent, sum_cents, sum_if
-from tallymill.operators.activity import login_days
+from tallymill.operators.activity import login_blocks
+from tallymill.operators.day_sets import DaySet
 from tallymill.operators.joins import greatest_per_key, join_lookup
 from tallymill.operators.ranking import quantile, with_position
 from tallymill.plans.sales.events import customer_events
@@ -124,19 +125,19 @@ def activation(events: DataFrame, logins: DataFrame, transactions: DataFrame) ->
         .groupBy("customer_id")
         .agg(F.min("event_day").alias("won_date"))
     )
-    visits = login_days(logins).withColumnRenamed("login_date", "day")
-    purchases = transactions.groupBy("customer_id", F.col("transaction_date").alias("day")).agg(
+    purchases = transactions.groupBy("customer_id", "transaction_date").agg(
         sum_cents("amount").alias("cents")
     )
-    age, is_purchase = F.col("age"), F.col("cents").isNotNull()
+    activity = login_blocks(logins).unionByName(purchases, allowMissingColumns=True)
+    first_login = DaySet.stored().since("won_date").first()
+    age = F.datediff("transaction_date", "won_date")
     return (
-        wins.join(visits.unionByName(purchases, allowMissingColumns=True), "customer_id", "left")
-        .withColumn("age", F.when(F.col("day") >= F.col("won_date"), F.datediff("day", "won_date")))
+        wins.join(activity, "customer_id", "left")
         .groupBy("customer_id", "won_date")
         .agg(
-            F.min(F.when(~is_purchase, age)).alias("days_to_login"),
-            F.min(F.when(is_purchase, age)).alias("days_to_purchase"),
-            from_cents(sum_if(age < 90, "cents")).alias("spend_first_90d"),
+            F.min(F.datediff(first_login, "won_date")).alias("days_to_login"),
+            F.min(F.when(age >= 0, age)).alias("days_to_purchase"),
+            from_cents(sum_if(age.between(0, 89), "cents")).alias("spend_first_90d"),
         )
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import evaluated_once
 from tallymill.functions.dates import parse_time
 from tallymill.operators.cleaning import clean_table, clean_values
 
@@ -11,7 +12,7 @@ RECORD_COLUMNS = ("customer_id", "stage_name", "event_date", "deal_value")
 
 def with_event_time(events: DataFrame) -> DataFrame:
     """Add ``event_time`` and ``event_day``, both null where the date text is unreadable."""
-    timed = events.withColumn("event_time", parse_time("event_date"))
+    timed = events.withColumn("event_time", evaluated_once(parse_time("event_date")))
     return timed.withColumn("event_day", F.col("event_time").cast("date"))
 
 

@@ -16,6 +16,7 @@ from tallymill.plans.sales.events import customer_events, dated_events
 from tallymill.sinks import Mode, Table, Warehouse
 from tallymill.sinks.table import touched
 from tallymill.stages import FUNNEL_STAGES
+from tallymill.storage import materialize
 
 EVENT_FUNNEL_TABLE = Table(
     "analytics_output",
@@ -85,7 +86,7 @@ def store_funnel_sketches(
         both = stored.unionByName(new).groupBy("event_month", "event_day", "stage")
         return both.agg(F.hll_union_agg("customers").alias("customers"))
 
-    return SKETCH_TABLE.merge(warehouse, sketches, unite)
+    return SKETCH_TABLE.merge(warehouse, materialize(sketches), unite)
 
 
 def estimate_funnel_users(

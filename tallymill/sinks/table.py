@@ -60,10 +60,10 @@ class Table:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(stored, changes)``.
 
         Spark stages the new files and swaps them in when every task has succeeded, so a retried
-        task still finds the old rows.
+        task still finds the old rows. ``changes`` is read twice, and must be the same both times.
         """
         (partition,) = self.partition_by
-        changes = materialize(changes.select(*self.column_names))
+        changes = changes.select(*self.column_names)
         stored = self.read(warehouse).where(F.col(partition).isin(touched(changes, partition)))
         return self.load(warehouse, combine(stored, changes), Mode.REPLACE_PARTITIONS)
 
@@ -73,7 +73,7 @@ class Table:
         def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, list(key), "left_anti").unionByName(new)
 
-        return self.merge(warehouse, changes, replace)
+        return self.merge(warehouse, materialize(changes), replace)
 
 
 def touched(changes: DataFrame, partition: str) -> list:

@@ -95,7 +95,7 @@ def first_records(responses: DataFrame, feed: Feed, limit: int) -> DataFrame:
         .where(ahead < limit)
     )
     return (
-        feed_records(responses.join(broadcast_if_small(chosen), "payload_id"), feed)
+        feed_records(responses.join(broadcast_if_small(chosen), "payload_id"), feed, renumber=True)
         .withColumn("record_rank", (ahead + F.col("record_number")).cast("int"))
         .withColumn("records_cut", F.greatest(F.col("total") - limit, F.lit(0)))
         .where(F.col("record_rank") <= limit)

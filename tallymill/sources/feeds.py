@@ -6,16 +6,16 @@ records are the objects in the array under the feed's key.
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tallymill.functions.dates import parse_time
 from tallymill.functions.json_values import as_declared, parse_envelope
 from tallymill.functions.numbers import sum_if
-from tallymill.functions.text import normalized_name
-from tallymill.operators.cleaning import trim_strings
+from tallymill.functions.text import normalized_name, strip
 from tallymill.sources.json_records import read_records, write_records
 from tallymill.sources.tables import SCHEMAS
 from tallymill.storage import materialize
@@ -32,7 +32,7 @@ class Feed:
     period: str
     source: str | None = None
 
-    @property
+    @cached_property
     def fields(self) -> StructType:
         """The record's fields, by normalised name."""
         return StructType.fromDDL(self.record_schema)
@@ -107,29 +107,30 @@ def unusable_responses(responses: DataFrame, feed: Feed) -> DataFrame:
     return responses.where(response_records(feed).isNull()).withColumn("reason", reason)
 
 
-def raw_records(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row per ``record``, with its response's columns.
+def raw_records(responses: DataFrame, feed: Feed, *, renumber: bool = False) -> DataFrame:
+    """One row per ``record``, with its response's columns and its place in the array, from 1.
 
-    ``record_index`` is its place in the array and ``record_number`` its place among the records,
-    both from 1. They differ where an array also holds other values.
+    An array can also hold values that are not records. ``renumber`` adds ``record_number``,
+    which unlike ``record_index`` does not count those.
     """
-
-    def placed(record: Column, index: Column) -> Column:
-        return F.struct((index + 1).alias("record_index"), record.alias("record"))
-
-    entries = F.transform(response_records(feed), placed)
-    records = F.filter(entries, lambda entry: entry["record"].isNotNull())
+    parsed = responses.withColumn("_records", response_records(feed)).drop("body")
+    index = F.col("_index")
+    places = {"record_index": index + 1}
+    if renumber:
+        others = F.transform("_records", lambda record, at: F.when(record.isNull(), at))
+        parsed = parsed.withColumn("_others", F.array_compact(others))
+        places["record_number"] = index + 1 - F.size(F.filter("_others", lambda at: at < index))
     return (
-        responses.select("*", F.posexplode(records).alias("_before", "_entry"))
-        .select("*", "_entry.*", (F.col("_before") + 1).alias("record_number"))
-        .drop("body", "_before", "_entry")
+        parsed.select("*", F.posexplode_outer("_records").alias("_index", "record"))
+        .where(F.col("record").isNotNull())
+        .withColumns(places)
+        .drop("_records", "_others", "_index")
     )
 
 
-def feed_records(responses: DataFrame, feed: Feed) -> DataFrame:
+def feed_records(responses: DataFrame, feed: Feed, *, renumber: bool = False) -> DataFrame:
     """`raw_records` with the declared fields as columns, values as they were sent."""
-    records = _with_field_names(raw_records(responses, feed))
-    return records.select("*", *_declared_fields(feed)).drop("record", "names")
+    return _typed(_unpacked(raw_records(responses, feed, renumber=renumber), feed), feed)
 
 
 def scan_feed(responses: DataFrame, feed: Feed, quarantine: str) -> DataFrame:
@@ -151,25 +152,19 @@ def extract(responses: DataFrame, feed: Feed) -> tuple[DataFrame, list[Delivery]
     they have been counted.
     """
     names = feed.fields.names
-    entries = responses.select(*feed.delivery, response_records(feed).alias("records")).select(
-        F.struct(*feed.delivery).alias("delivery"),
-        F.col("records").isNull().alias("unusable"),
-        F.explode_outer("records").alias("record"),
-    )
-    typed = _with_field_names(entries).select(
-        "delivery",
-        "unusable",
-        "names",
-        F.col("record").isNotNull().alias("is_record"),
-        *_declared_fields(feed),
+    entries = (
+        responses.select(*feed.delivery, response_records(feed).alias("records"))
+        .withColumn("unusable", F.col("records").isNull())
+        .select(*feed.delivery, "unusable", F.explode_outer("records").alias("record"))
+        .withColumn("is_record", F.col("record").isNotNull())
     )
+    sent = {f"sent_{name}": F.col(name).isNotNull() for name in names}
+    texts = [field.name for field in feed.fields if isinstance(field.dataType, StringType)]
     distinct = materialize(
-        trim_strings(typed)
-        .groupBy(*[f"delivery.{name}" for name in feed.delivery], "unusable", "is_record", *names)
-        .agg(
-            F.count("*").alias("copies"),
-            *[F.bool_or(F.array_contains("names", name)).alias(f"sent_{name}") for name in names],
-        )
+        _typed(_unpacked(entries, feed).withColumns(sent), feed)
+        .withColumns({name: strip(name) for name in texts})
+        .groupBy(*feed.delivery, "unusable", "is_record", *names)
+        .agg(F.count("*").alias("copies"), *[F.bool_or(flag).alias(flag) for flag in sent])
     )
     return distinct.where("is_record").select(*feed.delivery, *names), _deliveries(distinct, feed)
 
@@ -193,12 +188,21 @@ def _succeeded() -> Column:
     return F.col("http_status").between(200, 399)
 
 
-def _with_field_names(records: DataFrame) -> DataFrame:
-    return records.withColumn("names", F.transform(F.map_keys("record"), normalized_name))
+def _unpacked(records: DataFrame, feed: Feed) -> DataFrame:
+    """Replace ``record`` with a variant column per declared field, found by normalised name."""
+    declared = feed.fields.names
 
+    def standard(key: Column) -> Column:
+        return F.when(key.isin(declared), key).otherwise(normalized_name(key))
 
-def _declared_fields(feed: Feed) -> list[Column]:
-    return [
-        as_declared(field_value(field.name), field.dataType).alias(field.name)
-        for field in feed.fields
-    ]
+    return (
+        records.withColumn("names", F.transform(F.map_keys("record"), standard))
+        .withColumns({name: field_value(name) for name in declared})
+        .drop("record", "names")
+    )
+
+
+def _typed(unpacked: DataFrame, feed: Feed) -> DataFrame:
+    return unpacked.withColumns(
+        {field.name: as_declared(F.col(field.name), field.dataType) for field in feed.fields}
+    )

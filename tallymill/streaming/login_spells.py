@@ -31,18 +31,12 @@ def update_login_spells(landing: str, warehouse: Warehouse, checkpoint: str) ->
     def apply(batch: DataFrame, batch_id: int) -> None:
         carried, clock_before = carry.before(batch.sparkSession, batch_id)
         clock = advance_clock(clock_before, batch)
-        pieces = (
-            carried.unionByName(_day_pieces(batch, clock_before))
-            .groupBy("customer_id", "spell_start", "spell_end", "login_days")
-            .agg(F.sum("logins").alias("logins"))
-        )
         reachable = F.date_sub(_clock_date(clock), MAX_DELAY_DAYS)
+        open_day = F.when(F.col("spell_start") >= reachable, F.col("spell_start"))
+        pieces = carried.unionByName(_day_pieces(batch, clock_before)).withColumn("open_day", open_day)
         last_login = F.max("spell_end").over(Window.partitionBy("customer_id", "spell"))
-        marked = _numbered(pieces).withColumns(
-            {
-                "finished": F.datediff(reachable, last_login) > MAX_PAUSE_DAYS,
-                "open_day": F.when(F.col("spell_start") >= reachable, F.col("spell_start")),
-            }
+        marked = _numbered(_compacted(pieces)).withColumn(
+            "finished", F.datediff(reachable, last_login) > MAX_PAUSE_DAYS
         )
         settled = materialize(_joined(marked, "finished", "open_day").drop("open_day"))
         finished = stamp(settled.where("finished"), batch_id=batch_id)
@@ -76,6 +70,23 @@ def _day_pieces(logins: DataFrame, clock: int | None) -> DataFrame:
     )
 
 
+def _compacted(pieces: DataFrame) -> DataFrame:
+    """Merge repeated days, and settled days that lie too close together to hold a pause.
+
+    This is an ordinary aggregate, so it shrinks a busy customer before the shuffle. Days are
+    counted as bits; a carried piece of several days stays as it is.
+    """
+    start, width = F.unix_date("spell_start"), MAX_PAUSE_DAYS + 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(start, width))
+    several = F.when(F.col("login_days") > 1, F.col("login_days"))
+    return pieces.groupBy("customer_id", "open_day", F.floor(start / width), several).agg(
+        F.min("spell_start").alias("spell_start"),
+        F.max("spell_end").alias("spell_end"),
+        F.greatest(F.bit_count(F.bit_or(bit)), F.max("login_days")).alias("login_days"),
+        F.sum("logins").alias("logins"),
+    )
+
+
 def _numbered(pieces: DataFrame) -> DataFrame:
     """Number each customer's spells. There is at most one piece per customer and day."""
     history = Window.partitionBy("customer_id").orderBy("spell_start")
