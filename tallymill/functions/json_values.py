@@ -35,7 +35,8 @@ def parse_envelope(body: Column, key: str) -> Column:
         return F.when(one_object, F.coalesce(records, F.array()))
 
     def irregular(parsed: Column) -> Column:
-        return if_whole(parsed, F.try_variant_get(F.get(parsed["bodies"], 0)[key], "$", RECORDS_TYPE))
+        content = F.get(parsed["bodies"], 0)[key]
+        return if_whole(parsed, F.try_variant_get(content, "$", RECORDS_TYPE))
 
     def regular(parsed: Column) -> Column:
         second_try = _once(F.try_variant_get(F.try_parse_json(wrapped), "$", any_object), irregular)

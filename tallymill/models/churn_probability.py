@@ -52,7 +52,7 @@ def churn_cases(
     cancellations: DataFrame,
     cutoff: date,
 ) -> DataFrame:
-    """Features from the rows dated up to ``cutoff``, and whether the customer then ``cancelled``."""
+    """Features from rows dated up to ``cutoff``, and whether the customer then ``cancelled``."""
     age = calendar_days_since("login_date", cutoff)
     usage = (
         known_logins(logins)
@@ -70,9 +70,10 @@ def churn_cases(
         .groupBy("customer_id")
         .agg(F.count("*").alias("recent_purchases"))
     )
-    customers = customer_mrr(accounts).join(usage, "customer_id").join(purchases, "customer_id", "left")
+    customers = customer_mrr(accounts).join(usage, "customer_id")
+    cases = under_contract(customers, cancellations, cutoff).join(purchases, "customer_id", "left")
     features = [value.cast("double").alias(name) for name, value in _features().items()]
-    return under_contract(customers, cancellations, cutoff).select("customer_id", "cancelled", *features)
+    return cases.select("customer_id", "cancelled", *features)
 
 
 def _features() -> dict[str, Column]:

@@ -21,7 +21,7 @@ _STAGE_FLAGS = {normalize_name(stage): stage for stage in (*DEAL_STAGES[1:], ON_
 
 
 def lead_cases(events: DataFrame, logins: DataFrame) -> DataFrame:
-    """Each customer's first lead: its date, whether it was ``won``, and its first week's features."""
+    """Each customer's first lead: its date, whether it was ``won``, and its early features."""
     observed = F.col("lead_seconds").between(0, OBSERVED_DAYS * DAY_SECONDS)
     reached = [
         F.count_if(observed & (F.col("stage_name") == stage)).alias(flag)
@@ -63,7 +63,8 @@ def score_leads(cases: DataFrame, first: date, last: date, model_path: str) -> D
 
 def _login_days(first: int, last: int) -> Column:
     """Aggregate: the days with a login, from ``first`` to ``last`` days after the lead."""
-    days = DaySet.stored().since(F.date_add("lead_date", first)).up_to(F.date_add("lead_date", last))
+    lead_date = F.col("lead_date")
+    days = DaySet.stored().since(lead_date + first).up_to(lead_date + last)
     return or_zero(F.sum(days.size()))
 
 

@@ -36,7 +36,9 @@ def vendor_bias(reports: DataFrame) -> DataFrame:
         )
         .groupBy("category", "vendor_source", "panel")
         .agg(
-            F.count("*").alias("cells"), F.sum("excess").alias("excess"), F.sum("figure").alias("gmv")
+            F.count("*").alias("cells"),
+            F.sum("excess").alias("excess"),
+            F.sum("figure").alias("gmv"),
         )
     )
 

@@ -23,7 +23,8 @@ def stage_moves(events: DataFrame) -> DataFrame:
     """How many distinct events each stage ``position`` has, by the customer's ``previous`` one."""
     steps = (
         customer_events(events)
-        .select("customer_id", "event_time", position_in("stage_name", DEAL_STAGES).alias("position"))
+        .withColumn("position", position_in("stage_name", DEAL_STAGES))
+        .select("customer_id", "event_time", "position")
         .where(F.col("position").isNotNull())
         .distinct()
     )
@@ -77,6 +78,6 @@ def project_tiers(logins: DataFrame, first_run: date, last_run: date, weeks: int
     projection = {
         "weeks_ahead": ahead.repeat(len(TIERS)),
         "churn_risk_tier": list(TIERS) * len(ahead),
-        "expected_customers": np.concatenate([mix @ np.linalg.matrix_power(shares, n) for n in ahead]),
+        "expected_customers": np.hstack([mix @ np.linalg.matrix_power(shares, n) for n in ahead]),
     }
     return logins.sparkSession.createDataFrame(pa.table(projection))

@@ -23,7 +23,12 @@ LAST_KNOWN_WEEK = date(2025, 6, 1)
 
 def churn_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's learned chance of cancelling in the last quarter, and whether it did."""
-    names = ("customer_accounts", "customer_logins", "customer_transactions", "account_cancellations")
+    names = [
+        "customer_accounts",
+        "customer_logins",
+        "customer_transactions",
+        "account_cancellations",
+    ]
     sources, model_path = read_tables(spark, data_dir, *names), _model_path(spark)
     train_churn_model(*sources, THIRD_QUARTER_END, model_path)
     scores = materialize(score_churn(*sources, THIRD_QUARTER_END, model_path))
@@ -43,9 +48,12 @@ def lead_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's predicted and actual spend in the last quarter."""
-    transactions, model_path = read_table(spark, data_dir, "customer_transactions"), _model_path(spark)
+    transactions = read_table(spark, data_dir, "customer_transactions")
+    model_path = _model_path(spark)
     spend_forecast.train_spend_model(transactions, THIRD_QUARTER_END, model_path)
-    forecast = materialize(spend_forecast.forecast_spend(transactions, THIRD_QUARTER_END, model_path))
+    forecast = materialize(
+        spend_forecast.forecast_spend(transactions, THIRD_QUARTER_END, model_path)
+    )
     spend_forecast.spend_quality(forecast)
     return forecast
 

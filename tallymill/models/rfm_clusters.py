@@ -14,7 +14,9 @@ CLUSTERS_TABLE = Table(
 )
 
 
-def train_clusters(measures: DataFrame, warehouse: Warehouse, count: int = 4, seed: int = 1) -> None:
+def train_clusters(
+    measures: DataFrame, warehouse: Warehouse, count: int = 4, seed: int = 1
+) -> None:
     """Fit k-means on the standardised measures, and store the scaling and the centres.
 
     Clusters are numbered by ascending mean monetary value. ``measures`` is read several times,

@@ -1,5 +1,7 @@
 WITH RECURSIVE moves AS (
-  SELECT a.tier AS from_tier, b.tier AS to_tier, count(*) / sum(count(*)) OVER (PARTITION BY a.tier) AS share
+  SELECT
+    a.tier AS from_tier, b.tier AS to_tier,
+    count(*) / sum(count(*)) OVER (PARTITION BY a.tier) AS share
   FROM monday_tiers AS a
   JOIN monday_tiers AS b ON a.customer_id = b.customer_id AND b.run_date = a.run_date + 7
   WHERE a.run_date >= DATE '2024-09-30'

@@ -1,6 +1,7 @@
 -- Follows the walk for 500 moves, after which nothing measurable is left of it.
 WITH RECURSIVE steps AS (
-  SELECT stage, lead(stage) OVER (PARTITION BY customer_id ORDER BY event_time, stage_order) AS onward
+  SELECT
+    stage, lead(stage) OVER (PARTITION BY customer_id ORDER BY event_time, stage_order) AS onward
   FROM (
     SELECT DISTINCT customer_id, event_time, stage, stage_order
     FROM timed_events JOIN deal_stages ON stage_name = stage

@@ -18,9 +18,9 @@ _SCORE_BINS = 10_000
 def fit_and_save(
     examples: DataFrame, features: Sequence[str], learner: Estimator, model_path: str
 ) -> None:
-    """Fit on the numeric ``features`` of the examples and save the model, replacing an older one."""
+    """Fit on the numeric ``features`` of the examples and save the model in a new folder."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    Pipeline(stages=[assembler, learner]).fit(examples).write().overwrite().save(model_path)
+    Pipeline(stages=[assembler, learner]).fit(examples).save(model_path)
 
 
 def train_classifier(

@@ -77,7 +77,8 @@ def with_last_login(rows: DataFrame, logins: DataFrame, day_col: str) -> DataFra
         .groupBy("customer_id", "block_start")
         .agg(F.bit_or("asked").alias("asked"), F.bit_or("days").alias("days"))
     )
-    answers = unpack_days(_with_earlier_login(blocks).dropna(subset="asked"), day_col, "asked").select(
+    questions = unpack_days(_with_earlier_login(blocks).dropna(subset="asked"), day_col, "asked")
+    answers = questions.select(
         "customer_id", day_col, _last_login_by(F.col(day_col)).alias("last_login_date")
     )
     return join_lookup(rows, answers, ["customer_id", day_col])

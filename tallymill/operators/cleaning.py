@@ -76,8 +76,8 @@ def clean_table(df: DataFrame) -> DataFrame:
 
 def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace null and NaN in the named columns with a default for each."""
-    present = nan_as_null(df.select(*map(column, defaults)))
-    floats = {name for name, kind in present.dtypes if kind in ("double", "float")}
+    require_columns(df, defaults)
+    floats = {name for name, kind in df.dtypes if kind in ("double", "float")}
     return df.withColumns(
         {
             name: F.coalesce(finite(name) if name in floats else column(name), F.lit(default))
@@ -118,7 +118,7 @@ def parse_timestamps(
 def add_date_parts(
     df: DataFrame, name: str, *, strict: bool = False, formats: Sequence[str] = ()
 ) -> DataFrame:
-    """Parse a date column; add ``<name>_year``, ``_month``, ``_quarter``, ``_week``, ``_weekday``."""
+    """Parse a date column and add its `date_parts` as ``<name>_year``, ``<name>_month``, etc."""
     parsed = parse_timestamps(df, name, strict=strict, formats=formats)
     return parsed.withColumns({f"{name}_{part}": value for part, value in date_parts(name).items()})
 

@@ -69,7 +69,7 @@ def day_bit(day: ColumnOrName, origin: date = EPOCH) -> Column:
 
 
 def pack_days(df: DataFrame, keys: Sequence[str], day_col: str, origin: date = EPOCH) -> DataFrame:
-    """One row per key and block with any dated row: ``block_start`` and the bits of its ``days``."""
+    """One row per key and block with a dated row: ``block_start`` and the bits of its ``days``."""
     return (
         df.where(column(day_col).isNotNull())
         .groupBy(*keys, block_start(day_col, origin))

@@ -77,7 +77,7 @@ def quintile_borders(df: DataFrame, key: str, measures: Sequence[str]) -> Mappin
     values = df.unpivot(column(key).alias("key"), list(measures), "measure", "value")
     positioned = with_position(values.dropna(subset="value"), ["value", "key"], ["measure"])
     ends = F.array(*[F.expr(f"{k} * (group_size - 1) div 5 + 1") for k in range(1, 5)])
-    on_border = positioned.withColumn("ends", ends).where(F.array_contains("ends", F.col("position")))
+    on_border = positioned.withColumn("ends", ends).where("array_contains(ends, position)")
     borders = {measure: [] for measure in measures}
     for row in sorted(on_border.collect(), key=lambda row: row.position):
         borders[row.measure] += [(row.value, row.key)] * row.ends.count(row.position)

@@ -20,7 +20,9 @@ ALERT_PCT = 5.0
 
 
 def churn_tier(
-    idle_days: ColumnOrName, thresholds: Thresholds = DEFAULT_THRESHOLDS, missing: str | None = ACTIVE
+    idle_days: ColumnOrName,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    missing: str | None = ACTIVE,
 ) -> Column:
     """The worst tier whose threshold the idle days exceed; ``missing`` if they are unknown."""
     if absent := [level for level in DEFAULT_THRESHOLDS if thresholds.get(level) is None]:
@@ -71,5 +73,8 @@ def high_risk_gate(scores: DataFrame) -> DataFrame:
 def with_gate(counts: DataFrame) -> DataFrame:
     """Add ``high_risk_pct`` and ``alert`` to rows that count ``accounts`` and ``high_risk``."""
     return counts.withColumns(
-        {"high_risk_pct": guarded_percent(HIGH, "accounts"), "alert": raises_alert(HIGH, "accounts")}
+        {
+            "high_risk_pct": guarded_percent(HIGH, "accounts"),
+            "alert": raises_alert(HIGH, "accounts"),
+        }
     )

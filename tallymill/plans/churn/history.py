@@ -52,7 +52,8 @@ def weekly_gates(
     stores = F.when((F.col("accounts") > 0) & ~F.col("alert"), F.col("run_date"))
     # This window has no partition, but it sees only one row per week.
     latest_stored = F.max(stores).over(Window.orderBy("run_date"))
-    return tiers.with_gate(zero_filled(runs, counts)).withColumn("stored_scored_date", latest_stored)
+    gates = tiers.with_gate(zero_filled(runs, counts))
+    return gates.withColumn("stored_scored_date", latest_stored)
 
 
 def replay_weekly_runs(

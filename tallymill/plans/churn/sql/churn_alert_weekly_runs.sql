@@ -1,5 +1,6 @@
 SELECT
-  *, max(run_date) FILTER (accounts > 0 AND NOT alert) OVER (ORDER BY run_date) AS stored_scored_date
+  *,
+  max(run_date) FILTER (accounts > 0 AND NOT alert) OVER (ORDER BY run_date) AS stored_scored_date
 FROM (
   SELECT
     run_date,

@@ -7,7 +7,7 @@ WITH customers AS (
     ) AS churns
   FROM customer_logins
   SEMI JOIN customer_accounts USING (customer_id)
-  ANTI JOIN (FROM account_cancellations WHERE cancelled_date <= DATE '2025-03-31') USING (customer_id)
+  ANTI JOIN (FROM account_cancellations WHERE cancelled_date <= '2025-03-31') USING (customer_id)
   WHERE login_date <= DATE '2025-03-31'
   GROUP BY customer_id
 )

@@ -2,7 +2,8 @@ WITH customers AS (
   SELECT
     max(cents) AS cents,
     (SELECT min(login_date) FROM customer_logins WHERE customer_id = a.customer_id) AS started,
-    (SELECT min(cancelled_date) FROM account_cancellations WHERE customer_id = a.customer_id) AS ended
+    (SELECT min(cancelled_date) FROM account_cancellations WHERE customer_id = a.customer_id)
+      AS ended
   FROM clean_accounts AS a
   GROUP BY customer_id
 )

@@ -5,10 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.columns import evaluated_once
 from tallymill.functions.dates import in_range, parse_date
 from tallymill.functions.numbers import sum_money
 from tallymill.operators.cleaning import clean_table, clean_values, trim_strings
 from tallymill.operators.joins import greatest_per_key
+from tallymill.plans.market.competitors import identified
 from tallymill.plans.market.metrics import gmv_by_category
 from tallymill.plans.market.weekly_job import DATASET, GMV_TABLE, RAW_TABLE, raw_rows
 from tallymill.sinks import Mode, Table, Warehouse
@@ -27,7 +29,10 @@ LATEST_REPORTS_TABLE = Table(
     partition_by=("report_month",),
 )
 QUARANTINE_TABLE = Table(
-    DATASET, "vendor_reports_quarantine", f"{SCHEMAS['vendor_reports']}, reason string"
+    DATASET,
+    "vendor_reports_quarantine",
+    f"{SCHEMAS['vendor_reports']}, reason string",
+    partition_by=("reason",),
 )
 
 
@@ -50,7 +55,9 @@ def load_raw_weeks(
     return RAW_TABLE.load(warehouse, raw_rows(cleaned), Mode.REPLACE_PARTITIONS)
 
 
-def load_gmv_weeks(warehouse: Warehouse, first: date | None = None, last: date | None = None) -> int:
+def load_gmv_weeks(
+    warehouse: Warehouse, first: date | None = None, last: date | None = None
+) -> int:
     """Replace these weeks of the GMV table with the totals of the stored raw rows."""
     stored = RAW_TABLE.read(warehouse).where(in_range("week_ending", first, last))
     return GMV_TABLE.load(warehouse, gmv_by_category(stored), Mode.REPLACE_PARTITIONS)
@@ -86,7 +93,7 @@ def upsert_restatements(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Keep each report's figures from its latest delivery, whatever order deliveries come in.
 
     Only the report months that the deliveries mention are rewritten. Rows that cannot be
-    identified are logged in a quarantine table, once for every load that meets them.
+    identified go to a quarantine table as they were sent, unless they are there already.
     """
     reason = (
         F.when(F.col("category").isNull(), "no_category")
@@ -94,10 +101,13 @@ def upsert_restatements(deliveries: DataFrame, warehouse: Warehouse) -> None:
         .when(parse_date("report_date").isNull(), "unreadable_date")
     )
     checked = deliveries.withColumn("reason", reason)
-    QUARANTINE_TABLE.load(warehouse, checked.where(F.col("reason").isNotNull()))
+    keyless = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_TABLE.column_names)
+    QUARANTINE_TABLE.load(warehouse, keyless.subtract(QUARANTINE_TABLE.read(warehouse)))
     keyed = (
-        clean_values(checked.where(F.col("reason").isNull()))
-        .withColumn("report_date", parse_date("report_date"))
+        identified(deliveries)
+        .withColumn("report_date", evaluated_once(parse_date("report_date")))
+        .where(F.col("report_date").isNotNull())
+        .transform(clean_values)
         .withColumn("report_month", F.trunc("report_date", "month"))
     )
 

@@ -7,6 +7,7 @@ from tallymill.functions.numbers import from_cents, percent, sum_cents
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.periods import week_over_week
 from tallymill.operators.ranking import quantile, share_tied_positions, with_position
+from tallymill.storage import materialize
 
 MARKET = ("week_ending", "vendor_source", "category")
 
@@ -62,7 +63,8 @@ def relative_prices(reports: DataFrame) -> DataFrame:
     being dear. The index is the geometric mean of these ratios.
     """
     shelf = ["week_ending", "category"]
-    prices = (
+    # A recomputed mean can differ in its last bit, which must not move a row between sorted slices.
+    prices = materialize(
         identified(reports)
         .where(F.col("avg_price") > 0)
         .groupBy(*shelf, "competitor")

@@ -72,7 +72,7 @@ def pricing_trend(reports: DataFrame) -> DataFrame:
 def gmv_anomalies(
     reports: DataFrame, weeks: int = 8, min_history: int = 4, limit: float = 3.0
 ) -> DataFrame:
-    """Each weekly total's z-score against the ``weeks`` before it; beyond ``limit`` is an anomaly."""
+    """Each weekly total's z-score against the ``weeks`` before it, flagged beyond ``limit``."""
     history = (
         Window.partitionBy(*SERIES).orderBy(F.unix_date("week_ending")).rangeBetween(-7 * weeks, -1)
     )

@@ -9,7 +9,8 @@ WITH weekly AS (
 SELECT
   week_ending, vendor_source, category, if(cents > 0, 'up', 'down') AS direction,
   row_number() OVER (
-    PARTITION BY week_ending, vendor_source, category, cents > 0 ORDER BY abs(cents) DESC, competitor
+    PARTITION BY week_ending, vendor_source, category, cents > 0
+    ORDER BY abs(cents) DESC, competitor
   )::INT AS mover_rank,
   competitor, cents / 100 AS gmv_change
 FROM moves

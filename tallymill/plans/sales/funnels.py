@@ -36,7 +36,8 @@ SKETCH_TABLE = Table(
 
 def daily_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
     """The funnel of every ``event_day`` that has any event."""
-    return funnel_conversion(dated_events(events), "stage_name", "customer_id", stages, ["event_day"])
+    dated = dated_events(events)
+    return funnel_conversion(dated, "stage_name", "customer_id", stages, ["event_day"])
 
 
 def segment_funnel(

@@ -1,7 +1,9 @@
 WITH RECURSIVE steps AS (
-  SELECT customer_id, stage_order, event_time FROM timed_events JOIN funnel_stages ON stage_name = stage
+  SELECT customer_id, stage_order, event_time
+  FROM timed_events JOIN funnel_stages ON stage_name = stage
 ), reached AS (
-  SELECT customer_id, stage_order, min(event_time) AS since FROM steps WHERE stage_order = 1 GROUP BY ALL
+  SELECT customer_id, stage_order, min(event_time) AS since
+  FROM steps WHERE stage_order = 1 GROUP BY ALL
   UNION ALL
   SELECT s.customer_id, s.stage_order, min(event_time)
   FROM reached AS r
@@ -10,7 +12,9 @@ WITH RECURSIVE steps AS (
   GROUP BY ALL
 )
 SELECT
-  *, users_in_order / nullif(lag(users_in_order) OVER (ORDER BY stage_order), 0) * 100 AS conversion_pct
+  *,
+  users_in_order / nullif(lag(users_in_order) OVER (ORDER BY stage_order), 0) * 100
+    AS conversion_pct
 FROM (
   SELECT
     stage, stage_order,

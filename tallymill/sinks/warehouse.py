@@ -102,6 +102,9 @@ class Warehouse:
         keeps_table = stored_file is not None and mode is not Mode.REPLACE
         if keeps_table:
             partition_by = [folder.split("=")[0] for folder in stored_file.split("/")[:-1]]
+        elif stored_file:
+            # Spark clears the folder first, so the rows that replace it must be complete by then.
+            df = storage.materialize(df)
         if mode is Mode.REPLACE_PARTITIONS and not partition_by:
             raise ValueError(f"{dataset}.{table} has no partitions to replace")
 
@@ -152,7 +155,7 @@ def _write(df: DataFrame, path: str, mode: Mode, partitions: Sequence[str]) -> i
     (
         df.observe(written, F.count("*").alias("rows"))
         .write.mode("append" if mode in (Mode.APPEND, Mode.IF_EMPTY) else "overwrite")
-        .option("partitionOverwriteMode", "dynamic" if mode is Mode.REPLACE_PARTITIONS else "static")
+        .option("partitionOverwriteMode", "static" if mode is Mode.REPLACE else "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
     )

@@ -43,7 +43,9 @@ def vendor_status(responses: DataFrame) -> DataFrame:
         .otherwise("missing")
     )
     loadable = F.max("records").over(Window.partitionBy("week_ending")) > 0
-    return zero_filled(due, delivered).withColumns({"feed_status": status, "week_loadable": loadable})
+    return zero_filled(due, delivered).withColumns(
+        {"feed_status": status, "week_loadable": loadable}
+    )
 
 
 def vendor_fields(responses: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def _profile(records: DataFrame) -> list[Row]:
     value, text = F.col("value"), json_values.as_text(F.col("value"))
     is_decimal = text.rlike(json_values.DECIMAL_TEXT)
     fields = (
-        records.select(F.inline(F.arrays_zip("names", F.map_values("record"))).alias("name", "value"))
+        records.select(F.inline(F.arrays_zip("names", F.map_values("record"))))
+        .toDF("name", "value")
         .groupBy("name")
         .agg(
             F.schema_of_variant_agg(F.when(text.isNull(), value)).alias("kind"),
@@ -63,5 +64,6 @@ def _typed(field: Row) -> Column:
         return json_values.as_whole_number(value) if whole else json_values.as_number(value)
     if field.texts or "OBJECT<>" in field.kind:
         return value.cast("string")
-    ddl = re.sub(r"\b(VARIANT|VOID)\b(?=[,>]|$)", "STRING", field.kind.replace("OBJECT<", "STRUCT<"))
+    nested = field.kind.replace("OBJECT<", "STRUCT<")
+    ddl = re.sub(r"\b(VARIANT|VOID)\b(?=[,>]|$)", "STRING", nested)
     return value.try_cast(ddl)

@@ -7,7 +7,7 @@ from tallymill.sources.checks import check_sources
 from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, Feed, read_responses, scan_feed
 from tallymill.sources.json_records import read_records, write_records
 from tallymill.sources.tables import read_table, read_tables
-from tallymill.sources.web import SALES_RECORD_LIMIT
+from tallymill.sources.web import SALES_API
 from tallymill.storage import scratch_folder
 
 
@@ -24,7 +24,7 @@ def vendor_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_extract_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the daily extract limit lets through, and how many it cuts."""
     responses = read_table(spark, data_dir, "sales_payloads")
-    return feed_health.first_records(responses, SALES_FEED, SALES_RECORD_LIMIT).select(
+    return feed_health.first_records(responses, SALES_FEED, SALES_API.parameters["limit"]).select(
         "request_date", "record_rank", "payload_id", "record_index", "customer_id", "records_cut"
     )
 

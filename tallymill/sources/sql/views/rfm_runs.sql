@@ -23,7 +23,8 @@ WITH measures AS (
 )
 SELECT
   run, customer_id, recency_days, frequency, monetary,
-  if(recency_days IS NULL, NULL, 6 - greatest(ceil(5 * r_below / greatest(dated_others, 1)), 1))::INT
+  CASE WHEN recency_days IS NOT NULL
+    THEN 6 - greatest(ceil(5 * r_below / greatest(dated_others, 1)), 1)::INT END
     AS r_score,
   greatest(ceil(5 * f_below / greatest(others, 1)), 1)::INT AS f_score,
   greatest(ceil(5 * m_below / greatest(others, 1)), 1)::INT AS m_score,

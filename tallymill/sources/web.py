@@ -8,25 +8,18 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import reduce
 from http.client import HTTPException
 from urllib.parse import urlencode
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.periods import calendar
-from tallymill.sources.feeds import Feed
+from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, Feed
 from tallymill.sources.json_records import write_records
 from tallymill.storage import materialize
 
-# What the two APIs are asked for, and how many seconds they get to answer.
-SALES_RECORD_LIMIT = 10_000
-SALES_TIMEOUT = 60
-VENDOR_METRICS = "traffic,gmv,pricing,inventory"
-VENDOR_TIMEOUT = 90
-
 Transport = Callable[[Mapping, Mapping[str, str]], tuple[int, str]]
 
 _ATTEMPT_COLUMNS = (
@@ -55,20 +48,40 @@ class Endpoint:
     token_variable: str
 
 
-def sales_requests(spark: SparkSession, endpoint: Endpoint, first: date, last: date) -> DataFrame:
-    """One request per day."""
-    days = calendar(spark, "period", first, last, "1 day")
-    return _requests(days, endpoint, {"limit": SALES_RECORD_LIMIT}, "date", SALES_TIMEOUT)
+@dataclass(frozen=True)
+class Api:
+    """How a feed is asked for: once per ``step``, with the period and some fixed parameters."""
+
+    feed: Feed
+    step: str
+    period_parameter: str
+    parameters: Mapping[str, object]
+    timeout_seconds: int
+
+    def requests(
+        self, spark: SparkSession, endpoints: Sequence[Endpoint], first: date, last: date
+    ) -> DataFrame:
+        """One request per endpoint and period from ``first`` to ``last``."""
+
+        def request(endpoint: Endpoint) -> Column:
+            query = urlencode({**self.parameters, self.period_parameter: ""})
+            start = f"{endpoint.url}{'&' if '?' in endpoint.url else '?'}{query}"
+            return F.struct(
+                F.lit(endpoint.source).alias("source"),
+                F.concat(F.lit(start), F.col("period").cast("string")).alias("url"),
+                F.lit(endpoint.token_variable).alias("token_variable"),
+                F.lit(self.timeout_seconds).alias("timeout"),
+            )
+
+        periods = calendar(spark, "period", first, last, self.step)
+        return periods.select("period", F.inline(F.array(*map(request, endpoints))))
 
 
-def vendor_requests(
-    spark: SparkSession, endpoints: Sequence[Endpoint], first: date, last: date
-) -> DataFrame:
-    """One request per vendor and week."""
-    weeks = calendar(spark, "period", first, last, "7 days")
-    asked = {"metrics": VENDOR_METRICS}
-    per_vendor = [_requests(weeks, each, asked, "week_ending", VENDOR_TIMEOUT) for each in endpoints]
-    return reduce(DataFrame.unionByName, per_vendor)
+# What the two APIs are asked for, and how many seconds they get to answer.
+SALES_API = Api(SALES_FEED, "1 day", "date", {"limit": 10_000}, 60)
+VENDOR_API = Api(
+    VENDOR_FEED, "7 days", "week_ending", {"metrics": "traffic,gmv,pricing,inventory"}, 90
+)
 
 
 def http_get(request: Mapping, headers: Mapping[str, str]) -> tuple[int, str]:
@@ -127,7 +140,9 @@ class Client:
                 return
 
 
-def fetch(requests: DataFrame, client: Client = Client(), connections: int | None = None) -> DataFrame:
+def fetch(
+    requests: DataFrame, client: Client = Client(), connections: int | None = None
+) -> DataFrame:
     """Send the requests now, over at most ``connections`` at a time; one row per attempt.
 
     The answers are stored before they are returned, so that no later step calls the API again.
@@ -141,17 +156,3 @@ def land(attempts: DataFrame, feed: Feed, folder: str) -> None:
     named = attempts.withColumnsRenamed(dict(zip(["period", "source"], feed.delivery)))
     columns = ["payload_id", *feed.delivery, "fetched_at", "http_status", "body"]
     write_records(named.select(*columns), folder, mode="append")
-
-
-def _requests(
-    periods: DataFrame, endpoint: Endpoint, asked: Mapping, period_parameter: str, timeout: int
-) -> DataFrame:
-    separator = "&" if "?" in endpoint.url else "?"
-    start = f"{endpoint.url}{separator}{urlencode(asked)}&{period_parameter}="
-    return periods.select(
-        F.lit(endpoint.source).alias("source"),
-        "period",
-        F.concat(F.lit(start), F.col("period").cast("string")).alias("url"),
-        F.lit(endpoint.token_variable).alias("token_variable"),
-        F.lit(timeout).alias("timeout"),
-    )

@@ -1,6 +1,6 @@
 """Incremental jobs on Structured Streaming.
 
-Each ``update_*`` function takes the Parquet files that have landed in a folder since its last
-call, brings its tables up to date and stops. Progress lives in a checkpoint folder, and a batch
-that is repeated after a failure writes the same result again instead of adding to it.
+Each ``update_*`` function takes the files that have landed in a folder since its last call,
+brings its tables up to date and stops. Progress lives in a checkpoint folder, and a batch that
+is repeated after a failure writes the same result again instead of adding to it.
 """

@@ -39,7 +39,8 @@ class Carry:
         """Leave rows for the next batch. The note, written last, marks them as complete."""
         folder = self._folder(batch_id)
         rows.write.mode("overwrite").parquet(folder)
-        write_note(rows.sparkSession, f"{folder}/_batch.json", {"batch_id": batch_id, "clock": clock})
+        note = {"batch_id": batch_id, "clock": clock}
+        write_note(rows.sparkSession, f"{folder}/_batch.json", note)
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """The rows that the most recent batch left."""

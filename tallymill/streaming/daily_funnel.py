@@ -29,10 +29,11 @@ CLOSED_FUNNEL_TABLE = Table(
 def update_daily_funnel(
     landing: str, warehouse: Warehouse, checkpoint: str, stages: Sequence[str] = FUNNEL_STAGES
 ) -> dict[str, int]:
-    """Append the days that have closed; return the numbers of ``late`` and ``unreadable`` events."""
+    """Append the days that have closed; return the ``late`` and ``unreadable`` event counts."""
     events = read_landed(warehouse.spark, landing, "sales_events")
     funnel = closed_day_funnel(events, stages).select(*CLOSED_FUNNEL_TABLE.column_names)
-    writer = funnel.writeStream.format("parquet").option("path", CLOSED_FUNNEL_TABLE.path(warehouse))
+    path = CLOSED_FUNNEL_TABLE.path(warehouse)
+    writer = funnel.writeStream.format("parquet").option("path", path)
     dropped = Counter(late=0, unreadable=0)
     for progress in run_available(writer, checkpoint):
         if "dropped" in progress.observedMetrics:

@@ -48,7 +48,9 @@ def update_lead_to_win(landing: str, warehouse: Warehouse, checkpoint: str) -> N
 
         useful = ~is_win & (time < horizon) & (time >= _days_before(horizon, MAX_LEAD_AGE_DAYS))
         old_leads = (
-            matched.where(useful).groupBy("customer_id", is_win).agg(F.max(time).alias("event_time"))
+            matched.where(useful)
+            .groupBy("customer_id", "is_win")
+            .agg(F.max(time).alias("event_time"))
         )
         waiting = matched.where(time >= horizon).unionByName(old_leads, allowMissingColumns=True)
         carry.save(waiting, batch_id, clock)
@@ -86,7 +88,10 @@ def _with_lead_time(events: DataFrame) -> DataFrame:
 def _matches(matched: DataFrame) -> DataFrame:
     hours = (epoch_seconds("event_time") - epoch_seconds("lead_time")) / HOUR_SECONDS
     return matched.where("is_win").select(
-        "customer_id", F.col("event_time").alias("won_time"), "lead_time", hours.alias("hours_to_win")
+        "customer_id",
+        F.col("event_time").alias("won_time"),
+        "lead_time",
+        hours.alias("hours_to_win"),
     )
 
 

@@ -33,7 +33,8 @@ def update_login_spells(landing: str, warehouse: Warehouse, checkpoint: str) ->
         clock = advance_clock(clock_before, batch)
         reachable = F.date_sub(_clock_date(clock), MAX_DELAY_DAYS)
         open_day = F.when(F.col("spell_start") >= reachable, F.col("spell_start"))
-        pieces = carried.unionByName(_day_pieces(batch, clock_before)).withColumn("open_day", open_day)
+        arrived = _day_pieces(batch, clock_before)
+        pieces = carried.unionByName(arrived).withColumn("open_day", open_day)
         last_login = F.max("spell_end").over(Window.partitionBy("customer_id", "spell"))
         marked = _numbered(_compacted(pieces)).withColumn(
             "finished", F.datediff(reachable, last_login) > MAX_PAUSE_DAYS

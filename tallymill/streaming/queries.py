@@ -1,4 +1,4 @@
-"""Ready-made replays: a raw table fed through a stream, which stops and resumes at each delivery."""
+"""Ready-made replays: a raw table fed to a stream that stops and resumes at each delivery."""
 
 from collections.abc import Callable
 
@@ -53,20 +53,16 @@ def stream_login_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vendor_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GMV table after every vendor response has landed."""
-    warehouse, _ = _replay(spark, data_dir, "vendor_payloads", update_vendor_weeks, "fetched_at")
+    warehouse, _ = _replay(spark, data_dir, "vendor_payloads", update_vendor_weeks)
     return LIVE_GMV_TABLE.read(warehouse)
 
 
 def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    update: Callable[[str, Warehouse, str], object],
-    arrival: str = "received_at",
+    spark: SparkSession, data_dir: str, table: str, update: Callable[[str, Warehouse, str], object]
 ) -> tuple[Warehouse, str]:
     folder = scratch_folder(spark, "replay")
     landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     archive = read_table(spark, data_dir, table)
-    replay(archive, arrival, landing, lambda: update(landing, warehouse, checkpoint))
+    replay(archive, table, landing, lambda: update(landing, warehouse, checkpoint))
     return warehouse, checkpoint

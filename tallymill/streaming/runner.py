@@ -2,18 +2,35 @@
 
 from collections.abc import Callable
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tallymill.sources.json_records import JSON_OPTIONS
 from tallymill.sources.tables import SCHEMAS
 
 
+class Landing(NamedTuple):
+    """The file format in which a table's new rows land, and the column that says when."""
+
+    format: str
+    arrival: str
+
+
+LANDINGS = {
+    "sales_events": Landing("parquet", "received_at"),
+    "customer_logins": Landing("parquet", "received_at"),
+    "vendor_payloads": Landing("json", "fetched_at"),
+}
+
+
 def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """The files in ``landing`` as a stream with a raw table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).parquet(landing)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("mode", "FAILFAST")
+    return reader.format(LANDINGS[table].format).load(landing)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> list[StreamingQueryProgress]:
@@ -27,12 +44,13 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> list[StreamingQu
 
 
 def replay(
-    archive: DataFrame, arrival: str, landing: str, run: Callable[[], object], deliveries: int = 3
+    archive: DataFrame, table: str, landing: str, run: Callable[[], object], deliveries: int = 3
 ) -> None:
-    """Land an archive in equal spans of its ``arrival`` time, and call ``run`` after each.
+    """Land a raw table's archive in equal spans of arrival time, and call ``run`` after each.
 
     This builds a stream's tables and state from history, in the order that it really arrived.
     """
+    file_format, arrival = LANDINGS[table]
     micros = F.unix_micros(arrival)
     first, last = archive.agg(F.min(micros), F.max(micros)).first()
     if first is None:
@@ -40,5 +58,5 @@ def replay(
     borders = sorted({first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)})
     for start, end in pairwise(F.timestamp_micros(F.lit(border)) for border in borders):
         delivery = archive.where((F.col(arrival) >= start) & (F.col(arrival) < end))
-        delivery.write.mode("append").parquet(landing)
+        delivery.write.save(landing, file_format, "append", **JSON_OPTIONS)
         run()

@@ -37,7 +37,10 @@ def update_vendor_weeks(landing: str, warehouse: Warehouse, checkpoint: str) ->
         records, run = start_run(batch, VENDOR_FEED, None, None, timedelta(weeks=1))
         week = F.col("week_ending")
         marked = records.withColumns(
-            {"report_date_sent": F.col("report_date"), "gmv_sent": week.isin(run.periods_with("gmv"))}
+            {
+                "report_date_sent": F.col("report_date"),
+                "gmv_sent": week.isin(run.periods_with("gmv")),
+            }
         )
         LIVE_RAW_TABLE.merge(warehouse, raw_rows(marked), _without_repeats)
         stored = LIVE_RAW_TABLE.read(warehouse).where(week.isin(run.periods_with()))

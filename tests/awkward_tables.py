@@ -24,12 +24,14 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
 }
 CUSTOMERS = [2**53 + 1, -7, 0, *range(10**10, 10**10 + 57)]
 VENDORS = ["amber", "birch", "cobalt", "Zinc"]
-PADDING = ["", "", "", "", "", " ", "\t", "\r\n", " ", "　", "\x1f", "\x85"]
+PADDING = ["", "", "", "", "", " ", "\t", "\r\n", "\xa0", "\u3000", "\x1f", "\x85"]
 MONEY = [None, math.nan, math.inf, -math.inf, 0.0, -20.5, 49.0, 49.0, 49.0, 0.1, 0.2, 1234567.89]
-BAD_DATES = [None, "", "TBD", "2025-02-30", "2025-1-5", "2025-01-05T10:00:00", "2025-01-05 24:00:00"]
+BAD_DATES = [None, "", "TBD", "2025-02-30", "2025-1-5"]
+BAD_DATES += ["2025-01-05T10:00:00", "2025-01-05 24:00:00"]
 NOTABLE_DAYS = [
     date.fromisoformat(day)
     for day in (
@@ -66,9 +68,9 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
-    """Rows under a raw table's declared schema."""
-    columns = [column.split() for column in SCHEMAS[name].split(",")]
+def arrow_table(layout: str, rows: list[tuple]) -> pa.Table:
+    """Rows under the given columns, or the named raw table's. Short rows end in nulls."""
+    columns = [column.split() for column in SCHEMAS.get(layout, layout).split(",")]
     schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in columns])
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
@@ -144,7 +146,8 @@ class Awkward(random.Random):
     def transaction(self) -> tuple:
         if self.random() < 0.01:
             return self.randrange(250), 99, None, self.money()
-        return self.randrange(250), self.maybe(self.customer()), self.maybe(self.day()), self.money()
+        number, customer = self.randrange(250), self.maybe(self.customer())
+        return number, customer, self.maybe(self.day()), self.money()
 
     def cancellation(self) -> tuple:
         return self.choice(CUSTOMERS), self.maybe(self.day())
@@ -171,7 +174,7 @@ class Awkward(random.Random):
 
     def sales_response(self, number: int) -> tuple:
         day = date(2025, 7, self.choice([1, 1, 1, 2, 3, 4]) if number > 3 else 5)
-        names = ["customer_id", "stage_name", "event_date", "deal_value"][: 3 if day.day == 2 else 4]
+        names = "customer_id stage_name event_date deal_value".split()[: 3 if day.day == 2 else 4]
         rows = self.repeated(self.event, self.randrange(12))
         rows = [(*row[:3], None) for row in rows] if day.day == 3 else rows
         return number, day, self.fetched(), self.status(), self.body(number, "records", names, rows)
@@ -179,7 +182,7 @@ class Awkward(random.Random):
     def vendor_response(self, number: int) -> tuple:
         week = date(2025, 7, self.choice([6, 13, 20]) if number > 3 else 27)
         absent = {13: "gmv", 20: "avg_price"}.get(week.day)
-        declared = ["report_date", "category", "competitor", "gmv", "avg_price", "traffic", "inventory"]
+        declared = "report_date category competitor gmv avg_price traffic inventory".split()
         names = ["Panel.Info" if name == absent else name for name in declared]
         rows = [row[2:] for row in self.repeated(self.report, self.randrange(12))]
         body = self.body(number, "data", names, rows)

@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB's, and with rows written out in a test."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -38,6 +39,11 @@ def assert_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tupl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def stored_files(folder: str | Path) -> set[str]:
+    """The data files below a folder. Spark gives every file that it writes a new name."""
+    return {str(file) for file in Path(folder).rglob("part-*")}
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
