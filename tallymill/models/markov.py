@@ -3,7 +3,7 @@
 Spark counts the observed moves. What is left is arithmetic on a matrix with a row per state.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import position_in
-from tallymill.functions.numbers import sum_if
+from tallymill.functions.numbers import sum_if, sum_money
 from tallymill.operators.activity import weekly_tier_moves
 from tallymill.operators.joins import with_previous
 from tallymill.operators.tiers import TIERS
+from tallymill.plans.sales.deals import open_deals
 from tallymill.plans.sales.events import customer_events
 from tallymill.stages import DEAL_STAGES, OPEN_STAGES, WON
 
@@ -56,6 +57,22 @@ def win_probabilities(events: DataFrame) -> DataFrame:
     return events.sparkSession.createDataFrame(stages).where(F.col("event_count") > 0)
 
 
+def weighted_open_deals(events: DataFrame, snapshot: datetime) -> DataFrame:
+    """Per open stage: its deals, their value, and that value times the chance of winning it."""
+    stages = (
+        open_deals(events, snapshot)
+        .groupBy("stage")
+        .agg(
+            F.count("*").alias("deals"),
+            F.avg("idle_days").alias("mean_idle_days"),
+            sum_money("deal_value").alias("open_value"),
+        )
+    )
+    chances = win_probabilities(events).select("stage", "win_probability")
+    expected = F.col("open_value") * F.col("win_probability")
+    return stages.join(chances, "stage").withColumn("expected_value", expected)
+
+
 def project_tiers(logins: DataFrame, first_run: date, last_run: date, weeks: int = 26) -> DataFrame:
     """The expected customers per tier in the ``weeks`` after ``last_run``.
 

@@ -11,7 +11,13 @@ from tallymill.models.training import classifier_quality
 from tallymill.operators.cleaning import clean_table
 from tallymill.operators.rfm import rfm_measures
 from tallymill.sinks import Warehouse
-from tallymill.sources.tables import THIRD_QUARTER_END, YEAR_END, read_table, read_tables
+from tallymill.sources.tables import (
+    THIRD_QUARTER_END,
+    YEAR_END,
+    YEAR_END_RUN,
+    read_table,
+    read_tables,
+)
 from tallymill.storage import materialize, scratch_folder
 
 # The first Monday on which the year's history is long enough for every tier to occur.
@@ -71,6 +77,11 @@ def stage_win_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return markov.win_probabilities(read_table(spark, data_dir, "sales_events"))
 
 
+def open_deal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue to expect from the deals that are open at the year's end, by stage."""
+    return markov.weighted_open_deals(read_table(spark, data_dir, "sales_events"), YEAR_END_RUN)
+
+
 def churn_tier_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tier mix to expect in the half year after the year's end."""
     logins = read_table(spark, data_dir, "customer_logins")

@@ -1,6 +1,6 @@
 """Customer segments learned from the RFM measures, as an alternative to the fixed bands."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,7 @@ CLUSTERS_TABLE = Table(
 )
 
 
-def train_clusters(
-    measures: DataFrame, warehouse: Warehouse, count: int = 4, seed: int = 1
-) -> None:
+def train_clusters(measures: DataFrame, warehouse: Warehouse, count: int = 4) -> None:
     """Fit k-means on the standardised measures, and store the scaling and the centres.
 
     Clusters are numbered by ascending mean monetary value. ``measures`` is read several times,
@@ -31,7 +29,7 @@ def train_clusters(
         return
     features = array_to_vector(F.array(*_point(means, deviations)))
     points = measures.select("monetary", features.alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(points)
+    model = _fit(points, count, smallest=customers / 50)
     wealth = model.transform(points).groupBy("prediction").agg(F.avg("monetary").alias("mean"))
     order = [row.prediction for row in sorted(wealth.collect(), key=lambda row: row.mean)]
     centres = F.lit([model.clusterCenters()[index].tolist() for index in order])
@@ -56,6 +54,16 @@ def assign_clusters(measures: DataFrame, warehouse: Warehouse) -> DataFrame:
     return measures.withColumn("cluster_id", F.array_min(F.array(*candidates))["cluster_id"])
 
 
+def _fit(points: DataFrame, count: int, smallest: float, starts: int = 4) -> KMeansModel:
+    """Start again while a cluster is spent on a few outliers, and keep the tightest fit."""
+    fits = []
+    for seed in range(starts):
+        fits.append(KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(points))
+        if min(fits[-1].summary.clusterSizes) >= smallest:
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def _axes() -> list[Column]:
     return [
         F.col("recency_days").cast("double"),

@@ -16,6 +16,8 @@ from tallymill.storage import materialize
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 90
+# With this many purchases, a customer's own last period counts as much as the model.
+CREDIBLE_PURCHASES = 200
 
 
 def spend_cases(transactions: DataFrame, cutoff: date) -> DataFrame:
@@ -45,29 +47,27 @@ def spend_cases(transactions: DataFrame, cutoff: date) -> DataFrame:
 def train_spend_model(transactions: DataFrame, cutoff: date, model_path: str) -> None:
     """Learn how the 90 days up to ``cutoff`` followed from the history before them.
 
-    Spend varies more the larger it is, so big customers get less weight; otherwise a single
-    automated one would decide the fit. One made-up customer who keeps spending one unit serves as
-    a prior, and keeps the fit defined on a short history.
+    Spend varies more the larger it is, so big customers get less weight. A prior worth one
+    customer, who keeps spending one unit, leaves the fit defined on a short history.
     """
     features = list(_features())
     history = spend_cases(transactions, cutoff - timedelta(HORIZON_DAYS))
-    columns = [*features, "actual_spend"]
+    history = history.withColumn("label", F.col("actual_spend") - _own_part())
+    columns = [*features, "label"]
     prior = transactions.sparkSession.range(0, 1, numPartitions=1).select(
         *[F.lit(1.0).alias(name) for name in columns]
     )
     examples = materialize(history.select(*columns).unionByName(prior))
     (typical,) = examples.agg(F.expm1(F.avg(F.log1p("usual_spend")))).first()
     weighted = examples.withColumn("weight", F.pow(F.col("usual_spend") + 2 * typical, -2))
-    learner = LinearRegression(
-        labelCol="actual_spend", weightCol="weight", solver="normal", regParam=0.01
-    )
+    learner = LinearRegression(weightCol="weight", solver="normal", regParam=0.01)
     fit_and_save(weighted, features, learner, model_path)
 
 
 def forecast_spend(transactions: DataFrame, cutoff: date, model_path: str) -> DataFrame:
     """The saved model's ``predicted_spend``, beside the spend before and after ``cutoff``."""
     scored = PipelineModel.load(model_path).transform(spend_cases(transactions, cutoff))
-    predicted = F.greatest("prediction", F.lit(0.0)).alias("predicted_spend")
+    predicted = F.greatest(F.col("prediction") + _own_part(), F.lit(0.0)).alias("predicted_spend")
     return scored.select("customer_id", "previous_spend", "actual_spend", predicted)
 
 
@@ -84,13 +84,23 @@ def spend_quality(forecast: DataFrame) -> dict[str, float | None]:
     return quality.asDict()
 
 
+def _credibility() -> Column:
+    return F.col("purchases") / (F.col("purchases") + CREDIBLE_PURCHASES)
+
+
+def _own_part() -> Column:
+    """The part of the forecast that repeats the last period; the model predicts the rest."""
+    return _credibility() * F.col("previous_spend")
+
+
 def _features() -> dict[str, Column]:
     # A history starts with a purchase, which overstates its pace; two added months temper that.
     span = F.col("known_days") + 60
     usual = F.greatest("lifetime_spend", F.lit(0.0)) * HORIZON_DAYS / span
     purchases_missed = F.col("idle_days") * F.col("purchases") / span
-    return {
+    signals = {
         "usual_spend": usual,
         "faded_spend": usual * F.exp(-purchases_missed / 3),
         "recent_spend": F.greatest("previous_spend", F.lit(0.0)),
     }
+    return {name: signal * (1 - _credibility()) for name, signal in signals.items()}

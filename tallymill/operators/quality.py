@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import or_zero, sum_if
+from tallymill.operators.joins import join_lookup
 
 
 class QualityError(ValueError):
@@ -85,6 +86,24 @@ def enforce(results: DataFrame) -> None:
         raise QualityError(sorted(name for (name,) in failed))
 
 
+def conflicts(df: DataFrame, key: str) -> DataFrame:
+    """Where rows of one key disagree: the ``column_name`` and its ``versions``; null is one.
+
+    Only the keys that repeat are looked at column by column.
+    """
+    repeated = df.groupBy(key).count().where(F.col("count") > 1).select(key)
+    others = [name for name in df.columns if name != key]
+    return (
+        join_lookup(df, repeated, [key], "inner")
+        .withColumns({name: F.col(name).cast("string") for name in others})
+        .unpivot(key, others, "column_name", "value")
+        .distinct()
+        .groupBy(key, "column_name")
+        .agg(F.count("*").alias("versions"))
+        .where(F.col("versions") > 1)
+    )
+
+
 def _check_rows(df: DataFrame, check: NotEmpty | HasColumn | EveryRow) -> Column:
     rows = F.count("*")
     if isinstance(check, NotEmpty):

@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import from_cents, sum_if, to_cents
@@ -35,10 +35,7 @@ REPLAYED_SCORES_TABLE = Table(
 def weekly_gates(
     accounts: DataFrame, logins: DataFrame, first_run: date, last_run: date
 ) -> DataFrame:
-    """Each weekly run's tier counts and alert, over the accounts that had logged in by then.
-
-    ``stored_scored_date`` is the latest run so far that had accounts and no alert.
-    """
+    """Each weekly run's tier counts and alert, over the accounts that had logged in by then."""
     per_customer = active_accounts(accounts).groupBy("customer_id").agg(F.count("*").alias("rows"))
     counts = (
         weekly_tier_moves(logins, first_run, last_run, per_customer, ["rows"])
@@ -49,33 +46,31 @@ def weekly_gates(
         )
     )
     runs = calendar(accounts.sparkSession, "run_date", first_run, last_run, "7 days")
-    stores = F.when((F.col("accounts") > 0) & ~F.col("alert"), F.col("run_date"))
-    # This window has no partition, but it sees only one row per week.
-    latest_stored = F.max(stores).over(Window.orderBy("run_date"))
-    gates = tiers.with_gate(zero_filled(runs, counts))
-    return gates.withColumn("stored_scored_date", latest_stored)
+    return tiers.with_gate(zero_filled(runs, counts))
 
 
 def replay_weekly_runs(
     accounts: DataFrame, logins: DataFrame, warehouse: Warehouse, first_run: date, last_run: date
 ) -> DataFrame:
-    """Leave the alerts and scores that the weekly runs would have left; return `weekly_gates`.
+    """Leave the alerts and scores that the weekly runs would have left.
 
-    Each storing run replaces the scores, so only the last one's are computed.
+    Returns `weekly_gates` with ``stored_scored_date``, the latest run so far that had accounts and
+    no alert. Each such run replaces the scores, so only the last one's are computed.
     """
     gates = materialize(weekly_gates(accounts, logins, first_run, last_run))
-    alerts = ALERTS_TABLE.load(warehouse, gates.where("alert"), Mode.REPLACE)
-    (stored,) = gates.agg(F.max("stored_scored_date")).first()
-    log.info("%d runs raised an alert; the last stored scores are those of %s", alerts, stored)
-    if stored:
+    alerts = ALERTS_TABLE.load(warehouse, gates.where("alert"), Mode.REPLACE, skip_empty=False)
+    storing = [row.run_date for row in gates.where("accounts > 0 AND NOT alert").collect()]
+    log.info("%d runs raised an alert and %d stored their scores", alerts, len(storing))
+    if storing:
         scores = (
-            with_current_tier(active_accounts(accounts), logins, stored)
+            with_current_tier(active_accounts(accounts), logins, max(storing))
             .where(F.col("days_since_login").isNotNull())
             .withColumn("priority_score", tiers.priority_score("mrr"))
         )
-        scores = stamp(scores, scored_date=stored)
+        scores = stamp(scores, scored_date=max(storing))
         REPLAYED_SCORES_TABLE.load(warehouse, scores, Mode.REPLACE, skip_empty=False)
-    return gates
+    so_far = F.filter(F.lit(storing).cast("array<date>"), lambda day: day <= F.col("run_date"))
+    return gates.withColumn("stored_scored_date", F.array_max(so_far))
 
 
 def tier_migration(

@@ -88,6 +88,11 @@ def churn_tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_summary(*read_tables(spark, data_dir, *USAGE_TABLES), YEAR_END)
 
 
+def churn_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts and revenue that change tier when the corrected rules are adopted."""
+    return risk.compare_rules(*read_tables(spark, data_dir, *USAGE_TABLES), YEAR_END)
+
+
 def churn_with_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn tier beside RFM scores, to find valuable customers who have gone quiet."""
     sources = read_tables(spark, data_dir, *USAGE_TABLES, "customer_transactions")

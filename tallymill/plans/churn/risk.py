@@ -18,6 +18,7 @@ from tallymill.operators.activity import login_recency, with_current_tier
 from tallymill.operators.joins import join_lookup
 from tallymill.operators.periods import zero_filled
 from tallymill.plans.churn.weekly_job import (
+    CORRECTED_RULES,
     ESTABLISHED_RULES,
     ChurnRules,
     recent_logins,
@@ -65,6 +66,27 @@ def compare_thresholds(
     )
 
 
+def compare_rules(accounts: DataFrame, logins: DataFrame, run_date: date) -> DataFrame:
+    """Active accounts and their revenue by tier under the established and the corrected rules."""
+    rule_sets = {"established": ESTABLISHED_RULES, "corrected": CORRECTED_RULES}
+    established, corrected = (
+        recent_logins(logins, run_date, rules).select(
+            "customer_id", F.col("days_since_login").alias(name)
+        )
+        for name, rules in rule_sets.items()
+    )
+    idle_days = established.join(corrected, "customer_id", "full")
+    both_tiers = [
+        tiers.churn_tier(name, missing=rules.no_login_tier).alias(f"{name}_tier")
+        for name, rules in rule_sets.items()
+    ]
+    return (
+        join_lookup(active_accounts(accounts), idle_days, ["customer_id"])
+        .groupBy(*both_tiers)
+        .agg(F.count("*").alias("accounts"), sum_money("mrr").alias("total_mrr"))
+    )
+
+
 def tiers_with_rfm(
     accounts: DataFrame, logins: DataFrame, transactions: DataFrame, run_date: date
 ) -> DataFrame:

@@ -44,6 +44,11 @@ class ChurnRules:
     true_spend: bool = False
     load_on_alert: bool = False
 
+    @property
+    def no_login_tier(self) -> str:
+        """The tier of an account without a counted login."""
+        return tiers.HIGH if self.no_login_is_high_risk else tiers.ACTIVE
+
 
 ESTABLISHED_RULES = ChurnRules()
 CORRECTED_RULES = ChurnRules(
@@ -144,6 +149,5 @@ def score_accounts(
     rules: ChurnRules = ESTABLISHED_RULES,
 ) -> DataFrame:
     """Add ``churn_risk_tier`` and ``priority_score`` to accounts with idle days."""
-    missing = tiers.HIGH if rules.no_login_is_high_risk else tiers.ACTIVE
-    tiered = tiers.with_churn_tier(activity, "days_since_login", thresholds, missing)
+    tiered = tiers.with_churn_tier(activity, "days_since_login", thresholds, rules.no_login_tier)
     return tiered.withColumn("priority_score", tiers.priority_score("mrr"))

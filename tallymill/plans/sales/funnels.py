@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.text import strip
 from tallymill.operators.accounts import with_segments
-from tallymill.operators.cleaning import stamp, trim_strings
+from tallymill.operators.cleaning import stamp
 from tallymill.operators.funnel import funnel_conversion
 from tallymill.operators.periods import with_periods
 from tallymill.operators.sketches import distinct_estimate, distinct_sketch
@@ -44,8 +45,10 @@ def segment_funnel(
     events: DataFrame, accounts: DataFrame, stages: Sequence[str] = FUNNEL_STAGES
 ) -> DataFrame:
     """The funnel of every customer ``segment``; prospects without an account fall under null."""
-    known = events.where(F.col("customer_id").isNotNull()).select("customer_id", "stage_name")
-    visits = with_segments(trim_strings(known).distinct(), accounts)
+    stage = strip("stage_name")
+    listed = F.when(stage.isin(list(stages)), stage).alias("stage_name")
+    known = events.where(F.col("customer_id").isNotNull()).select("customer_id", listed)
+    visits = with_segments(known.distinct(), accounts)
     return funnel_conversion(visits, "stage_name", "customer_id", stages, ["segment"])
 
 

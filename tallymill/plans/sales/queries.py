@@ -10,11 +10,10 @@ from tallymill.plans.sales import deals, funnels, totals
 from tallymill.plans.sales.daily_job import FUNNEL_TABLE, KPI_TABLE, check_funnel, run_sales_job
 from tallymill.plans.sales.events import customer_events, dated_events
 from tallymill.sinks import Warehouse
-from tallymill.sources.tables import read_table, read_tables
+from tallymill.sources.tables import YEAR_END_RUN, read_table, read_tables
 from tallymill.stages import FUNNEL_STAGES
 
 LAST_QUARTER_START = datetime(2025, 4, 1, tzinfo=UTC)
-YEAR_END_RUN = datetime(2025, 7, 1, 6)
 
 
 def sales_funnel_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:

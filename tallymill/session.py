@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses."""
+"""Starting a Spark session, and changing its settings for a while."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +22,16 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; no result depends on them."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("tallymill").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings to a session, and restore the previous values afterwards."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

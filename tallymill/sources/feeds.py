@@ -140,16 +140,23 @@ def scan_feed(responses: DataFrame, feed: Feed, quarantine: str) -> DataFrame:
     return records.select("payload_id", "record_index", *feed.delivery, *feed.fields.names)
 
 
-def field_value(name: str) -> Column:
-    """The value in ``record`` at the place that ``name`` has in ``names``; null if absent."""
-    return F.get(F.map_values("record"), F.array_position("names", name).cast("int") - 1)
+def extract(responses: DataFrame, feed: Feed) -> tuple[DataFrame, list[Delivery]]:
+    """The distinct, stripped records of each delivery, and an account of every delivery."""
+    entries = materialize(_distinct_entries(responses, feed))
+    deliveries = [Delivery(**row.asDict()) for row in _accounts(entries, feed).collect()]
+    deliveries.sort(key=lambda delivery: (delivery.period, delivery.source or ""))
+    return entries.where("is_record").select(*feed.delivery, *feed.fields.names), deliveries
 
 
-def extract(responses: DataFrame, feed: Feed) -> tuple[DataFrame, list[Delivery]]:
-    """The distinct, stripped records of each delivery, and an account of every delivery.
+def audit_deliveries(responses: DataFrame, feed: Feed) -> DataFrame:
+    """The accounts that `extract` gives, as a table with the fields of `Delivery`."""
+    return _accounts(_distinct_entries(responses, feed), feed)
+
 
-    Each body is parsed once: responses without records stay in the data as marker rows until
-    they have been counted.
+def _distinct_entries(responses: DataFrame, feed: Feed) -> DataFrame:
+    """Each distinct record with its ``copies`` and a ``sent_`` flag per field.
+
+    Responses without records stay as marker rows, so that counting them needs no second parse.
     """
     names = feed.fields.names
     entries = (
@@ -160,28 +167,25 @@ def extract(responses: DataFrame, feed: Feed) -> tuple[DataFrame, list[Delivery]
     )
     sent = {f"sent_{name}": F.col(name).isNotNull() for name in names}
     texts = [field.name for field in feed.fields if isinstance(field.dataType, StringType)]
-    distinct = materialize(
+    return (
         _typed(_unpacked(entries, feed).withColumns(sent), feed)
         .withColumns({name: strip(name) for name in texts})
         .groupBy(*feed.delivery, "unusable", "is_record", *names)
         .agg(F.count("*").alias("copies"), *[F.bool_or(flag).alias(flag) for flag in sent])
     )
-    return distinct.where("is_record").select(*feed.delivery, *names), _deliveries(distinct, feed)
 
 
-def _deliveries(distinct: DataFrame, feed: Feed) -> list[Delivery]:
+def _accounts(entries: DataFrame, feed: Feed) -> DataFrame:
     is_record = F.col("is_record")
     sent = [F.when(F.bool_or(f"sent_{name}"), name) for name in feed.fields.names]
-    source = F.col(feed.source) if feed.source else F.lit(None)
-    accounts = distinct.groupBy(F.col(feed.period).alias("period"), source.alias("source")).agg(
+    source = F.col(feed.source) if feed.source else F.lit(None).cast("string")
+    return entries.groupBy(F.col(feed.period).alias("period"), source.alias("source")).agg(
         sum_if(F.col("unusable"), "copies").alias("unusable_responses"),
         sum_if(is_record, "copies").alias("records_extracted"),
         sum_if(is_record, F.col("copies") - 1).alias("duplicates_removed"),
         F.count_if(is_record & parse_time(feed.date_field).isNull()).alias("unreadable_dates"),
         F.array_compact(F.array(*sent)).alias("fields_sent"),
     )
-    deliveries = [Delivery(**row.asDict()) for row in accounts.collect()]
-    return sorted(deliveries, key=lambda delivery: (delivery.period, delivery.source or ""))
 
 
 def _succeeded() -> Column:
@@ -195,9 +199,12 @@ def _unpacked(records: DataFrame, feed: Feed) -> DataFrame:
     def standard(key: Column) -> Column:
         return F.when(key.isin(declared), key).otherwise(normalized_name(key))
 
+    def value_of(name: str) -> Column:
+        return F.get(F.map_values("record"), F.array_position("names", name).cast("int") - 1)
+
     return (
         records.withColumn("names", F.transform(F.map_keys("record"), standard))
-        .withColumns({name: field_value(name) for name in declared})
+        .withColumns({name: value_of(name) for name in declared})
         .drop("record", "names")
     )
 

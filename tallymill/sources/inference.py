@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions import json_values
-from tallymill.functions.text import normalized_name, strip
+from tallymill.functions.columns import column
+from tallymill.functions.text import normalized_name
 from tallymill.operators.cleaning import SchemaError
-from tallymill.sources.feeds import Feed, field_value, raw_records
+from tallymill.sources.feeds import Feed, raw_records
 
 MAX_FIELDS = 1000
 # What sources write in a number field when they have no figure, in lower case.
 NO_FIGURE = ("", "-", "n/a", "na", "nan", "null", "none")
 
+# What a field's text can be read as, from the narrowest type to the widest.
+_WHOLE, _DECIMAL, _WORDS = range(3)
+
 
 def inferred_records(responses: DataFrame, feed: Feed) -> DataFrame:
     """The records of all deliveries, with a column for every field that any of them has.
@@ -22,32 +26,35 @@ def inferred_records(responses: DataFrame, feed: Feed) -> DataFrame:
     all values, not from a sample. A field of numbers may also hold decimal text and `NO_FIGURE`
     marks, objects and arrays stay nested, and any other mixture becomes text.
     """
-    records = raw_records(responses, feed).withColumn(
-        "names", F.transform(F.map_keys("record"), lambda key: _column_name(key, feed))
+    records = raw_records(responses, feed)
+    fields = _profile(records, feed)
+    values = [
+        F.coalesce(*[F.col("record")[key] for key in sorted(field.spellings)]).alias(field.name)
+        for field in fields
+    ]
+    return records.select(*feed.delivery, *values).withColumns(
+        {field.name: _typed(field) for field in fields}
     )
-    columns = [_typed(field).alias(field.name) for field in _profile(records)]
-    return records.select(*feed.delivery, *columns)
-
-
-def _column_name(key: Column, feed: Feed) -> Column:
-    name = F.regexp_replace(normalized_name(key), r"[^\p{L}\p{N}_]", "_")
-    taken = name.isin("", *feed.delivery)
-    return F.when(taken, F.concat(F.lit("record_"), name)).otherwise(name)
 
 
-def _profile(records: DataFrame) -> list[Row]:
-    """One row per field: the merged type of its values other than text, and what its text is."""
-    value, text = F.col("value"), json_values.as_text(F.col("value"))
-    is_decimal = text.rlike(json_values.DECIMAL_TEXT)
+def _profile(records: DataFrame, feed: Feed) -> list[Row]:
+    """Per field: its spellings, the merged type of its values other than text, and its text's."""
+    text = F.col("text")
+    reading = (
+        F.when(text.rlike(json_values.DECIMAL_TEXT), F.when(text.contains("."), _DECIMAL))
+        .when(~F.lower(text).isin(*NO_FIGURE), _WORDS)
+        .alias("reading")
+    )
     fields = (
-        records.select(F.inline(F.arrays_zip("names", F.map_values("record"))))
-        .toDF("name", "value")
+        records.select(F.explode("record"))
+        .withColumn("text", json_values.as_text(F.col("value")))
+        .select("*", reading, _column_name(F.col("key"), feed).alias("name"))
         .groupBy("name")
         .agg(
-            F.schema_of_variant_agg(F.when(text.isNull(), value)).alias("kind"),
+            F.collect_set("key").alias("spellings"),
+            F.schema_of_variant_agg(F.when(text.isNull(), F.col("value"))).alias("kind"),
             F.count(text).alias("texts"),
-            F.count_if(is_decimal & json_values.as_whole_number(value).isNull()).alias("fractions"),
-            F.count_if(~is_decimal & ~F.lower(strip(text)).isin(*NO_FIGURE)).alias("words"),
+            F.coalesce(F.max("reading"), F.lit(_WHOLE)).alias("reading"),
         )
         .orderBy("name")
         .take(MAX_FIELDS + 1)
@@ -57,13 +64,18 @@ def _profile(records: DataFrame) -> list[Row]:
     return fields
 
 
+def _column_name(key: Column, feed: Feed) -> Column:
+    """A name that any table can store, and that does not hide a column of the response."""
+    name = F.regexp_replace(normalized_name(key), r"[^\p{L}\p{N}_]", "_")
+    return F.regexp_replace(name, f"^(|{'|'.join(feed.delivery)})$", "record_$1")
+
+
 def _typed(field: Row) -> Column:
-    value = field_value(field.name)
-    if field.kind.startswith(("BIGINT", "DECIMAL", "DOUBLE")) and not field.words:
-        whole = field.kind == "BIGINT" and not field.fractions
+    value = column(field.name)
+    if field.kind.startswith(("BIGINT", "DECIMAL", "DOUBLE")) and field.reading != _WORDS:
+        whole = field.kind == "BIGINT" and field.reading == _WHOLE
         return json_values.as_whole_number(value) if whole else json_values.as_number(value)
     if field.texts or "OBJECT<>" in field.kind:
         return value.cast("string")
     nested = field.kind.replace("OBJECT<", "STRUCT<")
-    ddl = re.sub(r"\b(VARIANT|VOID)\b(?=[,>]|$)", "STRING", nested)
-    return value.try_cast(ddl)
+    return value.try_cast(re.sub(r"\b(VARIANT|VOID)\b(?=[,>]|$)", "STRING", nested))

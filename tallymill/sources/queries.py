@@ -2,9 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.operators.cleaning import nan_as_null
+from tallymill.operators.quality import conflicts
 from tallymill.sources import feed_health
 from tallymill.sources.checks import check_sources
-from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, Feed, read_responses, scan_feed
+from tallymill.sources.feeds import (
+    SALES_FEED,
+    VENDOR_FEED,
+    Feed,
+    audit_deliveries,
+    read_responses,
+    scan_feed,
+)
 from tallymill.sources.json_records import read_records, write_records
 from tallymill.sources.tables import read_table, read_tables
 from tallymill.sources.web import SALES_API
@@ -29,6 +38,13 @@ def sales_extract_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the sales feed: unusable responses, records, duplicates and unreadable dates."""
+    responses = read_table(spark, data_dir, "sales_payloads")
+    audit = audit_deliveries(responses, SALES_FEED).drop("source", "fields_sent")
+    return audit.withColumnRenamed("period", "request_date")
+
+
 def vendor_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each vendor delivered in each week."""
     return feed_health.vendor_status(read_table(spark, data_dir, "vendor_payloads"))
@@ -53,6 +69,12 @@ def source_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_sources(*read_tables(spark, data_dir, *names))
 
 
+def account_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose account rows disagree, and on what; the churn job scores each version."""
+    accounts = nan_as_null(read_table(spark, data_dir, "customer_accounts"))
+    return conflicts(accounts, "customer_id")
+
+
 def _land_and_scan(responses: DataFrame, feed: Feed) -> DataFrame:
     spark = responses.sparkSession
     folder = scratch_folder(spark, "feed")

@@ -1,6 +1,6 @@
 """The raw input tables, stored as ``<folder>/<name>.parquet``."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,10 +34,12 @@ SCHEMAS = {
     ),
 }
 
-# The financial year that the ready-made queries report on, and the end of its third quarter.
+# The financial year that the ready-made queries report on, the end of its third quarter, and
+# the daily run that follows its last day.
 YEAR_START = date(2024, 7, 1)
 YEAR_END = date(2025, 6, 30)
 THIRD_QUARTER_END = date(2025, 3, 31)
+YEAR_END_RUN = datetime(2025, 7, 1, 6)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from tallymill.session import spark_settings
 from tallymill.sources.json_records import JSON_OPTIONS
 from tallymill.sources.tables import SCHEMAS
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 1_000_000
+
 
 class Landing(NamedTuple):
     """The file format in which a table's new rows land, and the column that says when."""
@@ -49,14 +53,18 @@ def replay(
     """Land a raw table's archive in equal spans of arrival time, and call ``run`` after each.
 
     This builds a stream's tables and state from history, in the order that it really arrived.
+    A stream keeps the partition count of its first run and commits every partition in every
+    batch, so a small archive gets no more of them than it or the cluster can use.
     """
-    file_format, arrival = LANDINGS[table]
+    spark, (file_format, arrival) = archive.sparkSession, LANDINGS[table]
     micros = F.unix_micros(arrival)
-    first, last = archive.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
+    first, last, rows = archive.agg(F.min(micros), F.max(micros), F.count("*")).first()
+    if not rows:
         return
+    useful = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
     borders = sorted({first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)})
-    for start, end in pairwise(F.timestamp_micros(F.lit(border)) for border in borders):
-        delivery = archive.where((F.col(arrival) >= start) & (F.col(arrival) < end))
-        delivery.write.save(landing, file_format, "append", **JSON_OPTIONS)
-        run()
+    with spark_settings(spark, {_PARTITIONS: min(useful, int(spark.conf.get(_PARTITIONS)))}):
+        for start, end in pairwise(F.timestamp_micros(F.lit(border)) for border in borders):
+            delivery = archive.where((F.col(arrival) >= start) & (F.col(arrival) < end))
+            delivery.write.save(landing, file_format, "append", **JSON_OPTIONS)
+            run()

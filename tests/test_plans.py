@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.catalog import QUERIES
 from tallymill.operators.joins import broadcast_if_small, join_lookup
-from tests.settings import spark_settings
+from tallymill.session import spark_settings
 
 ONE_SCAN_PER_TABLE = {
     "daily_funnel_history": 1,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.ranking import quantile, share_tied_positions, with_position
 from tallymill.operators.rfm import rfm_measures, rfm_scores
+from tallymill.session import spark_settings
 from tests.compare import assert_rows
-from tests.settings import spark_settings
 
 TODAY = date(2025, 6, 30)
 

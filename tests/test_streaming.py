@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallymill.catalog import QUERIES, expected_sql
-from tallymill.session import SETTINGS
+from tallymill.session import SETTINGS, spark_settings
 from tallymill.stages import LEAD, WON
 from tallymill.streaming import queries, runner
 from tallymill.streaming.churn_tiers import LIVE_TIER_TABLE, update_churn_tiers
@@ -16,7 +16,6 @@ from tallymill.streaming.lead_to_win import MATCHES_TABLE, all_matches, update_l
 from tallymill.streaming.login_spells import FINISHED_SPELLS_TABLE, all_spells, update_login_spells
 from tallymill.streaming.vendor_weeks import LIVE_GMV_TABLE, update_vendor_weeks
 from tests.compare import ask_duckdb, assert_rows, assert_same_table, stored_files
-from tests.settings import spark_settings
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
