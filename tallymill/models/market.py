@@ -44,17 +44,15 @@ def vendor_bias(reports: DataFrame) -> DataFrame:
 
     def solve(category: pd.DataFrame) -> pd.DataFrame:
         vendors = category.groupby("vendor_source")[["cells", "excess", "gmv"]].sum()
-        system = np.diag(vendors["cells"].to_numpy(dtype=float))
+        system = np.zeros((len(vendors), len(vendors)))
         for row in category.itertuples():
             peers = vendors.index.get_indexer(row.panel)
             system[vendors.index.get_loc(row.vendor_source), peers] -= row.cells / len(peers)
-        np.fill_diagonal(system, system.diagonal() - system.sum(axis=1))
+        np.fill_diagonal(system, 0)
+        np.fill_diagonal(system, -system.sum(axis=1))
         factor = np.exp(np.linalg.lstsq(system, vendors["excess"], rcond=1e-13)[0])
-        return vendors.reset_index().assign(
-            category=category["category"].iloc[0],
-            bias_factor=factor,
-            calibrated_gmv=vendors["gmv"].to_numpy() / factor,
-        ).drop(columns=["excess", "gmv"])
+        fitted = vendors[["cells"]].assign(bias_factor=factor, calibrated_gmv=vendors.gmv / factor)
+        return fitted.reset_index().assign(category=category["category"].iloc[0])
 
     return panels.groupBy("category").applyInPandas(
         solve,

@@ -67,9 +67,8 @@ def stored_totals(warehouse: Warehouse) -> DataFrame:
     """What the raw and GMV tables hold for each week and vendor, to reconcile the two."""
     gmv = GMV_TABLE.read(warehouse).groupBy(*DELIVERY)
     totals = gmv.agg(F.count("*").alias("gmv_rows"), sum_money("total_gmv").alias("total_gmv"))
-    return _rows_per_delivery(RAW_TABLE.read(warehouse), "raw_rows").join(
-        totals, DELIVERY, "left"
-    ).fillna(0)
+    raw = _rows_per_delivery(RAW_TABLE.read(warehouse), "raw_rows")
+    return raw.join(totals, DELIVERY, "left").fillna(0)
 
 
 def audit_load(reports: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -85,11 +85,13 @@ class Delivery:
         )
 
 
-def read_responses(spark: SparkSession, path: str, feed: Feed, format: str = "json") -> DataFrame:
+def read_responses(
+    spark: SparkSession, path: str, feed: Feed, file_format: str = "json"
+) -> DataFrame:
     """Read landed responses with the feed's declared schema."""
-    if format == "json":
+    if file_format == "json":
         return read_records(spark, path, feed.response_schema)
-    return spark.read.schema(feed.response_schema).format(format).load(path)
+    return spark.read.schema(feed.response_schema).format(file_format).load(path)
 
 
 def response_records(feed: Feed) -> Column:

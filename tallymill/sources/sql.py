@@ -1,6 +1,7 @@
 """A caller's own SQL over named tables."""
 
 import logging
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from tallymill.storage import materialize
 
 log = logging.getLogger(__name__)
 
+# Threads share a session's views, and must not swap each other's tables.
+_VIEW_NAMES = threading.Lock()
+
 
 def run_sql(
     spark: SparkSession,
@@ -21,8 +25,10 @@ def run_sql(
     The tables become temporary views of the session. ``parameters`` are bound to ``:name``
     markers as values and never pasted into the text.
     """
-    for name, table in tables.items():
-        table.createOrReplaceTempView(name)
-    result = materialize(spark.sql(sql, args=dict(parameters or {})))
+    with _VIEW_NAMES:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        resolved = spark.sql(sql, args=dict(parameters or {}))
+    result = materialize(resolved)
     log.info("SQL query: %d rows returned", result.count())
     return result

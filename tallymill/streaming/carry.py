@@ -42,11 +42,14 @@ class Carry:
         note = {"batch_id": batch_id, "clock": clock}
         write_note(rows.sparkSession, f"{folder}/_batch.json", note)
 
-    def latest(self, spark: SparkSession) -> DataFrame:
-        """The rows that the most recent batch left."""
+    def latest(self, spark: SparkSession) -> tuple[DataFrame, int]:
+        """The rows that the last complete batch left, and its id; -1 before the first.
+
+        Readers should ignore what a later, interrupted batch wrote, as it is still in these rows.
+        """
         notes = [read_note(spark, f"{self._folder(turn)}/_batch.json") for turn in (0, 1)]
         newest = max((note["batch_id"] for note in notes if note), default=-1)
-        return self.before(spark, newest + 1)[0]
+        return self.before(spark, newest + 1)[0], newest
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.checkpoint}/carried/{batch_id % 2}"

@@ -61,8 +61,9 @@ def update_lead_to_win(landing: str, warehouse: Warehouse, checkpoint: str) -> N
 
 def all_matches(warehouse: Warehouse, checkpoint: str) -> DataFrame:
     """The written matches, and the wins still waiting with the best lead known so far."""
-    waiting = _matches(Carry(checkpoint, _CARRIED).latest(warehouse.spark))
-    return MATCHES_TABLE.read(warehouse).drop("batch_id").unionByName(waiting)
+    waiting, batch_id = Carry(checkpoint, _CARRIED).latest(warehouse.spark)
+    certain = MATCHES_TABLE.read(warehouse).where(F.col("batch_id") <= batch_id)
+    return certain.drop("batch_id").unionByName(_matches(waiting))
 
 
 def _admitted(events: DataFrame, clock: int | None) -> DataFrame:

@@ -50,8 +50,9 @@ def update_login_spells(landing: str, warehouse: Warehouse, checkpoint: str) ->
 
 def all_spells(warehouse: Warehouse, checkpoint: str) -> DataFrame:
     """The finished spells and those still open after the last run."""
-    still_open = _joined(_numbered(Carry(checkpoint, _SPELL).latest(warehouse.spark)))
-    return FINISHED_SPELLS_TABLE.read(warehouse).drop("batch_id").unionByName(still_open)
+    pieces, batch_id = Carry(checkpoint, _SPELL).latest(warehouse.spark)
+    finished = FINISHED_SPELLS_TABLE.read(warehouse).where(F.col("batch_id") <= batch_id)
+    return finished.drop("batch_id").unionByName(_joined(_numbered(pieces)))
 
 
 def _day_pieces(logins: DataFrame, clock: int | None) -> DataFrame:

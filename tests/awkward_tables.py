@@ -161,7 +161,7 @@ class Awkward(random.Random):
         week = date(2024, 11, 17) + timedelta(weeks=self.choice([*range(12), 13, 14, 20]))
         reported = datetime.combine(week, time(0)) - timedelta(self.choice([0, 0, 7, 14]))
         return (
-            self.padded(self.choice(VENDORS)),
+            self.choice(VENDORS) + self.choice(["", "", "\t"]),
             week,
             self.date_text(reported),
             self.padded(self.choice(["Toys"] * 12 + ["Books"] * 4 + ["toys", "", None])),

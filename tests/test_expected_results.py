@@ -1,5 +1,7 @@
 """Every exact query against the SQL that states its result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallymill.catalog import QUERIES, expected_sql
@@ -8,8 +10,25 @@ from tests.compare import ask_duckdb, assert_same_table
 EXACT = [name for name, query in QUERIES.items() if expected_sql(query)]
 
 
+def compare(spark, name, data_dir):
+    query = QUERIES[name]
+    assert_same_table(query(spark, data_dir), ask_duckdb(data_dir, expected_sql(query)))
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Start the selected comparisons side by side, as one small query leaves most cores idle."""
+    pool, started = ThreadPoolExecutor(max_workers=5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            data_dir = request.getfixturevalue(tables)
+            started[name, tables] = pool.submit(compare, spark, name, data_dir)
+    yield started
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, request, name, tables):
-    query, data_dir = QUERIES[name], request.getfixturevalue(tables)
-    assert_same_table(query(spark, data_dir), ask_duckdb(data_dir, expected_sql(query)))
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -5,11 +5,13 @@ from datetime import UTC, date, datetime, time, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallymill.catalog import QUERIES, expected_sql
 from tallymill.session import SETTINGS, spark_settings
 from tallymill.stages import LEAD, WON
 from tallymill.streaming import queries, runner
+from tallymill.streaming.carry import Carry
 from tallymill.streaming.churn_tiers import LIVE_TIER_TABLE, update_churn_tiers
 from tallymill.streaming.daily_funnel import CLOSED_FUNNEL_TABLE, update_daily_funnel
 from tallymill.streaming.lead_to_win import MATCHES_TABLE, all_matches, update_lead_to_win
@@ -103,6 +105,22 @@ def test_a_late_login_unites_spells_and_finished_ones_leave_no_state(
     assert_rows(spark.read.parquet(f"{checkpoint}/carried/0").select("customer_id"), [(2,)])
 
 
+def test_an_interrupted_batch_is_invisible_until_it_is_repeated(
+    deliver, warehouse, checkpoint, monkeypatch
+):
+    def stop(*_):
+        raise ConnectionError("stopped for the test")
+
+    first, second = (1, day(0), day(0), 1, 1), (2, day(90), day(90), 1, 1)
+    deliver(update_login_spells, "customer_logins", [(1, day(0), at(0))])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Carry, "save", stop)
+        deliver(update_login_spells, "customer_logins", [(2, day(90), at(90))])
+    assert_rows(all_spells(warehouse, checkpoint), [first])
+    deliver(update_login_spells, "customer_logins", [])
+    assert_rows(all_spells(warehouse, checkpoint), [first, second])
+
+
 def test_a_win_waits_for_late_leads_and_old_leads_are_forgotten(
     spark, deliver, warehouse, checkpoint
 ):
