@@ -1,7 +1,7 @@
 """The command line: one command per job, for a scheduler to call.
 
-The exit status is 0 on success, 1 if a period or a check failed, 2 for a wrong call and 3 if the
-churn job raised its alert.
+The exit status is 0 on success, 1 if the job or one of its periods failed, 2 for a wrong call and
+3 if the churn job raised its alert.
 """
 
 import argparse
@@ -11,6 +11,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.catalog import QUERIES
@@ -52,7 +53,10 @@ STREAMS = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "until", None) and args.date and args.until < args.date:
+        parser.error("--until lies before --date")
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:30}{query.__doc__}")
@@ -61,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallymill").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (quality.QualityError, SchemaError, TableNotEmptyError) as error:
+    except (AnalysisException, quality.QualityError, SchemaError, TableNotEmptyError) as error:
         log.error("%s", error)
         return FAILED
 
@@ -103,9 +107,9 @@ def _crm(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export the follow-up lists, and the changes to the flagged customers, for the CRM."""
     sources = read_tables(spark, args.data, "customer_accounts", "customer_logins")
     lists = follow_up.follow_up_lists(*sources, args.date)
-    follow_up.export_follow_up_lists(lists, f"{args.outbox}/follow_up")
+    follow_up.export_follow_up_lists(lists, args.outbox)
     warehouse = Warehouse(spark, args.warehouse)
-    follow_up.sync_flagged_customers(*sources, warehouse, args.date, f"{args.outbox}/changes")
+    follow_up.sync_flagged_customers(*sources, warehouse, args.date, args.outbox)
     return SUCCEEDED
 
 

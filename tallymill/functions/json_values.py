@@ -64,7 +64,7 @@ def as_text(value: Column) -> Column:
 def as_number(value: Column) -> Column:
     """A JSON number, or plain decimal text such as ``"1250.00"``."""
     readable = is_number(value) | as_text(value).rlike(DECIMAL_TEXT)
-    return F.when(readable, finite(value.try_cast("double")))
+    return finite(F.when(readable, value).try_cast("double"))
 
 
 def as_whole_number(value: Column) -> Column:

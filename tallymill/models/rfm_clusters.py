@@ -58,7 +58,7 @@ def _fit(points: DataFrame, count: int, smallest: float, starts: int = 4) -> KMe
     """Start again while a cluster is spent on a few outliers, and keep the tightest fit."""
     fits = []
     for seed in range(starts):
-        fits.append(KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(points))
+        fits.append(KMeans(k=count, seed=seed, solver="row", maxIter=100, tol=0.005).fit(points))
         if min(fits[-1].summary.clusterSizes) >= smallest:
             break
     return min(fits, key=lambda fit: fit.summary.trainingCost)

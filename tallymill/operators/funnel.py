@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import column, position_in, value_at
+from tallymill.functions.dates import HOUR_SECONDS, epoch_seconds
 from tallymill.functions.numbers import percent, round_scaled, sum_if
 from tallymill.operators.periods import trailing_distinct
 
@@ -91,27 +92,27 @@ def ordered_funnel(
     """Per stage, all its ``users`` and those who passed every earlier stage first.
 
     Equal times count as being in order. So that no task holds a customer's whole history, each
-    day of it is reduced to a short table: for every number of stages passed by the morning, the
-    number passed by the night. Chaining these tables gives the customer's progress.
+    hour of it is reduced to a short table: for every number of stages passed at its start, the
+    number passed at its end. Chaining these tables gives the customer's progress.
     """
     positions = stage_positions(stages)
     steps = events.select(
         column(customer_col).alias("customer"),
-        column(time_col).alias("time"),
+        column(time_col).cast("timestamp_ntz").alias("time"),
         position_in(stage_col, stages).alias("position"),
     ).dropna()
 
     def advance(table: Column, step: Column) -> Column:
         return F.transform(table, lambda done: done + (step["position"] == done + 1).cast("int"))
 
-    days = (
-        steps.groupBy("customer", F.col("time").cast("date").alias("day"))
+    hours = (
+        steps.groupBy("customer", F.floor(epoch_seconds("time") / HOUR_SECONDS).alias("hour"))
         .agg(F.sort_array(F.collect_set(F.struct("time", "position"))).alias("steps"))
         .withColumn("table", F.aggregate("steps", F.lit([0, *positions]), advance))
     )
-    tables = F.sort_array(F.collect_list(F.struct("day", "table")))
-    customers = days.groupBy("customer").agg(
-        F.aggregate(tables, F.lit(0), lambda done, day: day["table"][done]).alias("passed"),
+    tables = F.sort_array(F.collect_list(F.struct("hour", "table")))
+    customers = hours.groupBy("customer").agg(
+        F.aggregate(tables, F.lit(0), lambda done, hour: hour["table"][done]).alias("passed"),
         *[F.bool_or(F.array_contains("steps.position", at)).alias(f"in_{at}") for at in positions],
     )
     totals = customers.agg(

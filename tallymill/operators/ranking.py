@@ -23,6 +23,8 @@ def with_position(
     ``order`` should end in a column that breaks ties. That fixes the result, and lets a value
     that most rows share span several tasks. The sort runs when this function is called.
     """
+    if not by:
+        return with_position(df.withColumn("_all", F.lit(0)), order, ["_all"]).drop("_all")
     numbered = materialize(
         df.orderBy(*by, *order).withColumns(
             {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}

@@ -17,8 +17,10 @@ from tallymill.storage import materialize
 FLAGGED_TABLE = Table("crm", "flagged_customers", "customer_id bigint, churn_risk_tier string")
 
 
-def follow_up_lists(accounts: DataFrame, logins: DataFrame, run_date: date) -> DataFrame:
-    """Each owner's at-risk active customers, ranked by priority and then by id.
+def follow_up_lists(
+    accounts: DataFrame, logins: DataFrame, run_date: date, top: int | None = None
+) -> DataFrame:
+    """Each owner's at-risk active customers by priority and then id: all, or the ``top`` ones.
 
     A shared queue can own a large part of all accounts, so this does not use a ranking window.
     """
@@ -26,12 +28,19 @@ def follow_up_lists(accounts: DataFrame, logins: DataFrame, run_date: date) -> D
     priority = from_cents(tiers.priority_score(to_cents("mrr")))
     flagged = _flagged(owned, logins, run_date).withColumn("priority_score", priority)
     ranked = with_position(flagged, [F.desc("priority_score"), "customer_id"], ["csm_owner"])
+    if top is not None:
+        ranked = ranked.where(F.col("position") <= top)
     return ranked.select(*flagged.columns, F.col("position").alias("owner_rank"))
 
 
-def export_follow_up_lists(lists: DataFrame, folder: str) -> None:
-    """Replace the CRM's export folder with these lists, as JSON records."""
+def export_follow_up_lists(lists: DataFrame, outbox: str) -> str:
+    """Replace the previous export with these lists as JSON records, and return its folder.
+
+    The export has a folder of its own, so nothing else in the ``outbox`` is touched.
+    """
+    folder = f"{outbox}/follow_up"
     write_records(lists, folder, mode="overwrite")
+    return folder
 
 
 def sync_flagged_customers(
@@ -39,9 +48,9 @@ def sync_flagged_customers(
 ) -> DataFrame:
     """Merge the customers flagged on ``run_date`` into the CRM table; return each one's action.
 
-    Inserts, updates and deletes go to ``<outbox>/<run_date>`` as JSON records before the table
-    changes, so a run that stops in between sends them again rather than never. A run that finds
-    no change writes nothing.
+    Inserts, updates and deletes go to ``<outbox>/changes/<run_date>`` as JSON records before the
+    table changes, so a run that stops in between sends them again rather than never. A run that
+    finds no change writes nothing.
     """
     customers = only_active(accounts).select("customer_id").distinct()
     old, new = F.col("old_tier"), F.col("new_tier")
@@ -60,7 +69,7 @@ def sync_flagged_customers(
     )
     changes = merged.where(F.col("sync_action") != "keep")
     if not changes.isEmpty():
-        write_records(changes, f"{outbox}/{run_date}", mode="append")
+        write_records(changes, f"{outbox}/changes/{run_date}", mode="append")
         current = merged.where(new.isNotNull()).withColumnRenamed("new_tier", "churn_risk_tier")
         FLAGGED_TABLE.load(warehouse, current, Mode.REPLACE, skip_empty=False)
     return merged

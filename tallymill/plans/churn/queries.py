@@ -113,8 +113,7 @@ def churn_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagged_accounts_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every account manager's ranked follow-up list and read the export back."""
     lists = follow_up.follow_up_lists(*read_tables(spark, data_dir, *USAGE_TABLES), YEAR_END)
-    folder = f"{scratch_folder(spark, 'crm')}/follow_up"
-    follow_up.export_follow_up_lists(lists, folder)
+    folder = follow_up.export_follow_up_lists(lists, scratch_folder(spark, "crm"))
     return read_records(spark, folder, lists.schema)
 
 

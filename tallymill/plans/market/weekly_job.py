@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.cleaning import add_date_parts, clean_table
 from tallymill.plans.market.metrics import gmv_by_category, pricing_index
 from tallymill.plans.runs import FeedRun, start_run
+from tallymill.session import COMPILABLE_STAGES, spark_settings
 from tallymill.sinks import Mode, Table, Warehouse
 from tallymill.sources.feeds import VENDOR_FEED
 from tallymill.sources.inference import inferred_records
@@ -73,7 +74,8 @@ def run_competitor_job(
 
 def load_inferred(responses: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
     """Rebuild a raw table with every field that vendors sent, declared or not; return its rows."""
-    reports = materialize(clean_table(inferred_records(responses, VENDOR_FEED)))
+    with spark_settings(warehouse.spark, COMPILABLE_STAGES):
+        reports = materialize(clean_table(inferred_records(responses, VENDOR_FEED)))
     if ("report_date", "string") in reports.dtypes:
         reports = raw_rows(reports)
     if not warehouse.load(reports, DATASET, table, Mode.REPLACE, partition_by=["week_ending"]):

@@ -5,7 +5,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a larger generated method, so Spark should split such a stage instead.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 SETTINGS = {
+    **COMPILABLE_STAGES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

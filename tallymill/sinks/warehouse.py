@@ -155,7 +155,7 @@ def _write(df: DataFrame, path: str, mode: Mode, partitions: Sequence[str]) -> i
     (
         df.observe(written, F.count("*").alias("rows"))
         .write.mode("append" if mode in (Mode.APPEND, Mode.IF_EMPTY) else "overwrite")
-        .option("partitionOverwriteMode", "static" if mode is Mode.REPLACE else "dynamic")
+        .option("partitionOverwriteMode", "STATIC" if mode is Mode.REPLACE else "DYNAMIC")
         .partitionBy(*partitions)
         .parquet(path)
     )

@@ -85,6 +85,12 @@ class Delivery:
         )
 
 
+def land_responses(responses: DataFrame, feed: Feed, folder: str) -> None:
+    """Add responses to a landing folder as JSON files, by period, so a run reads only its own."""
+    declared = responses.select(*StructType.fromDDL(feed.response_schema).names)
+    write_records(declared, folder, mode="append", partition_by=[feed.period])
+
+
 def read_responses(
     spark: SparkSession, path: str, feed: Feed, file_format: str = "json"
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from tallymill.sources.feeds import (
     VENDOR_FEED,
     Feed,
     audit_deliveries,
+    land_responses,
     read_responses,
     scan_feed,
 )
@@ -78,5 +79,5 @@ def account_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land_and_scan(responses: DataFrame, feed: Feed) -> DataFrame:
     spark = responses.sparkSession
     folder = scratch_folder(spark, "feed")
-    write_records(responses, f"{folder}/landed")
+    land_responses(responses, feed, f"{folder}/landed")
     return scan_feed(read_responses(spark, f"{folder}/landed", feed), feed, f"{folder}/quarantine")

@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.periods import calendar
-from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, Feed
-from tallymill.sources.json_records import write_records
+from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, Feed, land_responses
 from tallymill.storage import materialize
 
 Transport = Callable[[Mapping, Mapping[str, str]], tuple[int, str]]
@@ -152,7 +151,6 @@ def fetch(
 
 
 def land(attempts: DataFrame, feed: Feed, folder: str) -> None:
-    """Add fetched attempts, failed ones too, to a feed's landing folder as JSON files."""
+    """Add fetched attempts, failed ones too, to a feed's landing folder."""
     named = attempts.withColumnsRenamed(dict(zip(["period", "source"], feed.delivery)))
-    columns = ["payload_id", *feed.delivery, "fetched_at", "http_status", "body"]
-    write_records(named.select(*columns), folder, mode="append")
+    land_responses(named, feed, folder)

@@ -105,13 +105,19 @@ def test_a_replay_leaves_the_alerts_and_the_last_stored_scores(sources, warehous
     )
 
 
-def test_an_export_replaces_the_previous_one(spark, sources, tmp_path):
-    folder = str(tmp_path / "export")
+def test_an_export_replaces_only_the_previous_one(spark, sources, tmp_path):
+    (tmp_path / "other.txt").touch()
     for day in (ago(7), TODAY):
-        follow_up.export_follow_up_lists(follow_up.follow_up_lists(*sources[:2], day), folder)
+        lists = follow_up.follow_up_lists(*sources[:2], day)
+        folder = follow_up.export_follow_up_lists(lists, str(tmp_path))
+    assert (tmp_path / "other.txt").exists()
     assert_rows(spark.read.json(folder).select("customer_id", "owner_rank"), [(3, 1), (2, 2)])
 
 
+def test_a_list_can_be_cut_to_the_most_urgent(sources):
+    assert_rows(follow_up.follow_up_lists(*sources[:2], TODAY, top=1).select("customer_id"), [(3,)])
+
+
 def test_a_sync_sends_only_changes_and_only_once(spark, sources, warehouse, tmp_path):
     def sync(day, accounts=sources[0]):
         outbox = str(tmp_path / "outbox")
@@ -119,7 +125,7 @@ def test_a_sync_sends_only_changes_and_only_once(spark, sources, warehouse, tmp_
 
     sync(ago(7))
     sync(TODAY)
-    sent = spark.read.json(str(tmp_path / "outbox" / str(TODAY)))
+    sent = spark.read.json(str(tmp_path / "outbox" / "changes" / str(TODAY)))
     actions = [(1, "delete"), (2, "insert"), (3, "update")]
     assert_rows(sent.select("customer_id", "sync_action"), actions)
     assert_rows(follow_up.FLAGGED_TABLE.read(warehouse), [(2, "low_risk"), (3, "high_risk")])

@@ -134,6 +134,12 @@ def test_stored_clusters_place_new_customers_even_with_a_constant_axis(table, wa
     assert [row.cluster_id for row in placed.collect()] == [1, 2]
 
 
+def test_customers_who_are_all_alike_form_one_cluster(table, warehouse):
+    alike = table("recency_days int, frequency bigint, monetary double", [(3, 1, 5.0)] * 2)
+    train_clusters(alike, warehouse)
+    assert_rows(assign_clusters(alike, warehouse), [(3, 1, 5.0, 1)] * 2)
+
+
 def test_the_gmv_forecast_is_accurate(spark, sample_dir):
     rows = frame(queries.category_gmv_forecast(spark, sample_dir))
     assert set(rows.groupby(["category", "vendor_source"]).size()) == {4}

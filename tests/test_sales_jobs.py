@@ -9,6 +9,7 @@ from tallymill.plans.sales import daily_job
 from tallymill.plans.sales.daily_job import FUNNEL_TABLE, KPI_TABLE, check_funnel, run_sales_job
 from tallymill.plans.sales.funnels import EVENT_FUNNEL_TABLE, refresh_funnel_days
 from tallymill.sinks import Mode
+from tallymill.sources.feeds import SALES_FEED, land_responses, read_responses
 from tallymill.stages import LEAD, WON
 from tests.compare import assert_rows, stored_files
 
@@ -41,6 +42,15 @@ def test_dates_without_records_fail_and_the_others_load(responses, warehouse):
     assert_rows(KPI_TABLE.read(warehouse), loaded)
 
 
+def test_a_run_opens_only_the_files_of_its_own_date(spark, responses, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    land_responses(responses, SALES_FEED, str(landing))
+    # A file that is corrupted on purpose, and would fail any job that read it.
+    (landing / f"request_date={BAD_DATE}" / "damaged.json").write_text("{")
+    run = run_sales_job(read_responses(spark, str(landing), SALES_FEED), warehouse, CLEAN)
+    assert run.rows_loaded == {"sales_funnel_daily": 5, "sales_kpis": 1}
+
+
 def test_a_strict_run_fails_every_date_with_bad_input(responses, warehouse):
     run = run_sales_job(responses, warehouse, strict=True)
     assert set(run.failed) == {BAD_DATE, BAD_RESPONSE, FAILED}

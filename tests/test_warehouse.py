@@ -1,5 +1,6 @@
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -119,3 +120,14 @@ def test_temporary_warehouses_are_new_folders_in_the_shared_one(spark):
     first, second = Warehouse.temporary(spark), Warehouse.temporary(spark)
     assert first.root != second.root
     assert first.root.startswith(f"{storage.shared_folder(spark)}/")
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    def session(master, settings):
+        return Mock(conf=settings, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+
+    named = {storage.SHARED_FOLDER_SETTING: "hdfs:///shared/"}
+    assert storage.shared_folder(session("yarn", named)) == "hdfs:///shared"
+    assert storage.shared_folder(session("local[2]", {})).endswith(storage.LOCAL_FOLDER)
+    with pytest.raises(RuntimeError, match=storage.SHARED_FOLDER_SETTING):
+        storage.shared_folder(session("yarn", {}))

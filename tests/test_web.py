@@ -12,6 +12,7 @@ import pytest
 from tallymill.plans.market.weekly_job import GMV_TABLE, run_competitor_job
 from tallymill.sources import web
 from tallymill.sources.feeds import VENDOR_FEED, read_responses
+from tallymill.streaming.vendor_weeks import LIVE_GMV_TABLE, update_vendor_weeks
 from tests.compare import assert_rows
 
 WEEK = date(2025, 7, 6)
@@ -51,6 +52,8 @@ def test_passing_faults_are_retried_twice_and_all_attempts_land(spark, warehouse
     run_competitor_job(landed, warehouse)
     totals = [(WEEK, "Toys", name, 5.0) for name in ("good", "flaky")]
     assert_rows(GMV_TABLE.read(warehouse), totals)
+    update_vendor_weeks(str(tmp_path / "landing"), warehouse, str(tmp_path / "checkpoint"))
+    assert_rows(LIVE_GMV_TABLE.read(warehouse).drop("records"), totals)
 
 
 def test_an_error_status_is_an_answer_and_redirects_get_no_token(monkeypatch):
