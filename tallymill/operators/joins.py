@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import column
+from tallymill.functions.numbers import or_zero
 from tallymill.storage import materialize
 
 
@@ -23,10 +24,16 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Compute a table of a few fixed-width columns, and mark it for broadcast if it is small."""
+def broadcast_if_small(df: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
+    """Compute a table without nested columns, and mark it for broadcast if it measures small.
+
+    Adaptive execution finds that out only after it has shuffled the other side of the join.
+    """
     df = materialize(df)
-    return F.broadcast(df) if df.count() <= max_rows else df
+    texts = [column(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    width = sum((or_zero(F.octet_length(text)) for text in texts), F.lit(8 * len(df.columns)))
+    (size,) = df.agg(or_zero(F.sum(width))).first()
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, column
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import broadcast_if_small, join_lookup
 from tallymill.storage import materialize
 
 
@@ -42,7 +42,7 @@ def with_position(
         )
     )
     return (
-        join_lookup(numbered, slices, [*by, "_slice"], "inner")
+        join_lookup(numbered, broadcast_if_small(slices), [*by, "_slice"], "inner")
         .withColumn("position", F.col("_serial") + F.col("_shift"))
         .drop("_slice", "_serial", "_shift")
     )
@@ -56,7 +56,7 @@ def share_tied_positions(positioned: DataFrame, value: str, by: Sequence[str] =
         .where(F.col("_tied") > 1)
     )
     return (
-        join_lookup(positioned, ties, [*by, value])
+        join_lookup(positioned, broadcast_if_small(ties), [*by, value])
         .withColumn("position", F.coalesce("_first", "position"))
         .drop("_first", "_tied")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import from_cents, percent, sum_cents
-from tallymill.operators.joins import join_lookup
+from tallymill.operators.joins import broadcast_if_small, join_lookup
 from tallymill.operators.periods import week_over_week
 from tallymill.operators.ranking import quantile, share_tied_positions, with_position
 from tallymill.storage import materialize
@@ -28,7 +28,8 @@ def market_shares(reports: DataFrame) -> DataFrame:
         F.sum("cents").alias("market_cents"),
         (F.sum(F.pow("cents", 2)) / F.pow(F.sum("cents") / 100, 2)).alias("concentration"),
     )
-    return join_lookup(share_tied_positions(positioned, "cents", MARKET), markets, MARKET).select(
+    ranked = share_tied_positions(positioned, "cents", MARKET)
+    return join_lookup(ranked, broadcast_if_small(markets), MARKET).select(
         *MARKET,
         "competitor",
         from_cents("cents").alias("total_gmv"),
@@ -74,7 +75,7 @@ def relative_prices(reports: DataFrame) -> DataFrame:
     medians = positioned.groupBy(*shelf).agg(quantile("price", 0.5).alias("market_price"))
     log_ratio = F.log(F.col("price") / F.col("market_price"))
     return (
-        join_lookup(positioned, medians, shelf)
+        join_lookup(positioned, broadcast_if_small(medians), shelf)
         .groupBy("week_ending", "competitor")
         .agg(F.count("*").alias("categories"), (100 * F.exp(F.avg(log_ratio))).alias("price_index"))
     )

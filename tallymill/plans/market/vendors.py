@@ -23,10 +23,8 @@ def disagreement(reports: DataFrame) -> DataFrame:
     A cell holds one figure per vendor however many reports it has, so the comparisons in a cell
     depend on the number of vendors alone.
     """
-    figures = materialize(vendor_figures(reports))
-    cells = figures.groupBy(*CELL).agg(
-        F.sort_array(F.collect_list(F.struct("vendor_source", "figure"))).alias("vendors")
-    )
+    by_vendor = F.sort_array(F.collect_list(F.struct("vendor_source", "figure")))
+    cells = materialize(vendor_figures(reports).groupBy(*CELL).agg(by_vendor.alias("vendors")))
     later_vendors = F.slice("vendors", F.col("index") + 2, F.size("vendors"))
     a, b = F.col("first.figure"), F.col("second.figure")
     compared = (
@@ -50,6 +48,7 @@ def disagreement(reports: DataFrame) -> DataFrame:
             F.avg("gap_pct").alias("mean_gap_pct"),
         )
     )
+    figures = cells.select("category", F.inline("vendors"))
     covered = figures.groupBy("category", "vendor_source").count()
     either = F.col("cells_a") + F.col("cells_b") - F.col("shared_cells")
     return (

@@ -17,10 +17,11 @@ RUN_AFTER_HOURS = 24 + 6
 def calendar_kpis(events: DataFrame) -> DataFrame:
     """Exact KPIs per month, quarter, year and overall.
 
-    Events are reduced to customer months first, and only those are copied into each grain.
+    Events are reduced to customer months first. Once a customer's months are together, they are
+    added up for every grain without another shuffle.
     """
     by_month = distinct_events(events).withColumn("month", F.trunc("event_day", "month"))
-    months = kpis.customer_totals(by_month, ["month"])
+    months = kpis.customer_totals(by_month, ["month"]).repartition("customer_id")
     period = ["grain", "period_start"]
     periods = with_periods(months, "month", ("month", "quarter", "year", "all"))
     totals = kpis.kpis_of_customers(kpis.regroup_customers(periods, period), period)

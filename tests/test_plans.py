@@ -73,8 +73,15 @@ def test_a_hot_key_is_split_when_it_joins_an_aggregate(spark):
         assert "skew=true" in plan_of(joined)
 
 
+def test_ranked_rows_are_not_shuffled_again_after_their_sort(spark, sample_dir):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for name in ("ordinal_rank", "competitor_market_share"):
+            plan = plan_of(QUERIES[name](spark, sample_dir))
+            assert not re.search(r"\bExchange|Window", plan)
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for size in (10, 11):
-            joined = spark.range(50).join(broadcast_if_small(spark.range(size), max_rows=10), "id")
+            joined = spark.range(50).join(broadcast_if_small(spark.range(size), max_bytes=80), "id")
             assert ("Broadcast" in plan_of(joined)) == (size == 10)
