@@ -20,6 +20,7 @@ from tallymill.operators.cleaning import SchemaError
 from tallymill.operators.tiers import DEFAULT_THRESHOLDS
 from tallymill.plans.churn import follow_up
 from tallymill.plans.churn.weekly_job import ChurnRules, run_churn_job
+from tallymill.plans.market.archive import Backfill
 from tallymill.plans.market.weekly_job import PRICING_TABLE, run_competitor_job
 from tallymill.plans.sales.daily_job import run_sales_job
 from tallymill.session import build_session
@@ -27,7 +28,7 @@ from tallymill.sinks import Mode, TableNotEmptyError, Warehouse
 from tallymill.sources import web
 from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, read_responses
 from tallymill.sources.queries import source_quality_checks
-from tallymill.sources.tables import read_tables
+from tallymill.sources.tables import read_table, read_tables
 from tallymill.streaming.churn_tiers import update_churn_tiers
 from tallymill.streaming.daily_funnel import update_daily_funnel
 from tallymill.streaming.deal_stages import update_deal_stages
@@ -90,6 +91,13 @@ def _competitors(spark: SparkSession, args: argparse.Namespace) -> int:
     return FAILED if run.failed else SUCCEEDED
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Fill the raw and GMV tables from the vendor archive; repeat the call to resume it."""
+    reports = read_table(spark, args.data, "vendor_reports")
+    Backfill(args.name, args.date, args.until).run(reports, Warehouse(spark, args.warehouse))
+    return SUCCEEDED
+
+
 def _churn(spark: SparkSession, args: argparse.Namespace) -> int:
     """Score the active accounts and replace the churn scores table."""
     names = ("customer_accounts", "customer_logins", "customer_transactions")
@@ -135,7 +143,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run SQL over the warehouse, whose tables are named DATASET_TABLE."""
+    """Run SQL over the warehouse, whose tables are named `dataset.table`, with the backticks."""
     parameters = {name: _parameter_value(text) for name, text in args.param}
     return _deliver(Warehouse(spark, args.warehouse).query(args.text, parameters), args)
 
@@ -188,6 +196,11 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--format", choices=["json", "parquet"], default="json")
         job.add_argument("--mode", type=Mode, choices=list(Mode), default=Mode.APPEND)
 
+    backfill = command("backfill", _backfill, "data", "warehouse")
+    backfill.add_argument("name", help="identifies this load when it is resumed")
+    backfill.add_argument("--date", **day, help="the first week; default: the archive's")
+    backfill.add_argument("--until", **day, help="the last week; default: the archive's")
+
     churn = command("churn", _churn, "data", "warehouse")
     churn.add_argument("--thresholds", nargs=3, type=int, metavar=("HIGH", "MEDIUM", "LOW"))
     churn.set_defaults(thresholds=DEFAULT_THRESHOLDS.values())

@@ -41,7 +41,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     Unlike a ranking window, this reduces every key to one row per task before the shuffle.
     """
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"))
+    # Spark sorts for this aggregate, and a leading hash spares it most comparisons of text keys.
+    best = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order)).alias("_best"))
     return best.select(*keys, "_best.*")
 
 

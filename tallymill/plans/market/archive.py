@@ -1,5 +1,6 @@
 """Loads from the archive of vendor reports that are safe to stop, restart and repeat."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from tallymill.operators.joins import greatest_per_key
 from tallymill.plans.market.competitors import identified
 from tallymill.plans.market.metrics import gmv_by_category
 from tallymill.plans.market.weekly_job import DATASET, GMV_TABLE, RAW_TABLE, raw_rows
-from tallymill.sinks import Mode, Table, Warehouse
+from tallymill.sinks import Table, Warehouse
 from tallymill.sources.tables import SCHEMAS
 
 DELIVERY = ["week_ending", "vendor_source"]
@@ -36,31 +37,35 @@ QUARANTINE_TABLE = Table(
 )
 
 
-def backfill(
-    reports: DataFrame, warehouse: Warehouse, first: date | None = None, last: date | None = None
-) -> None:
-    """Fill the raw and GMV tables for the weeks from ``first`` to ``last``.
+@dataclass(frozen=True)
+class Backfill:
+    """A load of the weeks from ``first`` to ``last`` into the raw and GMV tables.
 
-    Both steps replace whole weeks, so after a stop at any point the same call completes the load.
+    Both steps replace whole weeks. After a stop at any point, running it again under the same
+    ``name`` does only what is left; to reload the weeks, choose a new name.
     """
-    load_raw_weeks(reports, warehouse, first, last)
-    load_gmv_weeks(warehouse, first, last)
 
+    name: str
+    first: date | None = None
+    last: date | None = None
 
-def load_raw_weeks(
-    reports: DataFrame, warehouse: Warehouse, first: date | None = None, last: date | None = None
-) -> int:
-    """Replace these weeks of the raw table with the archive's cleaned rows."""
-    cleaned = clean_table(reports.where(in_range("week_ending", first, last)))
-    return RAW_TABLE.load(warehouse, raw_rows(cleaned), Mode.REPLACE_PARTITIONS)
+    def run(self, reports: DataFrame, warehouse: Warehouse) -> None:
+        """Do the steps that have not finished yet."""
+        self.load_raw(reports, warehouse)
+        self.load_gmv(warehouse)
 
+    def load_raw(self, reports: DataFrame, warehouse: Warehouse) -> int:
+        """The first step: the archive's cleaned rows."""
+        cleaned = clean_table(self._own_weeks(reports))
+        return RAW_TABLE.replace_once(warehouse, raw_rows(cleaned), self.name)
 
-def load_gmv_weeks(
-    warehouse: Warehouse, first: date | None = None, last: date | None = None
-) -> int:
-    """Replace these weeks of the GMV table with the totals of the stored raw rows."""
-    stored = RAW_TABLE.read(warehouse).where(in_range("week_ending", first, last))
-    return GMV_TABLE.load(warehouse, gmv_by_category(stored), Mode.REPLACE_PARTITIONS)
+    def load_gmv(self, warehouse: Warehouse) -> int:
+        """The second step: the totals of the stored raw rows."""
+        stored = self._own_weeks(RAW_TABLE.read(warehouse))
+        return GMV_TABLE.replace_once(warehouse, gmv_by_category(stored), self.name)
+
+    def _own_weeks(self, rows: DataFrame) -> DataFrame:
+        return rows.where(in_range("week_ending", self.first, self.last))
 
 
 def stored_totals(warehouse: Warehouse) -> DataFrame:

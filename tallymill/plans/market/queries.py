@@ -54,17 +54,18 @@ def vendor_merge_inferred_schema(spark: SparkSession, data_dir: str) -> DataFram
 def competitor_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill both half years, the second one interrupted, restarted and repeated; reconcile."""
     reports, warehouse = read_table(spark, data_dir, "vendor_reports"), Warehouse.temporary(spark)
-    archive.backfill(reports, warehouse, last=SECOND_HALF_START - timedelta(days=1))
-    archive.load_raw_weeks(reports, warehouse, first=SECOND_HALF_START)
+    archive.Backfill("first-half", last=SECOND_HALF_START - timedelta(1)).run(reports, warehouse)
+    second_half = archive.Backfill("second-half", first=SECOND_HALF_START)
+    second_half.load_raw(reports, warehouse)
     for _ in range(2):
-        archive.backfill(reports, warehouse, first=SECOND_HALF_START)
+        second_half.run(reports, warehouse)
     return archive.stored_totals(warehouse)
 
 
 def vendor_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive and account for every row, per week and vendor."""
     reports, warehouse = read_table(spark, data_dir, "vendor_reports"), Warehouse.temporary(spark)
-    archive.load_raw_weeks(reports, warehouse)
+    archive.Backfill("whole-archive").load_raw(reports, warehouse)
     return archive.audit_load(reports, warehouse)
 
 

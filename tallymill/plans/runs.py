@@ -25,11 +25,15 @@ class FeedRun:
         self.failed.setdefault(period, reason)
         log.warning("%s failed: %s", period, reason)
 
+    @property
+    def periods(self) -> list[date]:
+        """The periods that have landed and not failed."""
+        return sorted({each.period for each in self.deliveries} - self.failed.keys())
+
     def periods_with(self, *fields: str) -> list[date]:
-        """The periods that have not failed, and in which some source sent each of these fields."""
+        """The `periods` in which each of these fields was sent by some source."""
         sent = {(each.period, name) for each in self.deliveries for name in each.fields_sent}
-        periods = sorted({each.period for each in self.deliveries} - self.failed.keys())
-        return [period for period in periods if all((period, name) in sent for name in fields)]
+        return [period for period in self.periods if all((period, name) in sent for name in fields)]
 
 
 def start_run(

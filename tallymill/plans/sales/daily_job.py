@@ -63,7 +63,7 @@ def run_sales_job(
     if funnel_table:
         funnel = funnel_conversion(events, "stage_name", "customer_id", stages, ["loaded_date"])
         funnel = materialize(funnel)
-        if run.periods_with():
+        if run.periods:
             quality.enforce(check_funnel(funnel))
         run.rows_loaded[funnel_table.name] = funnel_table.load(warehouse, funnel, mode)
     if kpi_table:

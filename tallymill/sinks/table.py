@@ -1,14 +1,18 @@
 """Declared output tables: name, columns and partitioning in one place."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.sinks.warehouse import Mode, Warehouse, empty_table
-from tallymill.storage import materialize
+from tallymill.storage import materialize, read_note, write_note
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,19 @@ class Table:
             skip_empty=skip_empty,
         )
 
+    def replace_once(self, warehouse: Warehouse, df: DataFrame, load_name: str) -> int:
+        """Replace the partitions in ``df``, unless a load of this name has already finished.
+
+        The receipt is written last. A load that stops before it is simply done again.
+        """
+        receipt = f"{self.path(warehouse)}/_loads/{quote(load_name, safe='')}.json"
+        if read_note(warehouse.spark, receipt):
+            log.info("%s.%s: load %s had finished before", self.dataset, self.name, load_name)
+            return 0
+        rows = self.load(warehouse, df, Mode.REPLACE_PARTITIONS)
+        write_note(warehouse.spark, receipt, {"rows": rows})
+        return rows
+
     def merge(
         self,
         warehouse: Warehouse,

@@ -64,15 +64,20 @@ class Warehouse:
         """The rows that the table holds now."""
         return self.spark.read.parquet(self.path(dataset, table))
 
-    def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run SQL with ``:name`` parameters, in which a table is named ``<dataset>_<table>``."""
-        tables = {
-            f"{dataset}_{table}": self.read(dataset, table)
+    def tables(self) -> list[tuple[str, str]]:
+        """The dataset and name of every table."""
+        return [
+            (dataset, table)
             for dataset in storage.list_names(self.spark, self.root)
             for table in storage.list_names(self.spark, f"{self.root}/{dataset}")
-            if f"{dataset}_{table}".lower() in sql.lower() and self.exists(dataset, table)
-        }
-        return run_sql(self.spark, sql, tables, parameters)
+            if _PLAIN_NAME.fullmatch(dataset + table) and self.exists(dataset, table)
+        ]
+
+    def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """Run SQL with ``:name`` parameters. It names a table as dataset.table, in backticks."""
+        names = {f"`{dataset}.{table}`": (dataset, table) for dataset, table in self.tables()}
+        used = {name: self.read(*names[name]) for name in names if name.lower() in sql.lower()}
+        return run_sql(self.spark, sql, used, parameters)
 
     def load(
         self,

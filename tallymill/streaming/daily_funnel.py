@@ -12,12 +12,18 @@ from tallymill.functions.dates import parse_date, utc_instant
 from tallymill.functions.text import strip
 from tallymill.operators.funnel import funnel_rows, users_per_stage
 from tallymill.plans.sales.totals import RUN_AFTER_HOURS
+from tallymill.session import spark_settings
 from tallymill.sinks import Table, Warehouse
 from tallymill.stages import FUNNEL_STAGES
 from tallymill.streaming.runner import read_landed, run_available
 
 log = logging.getLogger(__name__)
 
+# Spark's defaults, on which the closing of days relies.
+WATERMARK_SETTINGS = {
+    "spark.sql.streaming.multipleWatermarkPolicy": "min",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+}
 CLOSED_FUNNEL_TABLE = Table(
     "live",
     "sales_funnel_closed_days",
@@ -34,8 +40,10 @@ def update_daily_funnel(
     funnel = closed_day_funnel(events, stages).select(*CLOSED_FUNNEL_TABLE.column_names)
     path = CLOSED_FUNNEL_TABLE.path(warehouse)
     writer = funnel.writeStream.format("parquet").option("path", path)
+    with spark_settings(warehouse.spark, WATERMARK_SETTINGS):
+        batches = run_available(writer, checkpoint)
     dropped = Counter(late=0, unreadable=0)
-    for progress in run_available(writer, checkpoint):
+    for progress in batches:
         if "dropped" in progress.observedMetrics:
             dropped.update(progress.observedMetrics["dropped"].asDict())
     log.info("%d late and %d unreadable events dropped", dropped["late"], dropped["unreadable"])

@@ -43,7 +43,7 @@ def update_vendor_weeks(landing: str, warehouse: Warehouse, checkpoint: str) ->
             }
         )
         LIVE_RAW_TABLE.merge(warehouse, raw_rows(marked), _without_repeats)
-        stored = LIVE_RAW_TABLE.read(warehouse).where(week.isin(run.periods_with()))
+        stored = LIVE_RAW_TABLE.read(warehouse).where(week.isin(run.periods))
         valued = stored.where(week.isin(touched(stored.where("gmv_sent"), "week_ending")))
         LIVE_GMV_TABLE.load(warehouse, gmv_by_category(valued), Mode.REPLACE_PARTITIONS)
 

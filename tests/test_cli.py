@@ -5,7 +5,7 @@ import pytest
 from tallymill.catalog import QUERIES
 from tallymill.cli import ALERTED, FAILED, SUCCEEDED, main
 from tallymill.plans.churn.weekly_job import SCORES_TABLE
-from tallymill.plans.market.weekly_job import PRICING_TABLE
+from tallymill.plans.market.weekly_job import GMV_TABLE, PRICING_TABLE
 from tallymill.streaming.churn_tiers import LIVE_TIER_TABLE
 
 
@@ -24,7 +24,7 @@ def test_a_loaded_day_can_be_queried_and_a_missing_one_fails(run, sample_dir, ca
     landing = ["--landing", f"{sample_dir}/sales_payloads.parquet"]
     assert run("sales --format parquet --date 2025-07-01", *landing) == SUCCEEDED
     assert run("sales --format parquet --date 2020-01-01", *landing) == FAILED
-    sql = "SELECT stage FROM analytics_output_sales_funnel_daily WHERE stage_order = :n"
+    sql = "SELECT stage FROM `analytics_output.sales_funnel_daily` WHERE stage_order = :n"
     assert run("sql --param n 5", sql) == SUCCEEDED
     assert "|Closed Won|" in capsys.readouterr().out
 
@@ -36,6 +36,19 @@ def test_competitors_store_the_pricing_too(run, sample_dir, warehouse):
     assert weeks == {date(2025, 7, 6)}
 
 
+def test_a_backfill_loads_its_range_of_weeks(run, sample_dir, warehouse):
+    assert run("backfill july --until 2024-07-14 --data", sample_dir) == SUCCEEDED
+    weeks = {row.week_ending for row in GMV_TABLE.read(warehouse).collect()}
+    assert weeks == {date(2024, 7, 7), date(2024, 7, 14)}
+
+
+def test_mistakes_end_with_a_message_and_a_status(run, caplog):
+    assert run("sql", "SELECT * FROM absent") == FAILED
+    assert "`absent` cannot be found" in caplog.text
+    with pytest.raises(SystemExit, match="2"):
+        run("sales --landing anywhere --date 2025-07-02 --until 2025-07-01")
+
+
 def test_the_churn_alert_has_its_own_status(run, sample_dir, warehouse):
     assert run("churn --date 2025-06-30 --all-login-history --data", sample_dir) == ALERTED
     assert SCORES_TABLE.read(warehouse).isEmpty()

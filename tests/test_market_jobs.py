@@ -43,18 +43,28 @@ class StopsBeforeGmv(Warehouse):
         return super().load(df, dataset, table, *args, **options)
 
 
-def test_a_backfill_that_stops_between_its_writes_can_be_restarted(table, warehouse):
+def test_a_backfill_that_stops_between_its_writes_resumes_there(table, warehouse):
     rows = [("amber", week, str(week), "Toys", "A", 5.0) for week in (FIRST, SECOND, SECOND)]
-    reports = table("vendor_reports", rows)
-    archive.backfill(reports, warehouse, last=FIRST)
-    earlier_files = stored_files(warehouse.root)
+    reports, later = table("vendor_reports", rows), archive.Backfill("later", first=SECOND)
+    archive.Backfill("earlier", last=FIRST).run(reports, warehouse)
     with pytest.raises(ConnectionError):
-        archive.backfill(reports, StopsBeforeGmv(warehouse.spark, warehouse.root), first=SECOND)
+        later.run(reports, StopsBeforeGmv(warehouse.spark, warehouse.root))
     complete = (FIRST, "amber", 1, 1, 5.0)
     assert_rows(archive.stored_totals(warehouse), [complete, (SECOND, "amber", 1, 0, 0.0)])
-    archive.backfill(reports, warehouse, first=SECOND)
+    files_at_stop = stored_files(warehouse.root)
+
+    later.run(reports, warehouse)
     assert_rows(archive.stored_totals(warehouse), [complete, (SECOND, "amber", 1, 1, 5.0)])
-    assert earlier_files < stored_files(warehouse.root)
+    finished_files = stored_files(warehouse.root)
+    later.run(reports, warehouse)
+    assert files_at_stop < finished_files == stored_files(warehouse.root)
+
+
+def test_a_backfill_under_a_new_name_replaces_its_weeks(table, warehouse):
+    for name, gmv in (("first", 5.0), ("corrected", 7.0)):
+        reports = table("vendor_reports", [("amber", FIRST, str(FIRST), "Toys", "A", gmv)])
+        archive.Backfill(name).run(reports, warehouse)
+    assert_rows(archive.stored_totals(warehouse), [(FIRST, "amber", 1, 1, 7.0)])
 
 
 def test_an_older_delivery_never_overwrites_a_newer_one(table, warehouse):

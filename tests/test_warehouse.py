@@ -105,7 +105,9 @@ def test_zoned_timestamps_become_text_only_on_request(table, warehouse):
 def test_sql_finds_tables_by_name_and_binds_parameters_as_values(table, warehouse, caplog):
     caplog.set_level("INFO", "tallymill")
     warehouse.load(table("name string", [("a",), ("O'Hara",)]), "crm", "people")
-    answer = warehouse.query("SELECT * FROM crm_people WHERE name = :n", {"n": "O'Hara"})
+    Path(warehouse.root, "notes.txt").touch()
+    assert warehouse.tables() == [("crm", "people")]
+    answer = warehouse.query("SELECT * FROM `crm.people` WHERE name = :n", {"n": "O'Hara"})
     assert_rows(answer, [("O'Hara",)])
     assert "1 rows returned" in caplog.text
 
