@@ -4,7 +4,7 @@ Event times are timestamps without a zone and mean UTC. Spark's ``timestamp_diff
 ``date_format`` pass such values through the session's zone, so they are avoided here.
 """
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +59,8 @@ def calendar_days_since(day: ColumnOrName, as_of: date | Column) -> Column:
 
 def elapsed_days_since(time: ColumnOrName, as_of: date) -> Column:
     """Whole 24-hour periods from a date or time to ``as_of``, rounded down."""
+    if isinstance(as_of, datetime) and as_of.tzinfo:
+        as_of = as_of.astimezone(UTC).replace(tzinfo=None)
     now = F.lit(as_of.isoformat()).cast("timestamp_ntz")
     elapsed = now - column(time).cast("timestamp_ntz")
     days = F.extract(F.lit("DAY"), elapsed)

@@ -31,7 +31,7 @@ def rfm_measures(
 
     The date column can hold dates, timestamps or date text. ``as_of`` defaults to now.
     """
-    as_of = as_of or datetime.now(UTC).replace(tzinfo=None)
+    as_of = as_of or datetime.now(UTC)
     customer, time = column(customer_col), column(date_col)
     return (
         parse_timestamps(transactions.where(customer.isNotNull()), date_col)

@@ -59,7 +59,7 @@ def refresh_funnel_days(
     received_from: datetime | None = None,
     received_before: datetime | None = None,
 ) -> int:
-    """Recompute and replace the days that have an event received in the given time span.
+    """Recompute and replace the days that have an event received between two zoned times.
 
     A day is rebuilt from all that was received by the end of the span, so repeating a run is
     harmless, and other days are not touched. Returns the number of rows written.

@@ -76,13 +76,20 @@ class Table:
     ) -> int:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(stored, changes)``.
 
-        Spark stages the new files and swaps them in when every task has succeeded, so a retried
-        task still finds the old rows. ``changes`` is read twice, and must be the same both times.
+        Swapping a partition's files is not atomic, so the merged rows are first saved beside the
+        table. If the job is killed during the swap, the next merge completes it from that copy.
+        ``changes`` is read twice, and must be the same both times.
         """
+        self._swap_in_merged_rows(warehouse)
         (partition,) = self.partition_by
-        changes = changes.select(*self.column_names)
-        stored = self.read(warehouse).where(F.col(partition).isin(touched(changes, partition)))
-        return self.load(warehouse, combine(stored, changes), Mode.REPLACE_PARTITIONS)
+        changes, stored = changes.select(*self.column_names), self.read(warehouse)
+        if not warehouse.exists(self.dataset, self.name):
+            return self.load(warehouse, combine(stored, changes), Mode.REPLACE_PARTITIONS)
+        affected = stored.where(F.col(partition).isin(touched(changes, partition)))
+        folder, receipt = self._merge_paths(warehouse)
+        combine(affected, changes).write.mode("overwrite").parquet(folder)
+        write_note(warehouse.spark, receipt, {"complete": True})
+        return self._swap_in_merged_rows(warehouse)
 
     def upsert(self, warehouse: Warehouse, changes: DataFrame, key: Sequence[str]) -> int:
         """Insert ``changes``, replacing stored rows with the same key in the same partition."""
@@ -92,6 +99,20 @@ class Table:
 
         return self.merge(warehouse, materialize(changes), replace)
 
+    def _swap_in_merged_rows(self, warehouse: Warehouse) -> int:
+        spark, (folder, receipt) = warehouse.spark, self._merge_paths(warehouse)
+        if not read_note(spark, receipt):
+            return 0
+        merged = spark.read.schema(self.columns).parquet(folder)
+        rows = self.load(warehouse, merged, Mode.REPLACE_PARTITIONS)
+        write_note(spark, receipt, {})
+        empty_table(spark, self.columns).write.mode("overwrite").parquet(folder)
+        return rows
+
+    def _merge_paths(self, warehouse: Warehouse) -> tuple[str, str]:
+        hidden = f"{self.path(warehouse)}/_merge"
+        return f"{hidden}/rows", f"{hidden}/receipt.json"
+
 
 def touched(changes: DataFrame, partition: str) -> list:
     """The values of a partition column in ``changes``, to read only those partitions."""

@@ -17,6 +17,13 @@ def test_names_are_normalised_and_repeats_removed(table):
     assert_rows(cleaned, rows[:2])
 
 
+def test_punctuation_in_a_name_does_not_hide_its_column(table):
+    untidy = table("a string, b double", [(" 2025-01-01", math.nan)]).toDF("Sent.At", "Net `Sum`")
+    cleaned = cleaning.add_date_parts(cleaning.clean_table(untidy), "sent.at")
+    assert cleaned.columns[:3] == ["sent.at", "net_`sum`", "sent.at_year"]
+    assert cleaned.first()[:3] == (datetime(2025, 1, 1), None, 2025)
+
+
 def test_names_that_become_equal_are_refused(table):
     with pytest.raises(cleaning.SchemaError, match="avg_price"):
         cleaning.clean_table(table("a int, b int").toDF("Avg Price", "avg_price"))

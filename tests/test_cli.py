@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -6,6 +7,8 @@ from tallymill.catalog import QUERIES
 from tallymill.cli import ALERTED, FAILED, SUCCEEDED, main
 from tallymill.plans.churn.weekly_job import SCORES_TABLE
 from tallymill.plans.market.weekly_job import GMV_TABLE, PRICING_TABLE
+from tallymill.plans.sales.daily_job import KPI_TABLE
+from tallymill.sources import web
 from tallymill.streaming.churn_tiers import LIVE_TIER_TABLE
 
 
@@ -29,6 +32,18 @@ def test_a_loaded_day_can_be_queried_and_a_missing_one_fails(run, sample_dir, ca
     assert "|Closed Won|" in capsys.readouterr().out
 
 
+def test_fetched_responses_feed_the_daily_job(run, warehouse, tmp_path, monkeypatch):
+    # The address, the token and the answer are made up for the test.
+    answer = (200, '{"records": [{"customer_id": 1, "stage_name": "Closed Won"}]}')
+    client = web.Client(lambda request, headers: answer, token=lambda variable: "made-up")
+    monkeypatch.setattr(web, "fetch", partial(web.fetch, client=client))
+    days = ["--date", "2025-07-01", "--until", "2025-07-02", "--landing", str(tmp_path / "landing")]
+    endpoint = ["--endpoint", "sales", "https://sales.invalid", "SALES_TOKEN"]
+    assert main(["fetch", "sales", *endpoint, *days]) == SUCCEEDED
+    assert run("sales", *days) == SUCCEEDED
+    assert [row.closed_won for row in KPI_TABLE.read(warehouse).collect()] == [1, 1]
+
+
 def test_competitors_store_the_pricing_too(run, sample_dir, warehouse):
     landing = ["--landing", f"{sample_dir}/vendor_payloads.parquet"]
     assert run("competitors --format parquet --date 2025-07-06", *landing) == SUCCEEDED

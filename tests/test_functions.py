@@ -73,6 +73,8 @@ def test_elapsed_days_are_floored_periods_not_midnights(apply):
     gaps += [timedelta(microseconds=-1), timedelta(days=1, microseconds=-1)]
     days = apply(dates.elapsed_days_since("x", now), "timestamp_ntz", [now - gap for gap in gaps])
     assert days == [gap.days for gap in gaps]
+    same_moment = datetime.fromisoformat("2025-03-09T20:00-05:00")
+    assert apply(dates.elapsed_days_since("x", same_moment), "timestamp_ntz", [now]) == [0]
     assert apply(dates.calendar_days_since("x", now.date()), "date", [date(2025, 3, 9)]) == [1]
 
 

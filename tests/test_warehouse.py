@@ -93,6 +93,22 @@ def test_upsert_inserts_and_replaces_by_key(table, warehouse):
     assert_rows(prices.read(warehouse), first[1:] + second)
 
 
+def test_an_upsert_that_is_killed_while_swapping_files_loses_nothing(table, warehouse, monkeypatch):
+    def killed_mid_swap(self, _rows, dataset, name, *_, **__):
+        for file in Path(self.path(dataset, name), f"day={MONDAY}").iterdir():
+            file.unlink()
+        raise ConnectionError("stopped for the test")
+
+    prices = Table("d", "t", "day date, id int, price int", partition_by=("day",))
+    prices.upsert(warehouse, table(prices.columns, [(MONDAY, 1, 10), (MONDAY, 2, 20)]), ["id"])
+    change = table(prices.columns, [(MONDAY, 1, 11)])
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Warehouse, "load", killed_mid_swap)
+        prices.upsert(warehouse, change, ["id"])
+    prices.upsert(warehouse, change, ["id"])
+    assert_rows(prices.read(warehouse), [(MONDAY, 1, 11), (MONDAY, 2, 20)])
+
+
 def test_zoned_timestamps_become_text_only_on_request(table, warehouse):
     moment = datetime(2025, 1, 31, 8, 5)
     rows = table("zoned timestamp, plain timestamp_ntz", [(moment.replace(tzinfo=UTC), moment)])
