@@ -18,7 +18,7 @@ from tallymill.functions.numbers import sum_if
 from tallymill.functions.text import normalized_name, strip
 from tallymill.sources.json_records import read_records, write_records
 from tallymill.sources.tables import SCHEMAS
-from tallymill.storage import materialize
+from tallymill.storage import first_data_file, materialize
 
 
 @dataclass(frozen=True)
@@ -142,8 +142,12 @@ def feed_records(responses: DataFrame, feed: Feed, *, renumber: bool = False) ->
 
 
 def scan_feed(responses: DataFrame, feed: Feed, quarantine: str) -> DataFrame:
-    """The typed records. Unusable responses are added to the ``quarantine`` folder instead."""
-    write_records(unusable_responses(responses, feed), quarantine, mode="append")
+    """The typed records. Unusable responses go to the ``quarantine`` folder, each only once."""
+    spark, unusable = responses.sparkSession, unusable_responses(responses, feed)
+    if first_data_file(spark, quarantine):
+        known = read_records(spark, quarantine, "payload_id bigint")
+        unusable = unusable.join(known, "payload_id", "left_anti")
+    write_records(unusable, quarantine, mode="append")
     records = feed_records(responses, feed)
     return records.select("payload_id", "record_index", *feed.delivery, *feed.fields.names)
 

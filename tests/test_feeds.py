@@ -23,11 +23,12 @@ def sales(table, *answers):
     return table("sales_payloads", rows)
 
 
-def test_unusable_responses_go_to_the_quarantine_with_a_reason(spark, table, tmp_path):
+def test_unusable_responses_are_quarantined_once_with_a_reason(spark, table, tmp_path):
     good = '{"records":\n[{"Customer ID": 1}]}\n'
     unusable = [(None, None), (500, good), (200, good[:-3]), (200, good + "x")]
     responses = sales(table, (200, good), *unusable, (204, "{}"))
-    records = scan_feed(responses, SALES_FEED, str(tmp_path / "quarantine"))
+    for _ in range(2):
+        records = scan_feed(responses, SALES_FEED, str(tmp_path / "quarantine"))
     assert_rows(records, [(0, 1, DAY, 1, None, None, None)])
     assert_rows(
         spark.read.json(str(tmp_path / "quarantine")).select("payload_id", "reason"),
