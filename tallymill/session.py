@@ -1,10 +1,16 @@
-"""Starting a Spark session, and changing its settings for a while."""
+"""Starting a Spark session, preparing its executors, and changing its settings for a while."""
 
+import io
+import threading
+import zipfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from tallymill.storage import scratch_folder, write_bytes
+
 # The JVM never compiles a larger generated method, so Spark should split such a stage instead.
 COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 SETTINGS = {
@@ -20,6 +26,9 @@ SETTINGS = {
     ),
 }
 
+_ARCHIVE = "tallymill-code.zip"
+_SHIPPING = threading.Lock()
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; no result depends on them."""
@@ -27,6 +36,29 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tallymill").config(map=settings).getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, once per application, so they need no install.
+
+    A package that was itself submitted as an archive has reached them already.
+    """
+    package, context = Path(__file__).parent, spark.sparkContext
+    with _SHIPPING:
+        if not package.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for file in package.rglob("*.py"):
+                archive.write(file, file.relative_to(package.parent))
+        location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+        write_bytes(spark, location, content.getvalue())
+        context.addPyFile(location)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply settings to a session, and restore the previous values afterwards."""

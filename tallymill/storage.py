@@ -32,6 +32,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """`materialize` as Parquet, which is smaller and lets later steps read single columns."""
+    spark = df.sparkSession
+    folder = f"{scratch_folder(spark, purpose)}/rows"
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared folder that lasts until the application ends."""
     folder = f"{shared_folder(spark)}/tallymill-{purpose}-{uuid.uuid4().hex}"
@@ -57,16 +65,21 @@ def first_data_file(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def write_note(spark: SparkSession, location: str, note: dict) -> None:
-    """Store a few values as a JSON file."""
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Store one small file."""
     file_system, path = _locate(spark, location)
     stream = file_system.create(path, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, location: str, note: dict) -> None:
+    """Store a few values as a JSON file."""
+    write_bytes(spark, location, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, location: str) -> dict | None:
     """The values stored by `write_note`, or None if they were never written in full."""
     file_system, path = _locate(spark, location)
