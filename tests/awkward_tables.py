@@ -20,6 +20,7 @@ ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),
+    "array<double>": pa.list_(pa.float64()),
     "string": pa.string(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
