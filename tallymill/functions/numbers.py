@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, column
 
+_CENTS = "decimal(38, 0)"
+
 
 def finite(value: ColumnOrName) -> Column:
     """The value, with NaN and infinities as null. Spark would sort NaN above every number."""
@@ -23,14 +25,24 @@ def or_zero(value: ColumnOrName) -> Column:
 
 
 def to_cents(money: ColumnOrName) -> Column:
-    """An amount in whole cents, halves away from zero; null if it is missing."""
+    """An amount in whole cents, halves away from zero; null if it is missing.
+
+    Cents have 38 digits. An amount that does not fit fails the job in any ANSI mode.
+    """
     money = column(money)
-    return F.when(F.abs(money) < math.inf, (money * 100 + F.signum(money) / 2).cast("long"))
+    # Reading a double as a decimal is slow, and only huge amounts need it.
+    ordinary = (money * 100 + F.signum(money) / 2).cast("long").cast(_CENTS)
+    complaint = F.concat(F.lit("Too large for an amount of money: "), money.cast("string"))
+    return (
+        F.when(F.abs(money) < 1e13, ordinary)
+        .when(F.abs(money) < 1e32, (money.cast("decimal(34, 2)") * 100).cast(_CENTS))
+        .when(F.abs(money) < math.inf, F.raise_error(complaint))
+    )
 
 
 def from_cents(cents: ColumnOrName) -> Column:
     """Cents as an amount of money."""
-    return column(cents) / 100.0
+    return column(cents).cast("double") / 100
 
 
 def sum_cents(money: ColumnOrName) -> Column:
@@ -50,7 +62,7 @@ def sum_if(condition: Column, value: ColumnOrName) -> Column:
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null if that is 0."""
-    return F.try_divide(column(part), column(whole)) * 100
+    return F.try_divide(column(part).cast("double"), column(whole)) * 100
 
 
 def guarded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -26,7 +26,7 @@ def market_shares(reports: DataFrame) -> DataFrame:
     positioned = with_position(sellers, [F.desc("cents"), "competitor"], MARKET)
     markets = positioned.groupBy(*MARKET).agg(
         F.sum("cents").alias("market_cents"),
-        (F.sum(F.pow("cents", 2)) / F.pow(F.sum("cents") / 100, 2)).alias("concentration"),
+        (F.sum(F.pow("cents", 2)) / F.pow(from_cents(F.sum("cents")), 2)).alias("concentration"),
     )
     ranked = share_tied_positions(positioned, "cents", MARKET)
     return join_lookup(ranked, broadcast_if_small(markets), MARKET).select(

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.functions import dates, numbers, text
@@ -51,6 +52,12 @@ def test_money_adds_up_exactly_as_double_or_decimal(apply):
     assert apply(numbers.sum_money("x"), "double", [None]) == [0]
 
 
+def test_huge_amounts_are_summed_to_the_cent_or_refused(apply):
+    assert apply(numbers.sum_money("x"), "double", [2e16, 1e25, 0.05, -1e25, -2e16]) == [0.05]
+    with pytest.raises(PySparkException, match="Too large for an amount"):
+        apply(numbers.sum_money("x"), "double", [1e40])
+
+
 def test_percentages_of_nothing(apply):
     assert apply(numbers.percent("x", "x"), "int", [0, 4]) == [None, 100]
     assert apply(numbers.guarded_percent("x", "x"), "int", [0, 4]) == [0, 100]
