@@ -62,11 +62,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def spark_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Apply settings to a session, and restore the previous values afterwards."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

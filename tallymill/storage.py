@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return os.path.abspath(LOCAL_FOLDER)
 
@@ -43,12 +43,35 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder inside the shared folder that lasts until the application ends."""
     folder = f"{shared_folder(spark)}/tallymill-{purpose}-{uuid.uuid4().hex}"
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = locate(spark, location)
+    return file_system.exists(path)
+
+
+def rename(spark: SparkSession, source: str, target: str, modified: int | None = None) -> None:
+    """Give a file or folder a name that is free, and optionally a new time in milliseconds."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    if modified is not None:
+        file_system.setTimes(old, modified, -1)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
+def sql_location(spark: SparkSession, location: str) -> str:
+    """A location as a SQL literal, made absolute so that a catalog cannot read it differently."""
+    file_system, path = locate(spark, location)
+    escaped = file_system.makeQualified(path).toString().replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in ``folder`` that Spark would not skip as hidden; none if it is absent."""
     return sorted(entry.getPath().getName() for entry in _visible_entries(spark, folder))
@@ -67,7 +90,7 @@ def first_data_file(spark: SparkSession, folder: str) -> str | None:
 
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Store one small file."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     stream = file_system.create(path, True)
     try:
         stream.write(content)
@@ -82,7 +105,7 @@ def write_note(spark: SparkSession, location: str, note: dict) -> None:
 
 def read_note(spark: SparkSession, location: str) -> dict | None:
     """The values stored by `write_note`, or None if they were never written in full."""
-    file_system, path = _locate(spark, location)
+    file_system, path = locate(spark, location)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
@@ -95,13 +118,14 @@ def read_note(spark: SparkSession, location: str) -> dict | None:
 
 
 def _visible_entries(spark: SparkSession, folder: str):
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     if file_system.exists(path):
         for entry in file_system.listStatus(path):
             if not entry.getPath().getName().startswith(("_", ".")):
                 yield entry
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path for a location."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
