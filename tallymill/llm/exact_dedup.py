@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.documents import document_key, keep_documents, whole_text
 from tallymill.operators.joins import join_lookup
 from tallymill.session import shuffle_partitions
-from tallymill.storage import read_note, scratch_folder, stored, write_note
+from tallymill.storage import read_note, scratch_folder, sql_location, stored, write_note
 
 
 class DigestIndex:
@@ -74,11 +74,10 @@ class DigestIndex:
     def _as_table(self) -> Iterator[str]:
         """Spark knows bucketing only from its catalog, so describe the folder there for a while."""
         name = f"digest_index_{uuid.uuid4().hex}"
-        location = self.folder.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE EXTERNAL TABLE {name} (digest binary, keep_id bigint, batch string) "
             f"USING parquet CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS "
-            f"LOCATION '{location}'"
+            f"LOCATION {sql_location(self.spark, self.folder)}"
         )
         try:
             yield name
