@@ -93,10 +93,12 @@ def fingerprint_groups(prints: DataFrame, radius: int, tile_rows: int) -> DataFr
         raise ValueError("radius must not be negative, and tile_rows must be positive")
     tiles = stored(_tiles(prints.select("fingerprint").distinct(), tile_rows), "tiles")
     pairs = _pairs_in_reach(tiles, radius)
+    # Joining multiplies the tiles, so their few bytes must not decide the number of tasks.
+    tasks = shuffle_partitions(prints.sparkSession)
     for side in ("left", "right"):
         members = tiles.select(F.col("tile").alias(side), F.col("members").alias(f"{side}_members"))
-        pairs = pairs.join(members, side)
-    pairs = pairs.repartition(shuffle_partitions(prints.sparkSession), "left", "right")
+        pairs = pairs.repartition(tasks, side).join(members, side)
+    pairs = pairs.repartition(tasks, "left", "right")
     links = map_batches(pairs, partial(_compare_tiles, radius), "fingerprint long, root long")
     return connected_components(stored(links, "links")).toDF("fingerprint", "group")
 
