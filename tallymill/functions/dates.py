@@ -17,6 +17,8 @@ DAY_SECONDS = 24 * HOUR_SECONDS
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 _READABLE = r"^(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
+_OFFSET = r"[+-](?:[01]\d|2[0-3]):[0-5]\d"
+_ISO = rf"^(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|{_OFFSET})?)?\z"
 
 
 def parse_time(text: ColumnOrName) -> Column:
@@ -30,6 +32,24 @@ def parse_date(text: ColumnOrName) -> Column:
     return parse_time(text).cast("date")
 
 
+def iso_clock_time(text: ColumnOrName) -> Column:
+    """The date and time as stripped ISO 8601 text writes them, without its offset; else null.
+
+    The time, its seconds, their fraction and the offset are optional, and ``T`` may be a space.
+    """
+    text = column(text)
+    clock = F.regexp_replace(text, rf"(?:Z|{_OFFSET})\z", "")
+    return F.when(text.rlike(_ISO), clock.try_cast("timestamp_ntz"))
+
+
+def iso_offset(text: ColumnOrName) -> Column:
+    """The interval by which stripped ISO 8601 text is ahead of UTC; zero if it gives none."""
+    offset = F.regexp_extract(column(text), rf"{_OFFSET}\z", 0)
+    sign = F.when(offset.startswith("-"), -1).otherwise(1)
+    minutes = F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int")
+    return F.make_dt_interval(mins=F.when(offset != "", sign * minutes).otherwise(0))
+
+
 def date_parts(value: ColumnOrName) -> dict[str, Column]:
     """Calendar year, month and quarter, ISO week and English weekday name.
 

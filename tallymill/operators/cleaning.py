@@ -1,5 +1,6 @@
 """The standard cleaning of any table, and the small steps around it."""
 
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.functions.columns import column
-from tallymill.functions.dates import date_parts, parse_time, utc_time
+from tallymill.functions.dates import date_parts, iso_clock_time, iso_offset, utc_time
 from tallymill.functions.numbers import finite
 from tallymill.functions.text import normalize_name, strip
 
@@ -56,12 +57,16 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Keep equal rows once; null equals null. Maps are compared by their sorted entries."""
-    maps = [field.name for field in df.schema if isinstance(field.dataType, T.MapType)]
-    comparable = df.withColumns({name: F.array_sort(F.map_entries(column(name))) for name in maps})
-    return comparable.distinct().withColumns(
-        {name: F.map_from_entries(column(name)) for name in maps}
-    )
+    """Keep equal rows once; null equals null.
+
+    At any depth, maps are compared by their sorted entries and variants as JSON.
+    """
+    keys = [_comparable(column(field.name), field.dataType) for field in df.schema]
+    if all(key is None for key in keys):
+        return df.distinct()
+    keys = [column(name) if key is None else key for name, key in zip(df.columns, keys)]
+    keyed = df.select(F.struct(*keys).alias("key"), F.struct("*").alias("row"))
+    return keyed.dropDuplicates(["key"]).select("row.*")
 
 
 def clean_values(df: DataFrame) -> DataFrame:
@@ -92,35 +97,28 @@ def stamp(df: DataFrame, **constants: object) -> DataFrame:
 
 
 def parse_timestamps(
-    df: DataFrame, name: str, *, strict: bool = False, formats: Sequence[str] = ()
+    df: DataFrame, name: str, *, strict: bool = True, formats: Sequence[str] = ()
 ) -> DataFrame:
-    """Turn a text, date or zoned column into UTC timestamps without a zone.
+    """Turn a column of ISO 8601 text, dates or zoned times into UTC timestamps without a zone.
 
-    ``formats`` are Spark datetime patterns to try on text that is not in ISO form. Text that
-    stays unreadable becomes null, or with ``strict`` fails the job that uses the value.
+    Text without an offset means UTC. ``formats`` are Spark datetime patterns to try on other text.
+    Text that stays unreadable fails the job that uses the value, or without ``strict`` is null.
     """
-    require_columns(df, [name])
-    value, data_type = column(name), df.schema[name].dataType
-    if isinstance(data_type, T.TimestampType):
-        return df.withColumn(name, utc_time(value))
-    if not isinstance(data_type, T.StringType):
-        return df.withColumn(name, value.cast("timestamp_ntz"))
-    attempts = [parse_time(value)]
-    for pattern in formats:
-        in_utc = F.concat(strip(value), F.lit(" Z"))
-        attempts.append(utc_time(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X"))))
-    if strict:
-        complaint = F.concat(F.lit(f"Unreadable date in {name}: "), value)
-        attempts.append(F.when(value.isNotNull(), F.raise_error(complaint)))
-    return df.withColumn(name, F.coalesce(*attempts))
+    _, in_utc = _read_times(df, name, strict, formats)
+    return df.withColumn(name, in_utc)
 
 
 def add_date_parts(
-    df: DataFrame, name: str, *, strict: bool = False, formats: Sequence[str] = ()
+    df: DataFrame, name: str, *, strict: bool = True, formats: Sequence[str] = ()
 ) -> DataFrame:
-    """Parse a date column and add its `date_parts` as ``<name>_year``, ``<name>_month``, etc."""
-    parsed = parse_timestamps(df, name, strict=strict, formats=formats)
-    return parsed.withColumns({f"{name}_{part}": value for part, value in date_parts(name).items()})
+    """`parse_timestamps`, and add the `date_parts` as ``<name>_year``, ``<name>_month``, etc.
+
+    The parts follow the date as it is written, whatever its offset.
+    """
+    as_written, in_utc = _read_times(df, name, strict, formats)
+    parts = {f"{name}_{part}": value for part, value in date_parts("_as_written").items()}
+    timed = df.withColumns({name: in_utc, "_as_written": as_written})
+    return timed.withColumns(parts).drop("_as_written")
 
 
 def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
@@ -143,3 +141,43 @@ def union_feeds(feeds: Sequence[DataFrame]) -> DataFrame:
         for feed in feeds
     ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), aligned)
+
+
+def _comparable(value: Column, kind: T.DataType) -> Column | None:
+    """A stand-in for a value that Spark cannot compare; None if it can."""
+
+    def inner(part: Column, part_kind: T.DataType) -> Column:
+        stand_in = _comparable(part, part_kind)
+        return part if stand_in is None else stand_in
+
+    if not re.search(r"\b(map<|variant\b)", kind.simpleString()):
+        return None
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda element: inner(element, kind.elementType))
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return F.sort_array(inner(F.map_entries(value), T.ArrayType(entry)))
+    if isinstance(kind, T.StructType):
+        fields = [inner(value[field.name], field.dataType) for field in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return F.to_json(value)
+
+
+def _read_times(
+    df: DataFrame, name: str, strict: bool, formats: Sequence[str]
+) -> tuple[Column, Column]:
+    """A column's times as they are written, and in UTC."""
+    require_columns(df, [name])
+    value, data_type = column(name), df.schema[name].dataType
+    if not isinstance(data_type, T.StringType):
+        is_zoned = isinstance(data_type, T.TimestampType)
+        time = utc_time(value) if is_zoned else value.cast("timestamp_ntz")
+        return time, time
+    text = strip(value)
+    in_utc = F.concat(text, F.lit(" Z"))
+    others = [utc_time(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X"))) for pattern in formats]
+    if strict:
+        complaint = F.concat(F.lit(f"Unreadable date in {name}: "), value)
+        others.append(F.when(value.isNotNull(), F.raise_error(complaint)))
+    clock = iso_clock_time(text)
+    return F.coalesce(clock, *others), F.coalesce(clock - iso_offset(text), *others)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.functions.dates import parse_time
 from tallymill.operators import cleaning
 from tallymill.operators.periods import trailing_days
 from tallymill.sources.tables import YEAR_END, read_table
@@ -10,6 +11,7 @@ from tallymill.sources.tables import YEAR_END, read_table
 def event_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales event with its date parsed and split into calendar parts."""
     events = read_table(spark, data_dir, "sales_events").drop("deal_value", "received_at")
+    events = events.withColumn("event_date", parse_time("event_date"))
     return cleaning.add_date_parts(events, "event_date")
 
 

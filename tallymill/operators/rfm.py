@@ -29,7 +29,8 @@ def rfm_measures(
 ) -> DataFrame:
     """Per customer: whole days since its latest row, its dated rows and the sum of its amounts.
 
-    The date column can hold dates, timestamps or date text. ``as_of`` defaults to now.
+    The date column can hold dates, timestamps or ISO 8601 text; other text fails the job.
+    ``as_of`` defaults to now.
     """
     as_of = as_of or datetime.now(UTC)
     customer, time = column(customer_col), column(date_col)

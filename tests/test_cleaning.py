@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallymill.operators import cleaning
+from tallymill.operators.rfm import rfm_measures
 from tallymill.sources.tables import read_table
 from tests.compare import assert_rows
 
@@ -47,9 +48,43 @@ def test_maps_are_equal_in_any_order(spark):
     assert_rows(cleaning.distinct_rows(df), [({"a": 1, "b": 2},), (None,)])
 
 
+@pytest.mark.parametrize(
+    "nested", ["array({})", "named_struct('m', {})", "map('k', array({}))", "to_variant_object({})"]
+)
+def test_nested_maps_and_variants_are_compared_too(spark, nested):
+    maps = ["map('a', 1, 'b', 2)", "map('b', 2, 'a', 1)", "map('a', 2, 'b', 1)"]
+    values = ", ".join([*map(nested.format, maps), "NULL", "NULL"])
+    df = spark.sql(f"SELECT ' x' AS row, explode(array({values})) AS key")
+    cleaned = cleaning.clean_table(df)
+    assert cleaned.dtypes == df.dtypes and [each.row for each in cleaned.collect()] == ["x"] * 3
+
+
+def test_iso_text_gives_the_utc_time_and_the_parts_as_written(table):
+    readings = {
+        "2025-01-01T02:00:00.5+05:30": (datetime(2024, 12, 31, 20, 30, 0, 500_000), 2025),
+        "2024-12-31 23:30-00:45": (datetime(2025, 1, 1, 0, 15), 2024),
+        " 2025-03-09T02:30:00.1234569Z": (datetime(2025, 3, 9, 2, 30, 0, 123_456), 2025),
+        "2025-03-09": (datetime(2025, 3, 9), 2025),
+    }
+    for ending in ("T10", "T24:00", "T10:00:60", "T10:00.5", "Z", "T10:00+05:60", "T10:00+0530"):
+        readings[f"2025-03-09{ending}"] = (None, None)
+    parts = cleaning.add_date_parts(table("at string", zip(readings)), "at", strict=False)
+    assert parts.select("at", "at_year").collect() == list(readings.values())
+
+
+def test_rfm_reads_iso_text_and_refuses_other_text(table):
+    def measures(*texts):
+        layout = "customer_id int, transaction_date string, amount double"
+        return rfm_measures(table(layout, [(1, text, 5.0) for text in texts]), date(2025, 6, 30))
+
+    assert_rows(measures("2025-06-01T10:00:00", "2025-05-01", None), [(1, 28, 2, 15.0)])
+    with pytest.raises(PySparkException, match="Unreadable date in transaction_date: soon"):
+        measures("2025-06-01", "soon").collect()
+
+
 def test_date_parts_pair_the_iso_week_with_the_calendar_year(table):
     texts = [("2024-03-15",), ("2021-01-01",), ("2024-12-30 23:59:59",), ("2025-02-30",)]
-    parts = cleaning.add_date_parts(table("day string", texts), "day")
+    parts = cleaning.add_date_parts(table("day string", texts), "day", strict=False)
     assert parts.columns == "day day_year day_month day_quarter day_week day_weekday".split()
     expected = [
         (datetime(2024, 3, 15), 2024, 3, 1, 11, "Friday"),
@@ -60,11 +95,11 @@ def test_date_parts_pair_the_iso_week_with_the_calendar_year(table):
     assert_rows(parts, expected)
 
 
-def test_strict_parsing_names_the_unreadable_text(table):
-    fine = cleaning.add_date_parts(table("day string", [("2024-03-15",)]), "day", strict=True)
+def test_parsing_fails_by_default_and_names_the_unreadable_text(table):
+    fine = cleaning.add_date_parts(table("day string", [("2024-03-15",)]), "day")
     assert fine.first().day_year == 2024
     with pytest.raises(PySparkException, match="Unreadable date in day: TBD"):
-        cleaning.add_date_parts(table("day string", [("TBD",)]), "day", strict=True).collect()
+        cleaning.add_date_parts(table("day string", [("TBD",)]), "day").collect()
 
 
 @pytest.mark.parametrize(
