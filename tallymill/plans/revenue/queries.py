@@ -7,6 +7,7 @@ from tallymill.operators.ranking import with_position
 from tallymill.plans.revenue import movements
 from tallymill.sources.sql import run_sql
 from tallymill.sources.tables import THIRD_QUARTER_END, YEAR_END, YEAR_START, read_table
+from tallymill.storage import scratch_folder
 
 REVENUE_BY_ACCOUNT_STATE = """
 WITH states AS (
@@ -20,7 +21,7 @@ SELECT
   coalesce(account_state, 'unknown') AS account_state,
   count(DISTINCT transaction_id) AS transaction_count,
   count(DISTINCT paid.customer_id) AS customers,
-  CAST(sum(try_cast(amount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+  CAST(sum(CAST(amount AS DECIMAL(38, 2))) AS DOUBLE) AS revenue
 FROM customer_transactions AS paid
 -- The null-safe comparison lets adaptive execution split a very busy customer.
 LEFT JOIN states ON paid.customer_id <=> states.customer_id
@@ -74,4 +75,5 @@ def warehouse_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("customer_accounts", "customer_transactions")
     tables = {name: read_table(spark, data_dir, name) for name in names}
     year = {"from_date": YEAR_START, "to_date": YEAR_END}
-    return run_sql(spark, REVENUE_BY_ACCOUNT_STATE, tables, year)
+    output = f"{scratch_folder(spark, 'sql')}/answer"
+    return run_sql(spark, REVENUE_BY_ACCOUNT_STATE, tables, year, output)

@@ -1,20 +1,27 @@
 """Declared output tables: name, columns and partitioning in one place."""
 
+import dataclasses
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import Self
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.sinks.warehouse import Mode, Warehouse, empty_table
-from tallymill.storage import materialize, read_note, write_note
+from tallymill.sinks.swap import Swap
+from tallymill.sinks.warehouse import Mode, Warehouse, empty_table, split_name
+from tallymill.storage import read_note, write_note
 
 log = logging.getLogger(__name__)
 
 
+class LoadNameError(ValueError):
+    """A load's name was used before for other rows."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that a job maintains. ``columns`` is its schema in DDL form."""
@@ -23,6 +30,8 @@ class Table:
     name: str
     columns: str
     partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
     small_partitions: bool = False
 
     @property
@@ -30,44 +39,78 @@ class Table:
         """The columns in their declared order."""
         return StructType.fromDDL(self.columns).names
 
+    @property
+    def full_name(self) -> str:
+        """The name as ``dataset.table``."""
+        return f"{self.dataset}.{self.name}"
+
+    def redirected(self, target: Self | str | None) -> Self | None:
+        """A job's target: a table like this one if it is given as ``dataset.table``, else as is."""
+        if not isinstance(target, str):
+            return target
+        dataset, name = split_name(target)
+        return dataclasses.replace(self, dataset=dataset, name=name)
+
     def path(self, warehouse: Warehouse) -> str:
         """The table's folder."""
         return warehouse.path(self.dataset, self.name)
 
+    def note_path(self, warehouse: Warehouse, name: str) -> str:
+        """Where a job can keep a note on its progress with this table."""
+        side_folder = Swap(warehouse.spark, self.path(warehouse)).side_folder
+        return f"{side_folder}/notes/{quote(name, safe='')}.json"
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored rows; none if nothing has been loaded yet."""
         if not warehouse.exists(self.dataset, self.name):
             return empty_table(warehouse.spark, self.columns)
-        stored = warehouse.spark.read.schema(self.columns).parquet(self.path(warehouse))
-        return stored.select(*self.column_names)
+        return warehouse.read_stored(self.dataset, self.name).select(*self.column_names)
+
+    def read_for_update(self, warehouse: Warehouse) -> DataFrame:
+        """`read` for the table's writer, which first completes its own interrupted load."""
+        warehouse.recover(self.dataset, self.name)
+        return self.read(warehouse)
 
     def load(
         self, warehouse: Warehouse, df: DataFrame, mode: Mode = Mode.APPEND, skip_empty: bool = True
     ) -> int:
-        """Load the declared columns of ``df``; see `Warehouse.load`."""
+        """Load the declared columns of ``df`` in their declared types; see `Warehouse.load`."""
         return warehouse.load(
-            df.select(*self.column_names),
+            df.select(*self.column_names).to(StructType.fromDDL(self.columns)),
             self.dataset,
             self.name,
             mode,
             partition_by=self.partition_by,
+            sort_by=self.sort_by,
+            key=self.key,
             small_partitions=self.small_partitions,
             skip_empty=skip_empty,
         )
 
-    def replace_once(self, warehouse: Warehouse, df: DataFrame, load_name: str) -> int:
+    def replace_once(self, warehouse: Warehouse, df: DataFrame, load_name: str, scope: str) -> int:
         """Replace the partitions in ``df``, unless a load of this name has already finished.
 
-        The receipt is written last. A load that stops before it is simply done again.
+        ``scope`` says which rows the name stands for, and must stay the same. The receipt is
+        written last. A load that stops before it is simply done again.
         """
-        receipt = f"{self.path(warehouse)}/_loads/{quote(load_name, safe='')}.json"
-        if read_note(warehouse.spark, receipt):
-            log.info("%s.%s: load %s had finished before", self.dataset, self.name, load_name)
+        location = self.note_path(warehouse, f"load {load_name}")
+        if receipt := read_note(warehouse.spark, location):
+            if receipt["scope"] != scope:
+                raise LoadNameError(f"The load {load_name} covered {receipt['scope']}, not {scope}")
+            log.info("%s: load %s had finished before", self.full_name, load_name)
             return 0
         rows = self.load(warehouse, df, Mode.REPLACE_PARTITIONS)
-        write_note(warehouse.spark, receipt, {"rows": rows})
+        write_note(warehouse.spark, location, {"rows": rows, "scope": scope})
         return rows
 
+    def add_new(self, warehouse: Warehouse, df: DataFrame, within: Column) -> int:
+        """Append the distinct rows that are not stored yet, so that repeating the call is harmless.
+
+        All of ``df`` must meet the condition ``within``; only that part of the table is read.
+        """
+        known = self.read_for_update(warehouse).where(within)
+        return self.load(warehouse, df.select(*self.column_names).subtract(known))
+
     def merge(
         self,
         warehouse: Warehouse,
@@ -76,42 +119,13 @@ class Table:
     ) -> int:
         """Rewrite only the partitions that ``changes`` touch, as ``combine(stored, changes)``.
 
-        Swapping a partition's files is not atomic, so the merged rows are first saved beside the
-        table. If the job is killed during the swap, the next merge completes it from that copy.
+        This suits small summaries; a large keyed table is better off as a `KeyedTable`.
         ``changes`` is read twice, and must be the same both times.
         """
-        self._swap_in_merged_rows(warehouse)
         (partition,) = self.partition_by
-        changes, stored = changes.select(*self.column_names), self.read(warehouse)
-        if not warehouse.exists(self.dataset, self.name):
-            return self.load(warehouse, combine(stored, changes), Mode.REPLACE_PARTITIONS)
+        changes, stored = changes.select(*self.column_names), self.read_for_update(warehouse)
         affected = stored.where(F.col(partition).isin(touched(changes, partition)))
-        folder, receipt = self._merge_paths(warehouse)
-        combine(affected, changes).write.mode("overwrite").parquet(folder)
-        write_note(warehouse.spark, receipt, {"complete": True})
-        return self._swap_in_merged_rows(warehouse)
-
-    def upsert(self, warehouse: Warehouse, changes: DataFrame, key: Sequence[str]) -> int:
-        """Insert ``changes``, replacing stored rows with the same key in the same partition."""
-
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, list(key), "left_anti").unionByName(new)
-
-        return self.merge(warehouse, materialize(changes), replace)
-
-    def _swap_in_merged_rows(self, warehouse: Warehouse) -> int:
-        spark, (folder, receipt) = warehouse.spark, self._merge_paths(warehouse)
-        if not read_note(spark, receipt):
-            return 0
-        merged = spark.read.schema(self.columns).parquet(folder)
-        rows = self.load(warehouse, merged, Mode.REPLACE_PARTITIONS)
-        write_note(spark, receipt, {})
-        empty_table(spark, self.columns).write.mode("overwrite").parquet(folder)
-        return rows
-
-    def _merge_paths(self, warehouse: Warehouse) -> tuple[str, str]:
-        hidden = f"{self.path(warehouse)}/_merge"
-        return f"{hidden}/rows", f"{hidden}/receipt.json"
+        return self.load(warehouse, combine(affected, changes), Mode.REPLACE_PARTITIONS)
 
 
 def touched(changes: DataFrame, partition: str) -> list:

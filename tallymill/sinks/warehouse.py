@@ -5,19 +5,23 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tallymill import storage
+from tallymill.functions.columns import column
 from tallymill.functions.dates import utc_text
 from tallymill.operators.cleaning import SchemaError, convert_columns
+from tallymill.sinks.swap import Swap
 from tallymill.sources.sql import run_sql
 
 log = logging.getLogger(__name__)
 
 _PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_]*")
+_LAYOUT_NOTE = "_layout.json"
 
 
 class Mode(StrEnum):
@@ -33,6 +37,23 @@ class TableNotEmptyError(RuntimeError):
     """A write-if-empty load found rows in its target."""
 
 
+class UnfinishedLoadError(RuntimeError):
+    """A table was read while a load was renaming its folders, or after it was killed doing so."""
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A table's columns, those that divide it into folders, and those that order its files.
+
+    A table with a ``key`` is stored as batches of changes; see `KeyedTable`.
+    """
+
+    schema: StructType
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Loads, finds, reads and queries the tables under one folder. One writer per table."""
@@ -41,7 +62,7 @@ class Warehouse:
     root: str
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
+    def temporary(cls, spark: SparkSession) -> Self:
         """A new, empty warehouse that lasts until the application ends."""
         return cls(spark, storage.scratch_folder(spark, "warehouse"))
 
@@ -54,15 +75,43 @@ class Warehouse:
 
     def exists(self, dataset: str, table: str) -> bool:
         """Whether the table exists, with or without rows."""
-        return storage.first_data_file(self.spark, self.path(dataset, table)) is not None
+        path = self.path(dataset, table)
+        has_files = storage.first_data_file(self.spark, path) is not None
+        return has_files or Swap(self.spark, path).is_unfinished
 
     def create(self, dataset: str, table: str, schema: StructType | str) -> None:
-        """Create an unpartitioned table without rows; fail if it exists."""
-        empty_table(self.spark, schema).write.parquet(self.path(dataset, table))
+        """Create an unpartitioned table without rows; fail if it holds any."""
+        self.load(empty_table(self.spark, schema), dataset, table, Mode.IF_EMPTY, skip_empty=False)
+
+    def layout(self, dataset: str, table: str) -> Layout:
+        """The layout noted with the table. For a folder that others wrote, Spark's guess at it."""
+        path = self.path(dataset, table)
+        if note := storage.read_note(self.spark, f"{path}/{_LAYOUT_NOTE}"):
+            return Layout(**note | {"schema": StructType.fromJson(note["schema"])})
+        schema = self.spark.read.parquet(path).schema
+        folders = storage.first_data_file(self.spark, path).split("/")[:-1]
+        return Layout(schema, [folder.split("=")[0] for folder in folders])
 
     def read(self, dataset: str, table: str) -> DataFrame:
-        """The rows that the table holds now."""
-        return self.spark.read.parquet(self.path(dataset, table))
+        """The rows that the table holds now, with the types that they were written with."""
+        rows, key = self.read_stored(dataset, table), self.layout(dataset, table).key
+        if not key:
+            return rows
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch_id")))
+        current = rows.withColumn("_age", age).where("_age = 1 AND NOT deleted")
+        return current.drop("_age", "deleted", "batch_id")
+
+    def read_stored(self, dataset: str, table: str) -> DataFrame:
+        """`read`, but for a keyed table every batch's rows."""
+        path = self.path(dataset, table)
+        if Swap(self.spark, path).is_unfinished:
+            raise UnfinishedLoadError(f"A load of {dataset}.{table} is running or must be repeated")
+        schema = self.layout(dataset, table).schema
+        return self.spark.read.schema(schema).parquet(path).select(*map(column, schema.names))
+
+    def source(self, rows: DataFrame | str) -> DataFrame:
+        """A job's input, given either as rows or as the name ``dataset.table``."""
+        return self.read(*split_name(rows)) if isinstance(rows, str) else rows
 
     def tables(self) -> list[tuple[str, str]]:
         """The dataset and name of every table."""
@@ -73,11 +122,17 @@ class Warehouse:
             if _PLAIN_NAME.fullmatch(dataset + table) and self.exists(dataset, table)
         ]
 
-    def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run SQL with ``:name`` parameters. It names a table as dataset.table, in backticks."""
+    def query(
+        self, sql: str, parameters: Mapping[str, object] | None = None, output: str | None = None
+    ) -> DataFrame:
+        """`run_sql` over the warehouse. The SQL names a table as dataset.table, in backticks."""
         names = {f"`{dataset}.{table}`": (dataset, table) for dataset, table in self.tables()}
         used = {name: self.read(*names[name]) for name in names if name.lower() in sql.lower()}
-        return run_sql(self.spark, sql, used, parameters)
+        return run_sql(self.spark, sql, used, parameters, output)
+
+    def recover(self, dataset: str, table: str) -> None:
+        """Complete a load that was killed while renaming folders. Every load starts with this."""
+        Swap(self.spark, self.path(dataset, table)).finish()
 
     def load(
         self,
@@ -87,47 +142,76 @@ class Warehouse:
         mode: Mode | str = Mode.APPEND,
         *,
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        key: Sequence[str] = (),
         small_partitions: bool = False,
         stringify_temporals: bool = False,
         skip_empty: bool = True,
     ) -> int:
         """Write ``df``, creating the table if needed, and return the number of rows written.
 
-        With ``skip_empty``, a load of no rows neither creates nor changes a table, in any mode.
-        Unless the whole table is replaced it keeps its columns and partitioning: columns match
-        by name, absent ones are filled with null and unknown ones refuse the load.
+        A load that fails leaves the table as it was. With ``skip_empty``, a load of no rows neither
+        creates nor changes a table, in any mode. Unless the whole table is replaced it keeps its
+        layout: columns match by name, absent ones are filled with null and unknown ones refuse the
+        load. So does empty text in a partition column, which a folder name cannot tell from null.
 
         ``small_partitions`` promises that each partition holds few rows, so that many can be
         written side by side. ``stringify_temporals`` stores zoned timestamps as UTC text.
         """
-        mode, path = Mode(mode), self.path(dataset, table)
+        mode, name = Mode(mode), f"{dataset}.{table}"
+        self.recover(dataset, table)
         if stringify_temporals:
             df = convert_columns(df, TimestampType, utc_text)
-        stored_file = storage.first_data_file(self.spark, path)
-        keeps_table = stored_file is not None and mode is not Mode.REPLACE
-        if keeps_table:
-            partition_by = [folder.split("=")[0] for folder in stored_file.split("/")[:-1]]
-        elif stored_file:
-            # Spark clears the folder first, so the rows that replace it must be complete by then.
-            df = storage.materialize(df)
-        if mode is Mode.REPLACE_PARTITIONS and not partition_by:
-            raise ValueError(f"{dataset}.{table} has no partitions to replace")
-
-        # Adding or replacing no partition is harmless, which saves computing the rows twice.
-        harmless_if_empty = partition_by and mode in (Mode.APPEND, Mode.REPLACE_PARTITIONS)
-        if skip_empty and not harmless_if_empty and df.isEmpty():
-            log.warning("%s.%s: no rows, load skipped", dataset, table)
-            return 0
-        if keeps_table:
+        if self._keeps_layout(mode) and self.exists(dataset, table):
+            layout = self.layout(dataset, table)
+            # Adding or replacing no partition is harmless, which saves computing the rows twice.
+            harmless_if_empty = layout.partition_by and mode is not Mode.IF_EMPTY
+            if skip_empty and not harmless_if_empty and df.isEmpty():
+                log.warning("%s: no rows, load skipped", name)
+                return 0
             if mode is Mode.IF_EMPTY and not self.read(dataset, table).isEmpty():
-                raise TableNotEmptyError(f"{dataset}.{table} already holds rows")
-            stored = self.spark.read.option("basePath", path).parquet(f"{path}/{stored_file}")
-            df = _aligned(df, stored.schema, partition_by, f"{dataset}.{table}")
-
-        rows = _write(_clustered(df, partition_by, small_partitions), path, mode, partition_by)
+                raise TableNotEmptyError(f"{name} already holds rows")
+            df = _aligned(df, layout.schema, name)
+        else:
+            layout = Layout(df.schema.toNullable(), partition_by, sort_by, key)
+        if mode is Mode.REPLACE_PARTITIONS and not layout.partition_by:
+            raise ValueError(f"{name} has no partitions to replace")
+        df = _clustered(df, layout, small_partitions)
+        return self.write(df, dataset, table, mode, layout, skip_empty)
+
+    def write(
+        self, df: DataFrame, dataset: str, table: str, mode: Mode, layout: Layout, skip_empty: bool
+    ) -> int:
+        """The last step of `load`, for rows that are already checked and spread over tasks."""
+        swap, exists = Swap(self.spark, self.path(dataset, table)), self.exists(dataset, table)
+        if exists and mode in (Mode.APPEND, Mode.IF_EMPTY):
+            rows = _add_files(df, swap.folder, layout)
+        else:
+            with swap.staging() as staged:
+                rows = _add_files(df, staged, layout)
+                if skip_empty and not rows:
+                    log.warning("%s.%s: no rows, load skipped", dataset, table)
+                    return 0
+                if exists and mode is Mode.REPLACE_PARTITIONS:
+                    swap.publish(staged, len(layout.partition_by))
+                else:
+                    note = vars(layout) | {"schema": layout.schema.jsonValue()}
+                    storage.write_note(self.spark, f"{staged}/{_LAYOUT_NOTE}", note)
+                    swap.publish(staged)
         log.info("%s.%s: %d rows loaded (%s)", dataset, table, rows, mode)
         return rows
 
+    def _keeps_layout(self, mode: Mode) -> bool:
+        return mode is not Mode.REPLACE
+
+
+def split_name(name: str) -> tuple[str, str]:
+    """The two parts of ``dataset.table``."""
+    if name.count(".") != 1:
+        raise ValueError(f"Not a name of the form dataset.table: {name!r}")
+    dataset, table = name.split(".")
+    return dataset, table
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table with these columns and no rows, which the optimizer knows to be empty."""
@@ -136,32 +220,32 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
-def _aligned(df: DataFrame, stored: StructType, partitions: Sequence[str], name: str) -> DataFrame:
-    if unknown := [column for column in df.columns if column not in stored.names]:
+def _aligned(df: DataFrame, stored: StructType, name: str) -> DataFrame:
+    sent = df.columns
+    if unknown := [each for each in sent if each not in stored.names]:
         raise SchemaError(f"{name} has no columns named {unknown}")
-    # Folder names do not record a partition column's type, so the new rows decide it.
-    own_types = {field.name: field.dataType for field in df.schema if field.name in partitions}
-    types = {field.name: own_types.get(field.name, field.dataType) for field in stored}
-    absent = {column: F.lit(None).cast(types[column]) for column in types.keys() - {*df.columns}}
+    types = {field.name: field.dataType for field in stored}
+    absent = {each: F.lit(None).cast(types[each]) for each in types.keys() - set(sent)}
     return df.withColumns(absent).to(StructType([StructField(*item) for item in types.items()]))
 
 
-def _clustered(df: DataFrame, partitions: Sequence[str], small: bool) -> DataFrame:
+def _clustered(df: DataFrame, layout: Layout, small: bool) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files; split large ones."""
-    if not partitions:
+    if not layout.partition_by:
         return df
+    for name in layout.partition_by:
+        if isinstance(layout.schema[name].dataType, StringType):
+            refusal = F.raise_error(f"The partition column {name} cannot hold empty text")
+            df = df.withColumn(name, F.when(column(name) == "", refusal).otherwise(column(name)))
     if small:
-        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partitions)
-    return df.hint("rebalance", *partitions)
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *layout.partition_by)
+    return df.hint("rebalance", *layout.partition_by, *layout.sort_by)
 
 
-def _write(df: DataFrame, path: str, mode: Mode, partitions: Sequence[str]) -> int:
+def _add_files(df: DataFrame, folder: str, layout: Layout) -> int:
     written = Observation()
-    (
-        df.observe(written, F.count("*").alias("rows"))
-        .write.mode("append" if mode in (Mode.APPEND, Mode.IF_EMPTY) else "overwrite")
-        .option("partitionOverwriteMode", "STATIC" if mode is Mode.REPLACE else "DYNAMIC")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    df = df.observe(written, F.count("*").alias("rows"))
+    if layout.sort_by:
+        df = df.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+    df.write.mode("append").partitionBy(*layout.partition_by).parquet(folder)
     return written.get["rows"]

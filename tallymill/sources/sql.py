@@ -2,11 +2,11 @@
 
 import logging
 import threading
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallymill.storage import materialize
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -19,16 +19,33 @@ def run_sql(
     sql: str,
     tables: Mapping[str, DataFrame],
     parameters: Mapping[str, object] | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Run Spark SQL over ``tables`` now, log the number of rows and return them.
+    """The answer to Spark SQL over ``tables``. The session's own views stay as they were.
 
-    The tables become temporary views of the session. ``parameters`` are bound to ``:name``
-    markers as values and never pasted into the text.
+    ``parameters`` are bound to ``:name`` markers as values and never pasted into the text. With
+    ``output``, a new folder, the answer is written there now and its number of rows is logged.
     """
-    with _VIEW_NAMES:
+    with _VIEW_NAMES, ExitStack() as views:
         for name, table in tables.items():
-            table.createOrReplaceTempView(name)
-        resolved = spark.sql(sql, args=dict(parameters or {}))
-    result = materialize(resolved)
-    log.info("SQL query: %d rows returned", result.count())
-    return result
+            views.enter_context(_passing_view(spark, name, table))
+        answer = spark.sql(sql, args=dict(parameters or {}))
+    if output is None:
+        return answer
+    written = Observation()
+    answer.observe(written, F.count("*").alias("rows")).write.parquet(output)
+    log.info("SQL query: %d rows returned", written.get["rows"])
+    return spark.read.schema(answer.schema).parquet(output)
+
+
+@contextmanager
+def _passing_view(spark: SparkSession, name: str, rows: DataFrame) -> Iterator[None]:
+    taken = spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+    hidden = spark.table(name) if taken else None
+    rows.createOrReplaceTempView(name)
+    try:
+        yield
+    finally:
+        spark.sql(f"DROP VIEW {name}")
+        if hidden is not None:
+            hidden.createTempView(name)

@@ -1,3 +1,4 @@
+import itertools
 from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,8 +10,19 @@ from pyspark.sql import functions as F
 
 from tallymill import storage
 from tallymill.operators.cleaning import SchemaError
-from tallymill.sinks import Mode, Table, TableNotEmptyError, Warehouse
-from tests.compare import assert_rows
+from tallymill.session import spark_settings
+from tallymill.sinks import (
+    CatalogWarehouse,
+    KeyedTable,
+    Mode,
+    Table,
+    TableNotEmptyError,
+    UnfinishedLoadError,
+    Warehouse,
+)
+from tallymill.sinks.compaction import compact_files
+from tallymill.sources.sql import run_sql
+from tests.compare import assert_rows, stored_files
 
 MONDAY, TUESDAY = date(2025, 6, 30), date(2025, 7, 1)
 LAYOUT = "id int, day date"
@@ -83,30 +95,121 @@ def test_a_table_can_be_rebuilt_from_itself_and_survives_a_failure(table, wareho
     assert_rows(warehouse.read("d", "t"), [(-1, MONDAY), (-2, TUESDAY)])
 
 
-def test_upsert_inserts_and_replaces_by_key(table, warehouse):
-    prices = Table("d", "t", "day date, id int, price int", partition_by=("day",))
-    assert prices.read(warehouse).dtypes == [("day", "date"), ("id", "int"), ("price", "int")]
-    first = [(MONDAY, 1, 10), (MONDAY, 2, 20), (TUESDAY, 3, 30)]
-    second = [(MONDAY, 1, 11), (MONDAY, 4, 40)]
-    for rows in (first, second, second):
-        prices.upsert(warehouse, table(prices.columns, rows), ["id"])
-    assert_rows(prices.read(warehouse), first[1:] + second)
+@pytest.mark.parametrize("mode", [Mode.APPEND, Mode.REPLACE, Mode.REPLACE_PARTITIONS])
+def test_a_failing_write_task_leaves_the_table_as_it_was(spark, table, warehouse, mode):
+    warehouse.load(table(LAYOUT, [(1, MONDAY)]), "d", "t", partition_by=["day"])
+    files = stored_files(warehouse.root)
+    # The codec is not installed, so the rows are computed and only writing them fails.
+    with spark_settings(spark, {"spark.sql.parquet.compression.codec": "lzo"}):
+        with pytest.raises((PySparkException, Py4JJavaError), match="Lzo"):
+            warehouse.load(table(LAYOUT, [(2, MONDAY)]), "d", "t", mode)
+    assert stored_files(warehouse.root) == files
+    assert_rows(warehouse.read("d", "t"), [(1, MONDAY)])
+
 
+@pytest.mark.parametrize("renames_done", [0, 1, 2, 3])
+def test_a_merge_that_is_killed_while_renaming_loses_nothing(
+    table, warehouse, monkeypatch, renames_done
+):
+    def rename_until_killed(*arguments):
+        if next(attempts) == renames_done:
+            raise ConnectionError("stopped for the test")
+        rename(*arguments)
 
-def test_an_upsert_that_is_killed_while_swapping_files_loses_nothing(table, warehouse, monkeypatch):
-    def killed_mid_swap(self, _rows, dataset, name, *_, **__):
-        for file in Path(self.path(dataset, name), f"day={MONDAY}").iterdir():
-            file.unlink()
-        raise ConnectionError("stopped for the test")
+    def unite(stored, new):
+        return stored.union(new).distinct()
 
-    prices = Table("d", "t", "day date, id int, price int", partition_by=("day",))
-    prices.upsert(warehouse, table(prices.columns, [(MONDAY, 1, 10), (MONDAY, 2, 20)]), ["id"])
-    change = table(prices.columns, [(MONDAY, 1, 11)])
+    attempts, rename = itertools.count(), storage.rename
+    days = Table("d", "t", LAYOUT, partition_by=("day",))
+    old, new = [(1, MONDAY), (2, TUESDAY)], [(3, MONDAY), (4, TUESDAY)]
+    days.load(warehouse, table(LAYOUT, old))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Warehouse, "load", killed_mid_swap)
-        prices.upsert(warehouse, change, ["id"])
-    prices.upsert(warehouse, change, ["id"])
-    assert_rows(prices.read(warehouse), [(MONDAY, 1, 11), (MONDAY, 2, 20)])
+        patch.setattr(storage, "rename", rename_until_killed)
+        days.merge(warehouse, table(LAYOUT, new), unite)
+    with pytest.raises(UnfinishedLoadError):
+        days.read(warehouse)
+    days.merge(warehouse, table(LAYOUT, new), unite)
+    assert_rows(days.read(warehouse), old + new)
+
+
+def test_replaced_rows_are_kept_beside_the_table(spark, table, warehouse):
+    for number in (1, 2):
+        warehouse.load(table(LAYOUT, [(number, MONDAY)]), "d", "t", Mode.REPLACE)
+    (previous,) = Path(warehouse.root, "d", "_t", "replaced").iterdir()
+    assert_rows(spark.read.parquet(str(previous)), [(1, MONDAY)])
+    assert warehouse.tables() == [("d", "t")]
+
+
+def test_upserts_add_only_their_own_rows_until_they_are_compacted(table, warehouse):
+    prices = KeyedTable("d", "t", "id int, price int", key=("id",))
+    assert prices.read(warehouse).dtypes == [("id", "int"), ("price", "int")]
+    prices.upsert(warehouse, table(prices.columns, [(1, 10), (2, 20), (3, 30)]))
+    files = stored_files(warehouse.root)
+    changes = [(1, None, False), (2, None, True), (4, 40, False)]
+    for _ in range(2):
+        assert prices.upsert(warehouse, table(f"{prices.columns}, deleted boolean", changes)) == 3
+    current = [(1, None), (3, 30), (4, 40)]
+    assert files < stored_files(warehouse.root)
+    assert_rows(warehouse.query("SELECT * FROM `d.t`"), current)
+    assert [compact_files(warehouse, "d", "t") for _ in range(2)] == [3, 0]
+    assert prices.batches.read(warehouse).count() == 3
+    prices.upsert(warehouse, table(prices.columns, [(2, 21)]))
+    assert_rows(prices.read(warehouse), [*current, (2, 21)])
+
+
+def test_partition_values_keep_their_type(table, warehouse):
+    rows = table("code string, id int", [("007", 1), ("7", 2), (None, 3)])
+    warehouse.load(rows, "d", "t", partition_by=["code"])
+    with pytest.raises(PySparkException, match="code cannot hold empty text"):
+        warehouse.load(table("code string", [("",)]), "d", "t")
+    assert_rows(warehouse.read("d", "t"), rows)
+    assert_rows(warehouse.query("SELECT * FROM `d.t`"), rows)
+
+
+@pytest.mark.parametrize("partitions", [[], ["code"]])
+def test_compaction_merges_small_files_once_and_keeps_every_row(table, warehouse, partitions):
+    layout, path = "code string, id int", warehouse.path("d", "t")
+    often, once = [("007", 1), ("a b/c%+é", 2), (None, 3)], [("once", 4)]
+    for rows in (often, often, often + once):
+        warehouse.load(table(layout, rows), "d", "t", partition_by=partitions)
+    untouched = stored_files(f"{path}/code=once")
+    assert compact_files(warehouse, "d", "t") == (9 if partitions else 10)
+    files = stored_files(path)
+    assert len(files) == (4 if partitions else 1) and untouched <= files
+    assert compact_files(warehouse, "d", "t") == 0 and stored_files(path) == files
+    warehouse.load(table(layout, once), "d", "t")
+    assert_rows(warehouse.read("d", "t"), often * 3 + once * 2)
+
+
+def test_a_large_partition_is_compacted_into_several_files_near_the_target(spark, warehouse):
+    rows = spark.range(0, 100_000, numPartitions=40).select(F.xxhash64("id").alias("noise"))
+    warehouse.load(rows, "d", "t")
+    assert compact_files(warehouse, "d", "t", target_bytes=200_000) == 100_000
+    sizes = [Path(file).stat().st_size for file in stored_files(warehouse.path("d", "t"))]
+    assert len(sizes) == 4 and all(180_000 < size < 220_000 for size in sizes)
+
+
+def test_the_sessions_own_sql_sees_catalog_tables_by_name(spark, table, tmp_path):
+    def load(rows, mode, name="sales"):
+        catalog.load(table("code string, id int", rows), "shop", name, mode, partition_by=["code"])
+        return spark.sql(f"SELECT code, id FROM shop.{name}")
+
+    catalog = CatalogWarehouse(spark, str(tmp_path))
+    try:
+        assert_rows(load([("007", 1)], Mode.APPEND), [("007", 1)])
+        assert_rows(load([("7", 2)], Mode.APPEND), [("007", 1), ("7", 2)])
+        assert_rows(load([("7", 3)], Mode.REPLACE_PARTITIONS), [("007", 1), ("7", 3)])
+        assert_rows(load([(None, 4)], Mode.REPLACE), [(None, 4)])
+        spark.sql("CREATE TABLE shop.own USING parquet AS SELECT 0 AS id, 'x' AS code")
+        assert_rows(load([("y", 1)], Mode.APPEND, "own"), [("x", 0), ("y", 1)])
+        spark.sql("CREATE VIEW shop.recent AS SELECT * FROM shop.own WHERE id > 0")
+        assert_rows(catalog.source("shop.recent"), [(1, "y")])
+        with pytest.raises(ValueError, match="not a plain Parquet table"):
+            load([("z", 2)], Mode.REPLACE, "recent")
+        spark.sql("DROP TABLE shop.sales")
+        assert_rows(catalog.query("SELECT id FROM shop.sales"), [(4,)])
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS shop CASCADE")
 
 
 def test_zoned_timestamps_become_text_only_on_request(table, warehouse):
@@ -118,16 +221,26 @@ def test_zoned_timestamps_become_text_only_on_request(table, warehouse):
     assert_rows(warehouse.read("d", "text"), [("2025-01-31 08:05:00+00:00", moment)])
 
 
-def test_sql_finds_tables_by_name_and_binds_parameters_as_values(table, warehouse, caplog):
+def test_sql_finds_tables_by_name_and_binds_parameters_as_values(table, warehouse, caplog, tmp_path):
     caplog.set_level("INFO", "tallymill")
     warehouse.load(table("name string", [("a",), ("O'Hara",)]), "crm", "people")
     Path(warehouse.root, "notes.txt").touch()
     assert warehouse.tables() == [("crm", "people")]
-    answer = warehouse.query("SELECT * FROM `crm.people` WHERE name = :n", {"n": "O'Hara"})
+    sql = "SELECT * FROM `crm.people` WHERE name = :n"
+    answer = warehouse.query(sql, {"n": "O'Hara"}, str(tmp_path / "answer"))
     assert_rows(answer, [("O'Hara",)])
     assert "1 rows returned" in caplog.text
 
 
+def test_sql_leaves_the_callers_views_as_they_were(spark):
+    spark.range(7, 8).createTempView("mine")
+    tables = {"mine": spark.range(1), "passing": spark.range(1, 2)}
+    answer = run_sql(spark, "SELECT * FROM mine UNION SELECT * FROM passing", tables)
+    assert_rows(spark.table("mine"), [(7,)])
+    assert spark.catalog.dropTempView("mine") and not spark.catalog.tableExists("passing")
+    assert_rows(answer, [(0,), (1,)])
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "*", "_hidden"])
 def test_a_name_cannot_lead_out_of_the_warehouse(warehouse, name):
     with pytest.raises(ValueError, match="Not a valid"):
