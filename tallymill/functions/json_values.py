@@ -1,5 +1,8 @@
 """Typed values from JSON, where a value of the wrong kind reads as null instead of failing."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType
@@ -10,6 +13,8 @@ DECIMAL_TEXT = r"^[+-]?\d+(?:\.\d+)?\z"
 RECORDS_TYPE = "array<map<string, variant>>"
 
 _WHOLE_TEXT = r"^([+-]?\d+)(?:\.0+)?\z"
+_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_UNGUESSABLE = f"k{uuid.uuid4().hex}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,29 +26,15 @@ def parse_envelope(body: Column, key: str) -> Column:
     """The array under ``key`` in a JSON object, each record as a map of its fields.
 
     The result is null unless the whole body is one well-formed object, and empty if the object
-    has no such array. Elements that are not objects become null and keep their position.
+    has no such array. Elements that are not objects become null and keep their position. A nested
+    value that repeats a key, which a variant cannot hold, becomes ``{"json": its text}``.
     """
-    # Spark's parsers stop after the first value. Inside a wrapper, trailing text shows up as an
-    # error, as a second body, or as a missing end mark.
-    wrapped = F.concat(F.lit('{"bodies":['), body, F.lit('],"ended":true}'))
-    declared = f"bodies array<struct<`{key}`: {RECORDS_TYPE}>>, ended boolean, rejected string"
-    any_object = "struct<bodies: array<map<string, variant>>, ended: boolean>"
-
-    def if_whole(parsed: Column, records: Column) -> Column:
-        bodies = parsed["bodies"]
-        one_object = parsed["ended"] & (F.size(bodies) == 1) & F.get(bodies, 0).isNotNull()
-        return F.when(one_object, F.coalesce(records, F.array()))
-
-    def irregular(parsed: Column) -> Column:
-        content = F.get(parsed["bodies"], 0)[key]
-        return if_whole(parsed, F.try_variant_get(content, "$", RECORDS_TYPE))
 
     def regular(parsed: Column) -> Column:
-        second_try = _once(F.try_variant_get(F.try_parse_json(wrapped), "$", any_object), irregular)
-        first_try = if_whole(parsed, F.get(parsed["bodies"], 0)[key])
-        return F.when(parsed["rejected"].isNull(), first_try).otherwise(second_try)
+        first_try = _if_whole(parsed, lambda content: F.coalesce(content[key], F.array()))
+        return F.when(parsed["rejected"].isNull(), first_try).otherwise(_irregular(body, key))
 
-    return _once(F.from_json(wrapped, declared, _STRICT_JSON), regular)
+    return _once(_parse_wrapped(body, f"`{key}`: {RECORDS_TYPE}"), regular)
 
 
 def is_text(value: Column) -> Column:
@@ -84,6 +75,56 @@ def as_declared(value: Column, data_type: DataType) -> Column:
     return readers[data_type](value) if data_type in readers else value.try_cast(data_type)
 
 
-def _once(value: Column, use) -> Column:
+def _parse_wrapped(body: Column, field: str) -> Column:
+    """Spark's parser stops after one value, so parse the body in an array, before an end mark.
+
+    A body cannot close the wrapper and open another, or forge the mark, without knowing their name.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_UNGUESSABLE}":['), body, F.lit(f',{{"{_UNGUESSABLE}":true}}]}}'))
+    layout = f"{_UNGUESSABLE} array<struct<{field}, {_UNGUESSABLE}: boolean>>, rejected string"
+    return F.from_json(wrapped, layout, _STRICT_JSON)
+
+
+def _if_whole(parsed: Column, use: Callable[[Column], Column]) -> Column:
+    content, mark = (F.get(parsed[_UNGUESSABLE], at) for at in (0, 1))
+    whole = parsed["rejected"].isNull() & content.isNotNull() & mark[_UNGUESSABLE]
+    return F.when(whole, use(content))
+
+
+def _irregular(body: Column, key: str) -> Column:
+    """`parse_envelope` level by level as text, which accepts any value and any repeated key.
+
+    Read as text, "5" would look like 5. So every string gets a leading ``s`` for the time being.
+    """
+
+    def value(text: Column) -> Column:
+        as_sent = F.regexp_replace(text, f'"s{_STRING_CONTENT}"', '"$1"')
+        boxed = F.to_variant_object(F.struct(as_sent.alias("json")))
+        other = F.when(text.isNotNull(), F.coalesce(F.try_parse_json(as_sent), boxed))
+        return F.when(text.startswith("s"), _unmarked(text).cast("variant")).otherwise(other)
+
+    def record(fields: Column) -> Column:
+        names = F.array_distinct(F.map_keys(fields))
+        values = F.transform(names, lambda name: value(fields[name]))
+        return F.map_from_arrays(F.transform(names, _unmarked), values)
+
+    def element(text: Column) -> Column:
+        return F.when(text.startswith("{"), _once(F.from_json(text, "map<string, string>"), record))
+
+    def records(content: Column) -> Column:
+        text = content[f"s{key}"]
+        elements = F.transform(F.from_json(text, "array<string>"), element)
+        return F.when(text.startswith("["), elements).otherwise(F.array())
+
+    marked = F.regexp_replace(body, f'"{_STRING_CONTENT}("?)', '"s$1$2')
+    parsed = _parse_wrapped(marked, f"`s{key}`: string")
+    return _once(parsed, lambda wrapper: _if_whole(wrapper, records))
+
+
+def _unmarked(text: Column) -> Column:
+    return F.substr(text, F.lit(2))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated a single time, however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]

@@ -8,13 +8,7 @@ from tallymill.functions.numbers import or_zero
 from tallymill.functions.text import normalized_name
 from tallymill.operators.joins import broadcast_if_small
 from tallymill.operators.periods import zero_filled
-from tallymill.sources.feeds import (
-    VENDOR_FEED,
-    Feed,
-    feed_records,
-    raw_records,
-    response_records,
-)
+from tallymill.sources.feeds import VENDOR_FEED, Feed, feed_records, raw_records, record_count
 from tallymill.storage import materialize
 
 _LIMIT_SHARDS = 1024
@@ -26,7 +20,7 @@ def vendor_status(responses: DataFrame) -> DataFrame:
     A week is loadable if any vendor is ok in it.
     """
     delivered = materialize(
-        responses.withColumn("size", _record_count(VENDOR_FEED))
+        responses.withColumn("size", record_count(VENDOR_FEED))
         .groupBy("vendor_source", "week_ending")
         .agg(
             F.count("*").alias("responses"),
@@ -90,7 +84,7 @@ def first_records(responses: DataFrame, feed: Feed, limit: int) -> DataFrame:
 
     total = F.sum(F.when(ahead == 0, F.col("in_shard"))).over(delivery)
     chosen = (
-        responses.withColumn("size", _record_count(feed))
+        responses.withColumn("size", record_count(feed))
         .withColumns({"ahead": records_ahead(shard), "in_shard": F.sum(size).over(shard)})
         .where((size > 0) & (ahead < limit))
         .select("payload_id", total.alias("total"), records_ahead(delivery).alias("ahead"))
@@ -103,7 +97,3 @@ def first_records(responses: DataFrame, feed: Feed, limit: int) -> DataFrame:
         .where(F.col("record_rank") <= limit)
         .drop("ahead", "total")
     )
-
-
-def _record_count(feed: Feed) -> Column:
-    return F.array_size(F.array_compact(response_records(feed)))

@@ -4,6 +4,7 @@ A response is usable if its status is 200 to 399 and its whole body is one JSON
 records are the objects in the array under the feed's key.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -18,7 +19,7 @@ from tallymill.functions.numbers import sum_if
 from tallymill.functions.text import normalized_name, strip
 from tallymill.sources.json_records import read_records, write_records
 from tallymill.sources.tables import SCHEMAS
-from tallymill.storage import first_data_file, materialize
+from tallymill.storage import first_data_file, materialize, stored
 
 
 @dataclass(frozen=True)
@@ -105,14 +106,9 @@ def response_records(feed: Feed) -> Column:
     return F.when(_succeeded(), parse_envelope(F.col("body"), feed.key))
 
 
-def unusable_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The responses that cannot be used, each with the ``reason``."""
-    reason = (
-        F.when(F.col("http_status").isNull(), "no_response")
-        .when(~_succeeded(), "error_status")
-        .otherwise("malformed_body")
-    )
-    return responses.where(response_records(feed).isNull()).withColumn("reason", reason)
+def record_count(feed: Feed) -> Column:
+    """The number of a response's records; null if it is unusable."""
+    return F.array_size(F.array_compact(response_records(feed)))
 
 
 def raw_records(responses: DataFrame, feed: Feed, *, renumber: bool = False) -> DataFrame:
@@ -143,53 +139,77 @@ def feed_records(responses: DataFrame, feed: Feed, *, renumber: bool = False) ->
 
 def scan_feed(responses: DataFrame, feed: Feed, quarantine: str) -> DataFrame:
     """The typed records. Unusable responses go to the ``quarantine`` folder, each only once."""
-    spark, unusable = responses.sparkSession, unusable_responses(responses, feed)
+    spark, records = responses.sparkSession, F.col("records")
+    reason = (
+        F.when(F.col("http_status").isNull(), "no_response")
+        .when(~_succeeded(), "error_status")
+        .otherwise("malformed_body")
+    )
+    set_aside = F.when(records.isNull(), F.struct(*responses.columns, reason.alias("reason")))
+    entries = responses.withColumn("records", response_records(feed)).select(
+        "payload_id",
+        *feed.delivery,
+        set_aside.alias("unusable"),
+        F.posexplode_outer(records).alias("index", "record"),
+    )
+    entries = entries.withColumn("record_index", F.when(F.isnotnull("record"), F.col("index") + 1))
+    entries = stored(_typed(_unpacked(entries, feed), feed), "feed")
+    unusable = entries.where(F.col("unusable").isNotNull()).select("unusable.*")
     if first_data_file(spark, quarantine):
         known = read_records(spark, quarantine, "payload_id bigint")
         unusable = unusable.join(known, "payload_id", "left_anti")
     write_records(unusable, quarantine, mode="append")
-    records = feed_records(responses, feed)
-    return records.select("payload_id", "record_index", *feed.delivery, *feed.fields.names)
+    return entries.dropna(subset="record_index").select(
+        "payload_id", "record_index", *feed.delivery, *feed.fields.names
+    )
 
 
 def extract(responses: DataFrame, feed: Feed) -> tuple[DataFrame, list[Delivery]]:
     """The distinct, stripped records of each delivery, and an account of every delivery."""
     entries = materialize(_distinct_entries(responses, feed))
-    deliveries = [Delivery(**row.asDict()) for row in _accounts(entries, feed).collect()]
-    deliveries.sort(key=lambda delivery: (delivery.period, delivery.source or ""))
-    return entries.where("is_record").select(*feed.delivery, *feed.fields.names), deliveries
+    records = entries.where("is_record").select(*feed.delivery, *feed.fields.names)
+    return records, collect_deliveries(entries, feed, feed.fields.names)
 
 
 def audit_deliveries(responses: DataFrame, feed: Feed) -> DataFrame:
     """The accounts that `extract` gives, as a table with the fields of `Delivery`."""
-    return _accounts(_distinct_entries(responses, feed), feed)
+    return _accounts(_distinct_entries(responses, feed), feed, feed.fields.names)
 
 
-def _distinct_entries(responses: DataFrame, feed: Feed) -> DataFrame:
-    """Each distinct record with its ``copies`` and a ``sent_`` flag per field.
+def feed_entries(responses: DataFrame, feed: Feed) -> DataFrame:
+    """One row per ``record``, with the flags ``is_record`` and ``unusable``.
 
     Responses without records stay as marker rows, so that counting them needs no second parse.
     """
-    names = feed.fields.names
-    entries = (
+    return (
         responses.select(*feed.delivery, response_records(feed).alias("records"))
         .withColumn("unusable", F.col("records").isNull())
         .select(*feed.delivery, "unusable", F.explode_outer("records").alias("record"))
         .withColumn("is_record", F.col("record").isNotNull())
     )
+
+
+def collect_deliveries(entries: DataFrame, feed: Feed, fields: Sequence[str]) -> list[Delivery]:
+    """The accounts of distinct entries that have ``copies`` and a ``sent_`` flag per field."""
+    deliveries = [Delivery(**row.asDict()) for row in _accounts(entries, feed, fields).collect()]
+    return sorted(deliveries, key=lambda delivery: (delivery.period, delivery.source or ""))
+
+
+def _distinct_entries(responses: DataFrame, feed: Feed) -> DataFrame:
+    names = feed.fields.names
     sent = {f"sent_{name}": F.col(name).isNotNull() for name in names}
     texts = [field.name for field in feed.fields if isinstance(field.dataType, StringType)]
     return (
-        _typed(_unpacked(entries, feed).withColumns(sent), feed)
+        _typed(_unpacked(feed_entries(responses, feed), feed).withColumns(sent), feed)
         .withColumns({name: strip(name) for name in texts})
         .groupBy(*feed.delivery, "unusable", "is_record", *names)
         .agg(F.count("*").alias("copies"), *[F.bool_or(flag).alias(flag) for flag in sent])
     )
 
 
-def _accounts(entries: DataFrame, feed: Feed) -> DataFrame:
+def _accounts(entries: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:
     is_record = F.col("is_record")
-    sent = [F.when(F.bool_or(f"sent_{name}"), name) for name in feed.fields.names]
+    sent = [F.when(F.bool_or(f"sent_{name}"), name) for name in fields]
     source = F.col(feed.source) if feed.source else F.lit(None).cast("string")
     return entries.groupBy(F.col(feed.period).alias("period"), source.alias("source")).agg(
         sum_if(F.col("unusable"), "copies").alias("unusable_responses"),

@@ -1,81 +1,133 @@
-"""Reading a feed without a declared schema, so that no field a source sends is lost."""
+"""Reading a feed without a declared schema, so that no field a source sends is lost.
 
-import re
+Common fields get a typed column under their normalised name. Everything else goes to the column
+`OTHER_FIELDS` with its name as sent and its value as JSON: rare fields, values that do not fit
+their column, and second spellings within one record.
+"""
 
-from pyspark.sql import Column, DataFrame, Row
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallymill.functions import json_values
 from tallymill.functions.columns import column
-from tallymill.functions.text import normalized_name
-from tallymill.operators.cleaning import SchemaError
-from tallymill.sources.feeds import Feed, raw_records
+from tallymill.functions.text import normalized_name, strip
+from tallymill.sources.feeds import Delivery, Feed, collect_deliveries, feed_entries
+from tallymill.storage import materialize
 
-MAX_FIELDS = 1000
+OTHER_FIELDS = "other_fields"
+MIN_SHARE = 0.001
 # What sources write in a number field when they have no figure, in lower case.
 NO_FIGURE = ("", "-", "n/a", "na", "nan", "null", "none")
 
-# What a field's text can be read as, from the narrowest type to the widest.
-_WHOLE, _DECIMAL, _WORDS = range(3)
-
 
-def inferred_records(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The records of all deliveries, with a column for every field that any of them has.
+def infer_fields(
+    records: DataFrame, reserved: Collection[str] = (), min_share: float = MIN_SHARE
+) -> T.StructType:
+    """A column for each field that makes up at least ``min_share`` of all values in ``record``.
 
-    Fields are combined by normalised name, with punctuation as underscores. Types follow from
-    all values, not from a sample. A field of numbers may also hold decimal text and `NO_FIGURE`
-    marks, objects and arrays stay nested, and any other mixture becomes text.
+    There are thus at most ``1 / min_share``, for a feed of any size. A field has the type that
+    most of its values have; one with any JSON number also counts decimal text as numbers. Objects
+    and arrays stay nested, as variants.
     """
-    records = raw_records(responses, feed)
-    fields = _profile(records, feed)
-    values = [
-        F.coalesce(*[F.col("record")[key] for key in sorted(field.spellings)]).alias(field.name)
-        for field in fields
-    ]
-    return records.select(*feed.delivery, *values).withColumns(
-        {field.name: _typed(field) for field in fields}
-    )
-
-
-def _profile(records: DataFrame, feed: Feed) -> list[Row]:
-    """Per field: its spellings, the merged type of its values other than text, and its text's."""
-    text = F.col("text")
-    reading = (
-        F.when(text.rlike(json_values.DECIMAL_TEXT), F.when(text.contains("."), _DECIMAL))
-        .when(~F.lower(text).isin(*NO_FIGURE), _WORDS)
-        .alias("reading")
-    )
-    fields = (
+    value, kind = F.col("value"), F.schema_of_variant("value")
+    counts = materialize(
         records.select(F.explode("record"))
-        .withColumn("text", json_values.as_text(F.col("value")))
-        .select("*", reading, _column_name(F.col("key"), feed).alias("name"))
-        .groupBy("name")
+        .groupBy(normalized_name("key").alias("name"))
         .agg(
-            F.collect_set("key").alias("spellings"),
-            F.schema_of_variant_agg(F.when(text.isNull(), F.col("value"))).alias("kind"),
-            F.count(text).alias("texts"),
-            F.coalesce(F.max("reading"), F.lit(_WHOLE)).alias("reading"),
+            F.count("*").alias("values"),
+            F.count_if(json_values.is_number(value)).alias("json_numbers"),
+            F.count(json_values.as_number(value)).alias("numbers"),
+            F.count_if(value.cast("string").rlike(r"^[+-]?\d{1,18}\z")).alias("integers"),
+            F.count_if(_is_words(value)).alias("words"),
+            F.count_if(kind == "BOOLEAN").alias("flags"),
+            F.count_if(kind.rlike("^(OBJECT|ARRAY)")).alias("nested"),
         )
-        .orderBy("name")
-        .take(MAX_FIELDS + 1)
     )
-    if len(fields) > MAX_FIELDS:
-        raise SchemaError(f"The feed has over {MAX_FIELDS} field names; declare its schema instead")
+    common = F.col("values") >= counts.agg(F.sum("values")).scalar() * min_share
+    fields = T.StructType()
+    for row in sorted(counts.where(common & ~F.col("name").isin("", *reserved)).collect()):
+        number = T.LongType() if row.integers == row.numbers else T.DoubleType()
+        votes = {T.StringType(): row.words, T.BooleanType(): row.flags, T.VariantType(): row.nested}
+        if row.json_numbers:
+            votes = {number: row.numbers} | votes
+        fields.add(row.name, max(votes, key=votes.get))
     return fields
 
 
-def _column_name(key: Column, feed: Feed) -> Column:
-    """A name that any table can store, and that does not hide a column of the response."""
-    name = F.regexp_replace(normalized_name(key), r"[^\p{L}\p{N}_]", "_")
-    return F.regexp_replace(name, f"^(|{'|'.join(feed.delivery)})$", "record_$1")
+def extract_inferred(
+    responses: DataFrame,
+    feed: Feed,
+    fields: T.StructType | None = None,
+    reserved: Collection[str] = (),
+) -> tuple[DataFrame, list[Delivery]]:
+    """`feeds.extract` with the columns ``fields``, or else inferred ones, and `OTHER_FIELDS`."""
+    entries = feed_entries(responses, feed)
+    if fields is None:
+        entries = materialize(entries)
+        fields = infer_fields(entries, [*feed.delivery, OTHER_FIELDS, *reserved])
+    # Sources choose the field names, so the values go by position until the end.
+    slots = {f"_{at}": field for at, field in enumerate(fields)}
+    distinct = materialize(
+        _with_slots(entries, slots)
+        .groupBy(*feed.delivery, "unusable", "is_record", *slots, OTHER_FIELDS)
+        .agg(F.count("*").alias("copies"))
+    )
+    dates = [F.col(slot) for slot, field in slots.items() if field.name == feed.date_field]
+    dated = distinct.withColumn(feed.date_field, F.coalesce(*dates, F.lit(None)).cast("string"))
+    values = [
+        (F.parse_json(slot) if field.dataType == T.VariantType() else F.col(slot)).alias(field.name)
+        for slot, field in slots.items()
+    ]
+    records = distinct.where("is_record").select(*feed.delivery, *values, OTHER_FIELDS)
+    return records, collect_deliveries(dated, feed, fields=())
+
+
+def _with_slots(entries: DataFrame, slots: dict[str, T.StructField]) -> DataFrame:
+    """Fill each slot from the record's first field of that name, and list the fields left over."""
+    names = F.transform(F.map_keys("record"), normalized_name)
+    places = [F.array_position("_names", field.name).cast("int") - 1 for field in slots.values()]
+    sent = F.transform("_places", lambda at: F.get(F.map_values("record"), at))
+    typed, taken = {}, []
+    for at, (slot, field) in enumerate(slots.items()):
+        value = F.col("_sent")[at]
+        typed[slot] = _read(value, field.dataType)
+        is_empty = isinstance(field.dataType, T.NumericType) & _is_no_figure(value)
+        taken.append(F.when(column(slot).isNotNull() | is_empty, F.col("_places")[at]))
+
+    def is_left_over(entry: Column, at: Column) -> Column:
+        filled = entry["value"].isNotNull() & ~F.is_variant_null(entry["value"])
+        return filled & ~F.array_contains("_taken", at)
+
+    def as_sent(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("name"), F.to_json(entry["value"]).alias("json"))
+
+    left_over = F.transform(F.filter(F.map_entries("record"), is_left_over), as_sent)
+    return (
+        entries.withColumn("_names", names)
+        .withColumn("_places", F.array(*places).cast("array<int>"))
+        .withColumn("_sent", sent)
+        .withColumns(typed)
+        .withColumn("_taken", F.array_compact(F.array(*taken).cast("array<int>")))
+        .withColumn(OTHER_FIELDS, F.sort_array(left_over))
+    )
+
+
+def _read(value: Column, data_type: T.DataType) -> Column:
+    """A value in a comparable form of its column's type; null if it does not fit."""
+    if data_type == T.VariantType():
+        return F.when(~F.is_variant_null(value), F.to_json(value))
+    if data_type == T.BooleanType():
+        return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    typed = json_values.as_declared(value, data_type)
+    return strip(typed) if data_type == T.StringType() else typed
+
+
+def _is_no_figure(value: Column) -> Column:
+    return F.lower(json_values.as_text(value)).isin(*NO_FIGURE)
 
 
-def _typed(field: Row) -> Column:
-    value = column(field.name)
-    if field.kind.startswith(("BIGINT", "DECIMAL", "DOUBLE")) and field.reading != _WORDS:
-        whole = field.kind == "BIGINT" and field.reading == _WHOLE
-        return json_values.as_whole_number(value) if whole else json_values.as_number(value)
-    if field.texts or "OBJECT<>" in field.kind:
-        return value.cast("string")
-    nested = field.kind.replace("OBJECT<", "STRUCT<")
-    return value.try_cast(re.sub(r"\b(VARIANT|VOID)\b(?=[,>]|$)", "STRING", nested))
+def _is_words(value: Column) -> Column:
+    return ~json_values.as_text(value).rlike(json_values.DECIMAL_TEXT) & ~_is_no_figure(value)

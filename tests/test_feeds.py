@@ -6,11 +6,13 @@ import random
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
-from pyspark.sql import Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
+from tallymill.operators.cleaning import convert_columns
 from tallymill.sources.feed_health import first_records
 from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, extract, feed_records, scan_feed
-from tallymill.sources.inference import inferred_records
+from tallymill.sources.inference import extract_inferred
 from tallymill.sources.json_records import read_records, write_records
 from tests.compare import assert_rows
 
@@ -46,8 +48,9 @@ def test_unusable_responses_are_quarantined_once_with_a_reason(spark, table, tmp
         ("stage_name", {json.dumps(" a\né"): " a\né", '""': "", "5": None, '["a"]': None}),
     ],
 )
-def test_values_are_read_by_their_declared_type(table, field, readings):
-    body = '{"records": [' + ", ".join(f'{{"{field}": {sent}}}' for sent in readings) + "]}"
+@pytest.mark.parametrize("ending", ["]}", ', "a stray value"]}'])
+def test_values_are_read_by_their_declared_type(table, field, readings, ending):
+    body = '{"records": [' + ", ".join(f'{{"{field}": {sent}}}' for sent in readings) + ending
     records = feed_records(sales(table, (200, body)), SALES_FEED).orderBy("record_index")
     assert [row[field] for row in records.collect()] == list(readings.values())
 
@@ -59,6 +62,28 @@ def test_a_repeated_name_or_a_stray_value_does_not_spoil_a_response(table):
     assert_rows(records.select("record_index", "customer_id"), [(1, 1), (3, 2)])
 
 
+def test_a_response_is_usable_exactly_if_its_whole_body_is_one_object(spark, table, tmp_path):
+    usable = {
+        '{"records":[{"customer_id":1,"meta":{"a":1,"a":2}},{"customer_id":2}]}': [1, 2],
+        '{"records":[7,{"customer_id":1,"customer_id":1}]}': [1],
+        '{"records":["{\\"customer_id\\":8}",{"customer_id":"9"}],"x":{"a":1,"a":1}}': [9],
+    }
+    malformed = [
+        '{"records":[{"customer_id":3}]}],"x":[{}',
+        '{"records":[{"customer_id":4}]}],"ended":true} junk',
+        '{"records":[7,{"customer_id":5}]},{}]}',
+        '{"records":[7,{"customer_id":6}],"x":"' + '\\"' * 50_000,
+    ]
+    responses = sales(table, *[(200, body) for body in [*usable, *malformed]])
+    records = scan_feed(responses, SALES_FEED, str(tmp_path / "quarantine"))
+    assert_rows(
+        records.select("payload_id", "customer_id"),
+        [(number, each) for number, ids in enumerate(usable.values()) for each in ids],
+    )
+    quarantined = spark.read.json(str(tmp_path / "quarantine")).select("body")
+    assert_rows(quarantined, [(body,) for body in malformed])
+
+
 def test_extract_accounts_for_every_response_and_record(table):
     records = [{"stage_name": "a"}, {"stage_name": " a", "deal_value": None}]
     body = json.dumps({"records": [*records, {"event_date": "2025-07-06"}]})
@@ -88,28 +113,39 @@ def test_the_limit_keeps_the_first_records_in_order_of_fetching(table, limit):
     )
 
 
+def inferred_columns(table, *records) -> dict[str, tuple]:
+    bodies = [json.dumps({"data": [record]}) for record in records]
+    rows = [(0, f"vendor {n}", DAY, NOON, 200, body) for n, body in enumerate(bodies)]
+    merged, _ = extract_inferred(table("vendor_payloads", rows), VENDOR_FEED)
+    merged = convert_columns(merged.orderBy("vendor_source"), VariantType, F.to_json)
+    return dict(list(zip(merged.columns, zip(*merged.collect())))[2:])
+
+
 def test_inferred_types_keep_every_field(table):
-    sent = {
-        "amber": {"GMV": 10, "Visits": 3, "Panel.Info": {"on": True}, "code": "007", "size": 1},
-        "birch": {" gmv": "2.50", "visits": "n/a", "panel.info": {"via": ["app"]}, "size": "XL"},
-        "cobalt": {"tags": [1, "a"], "week_ending": "soon", "unused": None},
-    }
-    rows = [(0, name, DAY, NOON, 200, json.dumps({"data": [each]})) for name, each in sent.items()]
-    merged = inferred_records(table("vendor_payloads", rows), VENDOR_FEED).orderBy("vendor_source")
-    columns = dict(zip(merged.columns, zip(*merged.collect())))
-    assert columns == {
-        "week_ending": (DAY, DAY, DAY),
-        "vendor_source": ("amber", "birch", "cobalt"),
-        "code": ("007", None, None),
+    assert inferred_columns(
+        table,
+        {"GMV": 10, "Visits": 3, "growth%": 5, "growth$": 900, "a.b": {"Id": 1}, "code": "007"},
+        {" gmv": "2.50", "visits": "n/a", "A.B": {"id": 2}, "Code": "x", "CODE": "y", "on": True},
+        {"gmv": "unknown", "tags": [1, "a"], "week_ending": "soon", "unused": None, "copies": 4},
+    ) == {
+        "a.b": ('{"Id":1}', '{"id":2}', None),
+        "code": ("007", "x", None),
+        "copies": (None, None, 4),
         "gmv": (10.0, 2.5, None),
-        "panel_info": (Row(on=True, via=None), Row(on=None, via=["app"]), None),
-        "record_week_ending": (None, None, "soon"),
-        "size": ("1", "XL", None),
-        "tags": (None, None, ["1", "a"]),
+        "growth$": (900, None, None),
+        "growth%": (5, None, None),
+        "on": (None, True, None),
+        "tags": (None, None, '[1,"a"]'),
         "unused": (None, None, None),
         "visits": (3, None, None),
+        "other_fields": ([], [("CODE", '"y"')], [("gmv", '"unknown"'), ("week_ending", '"soon"')]),
     }
-    assert {("gmv", "double"), ("visits", "bigint")} <= set(merged.dtypes)
+
+
+def test_a_thousand_rare_fields_get_no_columns_and_are_all_kept(table):
+    columns = inferred_columns(table, {f"key {n}": n for n in range(1001)}, {"gmv": 1}, {"gmv": 2})
+    assert list(columns) == ["gmv", "other_fields"]
+    assert dict(columns["other_fields"][0]) == {f"key {n}": str(n) for n in range(1001)}
 
 
 def test_json_records_keep_microseconds_and_are_standard_json(spark, table, tmp_path):

@@ -51,7 +51,8 @@ def test_the_churn_job_pushes_its_filters_and_reads_only_what_it_needs(spark, sa
 
 def test_dates_and_bodies_are_parsed_once(spark, sample_dir):
     assert plan_of(QUERIES["daily_funnel_history"](spark, sample_dir)).count("RLIKE") == 1
-    assert plan_of(QUERIES["vendor_schema_drift"](spark, sample_dir)).count("from_json") == 1
+    plan = plan_of(QUERIES["vendor_schema_drift"](spark, sample_dir))
+    assert plan.count("StructField(data,") == 1
 
 
 def test_top_movers_are_cut_before_the_shuffle(spark, sample_dir):
