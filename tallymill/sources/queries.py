@@ -17,9 +17,10 @@ from tallymill.sources.feeds import (
 )
 from tallymill.sources.json_records import read_records, write_records
 from tallymill.sources.tables import read_table, read_tables
-from tallymill.sources.web import SALES_API
 from tallymill.storage import scratch_folder
 
+DAILY_EXTRACT_LIMIT = 10_000
+
 
 def sales_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the sales responses as JSON files and read them into typed records."""
@@ -34,7 +35,7 @@ def vendor_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_extract_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the daily extract limit lets through, and how many it cuts."""
     responses = read_table(spark, data_dir, "sales_payloads")
-    return feed_health.first_records(responses, SALES_FEED, SALES_API.parameters["limit"]).select(
+    return feed_health.first_records(responses, SALES_FEED, DAILY_EXTRACT_LIMIT).select(
         "request_date", "record_rank", "payload_id", "record_index", "customer_id", "records_cut"
     )
 

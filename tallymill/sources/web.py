@@ -1,5 +1,6 @@
 """Fetching feeds from their web APIs, with the requests spread over the executors."""
 
+import itertools
 import os
 import time
 import urllib.error
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.periods import calendar
-from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, Feed, land_responses
+from tallymill.session import ship_package
+from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, Feed, land_responses, record_count
 from tallymill.storage import materialize
 
 Transport = Callable[[Mapping, Mapping[str, str]], tuple[int, str]]
@@ -49,13 +51,17 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class Api:
-    """How a feed is asked for: once per ``step``, with the period and some fixed parameters."""
+    """How a feed is asked for: once per ``step``, with the period and some fixed parameters.
+
+    With a ``page_parameter``, pages are asked for from 1 until one is answered with an empty 204.
+    """
 
     feed: Feed
     step: str
     period_parameter: str
     parameters: Mapping[str, object]
     timeout_seconds: int
+    page_parameter: str | None = None
 
     def requests(
         self, spark: SparkSession, endpoints: Sequence[Endpoint], first: date, last: date
@@ -70,6 +76,7 @@ class Api:
                 F.concat(F.lit(start), F.col("period").cast("string")).alias("url"),
                 F.lit(endpoint.token_variable).alias("token_variable"),
                 F.lit(self.timeout_seconds).alias("timeout"),
+                F.lit(self.page_parameter).cast("string").alias("page_parameter"),
             )
 
         periods = calendar(spark, "period", first, last, self.step)
@@ -77,7 +84,7 @@ class Api:
 
 
 # What the two APIs are asked for, and how many seconds they get to answer.
-SALES_API = Api(SALES_FEED, "1 day", "date", {"limit": 10_000}, 60)
+SALES_API = Api(SALES_FEED, "1 day", "date", {}, 60)
 VENDOR_API = Api(
     VENDOR_FEED, "7 days", "week_ending", {"metrics": "traffic,gmv,pricing,inventory"}, 90
 )
@@ -105,18 +112,39 @@ def environment_token(variable: str) -> str:
 
 @dataclass(frozen=True)
 class Client:
-    """How requests are sent. Timeouts, status 408 or 429 and server errors are retried."""
+    """How requests are sent. Timeouts, status 408 or 429 and server errors are retried.
+
+    A page that stays unanswered is passed over, until that has happened to ``patience`` in a row.
+    """
 
     transport: Transport = http_get
     token: Callable[[str], str] = environment_token
     retries: int = 2
     pause_seconds: float = 5.0
+    patience: float = 3
 
     def send_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send one task's requests in turn."""
         for batch in batches:
             for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(self._attempts(request)), _ATTEMPT_SCHEMA)
+                for attempts in self._pages(request):
+                    yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT_SCHEMA)
+
+    def _pages(self, request: Mapping) -> Iterator[list[dict]]:
+        if request["page_parameter"] is None:
+            yield list(self._attempts(request))
+            return
+        failures = 0
+        for page in itertools.count(1):
+            url = f"{request['url']}&{urlencode({request['page_parameter']: page})}"
+            *earlier, last = self._attempts({**request, "url": url})
+            if last["http_status"] == 204 and not last["body"]:
+                yield earlier
+                return
+            yield [*earlier, last]
+            failures = 0 if last["http_status"] in range(200, 400) else failures + 1
+            if failures >= self.patience:
+                return
 
     def _attempts(self, request: Mapping) -> Iterator[dict]:
         headers = {"Authorization": f"Bearer {self.token(request['token_variable'])}"}
@@ -146,10 +174,17 @@ def fetch(
 
     The answers are stored before they are returned, so that no later step calls the API again.
     """
+    ship_package(requests.sparkSession)
     tasks = connections or requests.sparkSession.sparkContext.defaultParallelism
     return materialize(requests.repartition(tasks).mapInArrow(client.send_all, _ATTEMPT_COLUMNS))
 
 
+def periods_at_limit(attempts: DataFrame, feed: Feed, limit: int) -> list[date]:
+    """The periods with an answer as long as the requested ``limit``, which may have cut it."""
+    full = attempts.where(record_count(feed) >= limit).select("period").distinct()
+    return sorted(period for (period,) in full.collect())
+
+
 def land(attempts: DataFrame, feed: Feed, folder: str) -> None:
     """Add fetched attempts, failed ones too, to a feed's landing folder."""
     named = attempts.withColumnsRenamed(dict(zip(["period", "source"], feed.delivery)))

@@ -1,5 +1,6 @@
 """Fetching, without a network. The addresses and tokens are made up for the tests."""
 
+import dataclasses
 import io
 import json
 import urllib.error
@@ -23,7 +24,7 @@ def test_requests_cover_every_period_and_hold_no_token(spark):
     requests = web.SALES_API.requests(spark, [endpoint], WEEK, date(2025, 7, 7))
     assert_rows(
         requests.select("url", "token_variable", "timeout"),
-        [(f"{endpoint.url}&limit=10000&date=2025-07-0{day}", "SALES_TOKEN", 60) for day in (6, 7)],
+        [(f"{endpoint.url}&date=2025-07-0{day}", "SALES_TOKEN", 60) for day in (6, 7)],
     )
 
 
@@ -56,6 +57,20 @@ def test_passing_faults_are_retried_twice_and_all_attempts_land(spark, warehouse
     assert_rows(LIVE_GMV_TABLE.read(warehouse).drop("records"), totals)
 
 
+def test_pages_are_followed_past_a_failed_one_and_a_dead_api_is_given_up(spark):
+    def transport(request, headers):
+        page = int(request["url"].rpartition("&page=")[2])
+        if request["source"] == "dead" or page == 2:
+            return 404, ""
+        return (200, f"page {page}") if page <= 4 else (204, "")
+
+    endpoints = [web.Endpoint(name, f"https://{name}.invalid", name) for name in ("live", "dead")]
+    api = dataclasses.replace(web.SALES_API, page_parameter="page")
+    attempts = web.fetch(api.requests(spark, endpoints, WEEK, WEEK), web.Client(transport, str))
+    pages = [("live", body) for body in ("page 1", "", "page 3", "page 4")]
+    assert_rows(attempts.select("source", "body"), pages + [("dead", "")] * 3)
+
+
 def test_an_error_status_is_an_answer_and_redirects_get_no_token(monkeypatch):
     def refuse(call, timeout):
         assert (timeout, call.headers) == (9, {})
