@@ -6,27 +6,28 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import evaluated_once
 from tallymill.functions.dates import in_range, parse_date
 from tallymill.functions.numbers import sum_money
 from tallymill.operators.cleaning import clean_table, clean_values, trim_strings
 from tallymill.operators.joins import greatest_per_key
-from tallymill.plans.market.competitors import identified
 from tallymill.plans.market.metrics import gmv_by_category
 from tallymill.plans.market.weekly_job import DATASET, GMV_TABLE, RAW_TABLE, raw_rows
-from tallymill.sinks import Table, Warehouse
+from tallymill.sinks import KeyedTable, Table, Warehouse
+from tallymill.sinks.table import touched
 from tallymill.sources.tables import SCHEMAS
+from tallymill.storage import stored
 
 DELIVERY = ["week_ending", "vendor_source"]
 REPORT_KEY = ("vendor_source", "report_date", "category", "competitor")
 REPORT_VERSION = ("week_ending", "gmv", "avg_price", "traffic", "inventory")
 
-LATEST_REPORTS_TABLE = Table(
+LATEST_REPORTS_TABLE = KeyedTable(
     DATASET,
     "vendor_reports_latest",
     "vendor_source string, report_date date, category string, competitor string, "
     "week_ending date, gmv double, avg_price double, traffic bigint, inventory bigint, "
     "report_month date",
+    key=(*REPORT_KEY, "report_month"),
     partition_by=("report_month",),
 )
 QUARANTINE_TABLE = Table(
@@ -34,6 +35,7 @@ QUARANTINE_TABLE = Table(
     "vendor_reports_quarantine",
     f"{SCHEMAS['vendor_reports']}, reason string",
     partition_by=("reason",),
+    sort_by=("week_ending",),
 )
 
 
@@ -42,7 +44,7 @@ class Backfill:
     """A load of the weeks from ``first`` to ``last`` into the raw and GMV tables.
 
     Both steps replace whole weeks. After a stop at any point, running it again under the same
-    ``name`` does only what is left; to reload the weeks, choose a new name.
+    ``name`` does only what is left; to reload the weeks, or to load others, choose a new name.
     """
 
     name: str
@@ -57,12 +59,16 @@ class Backfill:
     def load_raw(self, reports: DataFrame, warehouse: Warehouse) -> int:
         """The first step: the archive's cleaned rows."""
         cleaned = clean_table(self._own_weeks(reports))
-        return RAW_TABLE.replace_once(warehouse, raw_rows(cleaned), self.name)
+        return RAW_TABLE.replace_once(warehouse, raw_rows(cleaned), self.name, self._scope)
 
     def load_gmv(self, warehouse: Warehouse) -> int:
         """The second step: the totals of the stored raw rows."""
-        stored = self._own_weeks(RAW_TABLE.read(warehouse))
-        return GMV_TABLE.replace_once(warehouse, gmv_by_category(stored), self.name)
+        raw = self._own_weeks(RAW_TABLE.read(warehouse))
+        return GMV_TABLE.replace_once(warehouse, gmv_by_category(raw), self.name, self._scope)
+
+    @property
+    def _scope(self) -> str:
+        return f"the weeks from {self.first or 'the first'} to {self.last or 'the last'}"
 
     def _own_weeks(self, rows: DataFrame) -> DataFrame:
         return rows.where(in_range("week_ending", self.first, self.last))
@@ -93,33 +99,38 @@ def audit_load(reports: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def upsert_restatements(deliveries: DataFrame, warehouse: Warehouse) -> None:
+def upsert_restatements(deliveries: DataFrame, warehouse: Warehouse) -> int:
     """Keep each report's figures from its latest delivery, whatever order deliveries come in.
 
-    Only the report months that the deliveries mention are rewritten. Rows that cannot be
-    identified go to a quarantine table as they were sent, unless they are there already.
+    Only the reports that are new or newer than the stored ones are written, and only their months
+    are read. Rows that cannot be identified go to a quarantine table as they were sent, unless they
+    are there already. Returns the number of reports written.
     """
     reason = (
         F.when(F.col("category").isNull(), "no_category")
         .when(F.col("competitor").isNull(), "no_competitor")
-        .when(parse_date("report_date").isNull(), "unreadable_date")
+        .when(F.col("day").isNull(), "unreadable_date")
     )
-    checked = deliveries.withColumn("reason", reason)
-    keyless = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_TABLE.column_names)
-    QUARANTINE_TABLE.load(warehouse, keyless.subtract(QUARANTINE_TABLE.read(warehouse)))
-    keyed = (
-        identified(deliveries)
-        .withColumn("report_date", evaluated_once(parse_date("report_date")))
-        .where(F.col("report_date").isNotNull())
-        .transform(clean_values)
-        .withColumn("report_month", F.trunc("report_date", "month"))
+    dated = deliveries.withColumn("day", parse_date("report_date"))
+    marks = {"reason": reason, "report_month": F.trunc("day", "month")}
+    checked = stored(dated.withColumns(marks), "deliveries")
+    keyless = checked.where(F.col("reason").isNotNull())
+    own_weeks = F.col("week_ending").isin(touched(keyless, "week_ending"))
+    QUARANTINE_TABLE.add_new(warehouse, keyless, own_weeks)
+
+    keyed = checked.where(F.col("reason").isNull()).withColumn("report_date", F.col("day"))
+    key, version = LATEST_REPORTS_TABLE.key, F.struct(*REPORT_VERSION)
+    known = (
+        LATEST_REPORTS_TABLE.read_for_update(warehouse)
+        .where(F.col("report_month").isin(touched(keyed, "report_month")))
+        .select(*key, version.alias("known"))
     )
-
-    def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        key = [*REPORT_KEY, "report_month"]
-        return greatest_per_key(stored.unionByName(new), key, REPORT_VERSION)
-
-    LATEST_REPORTS_TABLE.merge(warehouse, keyed, latest)
+    newer = (
+        greatest_per_key(clean_values(keyed), key, REPORT_VERSION)
+        .join(known, list(key), "left")
+        .where(F.col("known").isNull() | (version > F.col("known")))
+    )
+    return LATEST_REPORTS_TABLE.upsert(warehouse, newer)
 
 
 def _rows_per_delivery(rows: DataFrame, name: str) -> DataFrame:

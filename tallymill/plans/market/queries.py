@@ -4,14 +4,16 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from tallymill.operators import cleaning
 from tallymill.plans.market import archive, competitors, metrics, vendors
 from tallymill.plans.market.weekly_job import (
+    ALL_FIELDS_TABLE,
     GMV_TABLE,
     PRICING_TABLE,
     RAW_TABLE,
-    load_inferred,
+    run_all_fields_job,
     run_competitor_job,
 )
 from tallymill.sinks import Warehouse
@@ -48,7 +50,11 @@ def competitor_pricing_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_merge_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the vendor responses into a raw table whose columns and types come from the data."""
     responses = read_table(spark, data_dir, "vendor_payloads")
-    return load_inferred(responses, Warehouse.temporary(spark), "vendor_raw_all_fields")
+    warehouse = Warehouse.temporary(spark)
+    if not run_all_fields_job(responses, warehouse).periods:
+        return responses.select(*VENDOR_FEED.delivery).limit(0)
+    # Nested values are shown as JSON, since few clients can take variants.
+    return cleaning.convert_columns(warehouse.source(ALL_FIELDS_TABLE), VariantType, F.to_json)
 
 
 def competitor_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,26 @@
 """The weekly competitor job: landed vendor responses to the raw, GMV and pricing tables."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructType
 
-from tallymill.operators.cleaning import add_date_parts, clean_table
+from tallymill.functions.dates import parse_date
+from tallymill.operators.cleaning import add_date_parts
 from tallymill.plans.market.metrics import gmv_by_category, pricing_index
 from tallymill.plans.runs import FeedRun, start_run
 from tallymill.session import COMPILABLE_STAGES, spark_settings
 from tallymill.sinks import Mode, Table, Warehouse
+from tallymill.sinks.warehouse import split_name
 from tallymill.sources.feeds import VENDOR_FEED
-from tallymill.sources.inference import inferred_records
-from tallymill.storage import materialize
+from tallymill.sources.inference import OTHER_FIELDS, extract_inferred
 
+WEEK = timedelta(weeks=1)
 DATASET = "competitive_insights"
+ALL_FIELDS_TABLE = f"{DATASET}.vendor_raw_all_fields"
 RAW_TABLE = Table(
     DATASET,
     "vendor_raw_weekly",
@@ -40,50 +46,80 @@ PRICING_TABLE = Table(
 
 
 def run_competitor_job(
-    responses: DataFrame,
+    responses: DataFrame | str,
     warehouse: Warehouse,
     first_week: date | None = None,
     last_week: date | None = None,
     *,
+    vendors: Sequence[str] | None = None,
     mode: Mode = Mode.APPEND,
-    raw_table: Table | None = RAW_TABLE,
-    gmv_table: Table | None = GMV_TABLE,
-    pricing_table: Table | None = None,
+    raw_table: Table | str | None = RAW_TABLE,
+    gmv_table: Table | str | None = GMV_TABLE,
+    pricing_table: Table | str | None = None,
 ) -> FeedRun:
     """Load one week, a range of weeks, or by default all that have landed.
 
     Vendors that failed or sent nothing are reported and skipped; a week fails only if all did.
-    A metric is skipped in the weeks when no vendor sent one of its fields. Reruns should pass
-    `Mode.REPLACE_PARTITIONS`. A table given as None is left out.
+    With a list of expected ``vendors``, no others are loaded. A metric is skipped in the weeks when
+    no vendor sent one of its fields. Reruns should pass `Mode.REPLACE_PARTITIONS`. Sources and
+    targets can be given as ``dataset.table``, and a target given as None is left out.
     """
-    reports, run = start_run(responses, VENDOR_FEED, first_week, last_week, timedelta(weeks=1))
+    responses = warehouse.source(responses)
+    reports, run = start_run(responses, VENDOR_FEED, first_week, last_week, WEEK, vendors)
 
     def weeks_with(*fields: str) -> DataFrame:
         return reports.where(F.col("week_ending").isin(run.periods_with(*fields)))
 
     outputs = [
-        (raw_table, raw_rows(reports)),
-        (gmv_table, gmv_by_category(weeks_with("category", "gmv"))),
-        (pricing_table, pricing_index(weeks_with("competitor", "avg_price"))),
+        (RAW_TABLE, raw_table, raw_rows, ()),
+        (GMV_TABLE, gmv_table, gmv_by_category, ("category", "gmv")),
+        (PRICING_TABLE, pricing_table, pricing_index, ("competitor", "avg_price")),
     ]
-    for table, rows in outputs:
-        if table:
-            run.rows_loaded[table.name] = table.load(warehouse, rows, mode)
+    for usual, target, compute, fields in outputs:
+        if table := usual.redirected(target):
+            run.rows_loaded[table.name] = table.load(warehouse, compute(weeks_with(*fields)), mode)
     return run
 
 
-def load_inferred(responses: DataFrame, warehouse: Warehouse, table: str) -> DataFrame:
-    """Rebuild a raw table with every field that vendors sent, declared or not; return its rows."""
+def run_all_fields_job(
+    responses: DataFrame | str,
+    warehouse: Warehouse,
+    first_week: date | None = None,
+    last_week: date | None = None,
+    *,
+    vendors: Sequence[str] | None = None,
+    mode: Mode = Mode.APPEND,
+    table: str = ALL_FIELDS_TABLE,
+) -> FeedRun:
+    """`run_competitor_job` for a raw table with every field that vendors send, declared or not.
+
+    The first load, and every `Mode.REPLACE`, infers the columns. Later loads keep them and their
+    types, and put new fields and values that do not fit into ``other_fields``.
+    """
+    (dataset, name), fields = split_name(table), None
+    parts = [column for column in RAW_TABLE.column_names if column.startswith("report_date_")]
+    warehouse.recover(dataset, name)
+    if mode != Mode.REPLACE and warehouse.exists(dataset, name):
+        fields = StructType()
+        for field in warehouse.layout(dataset, name).schema:
+            if field.name not in [*VENDOR_FEED.delivery, *parts, OTHER_FIELDS]:
+                as_sent = StringType() if field.dataType == DateType() else field.dataType
+                fields.add(field.name, as_sent)
+    responses = warehouse.source(responses)
+    extractor = partial(extract_inferred, fields=fields, reserved=parts)
     with spark_settings(warehouse.spark, COMPILABLE_STAGES):
-        reports = materialize(clean_table(inferred_records(responses, VENDOR_FEED)))
+        reports, run = start_run(
+            responses, VENDOR_FEED, first_week, last_week, WEEK, vendors, extractor
+        )
     if ("report_date", "string") in reports.dtypes:
         reports = raw_rows(reports)
-    if not warehouse.load(reports, DATASET, table, Mode.REPLACE, partition_by=["week_ending"]):
-        return reports
-    return warehouse.read(DATASET, table).select(*reports.columns)
+    weeks = ["week_ending"]
+    run.rows_loaded[name] = warehouse.load(reports, dataset, name, mode, partition_by=weeks)
+    return run
 
 
 def raw_rows(reports: DataFrame) -> DataFrame:
     """Cleaned reports in the raw table's layout: the report date parsed, and its parts added."""
-    with_parts = add_date_parts(reports, "report_date")
+    dated = reports.withColumn("report_date", parse_date("report_date"))
+    with_parts = add_date_parts(dated, "report_date")
     return with_parts.withColumn("report_date", F.col("report_date").cast("date"))

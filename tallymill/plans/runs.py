@@ -1,10 +1,13 @@
 """What a feed job tells its caller, and its log, about a run."""
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from itertools import product
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallymill.functions.dates import in_range
 from tallymill.sources.feeds import Delivery, Feed, extract
@@ -14,9 +17,15 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class FeedRun:
-    """The deliveries that a run saw, the periods that it gave up on and why, and its loads."""
+    """The deliveries that a run saw, the periods that it gave up on and why, and its loads.
+
+    ``missing`` has the expected sources that never answered for a period, and ``unlisted`` those
+    that answered without being expected.
+    """
 
     deliveries: list[Delivery]
+    missing: list[tuple[date, str]] = field(default_factory=list)
+    unlisted: list[tuple[date, str]] = field(default_factory=list)
     failed: dict[date, str] = field(default_factory=dict)
     rows_loaded: dict[str, int] = field(default_factory=dict)
 
@@ -37,22 +46,40 @@ class FeedRun:
 
 
 def start_run(
-    responses: DataFrame, feed: Feed, first: date | None, last: date | None, every: timedelta
+    responses: DataFrame,
+    feed: Feed,
+    first: date | None,
+    last: date | None,
+    every: timedelta,
+    sources: Sequence[str] | None = None,
+    extractor: Callable[[DataFrame, Feed], tuple[DataFrame, list[Delivery]]] = extract,
 ) -> tuple[DataFrame, FeedRun]:
     """Extract the periods from ``first`` to ``last``, and fail those that have no records.
 
     With ``first`` alone that one period is taken, and with neither every period that has landed.
+    If the expected ``sources`` are given, silent ones are reported, and others are left out.
     """
     last = last or first
     if first and first > last:
         raise ValueError(f"The range from {first} to {last} is empty")
-    records, deliveries = extract(responses.where(in_range(feed.period, first, last)), feed)
-    run = FeedRun(deliveries)
+    responses, unlisted = responses.where(in_range(feed.period, first, last)), []
+    if sources is not None:
+        listed = F.col(feed.source).isin(list(sources))
+        others = responses.where(~listed).select(*feed.delivery).distinct()
+        responses, unlisted = responses.where(listed), sorted(map(tuple, others.collect()))
+    records, deliveries = extractor(responses, feed)
     for delivery in deliveries:
         log.log(logging.INFO if delivery.records_extracted else logging.WARNING, "%s", delivery)
-    due = {first + n * every for n in range((last - first) // every + 1)} if first else set()
-    landed = {delivery.period for delivery in deliveries}
+
+    answered = {(delivery.period, delivery.source) for delivery in deliveries}
+    periods = {period for period, _ in [*answered, *unlisted]}
+    if first:
+        periods |= {first + n * every for n in range((last - first) // every + 1)}
+    run = FeedRun(deliveries, sorted(set(product(periods, sources or ())) - answered), unlisted)
+    for problem, found in (("no response", run.missing), ("not listed, left out", run.unlisted)):
+        for period, source in found:
+            log.warning("%s %s: %s", period, source, problem)
     filled = {delivery.period for delivery in deliveries if delivery.records_extracted}
-    for period in sorted((due | landed) - filled):
+    for period in sorted(periods - filled):
         run.fail(period, "no records")
     return records, run

@@ -5,13 +5,28 @@ import pytest
 
 from tallymill.plans.market import archive
 from tallymill.plans.market.queries import vendor_merge_inferred_schema, vendor_raw_weekly_load
-from tallymill.plans.market.weekly_job import GMV_TABLE, PRICING_TABLE, run_competitor_job
-from tallymill.sinks import Warehouse
+from tallymill.plans.market.weekly_job import (
+    ALL_FIELDS_TABLE,
+    GMV_TABLE,
+    PRICING_TABLE,
+    run_all_fields_job,
+    run_competitor_job,
+)
+from tallymill.sinks import LoadNameError, Warehouse
 from tests.compare import assert_rows, stored_files
 
 FIRST, SECOND, THIRD, FOURTH = (date(2025, 7, day) for day in (6, 13, 20, 27))
 
 
+def responses(table, answers):
+    fetched = datetime(2025, 8, 1, tzinfo=UTC)
+    rows = [
+        (number, vendor, week, fetched, status, json.dumps({"data": records}))
+        for number, (vendor, week, status, records) in enumerate(answers)
+    ]
+    return table("vendor_payloads", rows)
+
+
 def test_failed_vendors_and_absent_fields_are_skipped(table, warehouse, caplog):
     answers = [
         ("amber", FIRST, 200, [{"GMV": 5, "Category": "Toys"}]),
@@ -20,13 +35,8 @@ def test_failed_vendors_and_absent_fields_are_skipped(table, warehouse, caplog):
         ("amber", SECOND, 200, [{"category": "Toys", "competitor": "A", "avg_price": "2.50"}]),
         ("amber", THIRD, 200, []),
     ]
-    fetched = datetime(2025, 8, 1, tzinfo=UTC)
-    rows = [
-        (number, vendor, week, fetched, status, json.dumps({"data": records}))
-        for number, (vendor, week, status, records) in enumerate(answers)
-    ]
     run = run_competitor_job(
-        table("vendor_payloads", rows), warehouse, FIRST, FOURTH, pricing_table=PRICING_TABLE
+        responses(table, answers), warehouse, FIRST, FOURTH, pricing_table=PRICING_TABLE
     )
     assert set(run.failed) == {THIRD, FOURTH}
     assert run.rows_loaded["vendor_raw_weekly"] == 4
@@ -36,6 +46,31 @@ def test_failed_vendors_and_absent_fields_are_skipped(table, warehouse, caplog):
     assert_rows(PRICING_TABLE.read(warehouse), [(SECOND, "A", 2.5)])
 
 
+def test_silent_vendors_are_reported_and_unlisted_ones_left_out(table, warehouse):
+    toys = [{"category": "Toys", "gmv": 5}]
+    answers = [("amber", FIRST, 200, toys), ("odd", FIRST, 200, toys), ("odd", SECOND, 200, toys)]
+    warehouse.load(responses(table, answers), "landed", "vendors")
+    run = run_competitor_job("landed.vendors", warehouse, vendors=["amber", "dune"], gmv_table="a.b")
+    assert run.missing == [(FIRST, "dune"), (SECOND, "amber"), (SECOND, "dune")]
+    assert run.unlisted == [(FIRST, "odd"), (SECOND, "odd")] and set(run.failed) == {SECOND}
+    assert_rows(warehouse.read("a", "b"), [(FIRST, "Toys", "amber", 5.0)])
+
+
+def test_inferred_columns_keep_their_types_as_weeks_are_appended(table, warehouse):
+    answers = [
+        ("amber", FIRST, 200, [{"report_date": str(FIRST), "gmv": 5, "meta": {"Id": 1}}] * 2),
+        ("amber", SECOND, 200, [{"report_date": str(SECOND), "gmv": "lots", "meta": 2, "new": 3}]),
+    ]
+    for week, duplicates in ((FIRST, 1), (SECOND, 0)):
+        run = run_all_fields_job(responses(table, answers), warehouse, week)
+        assert [each.duplicates_removed for each in run.deliveries] == [duplicates]
+    stored = warehouse.source(ALL_FIELDS_TABLE)
+    assert_rows(
+        stored.selectExpr("report_date", "gmv", "to_json(meta)", "map_from_entries(other_fields)"),
+        [(FIRST, 5, '{"Id":1}', {}), (SECOND, None, "2", {"gmv": '"lots"', "new": "3"})],
+    )
+
+
 class StopsBeforeGmv(Warehouse):
     def load(self, df, dataset, table, *args, **options):
         if table == GMV_TABLE.name:
@@ -65,14 +100,16 @@ def test_a_backfill_under_a_new_name_replaces_its_weeks(table, warehouse):
         reports = table("vendor_reports", [("amber", FIRST, str(FIRST), "Toys", "A", gmv)])
         archive.Backfill(name).run(reports, warehouse)
     assert_rows(archive.stored_totals(warehouse), [(FIRST, "amber", 1, 1, 7.0)])
+    with pytest.raises(LoadNameError, match="first covered the weeks from the first to the last"):
+        archive.Backfill("first", first=SECOND).run(reports, warehouse)
 
 
 def test_an_older_delivery_never_overwrites_a_newer_one(table, warehouse):
     newer = [("amber", SECOND, "2025-07-01", "Toys", "A", None, 2.0)]
     older = [("amber", FIRST, " 2025-07-01 08:00:00", "Toys ", "A", 9.0, 9.0)]
     keyless = [("amber", FIRST, "TBD", "Toys", "A"), ("amber", FIRST, "2025-07-01", None, "A")]
-    for rows in (newer + keyless, older + keyless):
-        archive.upsert_restatements(table("vendor_reports", rows), warehouse)
+    for rows, written in ((newer + keyless, 1), (older + keyless, 0)):
+        assert archive.upsert_restatements(table("vendor_reports", rows), warehouse) == written
     latest = archive.LATEST_REPORTS_TABLE.read(warehouse)
     assert_rows(latest.select("week_ending", "gmv", "avg_price"), [(SECOND, None, 2.0)])
     reasons = archive.QUARANTINE_TABLE.read(warehouse).select("reason")
@@ -82,6 +119,6 @@ def test_an_older_delivery_never_overwrites_a_newer_one(table, warehouse):
 def test_the_inferred_raw_table_holds_the_declared_one_and_more(spark, sample_dir):
     declared = vendor_raw_weekly_load(spark, sample_dir)
     inferred = vendor_merge_inferred_schema(spark, sample_dir)
-    extra = {("panel_info", "struct<channels:array<string>,sampled:boolean>")}
+    extra = {("panel.info", "string"), ("other_fields", "array<struct<name:string,json:string>>")}
     assert set(inferred.dtypes) == set(declared.dtypes) | extra
     assert_rows(inferred.select(*declared.columns), declared)
