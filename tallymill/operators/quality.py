@@ -59,23 +59,28 @@ class KnownIn:
     parent: DataFrame
 
 
-Check = NotEmpty | HasColumn | EveryRow | Unique | KnownIn
+RowCheck = NotEmpty | HasColumn | EveryRow
+Check = RowCheck | Unique | KnownIn
 
 
 def evaluate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: ``check_name``, ``checked_rows``, ``failing_rows`` and ``passed``.
 
-    Checks on single rows share one scan. Checks on keys work on one count per key.
+    Checks on keys work on one count per key. Checks on single rows share the first one's scan.
     """
     if not checks:
         raise ValueError("There is no check to evaluate")
     on_keys = [check for check in checks if isinstance(check, Unique | KnownIn)]
     on_rows = [check for check in checks if check not in on_keys]
-    results = [_check_key(df, check) for check in on_keys]
-    if on_rows:
-        outcomes = F.array(*[_check_rows(df, check) for check in on_rows])
-        results.insert(0, df.agg(outcomes.alias("outcomes")).select(F.inline("outcomes")))
-    return reduce(DataFrame.unionByName, results)
+    passes = [[*on_rows, *on_keys[:1]], *[[check] for check in on_keys[1:]]]
+    return reduce(DataFrame.unionByName, [_one_pass(df, some) for some in passes])
+
+
+def evaluate_groups(df: DataFrame, checks: Sequence[RowCheck], groups: DataFrame) -> DataFrame:
+    """`evaluate` for each row of ``groups``, such as a calendar; a group may have no rows."""
+    by = groups.columns
+    counts = join_lookup(groups, df.groupBy(*by).agg(*_row_counts(checks)), by)
+    return _outcomes(counts, by, checks, df.columns)
 
 
 def enforce(results: DataFrame) -> None:
@@ -104,32 +109,50 @@ def conflicts(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _check_rows(df: DataFrame, check: NotEmpty | HasColumn | EveryRow) -> Column:
-    rows = F.count("*")
-    if isinstance(check, NotEmpty):
-        return _outcome(check, rows, F.lit(0), rows > 0)
-    if isinstance(check, HasColumn):
-        return _outcome(check, rows, F.lit(0), F.lit(check.column in df.columns))
-    failing = rows - F.count_if(check.condition)
-    return _outcome(check, rows, failing, failing == 0)
-
-
-def _check_key(df: DataFrame, check: Unique | KnownIn) -> DataFrame:
-    keys = df.groupBy(check.column).agg(F.count("*").alias("_rows"))
-    if isinstance(check, Unique):
-        failing = sum_if(F.col("_rows") > 1, "_rows")
-    else:
-        known = check.parent.select(check.column).distinct().withColumn("_known", F.lit(True))
-        keys = keys.join(known, check.column, "left")
-        failing = sum_if(F.col("_known").isNull(), "_rows")
-    outcome = _outcome(check, or_zero(F.sum("_rows")), failing, failing == 0)
-    return keys.agg(outcome.alias("outcome")).select("outcome.*")
-
-
-def _outcome(check: Check, rows: Column, failing: Column, passed: Column) -> Column:
-    return F.struct(
-        F.lit(check.name).alias("check_name"),
-        rows.alias("checked_rows"),
-        failing.cast("long").alias("failing_rows"),
-        passed.alias("passed"),
-    )
+def _row_counts(checks: Sequence[Check]) -> list[Column]:
+    """Aggregates: all ``_rows``, and those that meet each check's condition."""
+    meeting = [
+        F.count_if(check.condition).alias(f"_meeting_{at}")
+        for at, check in enumerate(checks)
+        if isinstance(check, EveryRow)
+    ]
+    return [F.count("*").alias("_rows"), *meeting]
+
+
+def _one_pass(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Evaluate checks of which only the last can be on a key."""
+    last = checks[-1]
+    key = [last.column] if isinstance(last, Unique | KnownIn) else []
+    counts = df.groupBy(*key).agg(*_row_counts(checks))
+    if isinstance(last, KnownIn):
+        known = last.parent.select(*key).distinct().withColumn("_known", F.lit(True))
+        counts = counts.join(known, key, "left")
+    return _outcomes(counts, [], checks, df.columns)
+
+
+def _outcomes(
+    counts: DataFrame, by: Sequence[str], checks: Sequence[Check], columns: Sequence[str]
+) -> DataFrame:
+    rows, outcomes = or_zero(F.sum("_rows")), []
+    for at, check in enumerate(checks):
+        failing, holds = F.lit(0), F.lit(True)
+        match check:
+            case NotEmpty():
+                holds = rows > 0
+            case HasColumn():
+                holds = F.lit(check.column in columns)
+            case EveryRow():
+                failing = rows - or_zero(F.sum(f"_meeting_{at}"))
+            case Unique():
+                failing = sum_if(F.col("_rows") > 1, "_rows")
+            case KnownIn():
+                failing = sum_if(F.col("_known").isNull(), "_rows")
+        outcome = F.struct(
+            F.lit(check.name).alias("check_name"),
+            rows.alias("checked_rows"),
+            failing.cast("long").alias("failing_rows"),
+            (holds & (failing == 0)).alias("passed"),
+        )
+        outcomes.append(outcome)
+    gathered = counts.groupBy(*by).agg(F.array(*outcomes).alias("outcomes"))
+    return gathered.select(*by, F.inline("outcomes"))

@@ -35,7 +35,7 @@ KPI_TABLE = Table(
 
 
 def run_sales_job(
-    responses: DataFrame,
+    responses: DataFrame | str,
     warehouse: Warehouse,
     first_date: date | None = None,
     last_date: date | None = None,
@@ -43,16 +43,18 @@ def run_sales_job(
     strict: bool = False,
     mode: Mode = Mode.APPEND,
     stages: Sequence[str] = FUNNEL_STAGES,
-    funnel_table: Table | None = FUNNEL_TABLE,
-    kpi_table: Table | None = KPI_TABLE,
+    funnel_table: Table | str | None = FUNNEL_TABLE,
+    kpi_table: Table | str | None = KPI_TABLE,
 ) -> FeedRun:
     """Load one request date, a range of them, or by default all that have landed.
 
     Every date is computed on its own, but all of them in the same Spark jobs. A date without
     records fails and writes nothing; with ``strict``, so does one with an unusable response or
-    an unreadable event date. Reruns should pass `Mode.REPLACE_PARTITIONS`. A table given as None
-    is left out.
+    an unreadable event date. Reruns should pass `Mode.REPLACE_PARTITIONS`. Sources and targets can
+    be given as ``dataset.table``, and a target given as None is left out.
     """
+    funnel_table, kpi_table = FUNNEL_TABLE.redirected(funnel_table), KPI_TABLE.redirected(kpi_table)
+    responses = warehouse.source(responses)
     records, run = start_run(responses, SALES_FEED, first_date, last_date, timedelta(days=1))
     for delivery in run.deliveries:
         if strict and (delivery.unusable_responses or delivery.unreadable_dates):
@@ -72,15 +74,17 @@ def run_sales_job(
     return run
 
 
-def check_funnel(funnel: DataFrame) -> DataFrame:
-    """The checks that a funnel has to pass before it is stored."""
+def check_funnel(funnel: DataFrame, days: DataFrame | None = None) -> DataFrame:
+    """The checks that a funnel has to pass before it is stored: as a whole, or on each day."""
     not_negative = F.col("users") >= 0 if has_columns(funnel, "users") else F.lit(True)
     checks = [
         quality.NotEmpty(),
         quality.HasColumn("has_stage_col", "stage"),
         quality.EveryRow("no_negative_users", not_negative),
     ]
-    return quality.evaluate(funnel, checks)
+    if days is None:
+        return quality.evaluate(funnel, checks)
+    return quality.evaluate_groups(funnel, checks, days)
 
 
 def daily_kpis(events: DataFrame, valued_dates: Sequence[date], won_stage: str) -> DataFrame:

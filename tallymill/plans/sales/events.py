@@ -1,6 +1,9 @@
 """The views of raw sales events that the reports share."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import evaluated_once
@@ -30,3 +33,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
     """Cleaned events with a readable date, each once however often it was sent."""
     distinct = clean_table(events.select(*RECORD_COLUMNS))
     return with_event_time(distinct).where(F.col("event_time").isNotNull())
+
+
+def on_days(days: Collection[date]) -> Column:
+    """Picks days from a table divided by ``event_month``, so that other months are not opened."""
+    months = sorted({day.replace(day=1) for day in days})
+    return F.col("event_month").isin(months) & F.col("event_day").isin(sorted(days))

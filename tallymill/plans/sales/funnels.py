@@ -10,14 +10,13 @@ from tallymill.functions.text import strip
 from tallymill.operators.accounts import with_segments
 from tallymill.operators.cleaning import stamp
 from tallymill.operators.funnel import funnel_conversion
-from tallymill.operators.periods import with_periods
+from tallymill.operators.periods import date_sequence, with_periods
 from tallymill.operators.sketches import distinct_estimate, distinct_sketch
-from tallymill.plans.sales.daily_job import FUNNEL_TABLE
-from tallymill.plans.sales.events import customer_events, dated_events
+from tallymill.plans.sales.daily_job import FUNNEL_TABLE, check_funnel
+from tallymill.plans.sales.events import customer_events, dated_events, on_days
 from tallymill.sinks import Mode, Table, Warehouse
-from tallymill.sinks.table import touched
 from tallymill.stages import FUNNEL_STAGES
-from tallymill.storage import materialize
+from tallymill.storage import materialize, read_note, write_note
 
 EVENT_FUNNEL_TABLE = Table(
     "analytics_output",
@@ -26,6 +25,13 @@ EVENT_FUNNEL_TABLE = Table(
     partition_by=("loaded_date",),
     small_partitions=True,
 )
+VISITS_TABLE = Table(
+    "analytics_output",
+    "sales_stage_visits",
+    "event_day date, stage_name string, customer_id bigint, event_month date",
+    partition_by=("event_month",),
+    sort_by=("event_day",),
+)
 SKETCH_TABLE = Table(
     "analytics_output",
     "sales_funnel_sketches",
@@ -41,6 +47,13 @@ def daily_funnel(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> Da
     return funnel_conversion(dated, "stage_name", "customer_id", stages, ["event_day"])
 
 
+def check_every_day(events: DataFrame) -> DataFrame:
+    """The daily job's checks on each calendar day of the events' span; a day without any fails."""
+    funnel = materialize(daily_funnel(events))
+    span = funnel.agg(date_sequence(F.min("event_day"), F.max("event_day"), "1 day").alias("days"))
+    return check_funnel(funnel, span.select(F.explode("days").alias("event_day")))
+
+
 def segment_funnel(
     events: DataFrame, accounts: DataFrame, stages: Sequence[str] = FUNNEL_STAGES
 ) -> DataFrame:
@@ -61,17 +74,34 @@ def refresh_funnel_days(
 ) -> int:
     """Recompute and replace the days that have an event received between two zoned times.
 
-    A day is rebuilt from all that was received by the end of the span, so repeating a run is
-    harmless, and other days are not touched. Returns the number of rows written.
+    Only arrivals that no earlier run has taken are parsed. They join the stored visits, from which
+    the touched days are rebuilt; repeating a run is harmless, and other days are neither read nor
+    written. Returns the number of rows written.
     """
+    spark, arrival = warehouse.spark, F.col("received_at")
+    progress = VISITS_TABLE.note_path(warehouse, "progress")
+    taken_until = (read_note(spark, progress) or {}).get("micros")
     if received_before:
-        events = events.where(F.col("received_at") < received_before)
-    funnel = daily_funnel(events)
-    if received_from:
-        arrivals = dated_events(events.where(F.col("received_at") >= received_from))
-        funnel = funnel.where(F.col("event_day").isin(touched(arrivals, "event_day")))
+        events = events.where(arrival < received_before)
+    if received_from and taken_until is not None:
+        not_taken = F.timestamp_micros(F.lit(taken_until + 1))
+        events = events.where(arrival >= F.least(F.lit(received_from), not_taken))
+    arrivals = materialize(
+        dated_events(events)
+        .withColumn("event_month", F.trunc("event_day", "month"))
+        .groupBy(*VISITS_TABLE.column_names)
+        .agg(F.max(F.unix_micros(arrival)).alias("micros"))
+    )
+    latest = dict(arrivals.groupBy("event_day").max("micros").collect())
+    if not latest:
+        return 0
+    VISITS_TABLE.add_new(warehouse, arrivals, on_days(latest))
+    visits = VISITS_TABLE.read(warehouse).where(on_days(latest))
+    funnel = funnel_conversion(visits, "stage_name", "customer_id", FUNNEL_STAGES, ["event_day"])
     rows = stamp(funnel.withColumnRenamed("event_day", "loaded_date"), written_by=run_number)
-    return EVENT_FUNNEL_TABLE.load(warehouse, rows, Mode.REPLACE_PARTITIONS)
+    written = EVENT_FUNNEL_TABLE.load(warehouse, rows, Mode.REPLACE_PARTITIONS)
+    write_note(spark, progress, {"micros": max(latest.values())})
+    return written
 
 
 def store_funnel_sketches(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.operators import funnel, kpis
 from tallymill.operators.cleaning import clean_table, trim_strings
 from tallymill.plans.sales import deals, funnels, totals
-from tallymill.plans.sales.daily_job import FUNNEL_TABLE, KPI_TABLE, check_funnel, run_sales_job
+from tallymill.plans.sales.daily_job import FUNNEL_TABLE, KPI_TABLE, run_sales_job
 from tallymill.plans.sales.events import customer_events, dated_events
 from tallymill.sinks import Warehouse
 from tallymill.sources.tables import YEAR_END_RUN, read_table, read_tables
@@ -53,8 +53,8 @@ def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily job's checks, evaluated on the funnel of every day in the archive."""
-    return check_funnel(daily_funnel_history(spark, data_dir))
+    """The daily job's checks, for every calendar day from the archive's first to its last."""
+    return funnels.check_every_day(read_table(spark, data_dir, "sales_events"))
 
 
 def daily_funnel_history(spark: SparkSession, data_dir: str) -> DataFrame:

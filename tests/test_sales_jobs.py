@@ -1,5 +1,7 @@
 import json
 from datetime import UTC, date, datetime
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,12 @@ from pyspark.sql import functions as F
 from tallymill.operators.quality import QualityError, enforce
 from tallymill.plans.sales import daily_job
 from tallymill.plans.sales.daily_job import FUNNEL_TABLE, KPI_TABLE, check_funnel, run_sales_job
-from tallymill.plans.sales.funnels import EVENT_FUNNEL_TABLE, refresh_funnel_days
+from tallymill.plans.sales.funnels import (
+    EVENT_FUNNEL_TABLE,
+    VISITS_TABLE,
+    check_every_day,
+    refresh_funnel_days,
+)
 from tallymill.sinks import Mode
 from tallymill.sources.feeds import SALES_FEED, land_responses, read_responses
 from tallymill.stages import LEAD, WON
@@ -97,3 +104,25 @@ def test_late_events_rewrite_their_own_days_only(table, warehouse):
     leads = EVENT_FUNNEL_TABLE.read(warehouse).where(F.col("stage") == LEAD)
     expected = [(CLEAN, 1, 1), (BAD_DATE, 2, 2)]
     assert_rows(leads.select("loaded_date", "users", "written_by"), expected)
+
+
+def test_a_rerun_takes_what_was_missed_and_opens_only_the_touched_months(table, warehouse):
+    def events(*arrivals):
+        at = partial(datetime, 2025, 8, tzinfo=UTC)
+        return table("sales_events", [(who, LEAD, day, None, at(n)) for who, day, n in arrivals])
+
+    refresh_funnel_days(events((1, "2025-06-01", 1), (2, "2025-07-01", 1)), warehouse, 1)
+    # Corrupted on purpose: any job that read June would fail.
+    for file in stored_files(f"{VISITS_TABLE.path(warehouse)}/event_month=2025-06-01"):
+        Path(file).write_text("damaged")
+    later = events((3, "2025-07-01", 2), (4, "2025-07-01", 9))
+    refresh_funnel_days(later, warehouse, 2, received_from=datetime(2025, 8, 5, tzinfo=UTC))
+    leads = EVENT_FUNNEL_TABLE.read(warehouse).where(F.col("stage") == LEAD)
+    assert_rows(leads.select("users", "written_by"), [(1, 1), (3, 2)])
+
+
+def test_a_day_without_events_fails_its_check(table):
+    events = table("sales_events", [(1, LEAD, str(day)) for day in (CLEAN, BAD_RESPONSE)])
+    outcomes = check_every_day(events)
+    assert outcomes.count() == 9
+    assert_rows(outcomes.where("NOT passed"), [(BAD_DATE, "not_empty", 0, 0, False)])
