@@ -9,12 +9,16 @@ from tallymill.functions.numbers import from_cents, to_cents
 from tallymill.operators import tiers
 from tallymill.operators.accounts import customer_mrr, only_active
 from tallymill.operators.activity import with_current_tier
+from tallymill.operators.cleaning import stamp
 from tallymill.operators.ranking import with_position
-from tallymill.sinks import Mode, Table, Warehouse
-from tallymill.sources.json_records import write_records
-from tallymill.storage import materialize
+from tallymill.sinks import KeyedTable, Warehouse
+from tallymill.sinks.swap import Swap
+from tallymill.sources.json_records import read_records, write_records
+from tallymill.storage import exists, materialize
 
-FLAGGED_TABLE = Table("crm", "flagged_customers", "customer_id bigint, churn_risk_tier string")
+FLAGGED_TABLE = KeyedTable(
+    "crm", "flagged_customers", "customer_id bigint, churn_risk_tier string", key=("customer_id",)
+)
 
 
 def follow_up_lists(
@@ -39,7 +43,7 @@ def export_follow_up_lists(lists: DataFrame, outbox: str) -> str:
     The export has a folder of its own, so nothing else in the ``outbox`` is touched.
     """
     folder = f"{outbox}/follow_up"
-    write_records(lists, folder, mode="overwrite")
+    _publish(lists, folder)
     return folder
 
 
@@ -49,8 +53,9 @@ def sync_flagged_customers(
     """Merge the customers flagged on ``run_date`` into the CRM table; return each one's action.
 
     Inserts, updates and deletes go to ``<outbox>/changes/<run_date>`` as JSON records before the
-    table changes, so a run that stops in between sends them again rather than never. A run that
-    finds no change writes nothing.
+    table changes, and only they are written to it. That folder lists each customer once, with its
+    change since the day began, however often the run is repeated. A run that finds no change
+    writes nothing.
     """
     customers = only_active(accounts).select("customer_id").distinct()
     old, new = F.col("old_tier"), F.col("new_tier")
@@ -62,19 +67,40 @@ def sync_flagged_customers(
     )
     flagged = _flagged(customers, logins, run_date).withColumnRenamed("churn_risk_tier", "new_tier")
     merged = materialize(
-        FLAGGED_TABLE.read(warehouse)
+        FLAGGED_TABLE.read_for_update(warehouse)
         .withColumnRenamed("churn_risk_tier", "old_tier")
         .join(flagged, "customer_id", "full")
         .select("customer_id", old, new, action.alias("sync_action"))
     )
     changes = merged.where(F.col("sync_action") != "keep")
-    if not changes.isEmpty():
-        write_records(changes, f"{outbox}/changes/{run_date}", mode="append")
-        current = merged.where(new.isNotNull()).withColumnRenamed("new_tier", "churn_risk_tier")
-        FLAGGED_TABLE.load(warehouse, current, Mode.REPLACE, skip_empty=False)
+    if changes.isEmpty():
+        return merged
+    spark, folder, todays = warehouse.spark, f"{outbox}/changes/{run_date}", changes
+    Swap(spark, folder).finish()
+    if exists(spark, folder):
+        sent = read_records(spark, folder, changes.schema)
+        todays = (
+            stamp(sent, turn=0)
+            .unionByName(stamp(merged, turn=1))
+            .groupBy("customer_id")
+            .agg(F.min_by(old, "turn").alias("old_tier"), F.max_by(new, "turn").alias("new_tier"))
+            .where(~old.eqNullSafe(new))
+            .withColumn("sync_action", action)
+        )
+    _publish(todays, folder)
+    FLAGGED_TABLE.upsert(
+        warehouse, changes.withColumns({"churn_risk_tier": new, "deleted": new.isNull()})
+    )
     return merged
 
 
+def _publish(records: DataFrame, folder: str) -> None:
+    swap = Swap(records.sparkSession, folder)
+    with swap.staging() as staged:
+        write_records(records, staged)
+        swap.publish(staged)
+
+
 def _flagged(customers: DataFrame, logins: DataFrame, run_date: date) -> DataFrame:
     tiered = with_current_tier(customers, logins, run_date)
     return tiered.where(F.col("churn_risk_tier") != tiers.ACTIVE)

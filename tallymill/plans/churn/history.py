@@ -3,15 +3,22 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import from_cents, sum_if, to_cents
+from tallymill.functions.numbers import from_cents, or_zero, sum_cents, sum_if, to_cents
 from tallymill.operators import tiers
 from tallymill.operators.accounts import active_accounts, customer_mrr, only_active
-from tallymill.operators.activity import weekly_tier_moves, with_current_tier
+from tallymill.operators.activity import known_logins, weekly_tier_moves
 from tallymill.operators.cleaning import stamp
+from tallymill.operators.joins import join_lookup
 from tallymill.operators.periods import calendar, zero_filled
+from tallymill.plans.churn.weekly_job import (
+    CORRECTED_RULES,
+    RECENT_DAYS,
+    customer_activity,
+    score_accounts,
+)
 from tallymill.sinks import Mode, Table, Warehouse
 from tallymill.storage import materialize
 
@@ -27,8 +34,8 @@ REPLAYED_SCORES_TABLE = Table(
     "churn_replay",
     "churn_risk_scores",
     "customer_id bigint, account_name string, plan_type string, mrr double, segment string, "
-    "csm_owner string, days_since_login int, churn_risk_tier string, priority_score double, "
-    "scored_date date",
+    "csm_owner string, days_since_login int, transactions_last_90d bigint, spend_last_90d double, "
+    "churn_risk_tier string, priority_score double, scored_date date",
 )
 
 
@@ -50,27 +57,35 @@ def weekly_gates(
 
 
 def replay_weekly_runs(
-    accounts: DataFrame, logins: DataFrame, warehouse: Warehouse, first_run: date, last_run: date
+    accounts: DataFrame,
+    logins: DataFrame,
+    transactions: DataFrame,
+    warehouse: Warehouse,
+    first_run: date,
+    last_run: date,
 ) -> DataFrame:
     """Leave the alerts and scores that the weekly runs would have left.
 
     Returns `weekly_gates` with ``stored_scored_date``, the latest run so far that had accounts and
-    no alert. Each such run replaces the scores, so only the last one's are computed.
+    no alert, and the totals of its scores' recent transactions and spend. Each such run replaces
+    the scores, so only the last one's are written.
     """
     gates = materialize(weekly_gates(accounts, logins, first_run, last_run))
     alerts = ALERTS_TABLE.load(warehouse, gates.where("alert"), Mode.REPLACE, skip_empty=False)
     storing = [row.run_date for row in gates.where("accounts > 0 AND NOT alert").collect()]
     log.info("%d runs raised an alert and %d stored their scores", alerts, len(storing))
     if storing:
-        scores = (
-            with_current_tier(active_accounts(accounts), logins, max(storing))
-            .where(F.col("days_since_login").isNotNull())
-            .withColumn("priority_score", tiers.priority_score("mrr"))
-        )
+        activity = customer_activity(accounts, logins, transactions, max(storing), CORRECTED_RULES)
+        scores = score_accounts(activity.dropna(subset="days_since_login"))
         scores = stamp(scores, scored_date=max(storing))
         REPLAYED_SCORES_TABLE.load(warehouse, scores, Mode.REPLACE, skip_empty=False)
-    so_far = F.filter(F.lit(storing).cast("array<date>"), lambda day: day <= F.col("run_date"))
-    return gates.withColumn("stored_scored_date", F.array_max(so_far))
+    run_dates = F.lit(storing).cast("array<date>")
+    latest = F.array_max(F.filter(run_dates, lambda day: day <= F.col("run_date")))
+    has_scores = F.col("stored_scored_date").isNotNull()
+    totals = _recent_totals(accounts, logins, transactions, run_dates)
+    return join_lookup(
+        gates.withColumn("stored_scored_date", latest), totals, ["stored_scored_date"]
+    ).withColumns({name: F.when(has_scores, or_zero(name)) for name in totals.columns[1:]})
 
 
 def tier_migration(
@@ -86,3 +101,36 @@ def tier_migration(
         "customers",
         from_cents("cents").alias("total_mrr"),
     )
+
+
+def _recent_totals(
+    accounts: DataFrame, logins: DataFrame, transactions: DataFrame, run_dates: Column
+) -> DataFrame:
+    """For each run, its scored rows' recent transactions and spend, from one pass for all runs.
+
+    A transaction with lines on several days counts at the first of them that is recent.
+    """
+    run, day = F.col("stored_scored_date"), F.col("transaction_date")
+    starts = known_logins(logins).groupBy("customer_id").agg(F.min("login_date").alias("since"))
+    scored = active_accounts(accounts).groupBy("customer_id").agg(F.count("*").alias("rows"))
+    lines = Window.partitionBy("customer_id", "transaction_id").orderBy(day)
+    purchases = (
+        transactions.dropna(subset=["customer_id", "transaction_date"])
+        .groupBy("customer_id", "transaction_id", day)
+        .agg(sum_cents("amount").alias("cents"))
+        .withColumn("earlier_day", F.lag(day).over(lines))
+    )
+
+    def counts_in(each: Column) -> Column:
+        return (each >= F.col("since")) & F.datediff(each, day).between(0, RECENT_DAYS)
+
+    is_first = F.coalesce(F.datediff(run, "earlier_day") > RECENT_DAYS, F.lit(True))
+    return (
+        join_lookup(purchases, scored.join(starts, "customer_id"), ["customer_id"], "inner")
+        .withColumn("stored_scored_date", F.explode(F.filter(run_dates, counts_in)))
+        .groupBy(run)
+        .agg(
+            sum_if(is_first, "rows").alias("stored_transactions"),
+            from_cents(F.sum(F.col("cents") * F.col("rows"))).alias("stored_spend"),
+        )
+    )

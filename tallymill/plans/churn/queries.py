@@ -8,6 +8,7 @@ from tallymill.operators import tiers
 from tallymill.operators.accounts import active_accounts
 from tallymill.operators.activity import login_recency, with_current_tier
 from tallymill.plans.churn import engagement, follow_up, history, risk, weekly_job
+from tallymill.plans.churn.state_history import STATE_HISTORY_TABLE, update_state_history
 from tallymill.plans.churn.weekly_job import CORRECTED_RULES, SCORES_TABLE, run_churn_job
 from tallymill.sinks import Warehouse
 from tallymill.sources.json_records import read_records
@@ -67,10 +68,20 @@ def high_risk_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_alert_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the alert gate for every Monday of the year."""
-    sources = read_tables(spark, data_dir, *USAGE_TABLES)
+    sources = read_tables(spark, data_dir, *USAGE_TABLES, "customer_transactions")
     return history.replay_weekly_runs(*sources, Warehouse.temporary(spark), YEAR_START, YEAR_END)
 
 
+def churn_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of each customer's churn state: a backfill, two weekly runs and a repeat."""
+    sources = read_tables(spark, data_dir, *USAGE_TABLES, "account_cancellations")
+    warehouse, week = Warehouse.temporary(spark), timedelta(weeks=1)
+    update_state_history(*sources, warehouse, YEAR_START, YEAR_END - 2 * week)
+    for run_date in (YEAR_END - week, YEAR_END, YEAR_END):
+        update_state_history(*sources, warehouse, run_date)
+    return STATE_HISTORY_TABLE.read(warehouse)
+
+
 def churn_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and recurring revenue moving between tiers from each Monday to the next."""
     sources = read_tables(spark, data_dir, *USAGE_TABLES)

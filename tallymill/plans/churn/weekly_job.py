@@ -78,22 +78,24 @@ def log_alert(run: ChurnRun) -> None:
 
 
 def run_churn_job(
-    accounts: DataFrame,
-    logins: DataFrame,
-    transactions: DataFrame,
+    accounts: DataFrame | str,
+    logins: DataFrame | str,
+    transactions: DataFrame | str,
     warehouse: Warehouse,
     run_date: date,
     *,
     thresholds: tiers.Thresholds = tiers.DEFAULT_THRESHOLDS,
     rules: ChurnRules = ESTABLISHED_RULES,
-    table: Table = SCORES_TABLE,
+    table: Table | str = SCORES_TABLE,
     on_alert: Callable[[ChurnRun], None] = log_alert,
 ) -> ChurnRun:
     """Score the active accounts and replace the scores table, unless an alert stops the load.
 
     The scores are complete before the old table is touched, and an empty result keeps it.
+    Sources and the target can be given as ``dataset.table``.
     """
-    activity = customer_activity(accounts, logins, transactions, run_date, rules)
+    sources = map(warehouse.source, (accounts, logins, transactions))
+    activity = customer_activity(*sources, run_date, rules)
     scores = materialize(score_accounts(activity, thresholds, rules))
     gate = tiers.high_risk_gate(scores).first()
     per_tier = {tier: gate[tier] for tier in tiers.TIERS}
@@ -103,7 +105,7 @@ def run_churn_job(
         on_alert(run)
     if rules.load_on_alert or not run.alert:
         stamped = stamp(scores, scored_date=run_date, alert=run.alert)
-        run.rows_loaded = table.load(warehouse, stamped, Mode.REPLACE)
+        run.rows_loaded = SCORES_TABLE.redirected(table).load(warehouse, stamped, Mode.REPLACE)
     return run
 
 

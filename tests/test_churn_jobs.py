@@ -1,11 +1,12 @@
 import math
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 import pytest
 
 from tallymill.operators import tiers
 from tallymill.operators.cleaning import SchemaError
 from tallymill.plans.churn import follow_up, history
+from tallymill.plans.churn.state_history import STATE_HISTORY_TABLE, update_state_history
 from tallymill.plans.churn.weekly_job import (
     CORRECTED_RULES,
     SCORES_TABLE,
@@ -13,6 +14,7 @@ from tallymill.plans.churn.weekly_job import (
     customer_activity,
     run_churn_job,
 )
+from tallymill.sinks import KeyedTable
 from tests.compare import assert_rows, stored_files
 
 TODAY = date(2025, 6, 30)
@@ -94,8 +96,9 @@ def test_missing_columns_are_named_before_any_work(sources, warehouse):
 
 
 def test_a_replay_leaves_the_alerts_and_the_last_stored_scores(sources, warehouse):
-    gates = history.replay_weekly_runs(*sources[:2], warehouse, ago(14), ago(-7))
+    gates = history.replay_weekly_runs(*sources, warehouse, ago(14), ago(-7))
     assert [row.stored_scored_date for row in sorted(gates.collect())] == [ago(14), *[ago(7)] * 3]
+    assert_rows(gates.select("stored_transactions", "stored_spend"), [(2, 109.0)] * 4)
     alerts = history.ALERTS_TABLE.read(warehouse).select("run_date", "accounts", "high_risk")
     assert_rows(alerts, [(TODAY, 3, 1), (ago(-7), 3, 1)])
     scores = history.REPLAYED_SCORES_TABLE.read(warehouse)
@@ -136,3 +139,48 @@ def test_a_sync_sends_only_changes_and_only_once(spark, sources, warehouse, tmp_
 
     sync(ago(-7), sources[0].limit(0))
     assert follow_up.FLAGGED_TABLE.read(warehouse).isEmpty()
+
+
+def test_a_sync_that_stops_after_sending_doubles_nothing(
+    spark, sources, warehouse, tmp_path, monkeypatch
+):
+    def sync(accounts):
+        follow_up.sync_flagged_customers(accounts, sources[1], warehouse, TODAY, str(tmp_path))
+
+    def stop(*_):
+        raise ConnectionError("stopped for the test")
+
+    sync(sources[0].where("customer_id = 2"))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(KeyedTable, "upsert", stop)
+        sync(sources[0])
+    sync(sources[0])
+    sent = spark.read.json(str(tmp_path / "changes" / str(TODAY)))
+    assert_rows(sent.select("customer_id", "sync_action"), [(2, "insert"), (3, "insert")])
+    assert follow_up.FLAGGED_TABLE.batches.read(warehouse).count() == 2
+
+
+def test_the_history_shows_what_each_run_knew_and_writes_only_changes(table, sources, warehouse):
+    def at(days: int, hour: int) -> datetime:
+        return datetime.combine(ago(days), time(hour), UTC)
+
+    # The second login of customer 1 arrives just as the run a week ago starts.
+    logins = [(1, ago(44), at(44, 9)), (1, ago(20), at(7, 7)), (2, ago(14), at(14, 6))]
+    inputs = (
+        sources[0],
+        table("customer_logins", [*logins, (3, ago(15), at(15, 9)), (9, ago(20), at(20, 9))]),
+        table("account_cancellations", [(2, ago(7)), (2, TODAY), (1, None)]),
+    )
+    spans = [(ago(21), ago(7)), (TODAY,), (TODAY,), (ago(21), TODAY)]
+    assert [update_state_history(*inputs, warehouse, *span) for span in spans] == [5, 2, 0, 0]
+    assert_rows(
+        STATE_HISTORY_TABLE.read(warehouse),
+        [
+            (1, ago(21), ago(8), "active"),
+            (1, ago(7), ago(1), "low_risk"),
+            (1, TODAY, None, "active"),
+            (2, ago(14), ago(8), "active"),
+            (2, ago(7), None, "cancelled"),
+            (3, ago(14), None, "active"),
+        ],
+    )
