@@ -5,21 +5,28 @@ carried as a table can instead be combined with a batch by ordinary, skew-safe o
 between runs.
 """
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.operators.cleaning import stamp
+from tallymill.operators.joins import broadcast_if_small
+from tallymill.sinks import Mode, Table, Warehouse
+from tallymill.sinks.swap import Swap
 from tallymill.sinks.warehouse import empty_table
 from tallymill.storage import read_note, write_note
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Carry:
     """The carried rows of one stream, with its clock: the latest arrival, in microseconds.
 
     Batches take turns between two folders in the checkpoint. A batch never writes to the folder
-    that it reads, so repeating it is safe, and older state does not pile up.
+    that it reads, so repeating it is safe.
     """
 
     checkpoint: str
@@ -36,11 +43,12 @@ class Carry:
         return spark.read.schema(self.schema).parquet(folder), note["clock"]
 
     def save(self, rows: DataFrame, batch_id: int, clock: int | None) -> None:
-        """Leave rows for the next batch. The note, written last, marks them as complete."""
-        folder = self._folder(batch_id)
-        rows.write.mode("overwrite").parquet(folder)
-        note = {"batch_id": batch_id, "clock": clock}
-        write_note(rows.sparkSession, f"{folder}/_batch.json", note)
+        """Leave rows for the next batch."""
+        swap = Swap(rows.sparkSession, self._folder(batch_id))
+        with swap.staging() as staged:
+            rows.write.parquet(staged)
+            write_note(swap.spark, f"{staged}/_batch.json", {"batch_id": batch_id, "clock": clock})
+            swap.publish(staged)
 
     def latest(self, spark: SparkSession) -> tuple[DataFrame, int]:
         """The rows that the last complete batch left, and its id; -1 before the first.
@@ -55,7 +63,29 @@ class Carry:
         return f"{self.checkpoint}/carried/{batch_id % 2}"
 
 
-def advance_clock(clock: int | None, batch: DataFrame) -> int | None:
-    """The stream's clock after a batch; it never runs backwards."""
+def take_in(
+    batch: DataFrame,
+    batch_id: int,
+    clock: int | None,
+    out_of_turn: Column,
+    quarantine: Table,
+    warehouse: Warehouse,
+) -> tuple[int | None, int]:
+    """Quarantine the rows that landed ``out_of_turn``; return the new clock and their number.
+
+    Such rows were timely when they arrived, but the stream has since closed what they belong to.
+    """
     latest = F.greatest(F.max(F.unix_micros("received_at")), F.lit(clock))
-    return batch.agg(latest).first()[0]
+    clock, set_aside = batch.agg(latest, F.count_if(out_of_turn)).first()
+    if set_aside:
+        log.warning("%d rows landed out of turn and go to %s", set_aside, quarantine.full_name)
+        rows = stamp(batch.where(out_of_turn), batch_id=batch_id)
+        quarantine.load(warehouse, rows, Mode.REPLACE_PARTITIONS)
+    return clock, set_aside
+
+
+def split_carried(carried: DataFrame, arrived: DataFrame, due: Column) -> list[DataFrame]:
+    """The carried rows of customers with arrivals or a ``due`` row, and those of the others."""
+    concerned = arrived.select("customer_id").union(carried.where(due).select("customer_id"))
+    concerned = broadcast_if_small(concerned.distinct())
+    return [carried.join(concerned, "customer_id", how) for how in ("left_semi", "left_anti")]

@@ -1,43 +1,58 @@
 """Every customer's churn tier, moving on with the login stream's own date."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import calendar_days_since, utc_date
 from tallymill.operators.tiers import with_churn_tier
-from tallymill.sinks import Mode, Table, Warehouse
-from tallymill.storage import materialize
+from tallymill.sinks import KeyedTable, Warehouse
+from tallymill.storage import list_names, materialize, write_bytes
 from tallymill.streaming.runner import read_landed, run_available
 
-LIVE_TIER_TABLE = Table(
+LIVE_TIER_TABLE = KeyedTable(
     "live",
     "churn_tiers",
     "customer_id bigint, last_login_date date, days_since_login int, churn_risk_tier string",
+    key=("customer_id",),
 )
 
 
 def update_churn_tiers(landing: str, warehouse: Warehouse, checkpoint: str) -> None:
-    """Rewrite the tier table as of the latest arrival's UTC date.
+    """Keep the tier table current as of the latest arrival's UTC date.
 
-    Silent customers are the ones whose tier changes, so every batch emits the whole state of one
-    row per customer. A login dated after its own arrival is a clock error and does not count.
+    Within a day only the customers with new logins are written. When the date moves, everyone's
+    idle days change, and the table is rebuilt from itself. A login dated after its own arrival is
+    a clock error and does not count.
     """
-
-    def publish(state: DataFrame, _batch_id: int) -> None:
-        state = materialize(state)
-        today = state.agg(F.max("last_arrival")).scalar()
-        customers = state.dropna(subset=["customer_id", "last_login_date"]).withColumn(
-            "days_since_login", calendar_days_since("last_login_date", today)
-        )
-        LIVE_TIER_TABLE.load(warehouse, with_churn_tier(customers), Mode.REPLACE, skip_empty=False)
+    spark, reached_dates = warehouse.spark, f"{checkpoint}/dates"
+
+    def publish(changed: DataFrame, _batch_id: int) -> None:
+        changed = materialize(changed)
+        (latest_arrival,) = changed.agg(F.max("last_arrival")).first()
+        today = max(map(date.fromisoformat, list_names(spark, reached_dates)), default=date.min)
+        customers = changed.select("customer_id", "last_login_date").dropna()
+        if latest_arrival is None or latest_arrival <= today:
+            LIVE_TIER_TABLE.upsert(warehouse, _with_tiers(customers, today))
+            return
+        stored = LIVE_TIER_TABLE.read_for_update(warehouse).select(*customers.columns)
+        everyone = stored.join(customers, "customer_id", "left_anti").union(customers)
+        LIVE_TIER_TABLE.replace(warehouse, _with_tiers(everyone, latest_arrival))
+        write_bytes(spark, f"{reached_dates}/{latest_arrival}", b"")
 
     login, arrival = F.col("login_date"), utc_date("received_at")
     latest = (
-        read_landed(warehouse.spark, landing, "customer_logins")
+        read_landed(spark, landing, "customer_logins")
         .groupBy("customer_id")
         .agg(
             F.max(F.when(login <= arrival, login)).alias("last_login_date"),
             F.max(arrival).alias("last_arrival"),
         )
     )
-    run_available(latest.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    run_available(latest.writeStream.outputMode("update").foreachBatch(publish), checkpoint)
+
+
+def _with_tiers(customers: DataFrame, today: date) -> DataFrame:
+    idle_days = calendar_days_since("last_login_date", today)
+    return with_churn_tier(customers.withColumn("days_since_login", idle_days))

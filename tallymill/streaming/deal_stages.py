@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import position_in, value_at
 from tallymill.functions.dates import epoch_seconds
 from tallymill.plans.sales.events import customer_events
-from tallymill.sinks import Table, Warehouse
+from tallymill.sinks import KeyedTable, Warehouse
 from tallymill.stages import DEAL_STAGES, FUNNEL_STAGES
 from tallymill.streaming.runner import read_landed, run_available
 
-BUCKETS = 16
-DEAL_STAGE_TABLE = Table(
+DEAL_STAGE_TABLE = KeyedTable(
     "live",
     "deal_stages",
     "customer_id bigint, current_stage string, first_event_time timestamp_ntz, "
-    "last_event_time timestamp_ntz, furthest_stage_order int, bucket int",
-    partition_by=("bucket",),
+    "last_event_time timestamp_ntz, furthest_stage_order int",
+    key=("customer_id",),
 )
 
 
@@ -24,8 +23,7 @@ def update_deal_stages(landing: str, warehouse: Warehouse, checkpoint: str) -> N
     """Upsert the customers that have new events. The state is one small row per customer."""
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        bucketed = changed.withColumn("bucket", F.pmod(F.hash("customer_id"), BUCKETS))
-        DEAL_STAGE_TABLE.upsert(warehouse, bucketed, ["customer_id"])
+        DEAL_STAGE_TABLE.upsert(warehouse, changed)
 
     stages = deal_stages(read_landed(warehouse.spark, landing, "sales_events"))
     run_available(stages.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)

@@ -3,14 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.dates import HOUR_SECONDS, epoch_seconds, utc_time
+from tallymill.functions.dates import HOUR_SECONDS, epoch_seconds, parse_time, utc_time
+from tallymill.functions.text import strip
 from tallymill.operators.cleaning import stamp
 from tallymill.operators.joins import with_previous
-from tallymill.plans.sales.events import customer_events
 from tallymill.sinks import Mode, Table, Warehouse
+from tallymill.sources.tables import SCHEMAS
 from tallymill.stages import LEAD, WON
 from tallymill.storage import materialize
-from tallymill.streaming.carry import Carry, advance_clock
+from tallymill.streaming.carry import Carry, split_carried, take_in
 from tallymill.streaming.runner import read_landed, run_available
 
 MAX_LEAD_AGE_DAYS = 90
@@ -24,39 +25,59 @@ MATCHES_TABLE = Table(
     "batch_id bigint",
     partition_by=("batch_id",),
 )
+OUT_OF_TURN_TABLE = Table(
+    "live",
+    "sales_events_out_of_turn",
+    f"{SCHEMAS['sales_events']}, batch_id bigint",
+    partition_by=("batch_id",),
+)
 
 
-def update_lead_to_win(landing: str, warehouse: Warehouse, checkpoint: str) -> None:
+def update_lead_to_win(landing: str, warehouse: Warehouse, checkpoint: str) -> int:
     """Write each win with its customer's latest lead of the 90 days before, once that is certain.
 
     Events more than seven days late are dropped, so a win waits that long. Of the leads before
     that horizon only each customer's latest is carried, until it is too old to match. A
     stream-stream join would instead pair every lead of a busy customer with every win.
+
+    Only customers with new events or an expiring one are recomputed. Returns the number of timely
+    events that landed too far out of turn to count; they are in `OUT_OF_TURN_TABLE`.
     """
-    carry = Carry(checkpoint, _CARRIED)
+    carry, set_aside = Carry(checkpoint, _CARRIED), {}
     time, is_win = F.col("event_time"), F.col("is_win")
+    timely = _is_in_time_for(utc_time("received_at"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        carried, clock_before = carry.before(batch.sparkSession, batch_id)
-        clock = advance_clock(clock_before, batch)
-        events = carried.drop("lead_time").unionByName(_admitted(batch, clock_before)).distinct()
+        carried, clock = carry.before(batch.sparkSession, batch_id)
+        overtaken = _is_in_time_for(_clock_time(clock)).eqNullSafe(False)
+        clock, set_aside[batch_id] = take_in(
+            batch, batch_id, clock, timely & overtaken, OUT_OF_TURN_TABLE, warehouse
+        )
+        arrived = batch.where(timely & ~overtaken).select(
+            "customer_id",
+            parse_time("event_date").alias("event_time"),
+            (strip("stage_name") == WON).alias("is_win"),
+        )
+        horizon = _days_before(_clock_time(clock), MAX_DELAY_DAYS)
+        expired = time < F.when(is_win, horizon).otherwise(_days_before(horizon, MAX_LEAD_AGE_DAYS))
+        concerned, resting = split_carried(carried, arrived, expired)
+        events = concerned.drop("lead_time").unionByName(arrived).distinct()
         matched = materialize(_with_lead_time(events))
 
-        horizon = _days_before(_clock_time(clock), MAX_DELAY_DAYS)
         certain = stamp(_matches(matched.where(time < horizon)), batch_id=batch_id)
         MATCHES_TABLE.load(warehouse, certain, Mode.REPLACE_PARTITIONS)
 
-        useful = ~is_win & (time < horizon) & (time >= _days_before(horizon, MAX_LEAD_AGE_DAYS))
         old_leads = (
-            matched.where(useful)
+            matched.where((time < horizon) & ~expired)
             .groupBy("customer_id", "is_win")
             .agg(F.max(time).alias("event_time"))
         )
         waiting = matched.where(time >= horizon).unionByName(old_leads, allowMissingColumns=True)
-        carry.save(waiting, batch_id, clock)
+        carry.save(waiting.unionByName(resting), batch_id, clock)
 
     stream = read_landed(warehouse.spark, landing, "sales_events")
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)
+    return sum(set_aside.values())
 
 
 def all_matches(warehouse: Warehouse, checkpoint: str) -> DataFrame:
@@ -66,15 +87,10 @@ def all_matches(warehouse: Warehouse, checkpoint: str) -> DataFrame:
     return certain.drop("batch_id").unionByName(_matches(waiting))
 
 
-def _admitted(events: DataFrame, clock: int | None) -> DataFrame:
-    """Timely leads and wins. In a file that lands out of turn, they age by the stream's clock."""
-    arrival = F.greatest(utc_time("received_at"), _clock_time(clock))
-    return (
-        customer_events(events)
-        .where(F.col("stage_name").isin(LEAD, WON))
-        .where(F.col("event_time") >= _days_before(arrival, MAX_DELAY_DAYS))
-        .select("customer_id", "event_time", (F.col("stage_name") == WON).alias("is_win"))
-    )
+def _is_in_time_for(moment: Column) -> Column:
+    """Whether a raw event is a customer's lead or win that is not yet too old at that moment."""
+    matters = F.col("customer_id").isNotNull() & strip("stage_name").isin(LEAD, WON)
+    return matters & (parse_time("event_date") >= _days_before(moment, MAX_DELAY_DAYS))
 
 
 def _with_lead_time(events: DataFrame) -> DataFrame:

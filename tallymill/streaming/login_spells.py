@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import utc_date
-from tallymill.operators.activity import known_logins
 from tallymill.operators.cleaning import stamp
 from tallymill.sinks import Mode, Table, Warehouse
+from tallymill.sources.tables import SCHEMAS
 from tallymill.storage import materialize
-from tallymill.streaming.carry import Carry, advance_clock
+from tallymill.streaming.carry import Carry, split_carried, take_in
 from tallymill.streaming.runner import read_landed, run_available
 
 MAX_PAUSE_DAYS = 30
@@ -18,34 +18,53 @@ _SPELL = "customer_id bigint, spell_start date, spell_end date, login_days int,
 FINISHED_SPELLS_TABLE = Table(
     "live", "login_spells_finished", f"{_SPELL}, batch_id bigint", partition_by=("batch_id",)
 )
+OUT_OF_TURN_TABLE = Table(
+    "live",
+    "logins_out_of_turn",
+    f"{SCHEMAS['customer_logins']}, batch_id bigint",
+    partition_by=("batch_id",),
+)
 
 
-def update_login_spells(landing: str, warehouse: Warehouse, checkpoint: str) -> None:
+def update_login_spells(landing: str, warehouse: Warehouse, checkpoint: str) -> int:
     """Write the spells that no admissible login can extend any more, and carry the others.
 
     A login counts if it arrives 0 to 7 days after its date. An open spell is carried in pieces:
-    one for its settled past, and one for each day that late logins can still reach.
+    one for its settled past, and one for each day that late logins can still reach. Only customers
+    with new logins or an expiring piece are recomputed. Returns the number of timely logins that
+    landed too far out of turn to count; they are in `OUT_OF_TURN_TABLE`.
     """
-    carry = Carry(checkpoint, _SPELL)
+    carry, set_aside = Carry(checkpoint, _SPELL), {}
+    day = F.col("login_date")
+    timely = F.datediff(utc_date("received_at"), day).between(0, MAX_DELAY_DAYS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        carried, clock_before = carry.before(batch.sparkSession, batch_id)
-        clock = advance_clock(clock_before, batch)
+        carried, clock = carry.before(batch.sparkSession, batch_id)
+        overtaken = (F.datediff(_clock_date(clock), day) > MAX_DELAY_DAYS).eqNullSafe(True)
+        counts = F.col("customer_id").isNotNull() & timely
+        clock, set_aside[batch_id] = take_in(
+            batch, batch_id, clock, counts & overtaken, OUT_OF_TURN_TABLE, warehouse
+        )
         reachable = F.date_sub(_clock_date(clock), MAX_DELAY_DAYS)
+
+        def is_over(last_login: Column) -> Column:
+            return F.datediff(reachable, last_login) > MAX_PAUSE_DAYS
+
+        arrived = _day_pieces(batch.where(counts & ~overtaken))
+        concerned, resting = split_carried(carried, arrived, is_over(F.col("spell_end")))
         open_day = F.when(F.col("spell_start") >= reachable, F.col("spell_start"))
-        arrived = _day_pieces(batch, clock_before)
-        pieces = carried.unionByName(arrived).withColumn("open_day", open_day)
+        pieces = concerned.unionByName(arrived).withColumn("open_day", open_day)
         last_login = F.max("spell_end").over(Window.partitionBy("customer_id", "spell"))
-        marked = _numbered(_compacted(pieces)).withColumn(
-            "finished", F.datediff(reachable, last_login) > MAX_PAUSE_DAYS
-        )
+        marked = _numbered(_compacted(pieces)).withColumn("finished", is_over(last_login))
         settled = materialize(_joined(marked, "finished", "open_day").drop("open_day"))
         finished = stamp(settled.where("finished"), batch_id=batch_id)
         FINISHED_SPELLS_TABLE.load(warehouse, finished, Mode.REPLACE_PARTITIONS)
-        carry.save(settled.where(~F.col("finished")).drop("finished"), batch_id, clock)
+        still_open = settled.where(~F.col("finished")).drop("finished")
+        carry.save(still_open.unionByName(resting), batch_id, clock)
 
     stream = read_landed(warehouse.spark, landing, "customer_logins")
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)
+    return sum(set_aside.values())
 
 
 def all_spells(warehouse: Warehouse, checkpoint: str) -> DataFrame:
@@ -55,20 +74,13 @@ def all_spells(warehouse: Warehouse, checkpoint: str) -> DataFrame:
     return finished.drop("batch_id").unionByName(_joined(_numbered(pieces)))
 
 
-def _day_pieces(logins: DataFrame, clock: int | None) -> DataFrame:
-    """The logins that count. In a file that lands out of turn, they age by the stream's clock."""
-    day, arrival = F.col("login_date"), utc_date("received_at")
-    delay = F.datediff(F.greatest(arrival, _clock_date(clock)), day)
-    return (
-        known_logins(logins)
-        .where((day <= arrival) & (delay <= MAX_DELAY_DAYS))
-        .select(
-            "customer_id",
-            day.alias("spell_start"),
-            day.alias("spell_end"),
-            F.lit(1).alias("login_days"),
-            F.lit(1).alias("logins"),
-        )
+def _day_pieces(logins: DataFrame) -> DataFrame:
+    return logins.select(
+        "customer_id",
+        F.col("login_date").alias("spell_start"),
+        F.col("login_date").alias("spell_end"),
+        F.lit(1).alias("login_days"),
+        F.lit(1).alias("logins"),
     )
 
 

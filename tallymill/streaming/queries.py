@@ -26,13 +26,13 @@ def stream_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPIs after every event has streamed in."""
     warehouse, _ = _replay(spark, data_dir, "sales_events", update_sales_kpis)
-    return LIVE_KPI_TABLE.read(warehouse).drop("event_month")
+    return LIVE_KPI_TABLE.read(warehouse)
 
 
 def stream_deal_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current and furthest stage after every event has streamed in."""
     warehouse, _ = _replay(spark, data_dir, "sales_events", update_deal_stages)
-    return DEAL_STAGE_TABLE.read(warehouse).drop("bucket")
+    return DEAL_STAGE_TABLE.read(warehouse)
 
 
 def stream_lead_to_win(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,24 @@
 """Running a stream over what has landed, and feeding it from an archive."""
 
+import math
+import time
 from collections.abc import Callable
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tallymill.session import spark_settings
+from tallymill.session import shuffle_partitions
+from tallymill.sinks.swap import Swap
 from tallymill.sources.json_records import JSON_OPTIONS
 from tallymill.sources.tables import SCHEMAS
+from tallymill.storage import list_names, rename
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_ROWS_PER_PARTITION = 1_000_000
+BATCH_SIZE_SETTING = "spark.tallymill.maxBytesPerBatch"
+_DEFAULT_BATCH_SIZE = str(16 * 2**30)
+_POLL_SECONDS = 2
 
 
 class Landing(NamedTuple):
@@ -32,39 +36,45 @@ LANDINGS = {
 
 
 def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """The files in ``landing`` as a stream with a raw table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("mode", "FAILFAST")
-    return reader.format(LANDINGS[table].format).load(landing)
+    """The files in ``landing`` as a stream with a raw table's declared schema.
+
+    A backlog is taken oldest file first, in batches of at most `BATCH_SIZE_SETTING` or one file.
+    """
+    batch_size = spark.conf.get(BATCH_SIZE_SETTING, _DEFAULT_BATCH_SIZE)
+    reader = spark.readStream.schema(SCHEMAS[table]).format(LANDINGS[table].format)
+    return reader.options(mode="FAILFAST", maxBytesPerTrigger=batch_size).load(landing)
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> list[StreamingQueryProgress]:
     """Resume from the checkpoint, process all that is there, stop, and report on each batch."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    batches, ended = {}, False
     try:
-        query.awaitTermination()
+        # Spark keeps only the latest hundred reports, so gather them on the way.
+        while not ended:
+            ended = query.awaitTermination(_POLL_SECONDS)
+            batches = {progress.batchId: progress for progress in query.recentProgress} | batches
     finally:
         query.stop()
-    return query.recentProgress
+    return [batches[batch_id] for batch_id in sorted(batches)]
 
 
 def replay(
     archive: DataFrame, table: str, landing: str, run: Callable[[], object], deliveries: int = 3
 ) -> None:
-    """Land a raw table's archive in equal spans of arrival time, and call ``run`` after each.
+    """Land a raw table's archive in about equal deliveries, and call ``run`` after each.
 
-    This builds a stream's tables and state from history, in the order that it really arrived.
-    A stream keeps the partition count of its first run and commits every partition in every
-    batch, so a small archive gets no more of them than it or the cluster can use.
+    This builds a stream's tables and state from history, in the order that it really arrived. The
+    archive is written once, in ranges of arrival, and those files are then landed in turn.
     """
     spark, (file_format, arrival) = archive.sparkSession, LANDINGS[table]
-    micros = F.unix_micros(arrival)
-    first, last, rows = archive.agg(F.min(micros), F.max(micros), F.count("*")).first()
-    if not rows:
-        return
-    useful = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
-    borders = sorted({first + (last + 1 - first) * n // deliveries for n in range(deliveries + 1)})
-    with spark_settings(spark, {_PARTITIONS: min(useful, int(spark.conf.get(_PARTITIONS)))}):
-        for start, end in pairwise(F.timestamp_micros(F.lit(border)) for border in borders):
-            delivery = archive.where((F.col(arrival) >= start) & (F.col(arrival) < end))
-            delivery.write.save(landing, file_format, "append", **JSON_OPTIONS)
+    with Swap(spark, landing).staging() as staged:
+        tasks = deliveries * math.ceil(shuffle_partitions(spark) / deliveries)
+        archive.repartitionByRange(tasks, arrival).write.save(staged, file_format, **JSON_OPTIONS)
+        files, landed_at = list_names(spark, staged), 0
+        borders = sorted({len(files) * n // deliveries for n in range(deliveries + 1)})
+        for start, end in pairwise(borders):
+            for name in files[start:end]:
+                landed_at = max(landed_at + 1, time.time_ns() // 10**6)
+                rename(spark, f"{staged}/{name}", f"{landing}/{name}", modified=landed_at)
             run()

@@ -3,46 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.cleaning import stamp
 from tallymill.operators.kpis import sales_kpis
-from tallymill.plans.sales.events import distinct_events
-from tallymill.sinks import Mode, Table, Warehouse
+from tallymill.plans.sales.events import distinct_events, on_days
+from tallymill.sinks import KeyedTable, Table, Warehouse
 from tallymill.sinks.table import touched
+from tallymill.storage import materialize
 from tallymill.streaming.runner import read_landed, run_available
 
 EVENT_LOG_TABLE = Table(
     "live",
     "sales_event_log",
     "customer_id bigint, stage_name string, event_date string, deal_value double, event_day date, "
-    "event_month date, batch_id bigint",
-    partition_by=("event_month", "batch_id"),
+    "event_month date",
+    partition_by=("event_month",),
+    sort_by=("event_day",),
 )
-LIVE_KPI_TABLE = Table(
+LIVE_KPI_TABLE = KeyedTable(
     "live",
     "sales_kpis",
     "event_day date, event_count bigint, total_leads bigint, closed_won bigint, "
-    "overall_conversion double, avg_deal_value double, total_deal_value double, event_month date",
-    partition_by=("event_month",),
-    small_partitions=True,
+    "overall_conversion double, avg_deal_value double, total_deal_value double",
+    key=("event_day",),
 )
 
 
 def update_sales_kpis(landing: str, warehouse: Warehouse, checkpoint: str) -> None:
-    """Log the new events, then recompute and upsert the days that they belong to.
+    """Log the events not seen before, then recompute and upsert the days of the batch.
 
-    A resend has to be recognised at any distance, so the events seen are kept in a table, read
-    by day, and not in a state store that would grow for ever.
+    A resend has to be recognised at any distance, so the events seen are kept in a table, ordered
+    and read by day, and not in a state store that would grow for ever.
     """
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        events = distinct_events(batch).withColumn("event_month", F.trunc("event_day", "month"))
-        EVENT_LOG_TABLE.load(warehouse, stamp(events, batch_id=batch_id), Mode.REPLACE_PARTITIONS)
-        logged = EVENT_LOG_TABLE.read(warehouse)
-        days = touched(logged.where(F.col("batch_id") == batch_id), "event_day")
-        months = sorted({day.replace(day=1) for day in days})
-        affected = logged.where(F.col("event_month").isin(months) & F.col("event_day").isin(days))
-        kpis = sales_kpis(affected.drop("batch_id").distinct(), ["event_month", "event_day"])
-        LIVE_KPI_TABLE.upsert(warehouse, kpis, ["event_day"])
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        month = F.trunc("event_day", "month")
+        events = materialize(distinct_events(batch).withColumn("event_month", month))
+        own_days = on_days(touched(events, "event_day"))
+        EVENT_LOG_TABLE.add_new(warehouse, events, own_days)
+        affected = EVENT_LOG_TABLE.read(warehouse).where(own_days)
+        LIVE_KPI_TABLE.upsert(warehouse, sales_kpis(affected, ["event_day"]))
 
     stream = read_landed(warehouse.spark, landing, "sales_events")
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)

@@ -1,26 +1,25 @@
 """The competitor job's raw and GMV tables, kept up to date as vendor responses land."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.plans.market.metrics import gmv_by_category
-from tallymill.plans.market.weekly_job import RAW_TABLE, raw_rows
+from tallymill.plans.market.weekly_job import RAW_TABLE, WEEK, raw_rows
 from tallymill.plans.runs import start_run
 from tallymill.sinks import Mode, Table, Warehouse
 from tallymill.sinks.table import touched
 from tallymill.sources.feeds import VENDOR_FEED
 from tallymill.streaming.runner import read_landed, run_available
 
-# The date as sent tells a repeat from a new record. ``gmv_sent`` remembers that a week's feed had
-# the field at all, which a null value does not show.
+# The date as sent tells a repeat from a new record.
 LIVE_RAW_TABLE = Table(
     "live",
     "vendor_raw_weekly",
-    f"{RAW_TABLE.columns}, report_date_sent string, gmv_sent boolean",
+    f"{RAW_TABLE.columns}, report_date_sent string",
     partition_by=("week_ending",),
 )
+# The weeks in which some record had a gmv field at all, which a null value does not show.
+GMV_WEEKS_TABLE = Table("live", "weeks_with_gmv", "week_ending date")
 LIVE_GMV_TABLE = Table(
     "live",
     "gmv_by_category_weekly",
@@ -31,26 +30,19 @@ LIVE_GMV_TABLE = Table(
 
 
 def update_vendor_weeks(landing: str, warehouse: Warehouse, checkpoint: str) -> None:
-    """Merge new responses into the weeks that they belong to, however late; leave other weeks."""
+    """Append the records not seen before, however late, and redo the GMV of their weeks."""
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        records, run = start_run(batch, VENDOR_FEED, None, None, timedelta(weeks=1))
+        records, run = start_run(batch, VENDOR_FEED, None, None, WEEK)
         week = F.col("week_ending")
-        marked = records.withColumns(
-            {
-                "report_date_sent": F.col("report_date"),
-                "gmv_sent": week.isin(run.periods_with("gmv")),
-            }
-        )
-        LIVE_RAW_TABLE.merge(warehouse, raw_rows(marked), _without_repeats)
-        stored = LIVE_RAW_TABLE.read(warehouse).where(week.isin(run.periods))
-        valued = stored.where(week.isin(touched(stored.where("gmv_sent"), "week_ending")))
+        own_weeks = week.isin(run.periods)
+        marked = records.withColumn("report_date_sent", F.col("report_date"))
+        LIVE_RAW_TABLE.add_new(warehouse, raw_rows(marked), own_weeks)
+        with_gmv = records.where(week.isin(run.periods_with("gmv")))
+        GMV_WEEKS_TABLE.add_new(warehouse, with_gmv, own_weeks)
+        valued_weeks = touched(GMV_WEEKS_TABLE.read(warehouse).where(own_weeks), "week_ending")
+        valued = LIVE_RAW_TABLE.read(warehouse).where(week.isin(valued_weeks))
         LIVE_GMV_TABLE.load(warehouse, gmv_by_category(valued), Mode.REPLACE_PARTITIONS)
 
     stream = read_landed(warehouse.spark, landing, "vendor_payloads")
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)
-
-
-def _without_repeats(stored: DataFrame, new: DataFrame) -> DataFrame:
-    record = stored.drop("gmv_sent").columns
-    return stored.unionByName(new).groupBy(*record).agg(F.bool_or("gmv_sent").alias("gmv_sent"))

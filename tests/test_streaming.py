@@ -10,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 from tallymill.catalog import QUERIES, expected_sql
 from tallymill.session import SETTINGS, spark_settings
 from tallymill.stages import LEAD, WON
-from tallymill.streaming import queries, runner
+from tallymill.streaming import lead_to_win, login_spells, queries, runner
 from tallymill.streaming.carry import Carry
 from tallymill.streaming.churn_tiers import LIVE_TIER_TABLE, update_churn_tiers
 from tallymill.streaming.daily_funnel import CLOSED_FUNNEL_TABLE, update_daily_funnel
+from tallymill.streaming.deal_stages import DEAL_STAGE_TABLE, update_deal_stages
 from tallymill.streaming.lead_to_win import MATCHES_TABLE, all_matches, update_lead_to_win
 from tallymill.streaming.login_spells import FINISHED_SPELLS_TABLE, all_spells, update_login_spells
+from tallymill.streaming.sales_kpis import EVENT_LOG_TABLE, LIVE_KPI_TABLE, update_sales_kpis
 from tallymill.streaming.vendor_weeks import LIVE_GMV_TABLE, update_vendor_weeks
 from tests.compare import ask_duckdb, assert_rows, assert_same_table, stored_files
 
@@ -37,11 +39,11 @@ def checkpoint(tmp_path) -> str:
 
 @pytest.fixture
 def deliver(table, warehouse, checkpoint, tmp_path):
-    def land_and_update(update, name, rows):
-        landing, file_format = str(tmp_path / "landing"), runner.LANDINGS[name].format
+    def land_and_update(update, name, rows, apart=""):
+        landing, file_format = str(tmp_path / f"landing{apart}"), runner.LANDINGS[name].format
         if rows:
             table(name, rows).coalesce(1).write.save(landing, file_format, "append")
-        return update(landing, warehouse, checkpoint)
+        return update(landing, warehouse, checkpoint + apart)
 
     return land_and_update
 
@@ -149,5 +151,68 @@ def test_vendor_runs_touch_only_the_weeks_with_new_responses(deliver, warehouse)
     assert_rows(LIVE_GMV_TABLE.read(warehouse), [first_week])
     after = send((day(11), {"category": "Toys", "gmv": None}))
     assert_rows(LIVE_GMV_TABLE.read(warehouse), [first_week, (day(11), "Toys", "amber", 1, 0.0)])
-    assert before & after == {file for file in before if str(day(4)) in file}
+    assert before < after and not any("vendor_raw" in file for file in after - before)
+    assert not any(str(day(4)) in file for file in after - before)
     assert send() == after
+
+
+@pytest.mark.parametrize("name", ["stream_daily_funnel", "stream_lead_to_win"])
+def test_a_backlog_runs_in_bounded_batches(spark, awkward_dir, monkeypatch, name):
+    def replay_as_one_backlog(archive, table, landing, run):
+        runner.replay(archive, table, landing, run, deliveries=1)
+        commits = Path(landing.removeprefix("file:")).parent / "checkpoint" / "commits"
+        assert len(list(commits.glob("[0-9]*"))) >= 5
+
+    monkeypatch.setattr(queries, "replay", replay_as_one_backlog)
+    with spark_settings(spark, {runner.BATCH_SIZE_SETTING: 1, "spark.sql.shuffle.partitions": 5}):
+        result = QUERIES[name](spark, awkward_dir)
+    assert_same_table(result, ask_duckdb(awkward_dir, expected_sql(QUERIES[name])))
+
+
+def test_timely_rows_that_land_out_of_turn_are_counted_and_kept(deliver, warehouse):
+    def send(*days):
+        logins = [(1, day(dated), at(arrived)) for dated, arrived in days]
+        wins = [(1, WON, str(day(dated)), None, at(arrived)) for dated, arrived in days]
+        spells = deliver(update_login_spells, "customer_logins", logins)
+        return spells, deliver(update_lead_to_win, "sales_events", wins, apart="wins")
+
+    assert send((100, 100)) == (0, 0)
+    assert send((0, 0), (1, 9), (95, 95)) == (1, 1)
+    assert_rows(login_spells.OUT_OF_TURN_TABLE.read(warehouse).select("login_date"), [(day(0),)])
+    set_aside = lead_to_win.OUT_OF_TURN_TABLE.read(warehouse)
+    assert_rows(set_aside.select("event_date"), [(str(day(0)),)])
+
+
+def test_fifty_events_write_fifty_rows_of_the_stage_table(deliver, warehouse):
+    def send(stage, customers):
+        rows = [(who, stage, str(day(0)), None, at(0)) for who in range(customers)]
+        deliver(update_deal_stages, "sales_events", rows)
+        return stored_files(warehouse.root)
+
+    assert send(LEAD, 2000) < send(WON, 50)
+    assert DEAL_STAGE_TABLE.batches.read(warehouse).count() == 2050
+    stages = DEAL_STAGE_TABLE.read(warehouse).groupBy("current_stage").count()
+    assert_rows(stages, [(LEAD, 1950), (WON, 50)])
+
+
+def test_within_a_day_only_the_customers_who_logged_in_are_written(deliver, warehouse):
+    deliver(update_churn_tiers, "customer_logins", [(who, day(0), at(40)) for who in range(100)])
+    deliver(update_churn_tiers, "customer_logins", [(7, day(40), at(40, 9))])
+    assert LIVE_TIER_TABLE.batches.read(warehouse).count() == 101
+    tiers = LIVE_TIER_TABLE.read(warehouse).groupBy("churn_risk_tier").count()
+    assert_rows(tiers, [("low_risk", 99), ("active", 1)])
+
+
+def test_a_late_event_opens_only_its_month_and_writes_only_its_day(deliver, warehouse):
+    def send(*events):
+        rows = [(who, LEAD, str(day(dated)), None, at(70)) for who, dated in events]
+        deliver(update_sales_kpis, "sales_events", rows)
+
+    send((1, 0), (1, 1), (1, 40))
+    # Corrupted on purpose: any job that read February would fail.
+    for file in stored_files(f"{EVENT_LOG_TABLE.path(warehouse)}/event_month=2025-02-01"):
+        Path(file).write_text("damaged")
+    send((1, 1), (2, 1))
+    assert LIVE_KPI_TABLE.batches.read(warehouse).count() == 4
+    counts = LIVE_KPI_TABLE.read(warehouse).select("event_day", "event_count")
+    assert_rows(counts, [(day(0), 1), (day(1), 2), (day(40), 1)])
