@@ -8,8 +8,9 @@ import argparse
 import dataclasses
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,23 @@ from tallymill.operators import quality
 from tallymill.operators.cleaning import SchemaError
 from tallymill.operators.tiers import DEFAULT_THRESHOLDS
 from tallymill.plans.churn import follow_up
+from tallymill.plans.churn.state_history import update_state_history
 from tallymill.plans.churn.weekly_job import ChurnRules, run_churn_job
 from tallymill.plans.market.archive import Backfill
-from tallymill.plans.market.weekly_job import PRICING_TABLE, run_competitor_job
+from tallymill.plans.market.weekly_job import PRICING_TABLE, run_all_fields_job, run_competitor_job
+from tallymill.plans.runs import FeedRun
 from tallymill.plans.sales.daily_job import run_sales_job
 from tallymill.session import build_session
-from tallymill.sinks import Mode, TableNotEmptyError, Warehouse
+from tallymill.sinks import (
+    CatalogWarehouse,
+    LoadNameError,
+    Mode,
+    TableNotEmptyError,
+    UnfinishedLoadError,
+    Warehouse,
+)
+from tallymill.sinks.compaction import TARGET_BYTES, compact_files
+from tallymill.sinks.warehouse import split_name
 from tallymill.sources import web
 from tallymill.sources.feeds import SALES_FEED, VENDOR_FEED, read_responses
 from tallymill.sources.queries import source_quality_checks
@@ -41,6 +53,14 @@ log = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED, ALERTED = 0, 1, 3
 CORRECTIONS = [field.name for field in dataclasses.fields(ChurnRules)]
+REFUSALS = (
+    AnalysisException,
+    LoadNameError,
+    quality.QualityError,
+    SchemaError,
+    TableNotEmptyError,
+    UnfinishedLoadError,
+)
 STREAMS = {
     "daily-funnel": update_daily_funnel,
     "sales-kpis": update_sales_kpis,
@@ -66,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tallymill").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (AnalysisException, quality.QualityError, SchemaError, TableNotEmptyError) as error:
+    except REFUSALS as error:
         log.error("%s", error)
         return FAILED
 
@@ -74,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _sales(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the daily funnel and KPI tables from landed sales responses."""
     responses = read_responses(spark, args.landing, SALES_FEED, args.format)
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     run = run_sales_job(
         responses, warehouse, args.date, args.until, strict=args.strict, mode=args.mode
     )
@@ -83,18 +103,25 @@ def _sales(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def _competitors(spark: SparkSession, args: argparse.Namespace) -> int:
     """Load the weekly raw, GMV and pricing tables from landed vendor responses."""
+    return _vendor_job(partial(run_competitor_job, pricing_table=PRICING_TABLE), spark, args)
+
+
+def _vendor_fields(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Load a weekly raw table with every field that vendors send, declared or not."""
+    return _vendor_job(run_all_fields_job, spark, args)
+
+
+def _vendor_job(job: Callable[..., FeedRun], spark: SparkSession, args: argparse.Namespace) -> int:
     responses = read_responses(spark, args.landing, VENDOR_FEED, args.format)
-    warehouse = Warehouse(spark, args.warehouse)
-    run = run_competitor_job(
-        responses, warehouse, args.date, args.until, mode=args.mode, pricing_table=PRICING_TABLE
-    )
+    warehouse = _warehouse(spark, args)
+    run = job(responses, warehouse, args.date, args.until, vendors=args.vendor, mode=args.mode)
     return FAILED if run.failed else SUCCEEDED
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> int:
     """Fill the raw and GMV tables from the vendor archive; repeat the call to resume it."""
     reports = read_table(spark, args.data, "vendor_reports")
-    Backfill(args.name, args.date, args.until).run(reports, Warehouse(spark, args.warehouse))
+    Backfill(args.name, args.date, args.until).run(reports, _warehouse(spark, args))
     return SUCCEEDED
 
 
@@ -102,8 +129,8 @@ def _churn(spark: SparkSession, args: argparse.Namespace) -> int:
     """Score the active accounts and replace the churn scores table."""
     names = ("customer_accounts", "customer_logins", "customer_transactions")
     run = run_churn_job(
-        *read_tables(spark, args.data, *names),
-        Warehouse(spark, args.warehouse),
+        *(args.tables or read_tables(spark, args.data, *names)),
+        _warehouse(spark, args),
         args.date,
         thresholds=dict(zip(DEFAULT_THRESHOLDS, args.thresholds)),
         rules=ChurnRules(**{name: args.corrected or getattr(args, name) for name in CORRECTIONS}),
@@ -111,12 +138,25 @@ def _churn(spark: SparkSession, args: argparse.Namespace) -> int:
     return ALERTED if run.alert else SUCCEEDED
 
 
+def _churn_history(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Apply weekly runs to the dated history of each customer's churn state."""
+    names = ("customer_accounts", "customer_logins", "account_cancellations")
+    update_state_history(
+        *(args.tables or read_tables(spark, args.data, *names)),
+        _warehouse(spark, args),
+        args.date,
+        args.until,
+        thresholds=dict(zip(DEFAULT_THRESHOLDS, args.thresholds)),
+    )
+    return SUCCEEDED
+
+
 def _crm(spark: SparkSession, args: argparse.Namespace) -> int:
     """Export the follow-up lists, and the changes to the flagged customers, for the CRM."""
     sources = read_tables(spark, args.data, "customer_accounts", "customer_logins")
     lists = follow_up.follow_up_lists(*sources, args.date)
     follow_up.export_follow_up_lists(lists, args.outbox)
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     follow_up.sync_flagged_customers(*sources, warehouse, args.date, args.outbox)
     return SUCCEEDED
 
@@ -131,29 +171,42 @@ def _fetch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Call a feed's web APIs for a range of dates and land the responses."""
     endpoints = [web.Endpoint(*values) for values in args.endpoint]
     api = web.SALES_API if args.feed == "sales" else web.VENDOR_API
+    parameters = {**api.parameters, **({"limit": args.limit} if args.limit else {})}
+    api = dataclasses.replace(api, parameters=parameters, page_parameter=args.page_parameter)
     requests = api.requests(spark, endpoints, args.date, args.until or args.date)
-    web.land(web.fetch(requests, connections=args.connections), api.feed, args.landing)
+    attempts, cut = web.fetch(requests, connections=args.connections), []
+    if args.limit and not args.page_parameter:
+        cut = web.periods_at_limit(attempts, api.feed, args.limit)
+    for period in cut:
+        log.error("%s reached the limit of %d records and was not landed", period, args.limit)
+    web.land(attempts.where(~attempts.period.isin(cut)), api.feed, args.landing)
+    return FAILED if cut else SUCCEEDED
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge a stored table's small files, or a keyed table's batches."""
+    compact_files(_warehouse(spark, args), *args.table, args.target_mb * 2**20)
     return SUCCEEDED
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Bring a live table up to date with the files that have landed since the last call."""
-    STREAMS[args.name](args.landing, Warehouse(spark, args.warehouse), args.checkpoint)
+    STREAMS[args.name](args.landing, _warehouse(spark, args), args.checkpoint)
     return SUCCEEDED
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Run SQL over the warehouse, whose tables are named `dataset.table`, with the backticks."""
+    """Run SQL over the warehouse. Without --catalog, write `dataset.table` in backticks."""
     parameters = {name: _parameter_value(text) for name, text in args.param}
-    return _deliver(Warehouse(spark, args.warehouse).query(args.text, parameters), args)
+    answer = _warehouse(spark, args).query(args.text, parameters, args.output)
+    if not args.output:
+        answer.show(args.rows, truncate=False)
+    return SUCCEEDED
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a ready-made query over the raw tables."""
-    return _deliver(QUERIES[args.name](spark, args.data), args)
-
-
-def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
+    result = QUERIES[args.name](spark, args.data)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -161,6 +214,10 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
     return SUCCEEDED
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return (CatalogWarehouse if args.catalog else Warehouse)(spark, args.warehouse)
+
+
 def _parameter_value(text: str) -> object:
     try:
         return json.loads(text)
@@ -186,11 +243,17 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         for folder in needs:
             added.add_argument(f"--{folder}", required=True, help=folders[folder])
+        if "warehouse" in needs:
+            added.add_argument("--catalog", action="store_true", help="use the session's catalog")
         return added
 
     sales = command("sales", _sales, "landing", "warehouse")
     sales.add_argument("--strict", action="store_true", help="fail a date with any bad input")
-    for job in (sales, command("competitors", _competitors, "landing", "warehouse")):
+    competitors = command("competitors", _competitors, "landing", "warehouse")
+    vendor_fields = command("vendor-fields", _vendor_fields, "landing", "warehouse")
+    for job in (competitors, vendor_fields):
+        job.add_argument("--vendor", action="append", help="an expected vendor; default: any")
+    for job in (sales, competitors, vendor_fields):
         job.add_argument("--date", **day, help="the period to load; default: all that have landed")
         job.add_argument("--until", **day, help="the last period of a range")
         job.add_argument("--format", choices=["json", "parquet"], default="json")
@@ -201,9 +264,16 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--date", **day, help="the first week; default: the archive's")
     backfill.add_argument("--until", **day, help="the last week; default: the archive's")
 
-    churn = command("churn", _churn, "data", "warehouse")
-    churn.add_argument("--thresholds", nargs=3, type=int, metavar=("HIGH", "MEDIUM", "LOW"))
-    churn.set_defaults(thresholds=DEFAULT_THRESHOLDS.values())
+    churn = command("churn", _churn, "warehouse")
+    history = command("churn-history", _churn_history, "warehouse")
+    history.add_argument("--date", **day, required=True, help="the first weekly run")
+    history.add_argument("--until", **day, help="the last run of a range")
+    for job, third in ((churn, "TRANSACTIONS"), (history, "CANCELLATIONS")):
+        source = job.add_mutually_exclusive_group(required=True)
+        source.add_argument("--data", help=folders["data"])
+        source.add_argument("--tables", nargs=3, metavar=("ACCOUNTS", "LOGINS", third))
+        job.add_argument("--thresholds", nargs=3, type=int, metavar=("HIGH", "MEDIUM", "LOW"))
+        job.set_defaults(thresholds=DEFAULT_THRESHOLDS.values())
     churn.add_argument("--corrected", action="store_true", help="apply all corrections below")
     for correction in CORRECTIONS:
         churn.add_argument(f"--{correction.replace('_', '-')}", action="store_true")
@@ -222,6 +292,12 @@ def _parser() -> argparse.ArgumentParser:
     fetch.add_argument("--date", **day, required=True)
     fetch.add_argument("--until", **day)
     fetch.add_argument("--connections", type=int, help="requests in flight at a time")
+    fetch.add_argument("--limit", type=int, help="records to ask for at once; default: all")
+    fetch.add_argument("--page-parameter", help="ask page by page, with this URL parameter")
+
+    compact = command("compact", _compact, "warehouse")
+    compact.add_argument("table", type=split_name, metavar="DATASET.TABLE")
+    compact.add_argument("--target-mb", type=int, default=TARGET_BYTES // 2**20)
 
     sql = command("sql", _sql, "warehouse")
     sql.add_argument("text")

@@ -1,10 +1,32 @@
 """Ready-made loads of a folder of raw tables."""
 
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallymill.functions.dates import parse_time, utc_date, utc_instant
+from tallymill.operators.joins import join_lookup
+from tallymill.plans.load_accounts import CUSTOMER_TABLES, TARGETS, load_and_account
+from tallymill.sinks import CatalogWarehouse, Table, Warehouse
+from tallymill.sinks.compaction import compact_files
+from tallymill.sinks.table import touched
+from tallymill.sinks.warehouse import Layout, split_name
+from tallymill.sources.tables import SCHEMAS, YEAR_END, read_table, read_tables
+from tallymill.storage import materialize
+
+EXPECTED_VENDORS = ("vendor_amber", "vendor_birch", "vendor_cobalt", "vendor_dune")
+LOGIN_ARCHIVE_TABLE = Table(
+    "archive",
+    "customer_logins",
+    f"{SCHEMAS['customer_logins']}, login_month date",
+    partition_by=("login_month",),
+)
 
-from tallymill.functions.dates import parse_time
-from tallymill.sinks.warehouse import Warehouse
-from tallymill.sources.tables import read_table
+# Threads share the catalog, and must not use the same names at once.
+_CATALOG_NAMES = threading.Lock()
 
 
 def sink_stringify_temporals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,3 +37,59 @@ def sink_stringify_temporals(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     warehouse.load(events, "export", "sales_events", stringify_temporals=True, skip_empty=False)
     return warehouse.read("export", "sales_events")
+
+
+def warehouse_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the three main jobs into catalog tables, and account for every run and vendor."""
+    warehouse = CatalogWarehouse.temporary(spark)
+    responses = read_tables(spark, data_dir, "sales_payloads", "vendor_payloads")
+    with _borrowed_names(spark, [*CUSTOMER_TABLES, *(table.full_name for table in TARGETS)]):
+        for name, raw in CUSTOMER_TABLES.items():
+            layout = Layout(read_table(spark, data_dir, raw).schema)
+            warehouse.enter(*split_name(name), f"{data_dir}/{raw}.parquet", layout)
+        return materialize(load_and_account(*responses, warehouse, YEAR_END, EXPECTED_VENDORS))
+
+
+def warehouse_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the logins month by month as they arrived, compact twice, and report per partition."""
+    logins, warehouse = read_table(spark, data_dir, "customer_logins"), Warehouse.temporary(spark)
+    table, arrival = LOGIN_ARCHIVE_TABLE, F.col("received_at")
+    logins = logins.withColumn("login_month", F.trunc("login_date", "month"))
+    months = touched(logins.select(F.trunc(utc_date(arrival), "month").alias("month")), "month")
+    for month in map(F.lit, sorted(months)):
+        start, end = utc_instant(month), utc_instant(F.add_months(month, 1))
+        table.load(warehouse, logins.where((arrival >= start) & (arrival < end)))
+
+    def files(name: str) -> DataFrame:
+        rows = table.read(warehouse).select("login_month", F.input_file_name()).distinct()
+        return materialize(rows.groupBy("login_month").agg(F.count("*").alias(name)))
+
+    before = files("files_before")
+    compact_files(warehouse, table.dataset, table.name)
+    file_counts = join_lookup(before, files("files_after"), ["login_month"])
+    compact_files(warehouse, table.dataset, table.name)
+    contents = (
+        table.read(warehouse)
+        .groupBy(*table.column_names)
+        .count()
+        .groupBy("login_month")
+        .agg(
+            F.sum("count").alias("stored_rows"),
+            F.count("*").alias("distinct_rows"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+    )
+    return join_lookup(contents, file_counts, ["login_month"])
+
+
+@contextmanager
+def _borrowed_names(spark: SparkSession, names: Sequence[str]) -> Iterator[None]:
+    """Use free catalog names for external tables, and free them again; their files stay."""
+    with _CATALOG_NAMES:
+        if taken := [name for name in names if spark.catalog.tableExists(name)]:
+            raise ValueError(f"This trial load would change the catalog's own tables {taken}")
+        try:
+            yield
+        finally:
+            for name in filter(spark.catalog.tableExists, names):
+                spark.sql(f"DROP TABLE {name}")

@@ -1,12 +1,15 @@
+import json
 from datetime import date
 from functools import partial
+from urllib.parse import parse_qs, urlparse
 
 import pytest
 
 from tallymill.catalog import QUERIES
 from tallymill.cli import ALERTED, FAILED, SUCCEEDED, main
+from tallymill.plans.churn.state_history import STATE_HISTORY_TABLE
 from tallymill.plans.churn.weekly_job import SCORES_TABLE
-from tallymill.plans.market.weekly_job import GMV_TABLE, PRICING_TABLE
+from tallymill.plans.market.weekly_job import ALL_FIELDS_TABLE, GMV_TABLE, PRICING_TABLE
 from tallymill.plans.sales.daily_job import KPI_TABLE
 from tallymill.sources import web
 from tallymill.streaming.churn_tiers import LIVE_TIER_TABLE
@@ -44,6 +47,39 @@ def test_fetched_responses_feed_the_daily_job(run, warehouse, tmp_path, monkeypa
     assert [row.closed_won for row in KPI_TABLE.read(warehouse).collect()] == [1, 1]
 
 
+def test_a_large_day_is_fetched_whole_and_a_reached_limit_fails(
+    run, warehouse, tmp_path, monkeypatch, caplog
+):
+    # The address, the token and the answer are made up for the test.
+    def transport(request, headers):
+        (count,) = parse_qs(urlparse(request["url"]).query).get("limit", [12_000])
+        return 200, json.dumps({"records": [{"customer_id": n} for n in range(int(count))]})
+
+    monkeypatch.setattr(web, "fetch", partial(web.fetch, client=web.Client(transport, str)))
+    day = ["--date", "2025-07-01", "--landing", str(tmp_path / "landing")]
+    fetch = ["fetch", "sales", "--endpoint", "sales", "https://sales.invalid", "TOKEN", *day]
+    assert main([*fetch, "--limit", "10000"]) == FAILED
+    assert "2025-07-01 reached the limit" in caplog.text and not any(tmp_path.rglob("*.json"))
+    assert main(fetch) == run("sales", *day) == SUCCEEDED
+    assert KPI_TABLE.read(warehouse).first().total_leads == 12_000
+
+
+def test_all_fields_of_the_listed_vendors_are_loaded(run, sample_dir, warehouse):
+    landing = ["--landing", f"{sample_dir}/vendor_payloads.parquet", "--vendor", "vendor_amber"]
+    assert run("vendor-fields --format parquet --date 2025-07-06", *landing) == SUCCEEDED
+    loaded = warehouse.source(ALL_FIELDS_TABLE).select("week_ending", "vendor_source").distinct()
+    assert loaded.collect() == [(date(2025, 7, 6), "vendor_amber")]
+
+
+def test_a_history_grows_by_runs_and_can_be_compacted(run, sample_dir, warehouse):
+    for day in ("2025-06-23", "2025-06-30"):
+        assert run(f"churn-history --date {day} --data", sample_dir) == SUCCEEDED
+    versions = STATE_HISTORY_TABLE.read(warehouse).count()
+    assert STATE_HISTORY_TABLE.batches.read(warehouse).count() > versions
+    assert run("compact analytics_output.churn_state_history") == SUCCEEDED
+    assert STATE_HISTORY_TABLE.batches.read(warehouse).count() == versions
+
+
 def test_competitors_store_the_pricing_too(run, sample_dir, warehouse):
     landing = ["--landing", f"{sample_dir}/vendor_payloads.parquet"]
     assert run("competitors --format parquet --date 2025-07-06", *landing) == SUCCEEDED
