@@ -14,6 +14,7 @@ from tallymill.session import ship_package
 
 _LEVEL = 3
 _FOLDS = 4
+_FRAME_BYTES = 9
 
 
 @dataclass(frozen=True)
@@ -21,7 +22,7 @@ class Dictionaries:
     """What bad and good text look like, and in how large windows texts are compared with them.
 
     A long text soon becomes its own best dictionary. Compressing every window of it afresh keeps
-    the two dictionaries in play to its end.
+    the two dictionaries in play to its end. Small dictionaries learn habits and not single texts.
     """
 
     bad: bytes
@@ -34,34 +35,42 @@ class Dictionaries:
         bad, good = (_dictionary(texts[is_good == side], size, window) for side in (False, True))
         return cls(bad, good, window)
 
-    def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """For each text, the bytes that the good dictionary saves over the bad one, per byte."""
-        bad, good = _compressor(self.bad), _compressor(self.good)
+    def measure(self, texts: Sequence[bytes]) -> np.ndarray:
+        """For each text its margin and its smaller compressed size, both per byte of text.
 
-        def margin(text: bytes) -> float:
+        The margin is what the good dictionary saves over the bad one. An empty text has two zeros.
+        """
+        compressors = _compressor(self.bad), _compressor(self.good)
+
+        def sizes(text: bytes) -> list[float]:
             windows = _windows(text, self.window)
-            saved = sum(map(len, map(bad, windows))) - sum(map(len, map(good, windows)))
-            return saved / max(len(text), 1)
+            framing = _FRAME_BYTES * len(windows)
+            totals = [sum(map(len, map(compress, windows))) for compress in compressors]
+            return [(total - framing) / len(text) for total in totals]
 
-        return np.array([margin(text) for text in texts], float)
+        bad, good = np.reshape([sizes(text) if text else [0.0, 0.0] for text in texts], (-1, 2)).T
+        return np.column_stack([bad - good, np.minimum(bad, good)])
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Two dictionaries, and the logistic curve that turns their margin into a probability."""
+    """Two dictionaries, and the logistic curve that turns their margin into a probability.
+
+    A text that only repeats itself shrinks alike under both, so its margin says little. The curve
+    is therefore shifted by the compressed size. ``curve`` has the two slopes and the intercept.
+    """
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    curve: tuple[float, float, float]
 
     def score(self) -> Column:
-        """The chance that the ``text`` column is good. An empty text has a margin of 0."""
+        """The chance that the ``text`` column is good. Empty text scores like pure repetition."""
         ship_package(SparkSession.active())
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
-            margins = self.dictionaries.margins(texts.to_numpy(zero_copy_only=False))
-            return pa.array(_logistic(self.slope * margins + self.intercept))
+            measures = self.dictionaries.measure(texts.to_numpy(zero_copy_only=False))
+            return pa.array(_logistic(measures @ self.curve[:2] + self.curve[2]))
 
         return quality_score(text_bytes())
 
@@ -75,7 +84,7 @@ def train_quality_model(
     labels: DataFrame,
     sample_rows: int = 2000,
     sample_bytes: int = 8 * 2**20,
-    dictionary_bytes: int = 32 * 2**10,
+    dictionary_bytes: int = 8 * 2**10,
     window: int = 512,
 ) -> QualityModel:
     """Fit on the documents to which ``labels`` gives a ``quality`` of 1 (good) or 0 (bad).
@@ -99,15 +108,15 @@ def train_quality_model(
     texts, is_good = _sample(docs, known, sample_rows, sample_bytes)
     dictionaries = Dictionaries.train(texts, is_good, dictionary_bytes, window)
     if is_good.all() or not is_good.any():
-        return QualityModel(dictionaries, 0.0, prior)
+        return QualityModel(dictionaries, (0.0, 0.0, prior))
 
-    margins = np.zeros(len(texts))
+    measures = np.zeros((len(texts), 2))
     for fold in range(_FOLDS):
         unseen = np.arange(len(texts)) % _FOLDS == fold
         others = Dictionaries.train(texts[~unseen], is_good[~unseen], dictionary_bytes, window)
-        margins[unseen] = others.margins(texts[unseen])
+        measures[unseen] = others.measure(texts[unseen])
     weights = np.where(is_good, counts[True] / is_good.sum(), counts[False] / (~is_good).sum())
-    return QualityModel(dictionaries, *_fit_curve(margins, is_good, weights / weights.mean()))
+    return QualityModel(dictionaries, _fit_curve(measures, is_good, weights / weights.mean()))
 
 
 def _sample(docs: DataFrame, known: DataFrame, rows: int, size: int) -> tuple[np.ndarray, ...]:
@@ -153,19 +162,19 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
-def _fit_curve(margins: np.ndarray, is_good: np.ndarray, weights: np.ndarray) -> list[float]:
+def _fit_curve(measures: np.ndarray, is_good: np.ndarray, weights: np.ndarray) -> tuple[float, ...]:
     """Platt scaling by Newton steps. Softened targets keep the slope finite for a clean split."""
     targets = np.where(is_good, 1 - 1 / (is_good.sum() + 2), 1 / ((~is_good).sum() + 2))
-    features = np.column_stack([margins, np.ones_like(margins)])
+    features = np.column_stack([measures, np.ones(len(measures))])
 
     def loss(curve: np.ndarray) -> float:
         odds = features @ curve
         return weights @ (np.logaddexp(0, odds) - targets * odds)
 
-    curve = np.zeros(2)
+    curve = np.zeros(3)
     for _ in range(50):
         chances = _logistic(features @ curve)
-        curvature = features.T * (weights * chances * (1 - chances)) @ features + 1e-9 * np.eye(2)
+        curvature = features.T * (weights * chances * (1 - chances)) @ features + 1e-9 * np.eye(3)
         step = np.linalg.solve(curvature, features.T @ (weights * (chances - targets)))
         curve = min((curve - step / 2**halvings for halvings in range(10)), key=loss)
-    return curve.tolist()
+    return tuple(curve.tolist())
