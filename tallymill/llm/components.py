@@ -30,7 +30,7 @@ class Forest:
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that reaches a smaller one the smallest as its ``component``.
 
-    ``links`` has two columns of any orderable type. Each round hangs a node's smaller neighbours
+    ``links`` has two columns of any orderable type. Each pass hangs a node's smaller neighbours
     below the smallest of them, and then moves every link up a level. The number of links never
     grows, and long chains halve.
     """
@@ -39,12 +39,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
     )
     while True:
-        edges = stored(_merge_round(edges), "components")
+        edges = stored(_merge_pass(edges), "components")
         if not edges.where("moved").count():
             return edges.select("node", F.col("parent").alias("component")).distinct()
 
 
-def _merge_round(edges: DataFrame) -> DataFrame:
+def _merge_pass(edges: DataFrame) -> DataFrame:
     lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
     rehung = F.col("parent") != F.col("lowest")
     hung = join_lookup(edges.select("node", "parent"), lowest, ["node"], "inner").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.llm.documents import document_key, keep_documents, whole_text
 from tallymill.operators.joins import join_lookup
 from tallymill.session import shuffle_partitions
-from tallymill.storage import read_note, scratch_folder, sql_location, stored, write_note
+from tallymill.storage import exists, read_note, scratch_folder, sql_location, stored, write_note
 
 
 class DigestIndex:
@@ -70,6 +70,15 @@ class DigestIndex:
         """`admit` a batch, and return one row of it for each text that it brought first."""
         return keep_documents(docs, self.admit(docs, batch).where("kept"))
 
+    def copy_to(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A new index with the same entries in one file per bucket; every batch adds another."""
+        if exists(self.spark, folder):
+            raise FileExistsError(folder)
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        with self._as_table() as source, copy._as_table() as target:
+            self.spark.table(source).repartition(copy.buckets, "digest").write.insertInto(target)
+        return copy
+
     @contextmanager
     def _as_table(self) -> Iterator[str]:
         """Spark knows bucketing only from its catalog, so describe the folder there for a while."""

@@ -11,7 +11,7 @@ from tallymill.llm.embedding_dedup import near_duplicate_vectors
 from tallymill.llm.exact_dedup import DigestIndex
 from tallymill.llm.line_dedup import remove_repeated_runs
 from tallymill.llm.mixing import Curriculum, plan_curriculum
-from tallymill.llm.packing import cut_into_pieces, pack_pieces
+from tallymill.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from tallymill.llm.quality import QualityModel, train_quality_model
 from tallymill.llm.secret_scan import find_secrets
 from tallymill.llm.sharding import assign_shards
@@ -128,8 +128,16 @@ def curriculum(docs: DataFrame) -> Curriculum:
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """The packing of the documents, with a checksum in place of each piece's ids."""
-    pieces = cut_into_pieces(docs, _encoder("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
+    return pack_pieces(_with_checksum(_pieces(docs)), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences of `sequence_layout` themselves, with their token ids."""
+    return assemble_sequences(pack_pieces(_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_into_pieces(docs, _encoder("word_bpe_49k.json"), SEQUENCE_TOKENS)
 
 
 def _held_out() -> Column:

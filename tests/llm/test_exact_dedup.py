@@ -46,6 +46,14 @@ def test_later_batches_are_checked_against_the_index_and_appended(spark, documen
         DigestIndex(spark, folder, buckets=4)
 
 
+def test_a_copy_has_one_file_per_bucket_and_knows_the_same_texts(spark, documents, tmp_path):
+    index, rows = DigestIndex.temporary(spark), [(n, f"text {n}") for n in range(40)]
+    index.admit(documents(rows[:39]), "first")
+    copy = index.copy_to(str(tmp_path / "copy"), buckets=2)
+    assert len(stored_files(copy.folder)) == 2
+    assert_rows(copy.admit(documents(rows), "second").where("kept").select("doc_id"), [(39,)])
+
+
 def test_texts_can_be_normalised_first(spark, documents):
     docs = documents([(1, "Same"), (2, "sAME"), (3, None)])
     verdicts = DigestIndex.temporary(spark).admit(docs, "all", F.lower("text"))

@@ -1,10 +1,12 @@
 """The ready-made queries and the pipeline, on typical, odd and empty tables."""
 
+import re
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from itertools import accumulate
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -124,7 +126,7 @@ def test_the_token_dataset_holds_the_librarys_ids(spark, sample_dir, texts):
 
 
 @pytest.mark.parametrize("corpus", ["typical", "odd"])
-def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, documents, no_rows, corpus):
+def test_each_stage_works_on_what_the_last_one_kept(spark, sample_dir, documents, no_rows, corpus):
     folder = sample_dir if corpus == "typical" else no_rows
     steps = [queries.read_documents(spark, folder) if corpus == "typical" else documents(ODD_ROWS)]
     for name, stage in corpus_pipeline.STAGES:
@@ -146,3 +148,22 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, documen
     )
     fewest = sum(piece.length for piece in pieces) / 2048
     assert len(checked_sequences(pieces, 2048)) <= 1.005 * fewest + 1
+
+
+def test_the_command_writes_sequences_of_token_ids(spark, no_rows):
+    rows = [(1, "one small text", "web"), (2, "one small text", "web")]
+    pq.write_table(arrow_table(DOCUMENTS, rows), f"{no_rows}/documents.parquet")
+    corpus_pipeline.main([no_rows, f"{no_rows}/sequences"])
+    (sequence,) = spark.read.parquet(f"{no_rows}/sequences").collect()
+    (ids,) = plain_ids("word_bpe_49k.json", ["one small text"])
+    assert (sequence.doc_ids, np.frombuffer(sequence.ids, "<u4").tolist()) == ([2, 2], ids * 2)
+
+
+def test_the_readmes_example_runs(spark, documents, tmp_path):
+    readme = Path(queries.__file__).with_name("README.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    example = example.replace("/data/tokenizer.json", str(tokenizer_file("byte_bpe_50k.json")))
+    names = {"spark": spark, "crawl": documents([(1, "a", "web"), (2, "b", "books")])}
+    exec(example.replace('"/data/', f'"{tmp_path}/'), names)
+    assert [row.doc_id for row in names["in_training_order"].collect()] == [1, 2, 1, 2]
+    assert_rows(names["tokens"].select("doc_id", "start"), [(1, 0), (2, 2)])

@@ -30,7 +30,8 @@ def sure_spans(text: str | None) -> list[tuple]:
 
 def test_sure_spans_equal_a_plain_search(documents):
     rng = random.Random(2)
-    bits = ["Token", "secret", "API_KEY", "paſsword", *"::==  \"'\n😀é", "abc", "0f" * 6, ACCESS]
+    bits = ["Token", "secret", "API_KEY", "paſsword"]
+    bits += [*"::==  \"'\n😀é", "abc", "0f" * 6, ACCESS]
     rows = [
         *ODD_ROWS,
         *[(8, "secret: token: abcdefg"), (9, "f" * 23), (None, ACCESS[:-1])],

@@ -24,8 +24,8 @@ def plain_simhash(text: str | None) -> int:
 
 def test_fingerprints_and_groups_equal_a_comparison_of_all_pairs(documents):
     original = prose(1, 900)
-    near = [(20, original + "one more"), (21, original.upper()), (22, "a b c d e"), (23, "a b " * 9)]
-    rows = [*ODD_ROWS, *near]
+    near = [(20, original + "one more"), (21, original.upper())]
+    rows = [*ODD_ROWS, *near, (22, "a b c d e"), (23, "a b " * 9)]
     prints = [plain_simhash(row[1]) for row in rows]
     groups = components(len(rows), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
     expected = []
@@ -48,10 +48,8 @@ def test_skipping_tiles_loses_no_link(table, radius, tile_rows):
     prints = sorted(set(prints), key=signed)
     groups = components(len(prints), lambda a, b: (prints[a] ^ prints[b]).bit_count() <= radius)
     rows = table("fingerprint bigint", [(signed(bits),) for bits in prints * 2])
-    assert_rows(
-        fingerprint_groups(rows, radius, tile_rows),
-        [(signed(prints[n]), signed(prints[first])) for n, first in enumerate(groups) if first != n],
-    )
+    expected = [(signed(prints[n]), signed(prints[to])) for n, to in enumerate(groups) if to != n]
+    assert_rows(fingerprint_groups(rows, radius, tile_rows), expected)
 
 
 def test_one_whole_row_of_each_group_stays(documents):
