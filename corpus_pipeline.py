@@ -8,6 +8,7 @@ empty table gives an empty result.
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,19 +55,25 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, handing each result on as Parquet."""
-    docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+    return _apply(STAGES, spark, sf_dir)
 
 
-def main() -> None:
-    """Run the pipeline from the command line."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Write the packed sequences themselves, with their token ids, where `run` gives checksums."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
-    arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    mixed = _apply(STAGES[:-1], spark, arguments.tables)
+    queries.training_sequences(mixed).write.parquet(arguments.output)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs = queries.read_documents(spark, sf_dir)
+    for name, stage in stages:
+        docs = stored(stage(spark, docs, sf_dir), name)
+    return docs
 
 
 if __name__ == "__main__":
