@@ -80,9 +80,9 @@ def _parse_wrapped(body: Column, field: str) -> Column:
 
     A body cannot close the wrapper and open another, or forge the mark, without knowing their name.
     """
-    wrapped = F.concat(F.lit(f'{{"{_UNGUESSABLE}":['), body, F.lit(f',{{"{_UNGUESSABLE}":true}}]}}'))
+    opening, closing = f'{{"{_UNGUESSABLE}":[', f',{{"{_UNGUESSABLE}":true}}]}}'
     layout = f"{_UNGUESSABLE} array<struct<{field}, {_UNGUESSABLE}: boolean>>, rejected string"
-    return F.from_json(wrapped, layout, _STRICT_JSON)
+    return F.from_json(F.concat(F.lit(opening), body, F.lit(closing)), layout, _STRICT_JSON)
 
 
 def _if_whole(parsed: Column, use: Callable[[Column], Column]) -> Column:

@@ -50,7 +50,8 @@ def test_silent_vendors_are_reported_and_unlisted_ones_left_out(table, warehouse
     toys = [{"category": "Toys", "gmv": 5}]
     answers = [("amber", FIRST, 200, toys), ("odd", FIRST, 200, toys), ("odd", SECOND, 200, toys)]
     warehouse.load(responses(table, answers), "landed", "vendors")
-    run = run_competitor_job("landed.vendors", warehouse, vendors=["amber", "dune"], gmv_table="a.b")
+    expected = ["amber", "dune"]
+    run = run_competitor_job("landed.vendors", warehouse, vendors=expected, gmv_table="a.b")
     assert run.missing == [(FIRST, "dune"), (SECOND, "amber"), (SECOND, "dune")]
     assert run.unlisted == [(FIRST, "odd"), (SECOND, "odd")] and set(run.failed) == {SECOND}
     assert_rows(warehouse.read("a", "b"), [(FIRST, "Toys", "amber", 5.0)])

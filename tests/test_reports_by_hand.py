@@ -168,7 +168,7 @@ def test_revenue_by_sql_keeps_huge_amounts_and_skips_missing_ones(report):
     assert report("warehouse_sql_query", customer_transactions=rows).first().revenue == 2e16 + 8
 
 
-def test_a_win_counts_from_the_first_lead_to_the_second(report):
+def test_a_win_is_timed_from_the_first_lead_and_never_before_it(report):
     rows = [event(who, LEAD) for who in (1, 2, 3)] + [event(4, LEAD, days=7, seconds=-1)]
     rows += [event(1, WON, days=30), event(2, LEAD, days=20), event(2, WON, days=30, seconds=1)]
     rows += [event(3, WON, seconds=-1), event(4, WON, days=200), event(5, WON)]
@@ -188,7 +188,7 @@ def test_stage_durations_are_interpolated_between_neighbouring_stages(report):
 
 def test_the_chance_of_a_win_allows_for_loops(report):
     walks = [[LEAD, DEMO, LEAD, DEMO, WON], [LEAD, LOST], [LEAD]]
-    rows = [event(n, stage, days=at) for n, walk in enumerate(walks) for at, stage in enumerate(walk)]
+    rows = [event(n, stage, days=at) for n in range(3) for at, stage in enumerate(walks[n])]
     # Half the leads reach a demo, which wins or goes back: lead = demo / 2, demo = (1 + lead) / 2.
     assert_rows(
         report("stage_win_probability", sales_events=rows * 2),
@@ -201,8 +201,8 @@ def test_tiers_are_projected_by_the_observed_weekly_moves(report):
     logins = [(1, date(2025, 5, 26)), (2, date(2025, 6, 30))]
     projected = report("churn_tier_projection", customer_logins=logins)
     assert_rows(
-        projected.where("weeks_ahead = 2"),
-        [(2, "active", 0.64), (2, "low_risk", 1.36), (2, "medium_risk", 0.0), (2, "high_risk", 0.0)],
+        projected.where("weeks_ahead = 2").drop("weeks_ahead"),
+        [("active", 0.64), ("low_risk", 1.36), ("medium_risk", 0.0), ("high_risk", 0.0)],
     )
 
 

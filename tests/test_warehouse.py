@@ -221,7 +221,7 @@ def test_zoned_timestamps_become_text_only_on_request(table, warehouse):
     assert_rows(warehouse.read("d", "text"), [("2025-01-31 08:05:00+00:00", moment)])
 
 
-def test_sql_finds_tables_by_name_and_binds_parameters_as_values(table, warehouse, caplog, tmp_path):
+def test_sql_finds_tables_and_binds_parameters_as_values(table, warehouse, caplog, tmp_path):
     caplog.set_level("INFO", "tallymill")
     warehouse.load(table("name string", [("a",), ("O'Hara",)]), "crm", "people")
     Path(warehouse.root, "notes.txt").touch()
