@@ -1,66 +1,79 @@
 """Rows that one micro-batch hands to the next.
 
 Spark's stateful operators give all of a key's rows to one task, and hide unfinished results. Rows
-carried as a table can instead be combined with a batch by ordinary, skew-safe operators, and read
-between runs.
+carried in a keyed table can instead be combined with a batch by ordinary, skew-safe operators, and
+read between runs.
 """
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.cleaning import stamp
 from tallymill.operators.joins import broadcast_if_small
-from tallymill.sinks import Mode, Table, Warehouse
-from tallymill.sinks.swap import Swap
-from tallymill.sinks.warehouse import empty_table
-from tallymill.storage import read_note, write_note
+from tallymill.sinks import KeyedTable, Mode, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
+_PROGRESS = ("last_batch", "clock")
+
 
 @dataclass(frozen=True)
 class Carry:
-    """The carried rows of one stream, with its clock: the latest arrival, in microseconds.
+    """The carried rows of one stream, by customer, and its clock: the latest arrival.
 
-    Batches take turns between two folders in the checkpoint. A batch never writes to the folder
-    that it reads, so repeating it is safe.
+    A row without a customer holds the last batch and the clock. It is stored together with each
+    batch's changes, so a batch has either happened in full or not at all.
     """
 
-    checkpoint: str
-    schema: str
-
-    def before(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, int | None]:
-        """The rows and the clock that the previous batch left."""
-        if batch_id == 0:
-            return empty_table(spark, self.schema), None
-        folder = self._folder(batch_id - 1)
-        note = read_note(spark, f"{folder}/_batch.json")
-        if note is None or note["batch_id"] != batch_id - 1:
-            raise RuntimeError(f"{folder} does not hold the state of batch {batch_id - 1}")
-        return spark.read.schema(self.schema).parquet(folder), note["clock"]
-
-    def save(self, rows: DataFrame, batch_id: int, clock: int | None) -> None:
-        """Leave rows for the next batch."""
-        swap = Swap(rows.sparkSession, self._folder(batch_id))
-        with swap.staging() as staged:
-            rows.write.parquet(staged)
-            write_note(swap.spark, f"{staged}/_batch.json", {"batch_id": batch_id, "clock": clock})
-            swap.publish(staged)
-
-    def latest(self, spark: SparkSession) -> tuple[DataFrame, int]:
-        """The rows that the last complete batch left, and its id; -1 before the first.
-
-        Readers should ignore what a later, interrupted batch wrote, as it is still in these rows.
-        """
-        notes = [read_note(spark, f"{self._folder(turn)}/_batch.json") for turn in (0, 1)]
-        newest = max((note["batch_id"] for note in notes if note), default=-1)
-        return self.before(spark, newest + 1)[0], newest
+    name: str
+    columns: str
+    key: tuple[str, ...]
+
+    @property
+    def table(self) -> KeyedTable:
+        """Where the rows are kept."""
+        columns = f"{self.columns}, last_batch bigint, clock bigint"
+        return KeyedTable("live", self.name, columns, self.key)
+
+    def rows(self, warehouse: Warehouse) -> DataFrame:
+        """The rows that the last complete batch left."""
+        return self.table.read(warehouse).where("customer_id IS NOT NULL").drop(*_PROGRESS)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.checkpoint}/carried/{batch_id % 2}"
+    def progress(self, warehouse: Warehouse) -> tuple[int, int | None]:
+        """The last complete batch, -1 before the first, and the clock in microseconds.
+
+        Readers should ignore what a later, interrupted batch wrote, as it is still in `rows`.
+        """
+        marks = self.table.batches.read(warehouse).where("customer_id IS NULL")
+        return tuple(max(marks.select(*_PROGRESS).collect(), default=(-1, None)))
+
+    def resume(self, warehouse: Warehouse, batch_id: int) -> tuple[bool, int | None]:
+        """Whether a batch is already complete, and the clock."""
+        warehouse.recover(self.table.dataset, self.name)
+        last_batch, clock = self.progress(warehouse)
+        if batch_id - last_batch not in (0, 1):
+            raise RuntimeError(f"live.{self.name} was written under another checkpoint")
+        return batch_id == last_batch, clock
+
+    def concerned(self, warehouse: Warehouse, arrived: DataFrame, newly_due: Column) -> DataFrame:
+        """The `rows` of the customers with an arrival or a ``newly_due`` row; others stay put."""
+        if not warehouse.exists(self.table.dataset, self.name):
+            return self.rows(warehouse)
+        due = self.table.batches.read(warehouse).where(newly_due).select("customer_id")
+        customers = broadcast_if_small(arrived.select("customer_id").union(due).distinct())
+        return self.rows(warehouse).join(customers, "customer_id", "left_semi")
+
+    def save(
+        self, warehouse: Warehouse, old: DataFrame, new: DataFrame, batch_id: int, clock: int | None
+    ) -> None:
+        """Put ``new`` rows in place of the ``old`` ones, which completes the batch."""
+        gone = stamp(old.select(*self.key).join(new, list(self.key), "left_anti"), deleted=True)
+        mark = stamp(warehouse.spark.range(0, 1, 1, 1), last_batch=batch_id, clock=clock)
+        current = stamp(new.unionByName(mark, allowMissingColumns=True), deleted=False)
+        self.table.upsert(warehouse, current.unionByName(gone, allowMissingColumns=True))
 
 
 def take_in(
@@ -82,10 +95,3 @@ def take_in(
         rows = stamp(batch.where(out_of_turn), batch_id=batch_id)
         quarantine.load(warehouse, rows, Mode.REPLACE_PARTITIONS)
     return clock, set_aside
-
-
-def split_carried(carried: DataFrame, arrived: DataFrame, due: Column) -> list[DataFrame]:
-    """The carried rows of customers with arrivals or a ``due`` row, and those of the others."""
-    concerned = arrived.select("customer_id").union(carried.where(due).select("customer_id"))
-    concerned = broadcast_if_small(concerned.distinct())
-    return [carried.join(concerned, "customer_id", how) for how in ("left_semi", "left_anti")]

@@ -11,13 +11,17 @@ from tallymill.sinks import Mode, Table, Warehouse
 from tallymill.sources.tables import SCHEMAS
 from tallymill.stages import LEAD, WON
 from tallymill.storage import materialize
-from tallymill.streaming.carry import Carry, split_carried, take_in
+from tallymill.streaming.carry import Carry, take_in
 from tallymill.streaming.runner import read_landed, run_available
 
 MAX_LEAD_AGE_DAYS = 90
 MAX_DELAY_DAYS = 7
 
-_CARRIED = "customer_id bigint, event_time timestamp_ntz, is_win boolean, lead_time timestamp_ntz"
+WAITING = Carry(
+    "lead_to_win_waiting",
+    "customer_id bigint, event_time timestamp_ntz, is_win boolean, lead_time timestamp_ntz",
+    key=("customer_id", "event_time", "is_win"),
+)
 MATCHES_TABLE = Table(
     "live",
     "lead_to_win",
@@ -40,18 +44,19 @@ def update_lead_to_win(landing: str, warehouse: Warehouse, checkpoint: str) -> i
     that horizon only each customer's latest is carried, until it is too old to match. A
     stream-stream join would instead pair every lead of a busy customer with every win.
 
-    Only customers with new events or an expiring one are recomputed. Returns the number of timely
+    Only customers with new events or an expiring one are rewritten. Returns the number of timely
     events that landed too far out of turn to count; they are in `OUT_OF_TURN_TABLE`.
     """
-    carry, set_aside = Carry(checkpoint, _CARRIED), {}
-    time, is_win = F.col("event_time"), F.col("is_win")
+    set_aside, time = {}, F.col("event_time")
     timely = _is_in_time_for(utc_time("received_at"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        carried, clock = carry.before(batch.sparkSession, batch_id)
-        overtaken = _is_in_time_for(_clock_time(clock)).eqNullSafe(False)
+        is_done, before = WAITING.resume(warehouse, batch_id)
+        if is_done:
+            return
+        overtaken = _is_in_time_for(_clock_time(before)).eqNullSafe(False)
         clock, set_aside[batch_id] = take_in(
-            batch, batch_id, clock, timely & overtaken, OUT_OF_TURN_TABLE, warehouse
+            batch, batch_id, before, timely & overtaken, OUT_OF_TURN_TABLE, warehouse
         )
         arrived = batch.where(timely & ~overtaken).select(
             "customer_id",
@@ -59,30 +64,29 @@ def update_lead_to_win(landing: str, warehouse: Warehouse, checkpoint: str) -> i
             (strip("stage_name") == WON).alias("is_win"),
         )
         horizon = _days_before(_clock_time(clock), MAX_DELAY_DAYS)
-        expired = time < F.when(is_win, horizon).otherwise(_days_before(horizon, MAX_LEAD_AGE_DAYS))
-        concerned, resting = split_carried(carried, arrived, expired)
-        events = concerned.drop("lead_time").unionByName(arrived).distinct()
+        carried = WAITING.concerned(warehouse, arrived, _has_expired(clock) & ~_has_expired(before))
+        events = carried.drop("lead_time").unionByName(arrived).distinct()
         matched = materialize(_with_lead_time(events))
 
         certain = stamp(_matches(matched.where(time < horizon)), batch_id=batch_id)
         MATCHES_TABLE.load(warehouse, certain, Mode.REPLACE_PARTITIONS)
 
         old_leads = (
-            matched.where((time < horizon) & ~expired)
+            matched.where((time < horizon) & ~_has_expired(clock))
             .groupBy("customer_id", "is_win")
             .agg(F.max(time).alias("event_time"))
         )
         waiting = matched.where(time >= horizon).unionByName(old_leads, allowMissingColumns=True)
-        carry.save(waiting.unionByName(resting), batch_id, clock)
+        WAITING.save(warehouse, carried, waiting, batch_id, clock)
 
     stream = read_landed(warehouse.spark, landing, "sales_events")
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)
     return sum(set_aside.values())
 
 
-def all_matches(warehouse: Warehouse, checkpoint: str) -> DataFrame:
+def all_matches(warehouse: Warehouse) -> DataFrame:
     """The written matches, and the wins still waiting with the best lead known so far."""
-    waiting, batch_id = Carry(checkpoint, _CARRIED).latest(warehouse.spark)
+    waiting, (batch_id, _) = WAITING.rows(warehouse), WAITING.progress(warehouse)
     certain = MATCHES_TABLE.read(warehouse).where(F.col("batch_id") <= batch_id)
     return certain.drop("batch_id").unionByName(_matches(waiting))
 
@@ -93,6 +97,13 @@ def _is_in_time_for(moment: Column) -> Column:
     return matters & (parse_time("event_date") >= _days_before(moment, MAX_DELAY_DAYS))
 
 
+def _has_expired(clock: int | None) -> Column:
+    """Whether a win can get no other lead any more, or a lead no other win."""
+    horizon = _days_before(_clock_time(clock), MAX_DELAY_DAYS)
+    oldest_lead = _days_before(horizon, MAX_LEAD_AGE_DAYS)
+    return F.col("event_time") < F.when(F.col("is_win"), horizon).otherwise(oldest_lead)
+
+
 def _with_lead_time(events: DataFrame) -> DataFrame:
     time, lead_time = F.col("event_time"), F.col("lead_time")
     linked = with_previous(

@@ -8,13 +8,14 @@ from tallymill.operators.cleaning import stamp
 from tallymill.sinks import Mode, Table, Warehouse
 from tallymill.sources.tables import SCHEMAS
 from tallymill.storage import materialize
-from tallymill.streaming.carry import Carry, split_carried, take_in
+from tallymill.streaming.carry import Carry, take_in
 from tallymill.streaming.runner import read_landed, run_available
 
 MAX_PAUSE_DAYS = 30
 MAX_DELAY_DAYS = 7
 
 _SPELL = "customer_id bigint, spell_start date, spell_end date, login_days int, logins bigint"
+OPEN_SPELLS = Carry("login_spells_open", _SPELL, key=("customer_id", "spell_start"))
 FINISHED_SPELLS_TABLE = Table(
     "live", "login_spells_finished", f"{_SPELL}, batch_id bigint", partition_by=("batch_id",)
 )
@@ -31,45 +32,42 @@ def update_login_spells(landing: str, warehouse: Warehouse, checkpoint: str) ->
 
     A login counts if it arrives 0 to 7 days after its date. An open spell is carried in pieces:
     one for its settled past, and one for each day that late logins can still reach. Only customers
-    with new logins or an expiring piece are recomputed. Returns the number of timely logins that
+    with new logins or an expiring piece are rewritten. Returns the number of timely logins that
     landed too far out of turn to count; they are in `OUT_OF_TURN_TABLE`.
     """
-    carry, set_aside = Carry(checkpoint, _SPELL), {}
-    day = F.col("login_date")
+    set_aside, day, end = {}, F.col("login_date"), F.col("spell_end")
     timely = F.datediff(utc_date("received_at"), day).between(0, MAX_DELAY_DAYS)
+    counts = F.col("customer_id").isNotNull() & timely
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        carried, clock = carry.before(batch.sparkSession, batch_id)
-        overtaken = (F.datediff(_clock_date(clock), day) > MAX_DELAY_DAYS).eqNullSafe(True)
-        counts = F.col("customer_id").isNotNull() & timely
+        is_done, before = OPEN_SPELLS.resume(warehouse, batch_id)
+        if is_done:
+            return
+        overtaken = (day < _first_reachable_day(before)).eqNullSafe(True)
         clock, set_aside[batch_id] = take_in(
-            batch, batch_id, clock, counts & overtaken, OUT_OF_TURN_TABLE, warehouse
+            batch, batch_id, before, counts & overtaken, OUT_OF_TURN_TABLE, warehouse
         )
-        reachable = F.date_sub(_clock_date(clock), MAX_DELAY_DAYS)
-
-        def is_over(last_login: Column) -> Column:
-            return F.datediff(reachable, last_login) > MAX_PAUSE_DAYS
-
         arrived = _day_pieces(batch.where(counts & ~overtaken))
-        concerned, resting = split_carried(carried, arrived, is_over(F.col("spell_end")))
-        open_day = F.when(F.col("spell_start") >= reachable, F.col("spell_start"))
-        pieces = concerned.unionByName(arrived).withColumn("open_day", open_day)
-        last_login = F.max("spell_end").over(Window.partitionBy("customer_id", "spell"))
-        marked = _numbered(_compacted(pieces)).withColumn("finished", is_over(last_login))
+        carried = OPEN_SPELLS.concerned(
+            warehouse, arrived, _is_over(end, clock) & ~_is_over(end, before)
+        )
+        open_day = F.when(F.col("spell_start") >= _first_reachable_day(clock), F.col("spell_start"))
+        pieces = carried.unionByName(arrived).withColumn("open_day", open_day)
+        last_login = F.max(end).over(Window.partitionBy("customer_id", "spell"))
+        marked = _numbered(_compacted(pieces)).withColumn("finished", _is_over(last_login, clock))
         settled = materialize(_joined(marked, "finished", "open_day").drop("open_day"))
         finished = stamp(settled.where("finished"), batch_id=batch_id)
         FINISHED_SPELLS_TABLE.load(warehouse, finished, Mode.REPLACE_PARTITIONS)
-        still_open = settled.where(~F.col("finished")).drop("finished")
-        carry.save(still_open.unionByName(resting), batch_id, clock)
+        OPEN_SPELLS.save(warehouse, carried, settled.where("NOT finished"), batch_id, clock)
 
     stream = read_landed(warehouse.spark, landing, "customer_logins")
     run_available(stream.writeStream.foreachBatch(apply), checkpoint)
     return sum(set_aside.values())
 
 
-def all_spells(warehouse: Warehouse, checkpoint: str) -> DataFrame:
+def all_spells(warehouse: Warehouse) -> DataFrame:
     """The finished spells and those still open after the last run."""
-    pieces, batch_id = Carry(checkpoint, _SPELL).latest(warehouse.spark)
+    pieces, (batch_id, _) = OPEN_SPELLS.rows(warehouse), OPEN_SPELLS.progress(warehouse)
     finished = FINISHED_SPELLS_TABLE.read(warehouse).where(F.col("batch_id") <= batch_id)
     return finished.drop("batch_id").unionByName(_joined(_numbered(pieces)))
 
@@ -121,5 +119,9 @@ def _joined(numbered: DataFrame, *apart: str) -> DataFrame:
     )
 
 
-def _clock_date(clock: int | None) -> Column:
-    return utc_date(F.timestamp_micros(F.lit(clock).cast("long")))
+def _first_reachable_day(clock: int | None) -> Column:
+    return F.date_sub(utc_date(F.timestamp_micros(F.lit(clock).cast("long"))), MAX_DELAY_DAYS)
+
+
+def _is_over(last_login: Column, clock: int | None) -> Column:
+    return F.datediff(_first_reachable_day(clock), last_login) > MAX_PAUSE_DAYS

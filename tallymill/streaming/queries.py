@@ -19,50 +19,50 @@ from tallymill.streaming.vendor_weeks import LIVE_GMV_TABLE, update_vendor_weeks
 
 def stream_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each closed day's funnel, from the events that arrived before it closed."""
-    warehouse, _ = _replay(spark, data_dir, "sales_events", update_daily_funnel)
+    warehouse = _replay(spark, data_dir, "sales_events", update_daily_funnel)
     return CLOSED_FUNNEL_TABLE.read(warehouse)
 
 
 def stream_sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily KPIs after every event has streamed in."""
-    warehouse, _ = _replay(spark, data_dir, "sales_events", update_sales_kpis)
+    warehouse = _replay(spark, data_dir, "sales_events", update_sales_kpis)
     return LIVE_KPI_TABLE.read(warehouse)
 
 
 def stream_deal_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current and furthest stage after every event has streamed in."""
-    warehouse, _ = _replay(spark, data_dir, "sales_events", update_deal_stages)
+    warehouse = _replay(spark, data_dir, "sales_events", update_deal_stages)
     return DEAL_STAGE_TABLE.read(warehouse)
 
 
 def stream_lead_to_win(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timely win with the lead that started it."""
-    return all_matches(*_replay(spark, data_dir, "sales_events", update_lead_to_win))
+    return all_matches(_replay(spark, data_dir, "sales_events", update_lead_to_win))
 
 
 def stream_churn_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's tier on the date that the login stream has reached."""
-    warehouse, _ = _replay(spark, data_dir, "customer_logins", update_churn_tiers)
+    warehouse = _replay(spark, data_dir, "customer_logins", update_churn_tiers)
     return LIVE_TIER_TABLE.read(warehouse)
 
 
 def stream_login_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's spells of activity, finished or still open."""
-    return all_spells(*_replay(spark, data_dir, "customer_logins", update_login_spells))
+    return all_spells(_replay(spark, data_dir, "customer_logins", update_login_spells))
 
 
 def stream_vendor_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GMV table after every vendor response has landed."""
-    warehouse, _ = _replay(spark, data_dir, "vendor_payloads", update_vendor_weeks)
+    warehouse = _replay(spark, data_dir, "vendor_payloads", update_vendor_weeks)
     return LIVE_GMV_TABLE.read(warehouse)
 
 
 def _replay(
     spark: SparkSession, data_dir: str, table: str, update: Callable[[str, Warehouse, str], object]
-) -> tuple[Warehouse, str]:
+) -> Warehouse:
     folder = scratch_folder(spark, "replay")
     landing, checkpoint = f"{folder}/landing", f"{folder}/checkpoint"
     warehouse = Warehouse(spark, f"{folder}/warehouse")
     archive = read_table(spark, data_dir, table)
     replay(archive, table, landing, lambda: update(landing, warehouse, checkpoint))
-    return warehouse, checkpoint
+    return warehouse

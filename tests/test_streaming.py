@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallymill.catalog import QUERIES, expected_sql
 from tallymill.session import SETTINGS, spark_settings
+from tallymill.sinks.compaction import compact_files
 from tallymill.stages import LEAD, WON
 from tallymill.streaming import lead_to_win, login_spells, queries, runner
 from tallymill.streaming.carry import Carry
@@ -90,13 +91,11 @@ def test_silent_customers_move_on_with_the_streams_date(deliver, warehouse):
     assert_rows(LIVE_TIER_TABLE.read(warehouse), [(1, day(10), 61, "medium_risk")])
 
 
-def test_a_late_login_unites_spells_and_finished_ones_leave_no_state(
-    spark, deliver, warehouse, checkpoint
-):
+def test_a_late_login_unites_spells_and_finished_ones_leave_no_state(deliver, warehouse):
     def send(*logins):
         rows = [(who, day(dated), at(arrived)) for who, dated, arrived in logins]
         deliver(update_login_spells, "customer_logins", rows)
-        return all_spells(warehouse, checkpoint)
+        return all_spells(warehouse)
 
     assert send((1, 0, 0), (1, 1, 1), (1, 38, 38)).count() == 2
     united = (1, day(0), day(38), 4, 5)
@@ -104,12 +103,10 @@ def test_a_late_login_unites_spells_and_finished_ones_leave_no_state(
     assert FINISHED_SPELLS_TABLE.read(warehouse).isEmpty()
     send((2, 76, 76))
     assert_rows(FINISHED_SPELLS_TABLE.read(warehouse), [(*united, 2)])
-    assert_rows(spark.read.parquet(f"{checkpoint}/carried/0").select("customer_id"), [(2,)])
+    assert_rows(login_spells.OPEN_SPELLS.rows(warehouse).select("customer_id"), [(2,)])
 
 
-def test_an_interrupted_batch_is_invisible_until_it_is_repeated(
-    deliver, warehouse, checkpoint, monkeypatch
-):
+def test_an_interrupted_batch_is_invisible_until_it_is_repeated(deliver, warehouse, monkeypatch):
     def stop(*_):
         raise ConnectionError("stopped for the test")
 
@@ -118,25 +115,23 @@ def test_an_interrupted_batch_is_invisible_until_it_is_repeated(
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Carry, "save", stop)
         deliver(update_login_spells, "customer_logins", [(2, day(90), at(90))])
-    assert_rows(all_spells(warehouse, checkpoint), [first])
+    assert_rows(all_spells(warehouse), [first])
     deliver(update_login_spells, "customer_logins", [])
-    assert_rows(all_spells(warehouse, checkpoint), [first, second])
+    assert_rows(all_spells(warehouse), [first, second])
 
 
-def test_a_win_waits_for_late_leads_and_old_leads_are_forgotten(
-    spark, deliver, warehouse, checkpoint
-):
+def test_a_win_waits_for_late_leads_and_old_leads_are_forgotten(deliver, warehouse):
     def send(*events):
         rows = [(1, stage, str(day(dated)), None, at(arrived)) for stage, dated, arrived in events]
         deliver(update_lead_to_win, "sales_events", rows)
-        return [row.hours_to_win for row in sorted(all_matches(warehouse, checkpoint).collect())]
+        return [row.hours_to_win for row in sorted(all_matches(warehouse).collect())]
 
     assert send((LEAD, 0, 0), (WON, 20, 20)) == [480]
     assert send((LEAD, 19, 26), (WON, 20, 26)) == [24]
     assert MATCHES_TABLE.read(warehouse).isEmpty()
     assert send((WON, 109, 109), (WON, 110, 110), (None, 0, 200)) == [24, 90 * 24, None]
     assert MATCHES_TABLE.read(warehouse).count() == 3
-    assert spark.read.parquet(f"{checkpoint}/carried/0").isEmpty()
+    assert lead_to_win.WAITING.rows(warehouse).isEmpty()
 
 
 def test_vendor_runs_touch_only_the_weeks_with_new_responses(deliver, warehouse):
@@ -203,6 +198,18 @@ def test_within_a_day_only_the_customers_who_logged_in_are_written(deliver, ware
     assert_rows(tiers, [("low_risk", 99), ("active", 1)])
 
 
+def test_one_login_rewrites_one_customers_open_spell(deliver, warehouse):
+    carried = login_spells.OPEN_SPELLS.table
+    deliver(update_login_spells, "customer_logins", [(who, day(0), at(0)) for who in range(100)])
+    deliver(update_login_spells, "customer_logins", [(7, day(9), at(9))])
+    written = carried.batches.read(warehouse).where("batch_id = 1 AND customer_id IS NOT NULL")
+    assert {row.customer_id for row in written.collect()} == {7}
+    compact_files(warehouse, carried.dataset, carried.name)
+    deliver(update_login_spells, "customer_logins", [(None, None, at(40))])
+    assert FINISHED_SPELLS_TABLE.read(warehouse).count() == 99
+    assert_rows(all_spells(warehouse).where("logins > 1"), [(7, day(0), day(9), 2, 2)])
+
+
 def test_a_late_event_opens_only_its_month_and_writes_only_its_day(deliver, warehouse):
     def send(*events):
         rows = [(who, LEAD, str(day(dated)), None, at(70)) for who, dated in events]
