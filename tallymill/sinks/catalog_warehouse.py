@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from tallymill.sinks.swap import Swap
 from tallymill.sinks.warehouse import Layout, Mode, Warehouse
 from tallymill.sources.sql import run_sql
 from tallymill.storage import sql_location
@@ -58,6 +59,14 @@ class CatalogWarehouse(Warehouse):
                 self._enter_own(dataset, table, self.layout(dataset, table))
         return run_sql(self.spark, sql, {}, parameters, output)
 
+    def recover(self, dataset: str, table: str) -> None:
+        """Complete a killed load's renames, and let the catalog know of its partitions."""
+        swap = Swap(self.spark, self.path(dataset, table))
+        if swap.is_unfinished:
+            swap.finish()
+            if self._is_entered(dataset, table):
+                self._refresh(dataset, table, self.layout(dataset, table))
+
     def write(
         self, df: DataFrame, dataset: str, table: str, mode: Mode, layout: Layout, skip_empty: bool
     ) -> int:
