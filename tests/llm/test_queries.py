@@ -19,7 +19,7 @@ from tallymill.llm import queries
 from tallymill.storage import stored
 from tests.awkward_tables import arrow_table
 from tests.compare import assert_rows, assert_same_table
-from tests.llm.conftest import DOCUMENTS, ODD_ROWS, plain_ids
+from tests.llm.conftest import DOCUMENTS, ODD_ROWS, plain_ids, tokenizer_file
 from tests.llm.test_embedding_dedup import VECTORS, all_pairs
 from tests.llm.test_packing import checked_sequences
 from tests.llm.test_quality import LABELS
