@@ -31,9 +31,11 @@ def update_churn_tiers(landing: str, warehouse: Warehouse, checkpoint: str) -> N
     def publish(changed: DataFrame, _batch_id: int) -> None:
         changed = materialize(changed)
         (latest_arrival,) = changed.agg(F.max("last_arrival")).first()
+        if latest_arrival is None:
+            return
         today = max(map(date.fromisoformat, list_names(spark, reached_dates)), default=date.min)
         customers = changed.select("customer_id", "last_login_date").dropna()
-        if latest_arrival is None or latest_arrival <= today:
+        if latest_arrival <= today:
             LIVE_TIER_TABLE.upsert(warehouse, _with_tiers(customers, today))
             return
         stored = LIVE_TIER_TABLE.read_for_update(warehouse).select(*customers.columns)
