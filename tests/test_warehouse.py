@@ -21,8 +21,9 @@ from tallymill.sinks import (
     Warehouse,
 )
 from tallymill.sinks.compaction import compact_files
+from tallymill.sinks.queries import warehouse_table_compaction
 from tallymill.sources.sql import run_sql
-from tests.compare import assert_rows, stored_files
+from tests.compare import assert_rows, exact_rows, stored_files
 
 MONDAY, TUESDAY = date(2025, 6, 30), date(2025, 7, 1)
 LAYOUT = "id int, day date"
@@ -189,6 +190,17 @@ def test_a_large_partition_is_compacted_into_several_files_near_the_target(spark
     assert len(sizes) == 4 and all(180_000 < size < 220_000 for size in sizes)
 
 
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_monthly_login_loads_end_as_one_file_per_partition(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    expected = """
+        SELECT date_trunc('month', login_date)::DATE, count(*),
+          count(DISTINCT (customer_id, login_date, received_at)), count(DISTINCT customer_id), 1
+        FROM customer_logins GROUP BY 1"""
+    report = warehouse_table_compaction(spark, folder)
+    assert_rows(report.drop("files_before"), exact_rows(folder, expected))
+
+
 def test_the_sessions_own_sql_sees_catalog_tables_by_name(spark, table, tmp_path):
     def load(rows, mode, name="sales"):
         catalog.load(table("code string, id int", rows), "shop", name, mode, partition_by=["code"])
