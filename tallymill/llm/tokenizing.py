@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tallymill.llm.documents import text_slices
 
-_SLICE_BYTES = 8 * 2**20
-_REMEMBERED_BYTES = 24 * 2**20
+_SLICE_BYTES = 4 * 2**20
+_REMEMBERED_BYTES = 10 * 2**20
 _TEXTS_AT_ONCE = 256
 
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
@@ -60,6 +60,7 @@ class TextEncoder:
             encoded = coder.by_words(texts) if self.reuse_words else coder.whole(texts)
             borders = encoded.offsets.to_numpy()
             tokens = np.insert(encoded.values.to_numpy(), borders[1:], self.end_id)
+            pa.default_memory_pool().release_unused()
             yield batch["doc_id"], tokens, borders + np.arange(len(borders))
 
 
