@@ -47,11 +47,11 @@ class DigestIndex:
         content = whole_text() if content is None else F.coalesce(content, F.lit(""))
         digest = F.unhex(F.sha2(content, 256)).alias("digest")
         digests = stored(docs.select(document_key(), digest), "digests")
-        groups = (
-            digests.groupBy("digest")
-            .agg(F.max("key.doc_id").alias("largest_id"), F.count("*").alias("group_size"))
-            .repartition(self.buckets, "digest")
+        groups = digests.groupBy("digest").agg(
+            F.max("key.doc_id").alias("largest_id"), F.count("*").alias("group_size")
         )
+        # Stored, or Spark may join before it aggregates and send all copies of a text to one task.
+        groups = stored(groups, "digest-groups").repartition(self.buckets, "digest")
         with self._as_table() as name:
             unseen = groups.join(self.spark.table(name).hint("merge"), "digest", "left_anti")
             unseen.select("digest", "largest_id", F.lit(batch)).write.insertInto(name)
