@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from tallymill.session import shuffle_partitions
 
-_SLICES_PER_TASK = 8
-
 
 def with_shuffled_offsets(
     rows: DataFrame, by: Sequence[str], identity: Sequence[str], weight: Column, seed: int
@@ -16,10 +14,10 @@ def with_shuffled_offsets(
     """Shuffle each group, and add the ``weight`` of the rows ``before`` a row and the ``total``.
 
     The order is that of a hash of the seed, the group and the ``identity`` columns, so it does not
-    depend on partitioning. The hash's leading bits cut a group into even slices that are summed
-    separately; only one total per slice meets in a task. ``rows`` is read twice.
+    depend on partitioning. The hash's leading bits cut a group into about as many even slices
+    as there are tasks, and only the slices' totals meet in one. ``rows`` is read twice.
     """
-    bits = (shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK - 1).bit_length()
+    bits = shuffle_partitions(rows.sparkSession).bit_length()
     draw = F.xxhash64(F.lit(seed), *by, *identity)
     sliced = rows.withColumns(
         {"_group": F.struct(*by), "_slice": F.shiftright(draw, 64 - bits), "_draw": draw}
