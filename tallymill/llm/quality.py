@@ -14,7 +14,9 @@ from tallymill.session import ship_package
 
 _LEVEL = 3
 _FOLDS = 4
+# What zstandard adds to every compressed window, and how many windows it needs to train on.
 _FRAME_BYTES = 9
+_FEWEST_SAMPLES = 8
 
 
 @dataclass(frozen=True)
@@ -148,8 +150,8 @@ def _windows(text: bytes, window: int) -> list[bytes]:
 
 def _dictionary(texts: Sequence[bytes], size: int, window: int) -> bytes:
     samples = [piece for text in texts if text for piece in _windows(text, window)]
-    if sum(map(len, samples)) <= size:
-        return b"".join(samples)
+    if len(samples) < _FEWEST_SAMPLES or sum(map(len, samples)) <= size:
+        return b"".join(samples)[:size]
     return zstandard.train_dictionary(size, samples, k=200, d=6, level=_LEVEL).as_bytes()
 
 
