@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.session import ship_package
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -30,7 +31,8 @@ def document_id() -> Column:
 
 def document_key() -> Column:
     """What identifies a document in joins, even if its id is null or shared with another text."""
-    return F.struct(document_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("key")
+    # The very type of a key read from Parquet; a join would otherwise cast it and shuffle again.
+    return F.struct(document_id(), F.xxhash64(whole_text())).cast(KEY_TYPE).alias("key")
 
 
 def with_documents(decisions: DataFrame, docs: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tallymill.llm.documents import document_key, map_batches, text_bytes, text_slices
+from tallymill.llm.documents import KEY_TYPE, document_key, map_batches, text_bytes, text_slices
 from tallymill.operators.joins import join_lookup
 from tallymill.storage import stored
 
@@ -45,14 +45,13 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
         raise ValueError("min_lines and min_words must be positive")
     winnower = _Winnower(min_lines, min_words)
     texts = docs.select(document_key(), text_bytes().alias("text"))
-    key = f"key {texts.schema['key'].dataType.simpleString()}"
     layout = (
-        f"{key}, hashes array<binary>, words array<int>, "
+        f"key {KEY_TYPE}, hashes array<binary>, words array<int>, "
         "selected array<struct<line: int, fingerprint: long>>"
     )
     outlines = stored(map_batches(texts, winnower.outline, layout), "outlines")
     matched = outlines.drop("selected").join(_matched_lines(outlines), "key")
-    layout = f"{key}, runs array<struct<start: int, end: int, digest: binary>>"
+    layout = f"key {KEY_TYPE}, runs array<struct<start: int, end: int, digest: binary>>"
     extensions = map_batches(matched, winnower.extend, layout).select("key", F.inline("runs"))
     marked = texts.join(_later_occurrences(stored(extensions, "extensions")), "key", "left")
     layout = "doc_id long, text binary, removed_lines long, removed_runs long"
