@@ -12,6 +12,8 @@ from tallymill.session import ship_package
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 WORD = r"[^\x20\x09-\x0D]+"
+# How Spark names a file: the number of the task that wrote it, and its own among that task's.
+_PART_FILE = r"/part-(\d+)-[^/]*-c(\d+)\.[^/]*$"
 
 
 def whole_text() -> Column:
@@ -35,6 +37,18 @@ def document_key() -> Column:
     return F.struct(document_id(), F.xxhash64(whole_text())).cast(KEY_TYPE).alias("key")
 
 
+def written_order() -> Column:
+    """What sorts the rows of a folder as Spark wrote them, and other rows as they stand.
+
+    Spark reads the largest files first, so a sorted table does not come back in order by itself.
+    """
+    task, file = (
+        F.regexp_extract(F.input_file_name(), _PART_FILE, group).try_cast("long")
+        for group in (1, 2)
+    )
+    return F.struct(task, file, F.input_file_block_start(), F.monotonically_increasing_id())
+
+
 def with_documents(decisions: DataFrame, docs: DataFrame) -> DataFrame:
     """Add to each row of ``decisions`` the whole row of its ``key``, as the struct ``document``.
 

@@ -12,30 +12,35 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.documents import document_id, map_batches, text_bytes
 from tallymill.llm.shuffling import with_shuffled_offsets
 from tallymill.llm.tokenizing import TextEncoder, token_bytes
 from tallymill.operators.joins import broadcast_if_small
+from tallymill.operators.ranking import with_position
 from tallymill.storage import stored
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACES = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
 
-def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFrame:
+def cut_into_pieces(
+    docs: DataFrame, encoder: TextEncoder, capacity: int, order: Column | None = None
+) -> DataFrame:
     """Encode the documents, and cut only those longer than ``capacity`` into pieces of that size.
 
-    A piece has its number, its ``start`` in the document, its ``length``, and its ``ids`` as
-    little-endian unsigned 32-bit integers. An empty text is one piece of just the end id, and
-    repeated rows give their pieces again.
+    A piece has its number, its ``start`` in the document, its ``length``, its ``ids`` as
+    little-endian unsigned 32-bit integers, and its row's ``order`` if one is given. An empty text
+    is one piece of just the end id, and repeated rows give their pieces again.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    texts = docs.select(document_id(), text_bytes().alias("text"))
-    return map_batches(texts, partial(_cut, encoder, capacity), _PIECES)
+    carried = [] if order is None else [order.alias("order")]
+    texts = docs.select(document_id(), text_bytes().alias("text"), *carried)
+    layout = ", ".join([_PIECES, *map(" ".join, texts.dtypes[2:])])
+    return map_batches(texts, partial(_cut, encoder, capacity), layout)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
@@ -47,31 +52,48 @@ def pack_pieces(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
     """
     carried = pieces.drop("sequence_id", "offset")
     rows = carried.select("doc_id", "piece", "length", F.struct("*").alias("row"))
-    rows = stored(rows, "pieces")
-    fits = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(rows.groupBy(fits).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    places = pieces.sparkSession.createDataFrame(_places(histogram, capacity))
-    ranked = with_shuffled_offsets(rows, ["length"], ["doc_id", "piece"], F.lit(1), seed)
-    return (
-        ranked.join(broadcast_if_small(places), "length")
-        .where("before >= first_rank AND before < end_rank")
-        .select(
-            "row.*",
-            F.expr("first_sequence + (before - first_rank) div per_sequence AS sequence_id"),
-            F.expr("first_offset + (before - first_rank) % per_sequence * length AS offset"),
-        )
+    dealt = _deal_to_combinations(stored(rows, "pieces"), ["doc_id", "piece"], capacity, seed)
+    return dealt.select("row.*", *_place_at("rank"))
+
+
+def pack_in_order(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
+    """`pack_pieces` into just as few sequences, whose numbers follow the pieces' ``order``.
+
+    Each combination of lengths fills its first sequence with its earliest pieces, and so on.
+    Sequences are then numbered by the mean turn of their tokens. The more sequences a combination
+    has, the closer a piece stays to its turn. Null comes first, and ties go by id. The ``order``
+    column is not returned, and the other carried ones are shuffled only once.
+    """
+    carried = pieces.drop("sequence_id", "offset")
+    whole = F.struct("*").dropFields("order").alias("row")
+    number = F.monotonically_increasing_id().alias("number")
+    rows = stored(carried.select("order", "doc_id", "piece", number, "length", whole), "pieces")
+    turns = with_position(rows.drop("row"), ["order", "doc_id", "piece", "number"]).select(
+        "number", "length", F.col("position").alias("turn")
+    )
+    dealt = _deal_to_combinations(turns, ["turn"], capacity, seed)
+    placed = with_position(dealt, ["turn"], ["first_sequence", "length"]).select(
+        "number", "length", "turn", *_place_at("position - 1")
+    )
+    mean_turn = (F.sum(F.col("turn") * F.col("length")) / F.sum("length")).alias("turn")
+    sequences = with_position(placed.groupBy("sequence_id").agg(mean_turn), ["turn", "sequence_id"])
+    return rows.join(placed.join(sequences, "sequence_id"), "number").select(
+        "row.*", (F.col("position") - 1).alias("sequence_id"), "offset"
     )
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces' ``ids`` into one row per sequence, with its documents and offsets."""
+    """Join packed pieces' ``ids`` into one row per sequence, with its documents and offsets.
+
+    The rows are in the order of their numbers, and so are the files written from them.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
-        packed.groupBy("sequence_id")
+        packed.repartitionByRange("sequence_id")
+        .groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
+        .sortWithinPartitions("sequence_id")
         .select(
             "sequence_id",
             joined.alias("ids"),
@@ -130,6 +152,31 @@ def _bundles(available: Mapping[int, int], room: int) -> Iterator[tuple[int, int
             count, bundle = count - bundle, 2 * bundle
 
 
+def _deal_to_combinations(
+    rows: DataFrame, identity: list[str], capacity: int, seed: int
+) -> DataFrame:
+    """Plan the packing, and add each row's combination and its ``rank`` among its length there."""
+    fits = F.when(F.col("length").between(1, capacity), F.col("length"))
+    histogram = dict(rows.groupBy(fits).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
+    places = rows.sparkSession.createDataFrame(_places(histogram, capacity))
+    return (
+        with_shuffled_offsets(rows, ["length"], identity, F.lit(1), seed)
+        .join(broadcast_if_small(places), "length")
+        .where("before >= first_rank AND before < end_rank")
+        .withColumn("rank", F.col("before") - F.col("first_rank"))
+        .drop("before", "total", "first_rank", "end_rank")
+    )
+
+
+def _place_at(rank: str) -> list[Column]:
+    return [
+        F.expr(f"first_sequence + ({rank}) div per_sequence AS sequence_id"),
+        F.expr(f"first_offset + ({rank}) % per_sequence * length AS offset"),
+    ]
+
+
 def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
     """For each combination and length, which ranks of that length go to which sequences."""
     rows, ranks, sequence = [], Counter(), 0
@@ -147,17 +194,19 @@ def _places(histogram: Mapping[int, int], capacity: int) -> pa.Table:
 def _cut(
     encoder: TextEncoder, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for doc_ids, tokens, borders in encoder.encode(batches):
+    for rows, tokens, borders in encoder.encode(batches):
         counts = -(-np.diff(borders) // capacity)
         owners = np.repeat(np.arange(len(counts)), counts)
         numbers = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
         cuts = np.append(borders[owners] + numbers * capacity, len(tokens))
+        carried = dict(zip(rows.column_names, rows.take(owners).columns))
         yield pa.record_batch(
             {
-                "doc_id": doc_ids.take(owners),
+                "doc_id": carried.pop("doc_id"),
                 "piece": numbers.astype(np.int32),
                 "start": numbers * capacity,
                 "length": np.diff(cuts),
                 "ids": token_bytes(tokens, cuts),
+                **carried,
             }
         )

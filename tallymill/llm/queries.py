@@ -6,12 +6,12 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.documents import document_id
+from tallymill.llm.documents import document_id, written_order
 from tallymill.llm.embedding_dedup import near_duplicate_vectors
 from tallymill.llm.exact_dedup import DigestIndex
 from tallymill.llm.line_dedup import remove_repeated_runs
 from tallymill.llm.mixing import Curriculum, plan_curriculum
-from tallymill.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
+from tallymill.llm.packing import assemble_sequences, cut_into_pieces, pack_in_order, pack_pieces
 from tallymill.llm.quality import QualityModel, train_quality_model
 from tallymill.llm.secret_scan import find_secrets
 from tallymill.llm.sharding import assign_shards
@@ -107,7 +107,7 @@ def token_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document, with its place in sequences of 2,048 tokens."""
-    return sequence_layout(read_documents(spark, data_dir))
+    return pack_pieces(_with_checksum(_pieces(read_documents(spark, data_dir))), SEQUENCE_TOKENS)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,17 +127,17 @@ def curriculum(docs: DataFrame) -> Curriculum:
 
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
-    """The packing of the documents, with a checksum in place of each piece's ids."""
-    return pack_pieces(_with_checksum(_pieces(docs)), SEQUENCE_TOKENS)
+    """A packing in the documents' written order, with a checksum in place of each piece's ids."""
+    return pack_in_order(_with_checksum(_pieces(docs, written_order())), SEQUENCE_TOKENS)
 
 
 def training_sequences(docs: DataFrame) -> DataFrame:
     """The sequences of `sequence_layout` themselves, with their token ids."""
-    return assemble_sequences(pack_pieces(_pieces(docs), SEQUENCE_TOKENS))
+    return assemble_sequences(pack_in_order(_pieces(docs, written_order()), SEQUENCE_TOKENS))
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    return cut_into_pieces(docs, _encoder("word_bpe_49k.json"), SEQUENCE_TOKENS)
+def _pieces(docs: DataFrame, order: Column | None = None) -> DataFrame:
+    return cut_into_pieces(docs, _encoder("word_bpe_49k.json"), SEQUENCE_TOKENS, order)
 
 
 def _held_out() -> Column:

@@ -107,8 +107,8 @@ def _write_task(
 ) -> Iterator[pa.RecordBatch]:
     width = 2 if encoder.largest_id < 2**16 else 4
     documents = chain.from_iterable(
-        zip(doc_ids.to_pylist(), np.split(tokens.astype(f"<u{width}"), borders[1:-1]))
-        for doc_ids, tokens, borders in encoder.encode(batches)
+        zip(rows["doc_id"].to_pylist(), np.split(tokens.astype(f"<u{width}"), borders[1:-1]))
+        for rows, tokens, borders in encoder.encode(batches)
     )
     for serial, first in enumerate(documents):
         place = {"task": TaskContext.get().partitionId(), "serial": serial}

@@ -50,10 +50,10 @@ class TextEncoder:
 
     def encode(
         self, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For a few documents at a time: their ids, all their tokens, and the borders in those.
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """For a few rows at a time: their other columns, their tokens, and the borders in those.
 
-        The batches have ``doc_id``, and ``text`` as bytes that are never null.
+        The batches have ``text`` as bytes that are never null.
         """
         for batch in text_slices(batches, _SLICE_BYTES):
             coder, texts = _coder_of_worker(self.definition), batch["text"].to_pylist()
@@ -61,7 +61,7 @@ class TextEncoder:
             borders = encoded.offsets.to_numpy()
             tokens = np.insert(encoded.values.to_numpy(), borders[1:], self.end_id)
             pa.default_memory_pool().release_unused()
-            yield batch["doc_id"], tokens, borders + np.arange(len(borders))
+            yield batch.drop_columns("text"), tokens, borders + np.arange(len(borders))
 
 
 def token_bytes(tokens: np.ndarray, borders: np.ndarray) -> pa.Array:

@@ -8,8 +8,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, plan_bins
+from tallymill.llm.documents import written_order
+from tallymill.llm.packing import (
+    assemble_sequences,
+    cut_into_pieces,
+    pack_in_order,
+    pack_pieces,
+    plan_bins,
+)
 from tallymill.llm.tokenizing import TextEncoder
+from tallymill.session import spark_settings
 from tests.compare import assert_rows
 from tests.llm.conftest import ODD_ROWS, plain_ids, prose, tokenizer_file
 
@@ -84,6 +92,39 @@ def test_sequences_hold_every_token_of_every_row_once(documents):
     )
 
 
+def test_packing_in_order_keeps_pieces_near_their_turn_and_costs_no_sequence(table):
+    rng = random.Random(3)
+    lengths = [rng.randint(1, 16) for _ in range(20_000)]
+    rows = [(n, 0, length, -n) for n, length in enumerate(lengths)]
+    pieces = table("doc_id bigint, piece int, length bigint, order bigint", rows)
+    placed = pack_in_order(pieces.repartition(3), 16).collect()
+    assert sorted(row[:3] for row in placed) == [row[:3] for row in rows]
+    count = sum(bins for _, bins in plan_bins(Counter(lengths), 16))
+    assert sorted(checked_sequences(placed, 16)) == list(range(count))
+    moved = [abs(row.sequence_id / count - (1 - row.doc_id / len(rows))) for row in placed]
+    assert np.mean(moved) < 0.02
+    assert_rows(pack_in_order(pieces.repartition(5), 16), list(map(tuple, placed)))
+
+
+def test_packing_in_order_places_nulls_ties_and_repeated_rows(table):
+    in_order = [(7, 0, 4, None), (None, 0, 4, 1), (2, 0, 4, 1), (2, 0, 4, 1), (2, 1, 4, 1)]
+    pieces = table("doc_id bigint, piece int, length bigint, order bigint", in_order[::-1])
+    clashing = {name: F.lit("extra") for name in ("offset", "number", "turn", "position", "row")}
+    assert_rows(
+        pack_in_order(pieces.withColumns(clashing), 4),
+        [(*row[:3], *["extra"] * 4, number, 0) for number, row in enumerate(in_order)],
+    )
+
+
+def test_the_written_order_is_recovered_from_many_files_and_splits(spark, tmp_path):
+    rows = spark.range(0, 3000, 1, 3).withColumn("text", F.expr("repeat(sha2(hex(id), 256), id)"))
+    options = {"maxRecordsPerFile": 400, "parquet.block.size": 2**16}
+    rows.write.options(**options).parquet(folder := str(tmp_path / "sorted"))
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 2**19}):
+        found = spark.read.parquet(folder).select(written_order(), "id").collect()
+    assert [row.id for row in found] != [row.id for row in sorted(found)] == list(range(3000))
+
+
 def test_pieces_that_cannot_be_packed_are_refused(table):
     pieces = table("doc_id bigint, piece int, length bigint", [(1, 0, 11), (2, 0, None), (3, 0, 4)])
     with pytest.raises(ValueError, match="2 pieces"):

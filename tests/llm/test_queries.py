@@ -19,7 +19,7 @@ from tallymill.llm import queries
 from tallymill.storage import stored
 from tests.awkward_tables import arrow_table
 from tests.compare import assert_rows, assert_same_table
-from tests.llm.conftest import DOCUMENTS, ODD_ROWS, plain_ids, tokenizer_file
+from tests.llm.conftest import DOCUMENTS, ODD_ROWS, plain_ids, prose, tokenizer_file
 from tests.llm.test_embedding_dedup import VECTORS, all_pairs
 from tests.llm.test_packing import checked_sequences
 from tests.llm.test_quality import LABELS
@@ -159,6 +159,18 @@ def test_the_command_writes_sequences_of_token_ids(spark, no_rows):
     assert (sequence.doc_ids, np.frombuffer(sequence.ids, "<u4").tolist()) == ([2, 2], ids * 2)
 
 
+def test_the_written_sequences_follow_the_curriculum(spark, no_rows):
+    rows = [(n, prose(n, 60 + n % 7), "fading" if n % 4 else "growing") for n in range(6000)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), f"{no_rows}/documents.parquet")
+    corpus_pipeline.main([no_rows, f"{no_rows}/sequences"])
+    sequences = pq.read_table(f"{no_rows}/sequences")
+    assert sequences["sequence_id"].to_pylist() == list(range(len(sequences)))
+    is_growing = np.concatenate(sequences["doc_ids"].to_pylist()) % 4 == 0
+    shares = [quarter.mean() for quarter in np.array_split(is_growing, 4)]
+    middles = np.arange(0.125, 1, 0.25)
+    assert shares == pytest.approx((0.5 + middles) / (4.5 - middles), abs=0.03)
+
+
 def test_the_readmes_example_runs(spark, documents, tmp_path):
     readme = Path(queries.__file__).with_name("README.md").read_text()
     (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
