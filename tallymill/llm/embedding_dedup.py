@@ -28,8 +28,12 @@ from tallymill.storage import stored
 # Rotated coordinates are rounded to this many steps per unit. Sums of such small whole numbers are
 # exact in single precision, so all tasks agree on which block is the first to hold a pair.
 _STEPS = 1024
+# Vectors and the rotation are first rounded this finely. Their products are then exact in double
+# precision in any order, so every task can work out the same coordinates and none are shuffled.
+_FINE_STEPS = 2**18
 _SAMPLE_ROWS = 2048
 _TILE = 512
+_PLACES = "places array<struct<block: long, cell: long, home: boolean>>"
 _LINKS = "vector_id long, links long, root long"
 
 
@@ -66,7 +70,7 @@ def near_duplicate_vectors(
         found.append(_range_joins(same_size, grid, 4 * cell_rows))
     verdicts = _verdicts(distinct, stored(reduce(DataFrame.union, found), "links"))
     component = F.coalesce("component_id", "vec_id")
-    return join_lookup(rows, verdicts, ["vector"]).select(
+    return join_lookup(rows.select("vec_id", _digest()), verdicts, ["digest"]).select(
         "vec_id",
         or_zero("n_links").alias("n_links"),
         component.alias("component_id"),
@@ -89,7 +93,7 @@ class _Grid:
         sample = _unit_vectors(sample.toArrow()["vector"].combine_chunks())
         blocks = math.ceil(sample.shape[1] / block_size)
         noise = np.random.default_rng(seed).normal(size=(blocks * block_size, sample.shape[1]))
-        rotation = np.linalg.qr(noise).Q.T * _STEPS
+        rotation = np.rint(np.linalg.qr(noise).Q.T * _FINE_STEPS) * (_STEPS / _FINE_STEPS)
         axes = (sample @ rotation).T.reshape(blocks, block_size, -1)
         halvings = np.bincount(np.arange((cells - 1).bit_length()) % block_size)
         borders = [
@@ -101,21 +105,26 @@ class _Grid:
     @property
     def budget(self) -> int:
         """One block's share of the squared distance, widened by the most that rounding can add."""
-        blocks = len(self.borders)
+        blocks, (size, padded_size) = len(self.borders), self.rotation.shape
         radius = math.sqrt((2 - 2 * self.threshold) / blocks) * _STEPS
-        return math.ceil((radius + math.sqrt(self.rotation.shape[1] / blocks)) ** 2) + 1
+        per_axis = 1 + 5 * math.sqrt(size) * _STEPS / _FINE_STEPS
+        return math.ceil((radius + math.sqrt(padded_size / blocks) * per_axis) ** 2) + 1
+
+    def coordinates(self, vectors: pa.ListArray) -> np.ndarray:
+        """The rotated directions in whole steps, by row, block and axis."""
+        whole = np.rint(_scaled_vectors(vectors) * _FINE_STEPS)
+        codes = np.rint(whole @ self.rotation / np.sqrt((whole**2).sum(axis=1, keepdims=True)))
+        return codes.astype(np.float32).reshape(len(vectors), len(self.borders), -1)
 
     def place(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's rounded coordinates, and its places in all blocks."""
+        """Add each vector's places in all blocks."""
         for batch in batches:
             for start in range(0, len(batch), _TILE):
                 some = batch.slice(start, _TILE)
-                codes = np.rint(_unit_vectors(some["vector"]) @ self.rotation).astype("<i2")
-                blocks = enumerate(np.split(codes, len(self.borders), axis=1))
+                blocks = enumerate(self.coordinates(some["vector"]).swapaxes(0, 1))
                 places = pa.concat_batches([self._cells(*block) for block in blocks]).sort_by("row")
                 offsets = np.searchsorted(places["row"], np.arange(len(some) + 1))
                 places = places.drop_columns("row").to_struct_array()
-                some = some.append_column("codes", pa.array([row.tobytes() for row in codes]))
                 yield some.append_column("places", pa.ListArray.from_arrays(offsets, places))
 
     def _cells(self, block: int, codes: np.ndarray) -> pa.RecordBatch:
@@ -144,10 +153,19 @@ def _usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> D
     )
 
 
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
+def _digest() -> Column:
+    """128 bits that stand for the ``vector`` in joins."""
+    return F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("digest")
+
+
+def _scaled_vectors(vectors: pa.ListArray) -> np.ndarray:
     matrix = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
     # Scaling by a power of two is exact, and keeps the squares of extreme numbers finite.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
+    matrix = _scaled_vectors(vectors)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
@@ -157,12 +175,8 @@ def _range_joins(vectors: DataFrame, grid: _Grid, chunk_rows: int) -> DataFrame:
     Both sides of a crowded cell are split into chunks of about ``chunk_rows``, and every pair of
     chunks is a group of its own.
     """
-    layout = (
-        f"{vectors.schema.toDDL()}, codes binary, "
-        "places array<struct<block: long, cell: long, home: boolean>>"
-    )
-    placed = stored(map_batches(vectors, grid.place, layout), "places")
-    members = placed.select("vector_id", "copies", "vector", "codes", F.inline("places"))
+    placed = map_batches(vectors, grid.place, f"{vectors.schema.toDDL()}, {_PLACES}")
+    members = placed.select("vector_id", "copies", "vector", F.inline("places"))
     cells = members.groupBy("block", "cell").agg(
         F.ceil(F.count_if("home") / chunk_rows).alias("host_chunks"),
         F.ceil(F.count("*") / chunk_rows).alias("probe_chunks"),
@@ -174,7 +188,7 @@ def _range_joins(vectors: DataFrame, grid: _Grid, chunk_rows: int) -> DataFrame:
         return F.sequence(F.lit(0), count - 1)
 
     def join_group(group: pa.Table) -> pa.Table:
-        return _join_group(group, len(grid.borders), grid.budget, grid.threshold)
+        return _join_group(group, grid)
 
     as_probe = F.transform(each(hosts), lambda other: other * probes + probe)
     as_host = F.transform(each(probes), lambda other: host * probes + other)
@@ -190,14 +204,13 @@ def _range_joins(vectors: DataFrame, grid: _Grid, chunk_rows: int) -> DataFrame:
     )
 
 
-def _join_group(group: pa.Table, blocks: int, budget: int, threshold: float) -> pa.Table:
+def _join_group(group: pa.Table, grid: _Grid) -> pa.Table:
     """The links whose first block in range is this group's: a count and a root per vector."""
     block, ids = group["block"][0].as_py(), group["vector_id"].to_numpy()
     copies, guest = group["copies"].to_numpy(), ~group["home"].to_numpy()
-    unit = _unit_vectors(group["vector"].combine_chunks())
-    codes = np.frombuffer(b"".join(group["codes"].to_numpy()), "<i2").astype(np.float32)
-    codes = codes.reshape(len(ids), blocks, -1)
-    slack = ((codes**2).sum(axis=2) - budget / 2) / 2
+    vectors = group["vector"].combine_chunks()
+    unit, codes = _unit_vectors(vectors), grid.coordinates(vectors)
+    slack = ((codes**2).sum(axis=2) - grid.budget / 2) / 2
 
     def in_range(left: np.ndarray, right: np.ndarray, at: int) -> np.ndarray:
         products = codes[left, at] @ codes[right, at].T
@@ -210,7 +223,7 @@ def _join_group(group: pa.Table, blocks: int, budget: int, threshold: float) ->
             left, right, pairs = _occupied(hosts, probes, in_range(hosts, probes, block))
             once = guest[right] | (ids[right] < ids[left, None])
             left, right, pairs = _occupied(left, right, pairs & once)
-            verified = unit[left] @ unit[right].T >= threshold
+            verified = unit[left] @ unit[right].T >= grid.threshold
             left, right, pairs = _occupied(left, right, pairs & verified)
             if pairs.size:
                 for earlier in range(block):
@@ -244,8 +257,9 @@ def _verdicts(distinct: DataFrame, links: DataFrame) -> DataFrame:
     )
     names = linked.groupBy("group").agg(F.min("smallest_id").alias("component_id"))
     linked = join_lookup(linked, names, ["group"]).select("vector_id", "links", "component_id")
-    return distinct.join(linked, "vector_id", "left").select(
-        "vector",
+    named = distinct.select("vector_id", "copies", "smallest_id", _digest())
+    return named.join(linked, "vector_id", "left").select(
+        "digest",
         (or_zero("links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component_id", "smallest_id").alias("component_id"),
     )

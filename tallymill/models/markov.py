@@ -7,13 +7,12 @@ from datetime import date, datetime
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import position_in
 from tallymill.functions.numbers import sum_if, sum_money
 from tallymill.operators.activity import weekly_tier_moves
-from tallymill.operators.joins import with_previous
 from tallymill.operators.tiers import TIERS
 from tallymill.plans.sales.deals import open_deals
 from tallymill.plans.sales.events import customer_events
@@ -21,7 +20,10 @@ from tallymill.stages import DEAL_STAGES, OPEN_STAGES, WON
 
 
 def stage_moves(events: DataFrame) -> DataFrame:
-    """How many distinct events each stage ``position`` has, by the customer's ``previous`` one."""
+    """How many distinct events each stage ``position`` has, by the customer's ``previous`` one.
+
+    A customer's days are sorted separately. Only each day's first and last step meet in one task.
+    """
     steps = (
         customer_events(events)
         .withColumn("position", position_in("stage_name", DEAL_STAGES))
@@ -29,9 +31,16 @@ def stage_moves(events: DataFrame) -> DataFrame:
         .where(F.col("position").isNotNull())
         .distinct()
     )
-    order = ["event_time", "position"]
-    linked = with_previous(steps, "customer_id", order, F.col("position"), "previous")
-    return linked.groupBy("previous", "position").count()
+    same_day = Window.partitionBy("customer_id", "day").orderBy("event_time", "position")
+    before, after = F.lag("position").over(same_day), F.lead("position").over(same_day)
+    return (
+        steps.withColumn("day", F.col("event_time").cast("date"))
+        .withColumns({"previous": before, "next": after})
+        .withColumn("day", F.expr("if(previous IS NULL OR next IS NULL, NULL, day)"))
+        .withColumn("previous", F.coalesce("previous", before))
+        .groupBy("previous", "position")
+        .count()
+    )
 
 
 def win_probabilities(events: DataFrame) -> DataFrame:

@@ -47,3 +47,10 @@ def test_vectors_without_a_direction_link_with_nothing(table):
         [(vec_id, 0, vec_id, True) for vec_id in (*range(len(unusable)), 22, 23, None)]
         + [(vec_id, 3, 20, vec_id == 20) for vec_id, _ in usable],
     )
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_the_sign_of_a_zero_does_not_part_copies(table, kind):
+    rows = table(VECTORS, [(1, [-0.0, 1.0]), (2, [0.0, 1.0]), (3, [1.0, -0.0])])
+    found = near_duplicate_vectors(rows.withColumn("embedding", rows[1].cast(f"array<{kind}>")))
+    assert_rows(found, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
