@@ -22,7 +22,7 @@ from tallymill.stages import DEAL_STAGES, OPEN_STAGES, WON
 def stage_moves(events: DataFrame) -> DataFrame:
     """How many distinct events each stage ``position`` has, by the customer's ``previous`` one.
 
-    A customer's days are sorted separately. Only each day's first and last step meet in one task.
+    A customer's days are sorted separately. Only their counts of moves meet in one task.
     """
     steps = (
         customer_events(events)
@@ -33,14 +33,19 @@ def stage_moves(events: DataFrame) -> DataFrame:
     )
     same_day = Window.partitionBy("customer_id", "day").orderBy("event_time", "position")
     before, after = F.lag("position").over(same_day), F.lead("position").over(same_day)
-    return (
+    daily = (
         steps.withColumn("day", F.col("event_time").cast("date"))
-        .withColumns({"previous": before, "next": after})
-        .withColumn("day", F.expr("if(previous IS NULL OR next IS NULL, NULL, day)"))
-        .withColumn("previous", F.coalesce("previous", before))
-        .groupBy("previous", "position")
+        .withColumns({"previous": before, "ends_day": after.isNull()})
+        .groupBy("customer_id", "day", "ends_day", "previous", "position")
         .count()
     )
+    # A day's first step has no previous one yet, and so sorts right after the last earlier step.
+    across_days = Window.partitionBy("customer_id").orderBy("day", "ends_day", "previous")
+    return (
+        daily.withColumn("previous", F.coalesce("previous", F.lag("position").over(across_days)))
+        .groupBy("previous", "position")
+        .agg(F.sum("count").alias("count"))
+    )
 
 
 def win_probabilities(events: DataFrame) -> DataFrame:
