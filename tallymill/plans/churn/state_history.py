@@ -13,6 +13,7 @@ from tallymill.functions.dates import DAY_SECONDS, utc_instant
 from tallymill.operators import tiers
 from tallymill.operators.accounts import first_cancellations
 from tallymill.operators.activity import known_logins
+from tallymill.session import tasks_for
 from tallymill.sinks import KeyedTable, Warehouse
 
 RUN_HOUR = 7
@@ -48,7 +49,7 @@ def update_state_history(
     if first_run > last_run:
         return 0
     sources = map(warehouse.source, (accounts, logins, cancellations))
-    seen = weekly_states(*sources, first_run, last_run, thresholds)
+    seen = weekly_states(*sources, first_run, last_run, thresholds, changes_only=True)
     history = Window.partitionBy("customer_id").orderBy("valid_from")
     versions = (
         stored.where(F.col("valid_to").isNull())
@@ -69,12 +70,26 @@ def weekly_states(
     first_run: date,
     last_run: date,
     thresholds: tiers.Thresholds = tiers.DEFAULT_THRESHOLDS,
+    *,
+    changes_only: bool = False,
 ) -> DataFrame:
     """The ``churn_state`` on each ``run_date`` of the account holders whose login it had seen.
 
     A run sees the logins dated by its day and received before 07:00 UTC on it. Logins are read
     once, and reduced to one row per customer and first run that sees them.
+
+    ``changes_only`` leaves out the runs that repeat a customer's state of the run before. They are
+    dropped as they are made, so that nothing has to hold a row per customer and week.
     """
+    tasks = tasks_for(logins.sparkSession, logins.count())
+
+    def by_customer(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "customer_id")
+
+    def state_on(day: Column, last_login: Column) -> Column:
+        tier = tiers.churn_tier(F.datediff(day, last_login), thresholds)
+        return F.when(F.col("cancelled_date") <= day, CANCELLED).otherwise(tier)
+
     last_week = (last_run - first_run).days // 7
     waited = F.unix_seconds("received_at") - F.unix_seconds(_run_time(first_run))
     first_seen = F.greatest(
@@ -84,21 +99,30 @@ def weekly_states(
     )
     history = Window.partitionBy("customer_id").orderBy("week")
     until = F.coalesce(F.lead("week").over(history) - 1, F.lit(last_week))
-    tier = tiers.churn_tier(F.datediff("run_date", "latest"), thresholds)
-    state = F.when(F.col("cancelled_date") <= F.col("run_date"), CANCELLED).otherwise(tier)
-    return (
+    earlier = F.max("login_date").over(history.rowsBetween(Window.unboundedPreceding, -1))
+    sightings = (
         known_logins(logins)
         .where((F.col("login_date") <= last_run) & (F.col("received_at") < _run_time(last_run)))
         .groupBy("customer_id", first_seen.cast("int").alias("week"))
         .agg(F.max("login_date").alias("login_date"))
         .where(F.col("week") <= last_week)
-        .join(accounts.select("customer_id").distinct(), "customer_id")
-        .join(first_cancellations(cancellations), "customer_id", "left")
-        .withColumns({"latest": F.max("login_date").over(history), "until": until})
-        .withColumn("week", F.explode(F.sequence("week", "until")))
-        .withColumn("run_date", F.date_add(F.lit(first_run), F.col("week") * 7))
-        .select("customer_id", "run_date", state.alias("churn_state"))
     )
+    # The window comes first, so that the joins can use its sort.
+    states = (
+        by_customer(sightings)
+        .withColumns({"earlier": earlier, "until": until})
+        .join(by_customer(accounts.select("customer_id").distinct()), "customer_id")
+        .join(by_customer(first_cancellations(cancellations)), "customer_id", "left")
+        .withColumn("run", F.explode(F.sequence("week", "until")))
+        .withColumn("run_date", F.date_add(F.lit(first_run), F.col("run") * 7))
+        .withColumn("churn_state", state_on(F.col("run_date"), F.greatest("earlier", "login_date")))
+    )
+    if changes_only:
+        known = F.when(F.col("run") > F.col("week"), F.col("login_date"))
+        known = F.greatest("earlier", known)
+        before = state_on(F.date_sub("run_date", 7), known)
+        states = states.where(known.isNull() | (F.col("churn_state") != before))
+    return states.select("customer_id", "run_date", "churn_state")
 
 
 def _run_time(day: date) -> Column:

@@ -31,7 +31,8 @@ class KeyedTable:
         """The table as it is stored."""
         columns = f"{self.columns}, deleted boolean, batch_id bigint"
         folders = ("batch_id", *self.partition_by)
-        return Table(self.dataset, self.name, columns, folders, key=self.key)
+        spread_by = () if self.partition_by else self.key
+        return Table(self.dataset, self.name, columns, folders, key=self.key, spread_by=spread_by)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The current rows; none if nothing has been stored yet."""

@@ -33,6 +33,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     small_partitions: bool = False
+    spread_by: tuple[str, ...] = ()
 
     @property
     def column_names(self) -> list[str]:
@@ -84,6 +85,7 @@ class Table:
             sort_by=self.sort_by,
             key=self.key,
             small_partitions=self.small_partitions,
+            spread_by=self.spread_by,
             skip_empty=skip_empty,
         )
 

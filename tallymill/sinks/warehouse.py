@@ -98,7 +98,8 @@ class Warehouse:
         if not key:
             return rows
         age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch_id")))
-        current = rows.withColumn("_age", age).where("_age = 1 AND NOT deleted")
+        # A batch has one row per key, so sorting whole files before the shuffle would gain little.
+        current = rows.repartition(*key).withColumn("_age", age).where("_age = 1 AND NOT deleted")
         return current.drop("_age", "deleted", "batch_id")
 
     def read_stored(self, dataset: str, table: str) -> DataFrame:
@@ -145,6 +146,7 @@ class Warehouse:
         sort_by: Sequence[str] = (),
         key: Sequence[str] = (),
         small_partitions: bool = False,
+        spread_by: Sequence[str] = (),
         stringify_temporals: bool = False,
         skip_empty: bool = True,
     ) -> int:
@@ -156,7 +158,9 @@ class Warehouse:
         load. So does empty text in a partition column, which a folder name cannot tell from null.
 
         ``small_partitions`` promises that each partition holds few rows, so that many can be
-        written side by side. ``stringify_temporals`` stores zoned timestamps as UTC text.
+        written side by side. ``spread_by`` is for loads that fill a few large partitions instead:
+        these columns divide each among tasks. ``stringify_temporals`` stores zoned timestamps as
+        UTC text.
         """
         mode, name = Mode(mode), f"{dataset}.{table}"
         self.recover(dataset, table)
@@ -176,7 +180,7 @@ class Warehouse:
             layout = Layout(df.schema.toNullable(), partition_by, sort_by, key)
         if mode is Mode.REPLACE_PARTITIONS and not layout.partition_by:
             raise ValueError(f"{name} has no partitions to replace")
-        df = _clustered(df, layout, small_partitions)
+        df = _clustered(df, layout, small_partitions, spread_by)
         return self.write(df, dataset, table, mode, layout, skip_empty)
 
     def write(
@@ -229,7 +233,7 @@ def _aligned(df: DataFrame, stored: StructType, name: str) -> DataFrame:
     return df.withColumns(absent).to(StructType([StructField(*item) for item in types.items()]))
 
 
-def _clustered(df: DataFrame, layout: Layout, small: bool) -> DataFrame:
+def _clustered(df: DataFrame, layout: Layout, small: bool, spread_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that it gets few files; split large ones."""
     if not layout.partition_by:
         return df
@@ -239,7 +243,7 @@ def _clustered(df: DataFrame, layout: Layout, small: bool) -> DataFrame:
             df = df.withColumn(name, F.when(column(name) == "", refusal).otherwise(column(name)))
     if small:
         return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *layout.partition_by)
-    return df.hint("rebalance", *layout.partition_by, *layout.sort_by)
+    return df.hint("rebalance", *layout.partition_by, *layout.sort_by, *spread_by)
 
 
 def _add_files(df: DataFrame, folder: str, layout: Layout) -> int:

@@ -3,10 +3,15 @@ from datetime import UTC, date, datetime, time, timedelta
 
 import pytest
 
+from tallymill import session
 from tallymill.operators import tiers
 from tallymill.operators.cleaning import SchemaError
 from tallymill.plans.churn import follow_up, history
-from tallymill.plans.churn.state_history import STATE_HISTORY_TABLE, update_state_history
+from tallymill.plans.churn.state_history import (
+    STATE_HISTORY_TABLE,
+    update_state_history,
+    weekly_states,
+)
 from tallymill.plans.churn.weekly_job import (
     CORRECTED_RULES,
     SCORES_TABLE,
@@ -184,3 +189,34 @@ def test_the_history_shows_what_each_run_knew_and_writes_only_changes(table, sou
             (3, ago(14), None, "active"),
         ],
     )
+
+
+def test_weeks_that_repeat_a_state_can_be_left_out(table, sources):
+    # Customer, and days since the login and its arrival. The last is older than one seen before.
+    visits = [(1, 141, 141), (1, 15, 15), (2, 141, 141), (2, 134, 134), (3, 50, 50), (3, 99, 30)]
+    logins = [(key, ago(day), datetime.combine(ago(got), time(9), UTC)) for key, day, got in visits]
+    cancellations = table("account_cancellations", [(2, ago(120))])
+    inputs = (sources[0], table("customer_logins", logins), cancellations, ago(140), TODAY)
+    assert weekly_states(*inputs).count() == 21 + 21 + 8
+    assert_rows(
+        weekly_states(*inputs, changes_only=True),
+        [
+            (1, ago(140), "active"),
+            (1, ago(105), "low_risk"),
+            (1, ago(77), "medium_risk"),
+            (1, ago(49), "high_risk"),
+            (1, ago(14), "active"),
+            (2, ago(140), "active"),
+            (2, ago(119), "cancelled"),
+            (3, ago(49), "active"),
+            (3, ago(14), "low_risk"),
+        ],
+    )
+
+
+def test_more_logins_spread_the_weekly_states_over_more_tasks(spark, table, sources, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    tasks, arrival = 3 * spark.sparkContext.defaultParallelism, datetime(2025, 6, 1, tzinfo=UTC)
+    logins = table("customer_logins", [(key, ago(30), arrival) for key in range(10 * tasks)])
+    states = weekly_states(sources[0], logins, table("account_cancellations"), ago(7), TODAY)
+    assert states.rdd.getNumPartitions() == tasks

@@ -158,6 +158,21 @@ def test_upserts_add_only_their_own_rows_until_they_are_compacted(table, warehou
     assert_rows(prices.read(warehouse), [*current, (2, 21)])
 
 
+def test_no_task_sorts_a_whole_batch_to_write_or_read_it(spark, warehouse, capsys):
+    prices = KeyedTable("d", "t", "id bigint, price bigint", key=("id",))
+    rows = spark.range(0, 20_000, numPartitions=1).withColumn("price", F.xxhash64("id"))
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with spark_settings(spark, small_tasks):
+        prices.upsert(warehouse, rows)
+    assert len(stored_files(warehouse.path("d", "t"))) >= 4
+    prices.read(warehouse).explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    assert_rows(prices.read(warehouse), rows)
+
+
 def test_partition_values_keep_their_type(table, warehouse):
     rows = table("code string, id int", [("007", 1), ("7", 2), (None, 3)])
     warehouse.load(rows, "d", "t", partition_by=["code"])
