@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import parse_time, utc_date, utc_instant
 from tallymill.operators.joins import join_lookup
 from tallymill.plans.load_accounts import CUSTOMER_TABLES, TARGETS, load_and_account
+from tallymill.session import tasks_for
 from tallymill.sinks import CatalogWarehouse, Table, Warehouse
 from tallymill.sinks.compaction import compact_files
 from tallymill.sinks.table import touched
@@ -23,6 +24,7 @@ LOGIN_ARCHIVE_TABLE = Table(
     "customer_logins",
     f"{SCHEMAS['customer_logins']}, login_month date",
     partition_by=("login_month",),
+    spread_by=("login_date",),
 )
 
 # Threads share the catalog, and must not use the same names at once.
@@ -68,8 +70,10 @@ def warehouse_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     compact_files(warehouse, table.dataset, table.name)
     file_counts = join_lookup(before, files("files_after"), ["login_month"])
     compact_files(warehouse, table.dataset, table.name)
+    stored = table.read(warehouse)
+    # Nearly all rows are distinct, so counting them before the shuffle would hold whole files.
     contents = (
-        table.read(warehouse)
+        stored.repartition(tasks_for(spark, stored.count()), *table.column_names)
         .groupBy(*table.column_names)
         .count()
         .groupBy("login_month")

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallymill import storage
+from tallymill import session, storage
 from tallymill.operators.cleaning import SchemaError
 from tallymill.session import spark_settings
 from tallymill.sinks import (
@@ -21,12 +21,16 @@ from tallymill.sinks import (
     Warehouse,
 )
 from tallymill.sinks.compaction import compact_files
-from tallymill.sinks.queries import warehouse_table_compaction
+from tallymill.sinks.queries import LOGIN_ARCHIVE_TABLE, warehouse_table_compaction
 from tallymill.sources.sql import run_sql
 from tests.compare import assert_rows, exact_rows, stored_files
 
 MONDAY, TUESDAY = date(2025, 6, 30), date(2025, 7, 1)
 LAYOUT = "id int, day date"
+SMALL_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 @pytest.mark.parametrize("partitions", [[], ["day"]])
@@ -161,11 +165,7 @@ def test_upserts_add_only_their_own_rows_until_they_are_compacted(table, warehou
 def test_no_task_sorts_a_whole_batch_to_write_or_read_it(spark, warehouse, capsys):
     prices = KeyedTable("d", "t", "id bigint, price bigint", key=("id",))
     rows = spark.range(0, 20_000, numPartitions=1).withColumn("price", F.xxhash64("id"))
-    small_tasks = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    }
-    with spark_settings(spark, small_tasks):
+    with spark_settings(spark, SMALL_TASKS):
         prices.upsert(warehouse, rows)
     assert len(stored_files(warehouse.path("d", "t"))) >= 4
     prices.read(warehouse).explain()
@@ -205,6 +205,53 @@ def test_a_large_partition_is_compacted_into_several_files_near_the_target(spark
     assert len(sizes) == 4 and all(180_000 < size < 220_000 for size in sizes)
 
 
+def test_compaction_writes_without_a_sort_and_keeps_the_callers_settings(
+    spark, table, warehouse, monkeypatch
+):
+    setting, write, writers = "spark.sql.maxConcurrentOutputFileWriters", Warehouse.write, []
+
+    def watched(self, rows, *args, **kwargs):
+        writers.extend(int(each.conf.get(setting)) for each in (rows.sparkSession, spark))
+        return write(self, rows, *args, **kwargs)
+
+    rows = [(1, MONDAY), (2, TUESDAY), (3, None)]
+    for _ in range(2):
+        warehouse.load(table(LAYOUT, rows), "d", "t", partition_by=["day"])
+    monkeypatch.setattr(Warehouse, "write", watched)
+    with spark_settings(spark, {"spark.sql.parquet.compression.codec": "gzip"}):
+        assert compact_files(warehouse, "d", "t") == 6
+    assert writers == [2, 0]
+    files = stored_files(warehouse.path("d", "t"))
+    assert len(files) == 3 and all(file.endswith(".gz.parquet") for file in files)
+    assert_rows(warehouse.read("d", "t"), rows * 2)
+
+
+def test_a_large_month_of_logins_is_loaded_by_several_tasks(spark, warehouse):
+    logins = spark.range(0, 20_000, numPartitions=1).selectExpr(
+        "xxhash64(id) AS customer_id",
+        "make_date(2025, 6, 1 + id % 30) AS login_date",
+        "timestamp_seconds(id) AS received_at",
+        "DATE '2025-06-01' AS login_month",
+    )
+    with spark_settings(spark, SMALL_TASKS):
+        LOGIN_ARCHIVE_TABLE.load(warehouse, logins)
+    assert len(stored_files(LOGIN_ARCHIVE_TABLE.path(warehouse))) >= 4
+    assert_rows(LOGIN_ARCHIVE_TABLE.read(warehouse), logins)
+
+
+def test_distinct_logins_are_counted_in_tasks_of_bounded_size(
+    spark, table, tmp_path, monkeypatch, capsys
+):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    tasks, arrival = 3 * spark.sparkContext.defaultParallelism, datetime(2025, 7, 1, tzinfo=UTC)
+    logins = table("customer_logins", [(key, MONDAY, arrival) for key in range(tasks)] * 2)
+    logins.write.parquet(str(tmp_path / "customer_logins.parquet"))
+    report = warehouse_table_compaction(spark, str(tmp_path))
+    report.explain()
+    assert f", {tasks}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_rows(report, [(date(2025, 6, 1), 2 * tasks, tasks, tasks, 1, 1)])
+
+
 @pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
 def test_monthly_login_loads_end_as_one_file_per_partition(spark, request, tables):
     folder = request.getfixturevalue(tables)
