Shuffle delivered reports once before they meet the stored ones

Symptom: vendor_restatement_upsert wrote and read 301 MB of shuffle for 13 MB of input (1.02 million reports).
Evidence: greatest_per_key grouped by a hash of the key as well as the key. The hash went through every shuffle (35 MB a delivery), and the join with the stored reports could not reuse that layout, so it shuffled and sorted each delivery again (28 MB, twice).
Fix: Group by the key alone. The join reuses the aggregate's partitions and order, and a hot key is still reduced to one row per task before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 689 -> 562 s, shuffle 3.03 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.91 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2393 -> 1994 s, shuffle 18.05 -> 8.98 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 6.41 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 668 -> 602 s, shuffle 3.03 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.91 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -39,10 +39,10 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the ``order`` columns of the row that is greatest in them; null is lowest.
 
-    Unlike a ranking window, this reduces every key to one row per task before the shuffle.
+    Unlike a ranking window, this reduces every key to one row per task before the shuffle. The
+    result is spread and sorted by ``keys``, so a join on them does not shuffle or sort it again.
     """
-    # Spark sorts for this aggregate, and a leading hash spares it most comparisons of text keys.
-    best = rows.groupBy(F.xxhash64(*keys), *keys).agg(F.max(F.struct(*order)).alias("_best"))
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_best"))
     return best.select(*keys, "_best.*")
 
 

@@ -1,4 +1,5 @@
 import json
+import math
 from datetime import UTC, date, datetime
 
 import pytest
@@ -117,6 +118,28 @@ def test_an_older_delivery_never_overwrites_a_newer_one(table, warehouse):
     assert_rows(reasons, [("unreadable_date",), ("no_category",)])
 
 
+def test_restatements_with_repeated_empty_and_missing_values(table, warehouse):
+    def sent(week, competitor, *figures, day="2025-07-01"):
+        return "amber", week, day, "Toys", competitor, *figures
+
+    earlier = [sent(FIRST, "A", 1.0), sent(FIRST, " ", math.nan, 9.0), sent(FIRST, "", -1.0)]
+    earlier += [sent(FIRST, "A", day="2025-06-30"), sent(FIRST, None), sent(FIRST, "A", day=None)]
+    later = [sent(SECOND, "A"), sent(SECOND, "A", None, None, None, 0)]
+    for rows, written in (([], 0), (earlier * 2, 3), (later, 1), ([], 0), (earlier, 0)):
+        assert archive.upsert_restatements(table("vendor_reports", rows), warehouse) == written
+    latest = archive.LATEST_REPORTS_TABLE.read(warehouse)
+    assert_rows(
+        latest.select("report_date", "competitor", *archive.REPORT_VERSION),
+        [
+            (date(2025, 6, 30), "A", FIRST, None, None, None, None),
+            (date(2025, 7, 1), "", FIRST, -1.0, None, None, None),
+            (date(2025, 7, 1), "A", SECOND, None, None, None, 0),
+        ],
+    )
+    reasons = archive.QUARANTINE_TABLE.read(warehouse).select("reason")
+    assert_rows(reasons, [("no_competitor",), ("unreadable_date",)])
+
+
 def test_the_inferred_raw_table_holds_the_declared_one_and_more(spark, sample_dir):
     declared = vendor_raw_weekly_load(spark, sample_dir)
     inferred = vendor_merge_inferred_schema(spark, sample_dir)

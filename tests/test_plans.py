@@ -2,14 +2,18 @@
 
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from io import StringIO
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymill.catalog import QUERIES
 from tallymill.operators.joins import broadcast_if_small, join_lookup
+from tallymill.plans.market import archive
 from tallymill.session import spark_settings
+from tallymill.sinks import KeyedTable
 
 ONE_SCAN_PER_TABLE = {
     "daily_funnel_history": 1,
@@ -34,6 +38,11 @@ def plan_of(df) -> str:
     return text.getvalue()
 
 
+def shuffles_of(df) -> list[str]:
+    """The columns that each shuffle carries."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(df))
+
+
 @pytest.mark.parametrize("name, tables", ONE_SCAN_PER_TABLE.items())
 def test_reports_scan_once_and_stay_in_the_jvm(spark, sample_dir, name, tables):
     plan = plan_of(QUERIES[name](spark, sample_dir))
@@ -81,6 +90,18 @@ def test_ranked_rows_are_not_shuffled_again_after_their_sort(spark, sample_dir):
             assert not re.search(r"\bExchange|Window", plan)
 
 
+def test_delivered_and_stored_reports_meet_after_one_shuffle_each(spark, table, warehouse):
+    reports = table("vendor_reports", [("amber", date(2025, 7, 6), "2025-07-01", "Toys", "A", 5.0)])
+    archive.upsert_restatements(reports, warehouse)
+    with (
+        spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        patch.object(KeyedTable, "upsert") as upsert,
+    ):
+        archive.upsert_restatements(reports, warehouse)
+        _, changes = upsert.call_args.args
+        assert len(shuffles_of(changes)) == 2
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark):
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for size in (10, 11):
