Read a keyed table's partitions without a shuffle if one batch wrote them

Symptom: vendor_restatement_upsert still wrote and read 191 MB of shuffle for 13 MB of input.
Evidence: Reading the finished table shuffled all 951,660 stored rows (44 MB) to drop 655 outdated ones. A batch has one row per key, so a month that only one batch wrote holds no outdated row.
Fix: Warehouse.read sees from the folder names which partitions lie in a single batch and reads them as they are. The others are resolved by key as before, and so is all that a writer reads, since its join reuses that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 689 -> 562 s, shuffle 3.03 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.91 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2393 -> 1994 s, shuffle 18.05 -> 8.98 GB, spill 0.00 -> 0.00 GB, read 6.54 -> 6.41 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 668 -> 602 s, shuffle 3.03 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.91 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -34,16 +34,16 @@ class KeyedTable:
         spread_by = () if self.partition_by else self.key
         return Table(self.dataset, self.name, columns, folders, key=self.key, spread_by=spread_by)
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The current rows; none if nothing has been stored yet."""
+    def read(self, warehouse: Warehouse, *, by_key: bool = False) -> DataFrame:
+        """The current rows; none if nothing has been stored yet. See `Warehouse.read`."""
         if not warehouse.exists(self.dataset, self.name):
             return empty_table(warehouse.spark, self.columns)
-        return warehouse.read(self.dataset, self.name)
+        return warehouse.read(self.dataset, self.name, by_key=by_key)
 
     def read_for_update(self, warehouse: Warehouse) -> DataFrame:
         """`read` for the table's writer, which first completes its own interrupted load."""
         warehouse.recover(self.dataset, self.name)
-        return self.read(warehouse)
+        return self.read(warehouse, by_key=True)
 
     def upsert(self, warehouse: Warehouse, changes: DataFrame) -> int:
         """Insert or replace rows, at most one per key. A true ``deleted`` column removes its key.

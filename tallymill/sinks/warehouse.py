@@ -2,12 +2,14 @@
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
@@ -92,15 +94,22 @@ class Warehouse:
         folders = storage.first_data_file(self.spark, path).split("/")[:-1]
         return Layout(schema, [folder.split("=")[0] for folder in folders])
 
-    def read(self, dataset: str, table: str) -> DataFrame:
-        """The rows that the table holds now, with the types that they were written with."""
-        rows, key = self.read_stored(dataset, table), self.layout(dataset, table).key
-        if not key:
+    def read(self, dataset: str, table: str, *, by_key: bool = False) -> DataFrame:
+        """The rows that the table holds now, with the types that they were written with.
+
+        A keyed table is shuffled to find each key's latest row, except for partitions that only
+        one batch wrote. ``by_key`` shuffles those too, so that a join on the key need not.
+        """
+        rows, layout = self.read_stored(dataset, table), self.layout(dataset, table)
+        if not layout.key:
             return rows
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch_id")))
-        # A batch has one row per key, so sorting whole files before the shuffle would gain little.
-        current = rows.repartition(*key).withColumn("_age", age).where("_age = 1 AND NOT deleted")
-        return current.drop("_age", "deleted", "batch_id")
+        written_once = None if by_key else self._written_once(dataset, table, layout)
+        if written_once is None:
+            latest = _latest_per_key(rows, layout.key)
+        else:
+            updated = _latest_per_key(rows.where(~written_once), layout.key)
+            latest = rows.where(written_once).unionByName(updated)
+        return latest.where("NOT deleted").drop("deleted", "batch_id")
 
     def read_stored(self, dataset: str, table: str) -> DataFrame:
         """`read`, but for a keyed table every batch's rows."""
@@ -208,6 +217,19 @@ class Warehouse:
     def _keeps_layout(self, mode: Mode) -> bool:
         return mode is not Mode.REPLACE
 
+    def _written_once(self, dataset: str, table: str, layout: Layout) -> Column | None:
+        """A filter for a keyed table's partitions that lie in a single batch, if it has any."""
+        if len(layout.partition_by) < 2 or layout.partition_by[1] not in layout.key:
+            return None
+        path, partition = self.path(dataset, table), column(layout.partition_by[1])
+        batches = Counter(
+            unquote(folder.partition("=")[2])
+            for batch in storage.list_names(self.spark, path)
+            for folder in storage.list_names(self.spark, f"{path}/{batch}")
+        )
+        values = [value for value, count in batches.items() if count == 1]
+        return partition.isNotNull() & partition.cast("string").isin(values) if values else None
+
 
 def split_name(name: str) -> tuple[str, str]:
     """The two parts of ``dataset.table``."""
@@ -224,6 +246,12 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def _latest_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("batch_id")))
+    # A batch has one row per key, so sorting whole files before the shuffle would gain little.
+    return rows.repartition(*key).withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 def _aligned(df: DataFrame, stored: StructType, name: str) -> DataFrame:
     sent = df.columns
     if unknown := [each for each in sent if each not in stored.names]:

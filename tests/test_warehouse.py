@@ -1,4 +1,5 @@
 import itertools
+import re
 from datetime import UTC, date, datetime
 from pathlib import Path
 from unittest.mock import Mock
@@ -173,6 +174,25 @@ def test_no_task_sorts_a_whole_batch_to_write_or_read_it(spark, warehouse, capsy
     assert_rows(prices.read(warehouse), rows)
 
 
+def test_a_reader_shuffles_only_partitions_that_several_batches_wrote(table, warehouse, capsys):
+    prices = KeyedTable("d", "t", "shop string, id int, price int", ("shop", "id"), ("shop",))
+    updated, untouched = ["007", "a/b", "a%2Fc", None], ["7", "a%2Fb", "a/c", "x=é +"]
+    rows = [(shop, number, 10, number == 3) for shop in updated + untouched for number in (1, 2, 3)]
+    changes = [(shop, number, None, number == 2) for shop in updated for number in (1, 2, None)]
+    for batch in (rows, changes):
+        prices.upsert(warehouse, table(f"{prices.columns}, deleted boolean", batch))
+    kept = [(shop, number, 10) for shop in untouched for number in (1, 2)]
+    changed = [(shop, number, None) for shop in updated for number in (1, None)]
+    current = prices.read(warehouse)
+    assert_rows(current, kept + changed)
+    assert_rows(prices.read_for_update(warehouse), kept + changed)
+    current.explain("formatted")
+    (shuffled,) = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", capsys.readouterr().out)
+    assert int(shuffled) == sum(shop in updated for shop, *_ in rows + changes)
+    assert compact_files(warehouse, "d", "t") == len(kept + changed)
+    assert_rows(prices.read(warehouse), kept + changed)
+
+
 def test_partition_values_keep_their_type(table, warehouse):
     rows = table("code string, id int", [("007", 1), ("7", 2), (None, 3)])
     warehouse.load(rows, "d", "t", partition_by=["code"])
