@@ -7,7 +7,7 @@ from tallymill.functions.numbers import from_cents, percent, sum_cents
 from tallymill.operators.joins import broadcast_if_small, join_lookup
 from tallymill.operators.periods import week_over_week
 from tallymill.operators.ranking import quantile, share_tied_positions, with_position
-from tallymill.storage import materialize
+from tallymill.storage import materialize, stored
 
 MARKET = ("week_ending", "vendor_source", "category")
 
@@ -22,7 +22,8 @@ def market_shares(reports: DataFrame) -> DataFrame:
 
     Only positive totals take part. ``concentration`` is the Herfindahl-Hirschman index.
     """
-    sellers = _competitor_gmv(reports).where(F.col("cents") > 0)
+    # A range sort reads its input twice, which would fetch and add up all the reports again.
+    sellers = stored(_competitor_gmv(reports).where(F.col("cents") > 0), "sellers")
     positioned = with_position(sellers, [F.desc("cents"), "competitor"], MARKET)
     markets = positioned.groupBy(*MARKET).agg(
         F.sum("cents").alias("market_cents"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallymill.catalog import QUERIES
 from tallymill.operators.joins import broadcast_if_small, join_lookup
-from tallymill.plans.market import archive
+from tallymill.operators.ranking import with_position
+from tallymill.plans.market import archive, competitors
 from tallymill.session import spark_settings
 from tallymill.sinks import KeyedTable
 
@@ -90,6 +91,12 @@ def test_ranked_rows_are_not_shuffled_again_after_their_sort(spark, sample_dir):
             assert not re.search(r"\bExchange|Window", plan)
 
 
+def test_competitor_totals_are_added_up_once_for_their_sort(spark, sample_dir):
+    with patch.object(competitors, "with_position", wraps=with_position) as sort:
+        QUERIES["competitor_market_share"](spark, sample_dir)
+    assert not shuffles_of(sort.call_args.args[0])
+
+
 def test_delivered_and_stored_reports_meet_after_one_shuffle_each(spark, table, warehouse):
     reports = table("vendor_reports", [("amber", date(2025, 7, 6), "2025-07-01", "Toys", "A", 5.0)])
     archive.upsert_restatements(reports, warehouse)
