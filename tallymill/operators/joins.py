@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import column
 from tallymill.functions.numbers import or_zero
+from tallymill.session import shuffle_partitions
 from tallymill.storage import materialize
 
 
@@ -36,6 +37,18 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for every key with a large share of ``rows``, and for a few others.
+
+    Large is a tenth of a shuffle partition, or a ten-thousandth of all rows if that is more. One
+    pass without a shuffle of the rows finds these keys when this function is called.
+    """
+    digest = F.xxhash64(*keys)
+    share = max(0.1 / shuffle_partitions(rows.sparkSession), 1e-4)
+    (hot,) = rows.select(digest.alias("digest")).freqItems(["digest"], share).first()
+    return digest.isin(hot)
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the ``order`` columns of the row that is greatest in them; null is lowest.
 

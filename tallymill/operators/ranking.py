@@ -16,20 +16,26 @@ from tallymill.storage import materialize
 
 
 def with_position(
-    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()
+    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), *, peers: bool = False
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
     ``order`` should end in a column that breaks ties. That fixes the result, and lets a value
     that most rows share span several tasks. The sort runs when this function is called.
+
+    With ``peers``, a column of that name counts the group's rows that equal this one in all of
+    ``order``, which cannot then use ``asc`` or ``desc``. The sort has put such rows side by side,
+    so counting them takes no shuffle.
     """
     if not by:
-        return with_position(df.withColumn("_all", F.lit(0)), order, ["_all"]).drop("_all")
-    numbered = materialize(
-        df.orderBy(*by, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+        one_group = df.withColumn("_all", F.lit(0))
+        return with_position(one_group, order, ["_all"], peers=peers).drop("_all")
+    numbered = df.orderBy(*by, *order).withColumns(
+        {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
+    if peers:
+        numbered = numbered.withColumn("peers", F.count("*").over(Window.partitionBy(*by, *order)))
+    numbered = materialize(numbered)
     group = Window.partitionBy(*by)
     slices = (
         numbered.groupBy(*by, "_slice")
@@ -48,10 +54,16 @@ def with_position(
     )
 
 
-def share_tied_positions(positioned: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Turn the result of `with_position` into ranks: equal values share their first position."""
+def share_tied_positions(
+    positioned: DataFrame, value: str, by: Sequence[str] = (), *, among: Column | None = None
+) -> DataFrame:
+    """Turn the result of `with_position` into ranks: equal values share their first position.
+
+    ``among`` is a condition that every tied row meets; only such rows are shuffled to find ties.
+    """
+    candidates = positioned if among is None else positioned.where(among)
     ties = (
-        positioned.groupBy(*by, value)
+        candidates.groupBy(*by, value)
         .agg(F.min("position").alias("_first"), F.count("*").alias("_tied"))
         .where(F.col("_tied") > 1)
     )

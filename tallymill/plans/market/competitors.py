@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import from_cents, percent, sum_cents
-from tallymill.operators.joins import broadcast_if_small, join_lookup
+from tallymill.operators.joins import broadcast_if_small, has_hot_key, join_lookup
 from tallymill.operators.periods import week_over_week
 from tallymill.operators.ranking import quantile, share_tied_positions, with_position
 from tallymill.storage import materialize, stored
@@ -24,12 +24,17 @@ def market_shares(reports: DataFrame) -> DataFrame:
     """
     # A range sort reads its input twice, which would fetch and add up all the reports again.
     sellers = stored(_competitor_gmv(reports).where(F.col("cents") > 0), "sellers")
-    positioned = with_position(sellers, [F.desc("cents"), "competitor"], MARKET)
+    # Equal totals stay in one task, which sees their tie, unless they are enough to overload it.
+    hot_total = has_hot_key(sellers, [*MARKET, "cents"])
+    order = ["cents", F.when(hot_total, F.col("competitor"))]
+    smallest_first = with_position(sellers, order, MARKET, peers=True)
+    positioned = smallest_first.withColumn("position", F.col("group_size") + 1 - F.col("position"))
     markets = positioned.groupBy(*MARKET).agg(
         F.sum("cents").alias("market_cents"),
         (F.sum(F.pow("cents", 2)) / F.pow(from_cents(F.sum("cents")), 2)).alias("concentration"),
     )
-    ranked = share_tied_positions(positioned, "cents", MARKET)
+    may_tie = hot_total | (F.col("peers") > 1)
+    ranked = share_tied_positions(positioned, "cents", MARKET, among=may_tie)
     return join_lookup(ranked, broadcast_if_small(markets), MARKET).select(
         *MARKET,
         "competitor",

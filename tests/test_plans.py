@@ -10,12 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymill.catalog import QUERIES
-from tallymill.operators.joins import broadcast_if_small, join_lookup
+from tallymill.operators import joins, ranking
+from tallymill.operators.joins import broadcast_if_small, has_hot_key, join_lookup
 from tallymill.operators.ranking import with_position
 from tallymill.plans.market import archive, competitors
 from tallymill.session import spark_settings
 from tallymill.sinks import KeyedTable
+from tallymill.storage import materialize
+from tests.compare import assert_rows
 
+WEEK = date(2025, 7, 6)
 ONE_SCAN_PER_TABLE = {
     "daily_funnel_history": 1,
     "funnel_in_order": 1,
@@ -44,6 +48,21 @@ def shuffles_of(df) -> list[str]:
     return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(df))
 
 
+@pytest.fixture
+def shuffled_rows(monkeypatch) -> list[float]:
+    """Fills with the row count of each shuffle that runs for an intermediate result."""
+    counts = []
+
+    def counted(df):
+        result = materialize(df)
+        counts.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(df))))
+        return result
+
+    for module in (joins, ranking):
+        monkeypatch.setattr(module, "materialize", counted)
+    return counts
+
+
 @pytest.mark.parametrize("name, tables", ONE_SCAN_PER_TABLE.items())
 def test_reports_scan_once_and_stay_in_the_jvm(spark, sample_dir, name, tables):
     plan = plan_of(QUERIES[name](spark, sample_dir))
@@ -97,8 +116,32 @@ def test_competitor_totals_are_added_up_once_for_their_sort(spark, sample_dir):
     assert not shuffles_of(sort.call_args.args[0])
 
 
+def test_finding_tied_competitors_does_not_shuffle_all_of_them(table, shuffled_rows):
+    rows = [("amber", WEEK, None, "Toys", str(n), float(max(n, 2))) for n in range(2000)]
+    shares = competitors.market_shares(table("vendor_reports", rows))
+    assert [count for count in shuffled_rows if count > 200] == [2000]
+    ranks = [(str(n), min(2000 - n, 1998)) for n in range(2000)]
+    assert_rows(shares.select("competitor", "gmv_rank"), ranks)
+
+
+def test_a_total_that_most_competitors_share_is_ranked_by_several_tasks(spark, table):
+    totals = [9.0] * 2 + [5.0] * 600 + [1.0]
+    rows = [("amber", WEEK, None, "Toys", str(n), total) for n, total in enumerate(totals)]
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shares = competitors.market_shares(table("vendor_reports", rows))
+    assert shares.where("total_gmv = 5").select(F.spark_partition_id()).distinct().count() > 4
+    assert_rows(shares.groupBy("gmv_rank").count(), [(1, 2), (3, 600), (603, 1)])
+
+
+def test_hot_keys_are_found_even_if_null(spark, table):
+    rows = table("key int", [(key,) for key in [None, -1] * 500 + list(range(2000))])
+    hot = {key for (key,) in rows.where(has_hot_key(rows, ["key"])).collect()}
+    assert {None, -1} <= hot and len(hot) < 200
+    assert rows.where(has_hot_key(rows.limit(0), ["key"])).isEmpty()
+
+
 def test_delivered_and_stored_reports_meet_after_one_shuffle_each(spark, table, warehouse):
-    reports = table("vendor_reports", [("amber", date(2025, 7, 6), "2025-07-01", "Toys", "A", 5.0)])
+    reports = table("vendor_reports", [("amber", WEEK, "2025-07-01", "Toys", "A", 5.0)])
     archive.upsert_restatements(reports, warehouse)
     with (
         spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),

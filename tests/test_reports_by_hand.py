@@ -84,6 +84,21 @@ def test_tied_competitors_share_a_rank_and_losses_have_no_share(report):
     )
 
 
+def test_shares_with_repeated_empty_and_missing_values(report):
+    rows = [sent(0, "A", 30.0), sent(0, " A", 30.0), sent(0, "", 10.0), sent(0, "B", math.nan)]
+    rows += [sent(0, "C", 4.0), sent(0, "C", -4.0), sent(0, "D", 9.0, category=None)]
+    rows += [sent(0, name, 1e20, vendor=None) for name in "AB"]
+    assert_rows(
+        report("competitor_market_share", vendor_reports=rows).drop("week_ending", "category"),
+        [
+            ("amber", "A", 30.0, 75.0, 1, 6250.0),
+            ("amber", "", 10.0, 25.0, 2, 6250.0),
+            (None, "A", 1e20, 50.0, 1, 5000.0),
+            (None, "B", 1e20, 50.0, 1, 5000.0),
+        ],
+    )
+
+
 @pytest.mark.parametrize("scale", [1.0, 1000.0])
 def test_relative_prices_do_not_depend_on_a_categorys_price_level(report, scale):
     toys = [("A", 1.0), ("A", 3.0), ("B", 6.0), ("C", 0.0)]
