Bring vendors' figures to their cell in one shuffle

Symptom: vendor_disagreement wrote and read 136 MB of shuffle for 13 MB of input (1.02 million reports).
Evidence: The reports were shuffled by cell and vendor to average them (36 MB), and the averages again by cell to compare them (29 MB). Neither step removed many rows.
Fix: With up to five vendors, vendor_figures groups by cell alone and keeps a mean for each vendor, so the comparison needs no shuffle of its own. A hot cell is still reduced before the shuffle. With more vendors such rows would get wide, and they are grouped as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 375 -> 403 s, shuffle 1.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1488 -> 1246 s, shuffle 8.86 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.86 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 400 -> 392 s, shuffle 1.42 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -1,6 +1,6 @@
 """Vendors compared with each other. Every function takes cleaned, distinct reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import percent
@@ -9,11 +9,24 @@ from tallymill.plans.market.competitors import identified
 from tallymill.storage import materialize
 
 CELL = ("category", "week_ending", "competitor")
+# A running mean takes 16 bytes. With more of them, a cell's row would be wider than a whole report.
+MAX_VENDORS_SIDE_BY_SIDE = 5
 
 
-def vendor_figures(reports: DataFrame) -> DataFrame:
-    """Each vendor's mean positive GMV as its ``figure`` for a category, week and competitor."""
+def vendor_figures(reports: DataFrame, *, by_cell: bool = False) -> DataFrame:
+    """Each vendor's mean positive GMV as its ``figure`` for a category, week and competitor.
+
+    ``by_cell`` looks up the vendors at once, and if they are few, averages them side by side. That
+    leaves a cell's figures in one task, where they can be grouped without another shuffle, and
+    still reduces a hot cell before it is shuffled.
+    """
     positive = identified(reports).where(F.col("gmv") > 0)
+    if by_cell:
+        vendors = reports.select("vendor_source").distinct().take(MAX_VENDORS_SIDE_BY_SIDE + 1)
+        if 0 < len(vendors) <= MAX_VENDORS_SIDE_BY_SIDE:
+            figures = F.array(*[_figure_of(vendor) for (vendor,) in vendors])
+            cells = positive.groupBy(*CELL).agg(figures.alias("figures"))
+            return cells.select(*CELL, F.inline("figures")).where(F.col("figure").isNotNull())
     return positive.groupBy(*CELL, "vendor_source").agg(F.avg("gmv").alias("figure"))
 
 
@@ -24,7 +37,9 @@ def disagreement(reports: DataFrame) -> DataFrame:
     depend on the number of vendors alone.
     """
     by_vendor = F.sort_array(F.collect_list(F.struct("vendor_source", "figure")))
-    cells = materialize(vendor_figures(reports).groupBy(*CELL).agg(by_vendor.alias("vendors")))
+    cells = materialize(
+        vendor_figures(reports, by_cell=True).groupBy(*CELL).agg(by_vendor.alias("vendors"))
+    )
     later_vendors = F.slice("vendors", F.col("index") + 2, F.size("vendors"))
     a, b = F.col("first.figure"), F.col("second.figure")
     compared = (
@@ -56,3 +71,9 @@ def disagreement(reports: DataFrame) -> DataFrame:
         .join(covered.toDF("category", "vendor_b", "cells_b"), ["category", "vendor_b"])
         .select(*pairs.columns, percent("shared_cells", either).alias("overlap_pct"))
     )
+
+
+def _figure_of(vendor: str | None) -> Column:
+    name = F.lit(vendor).cast("string")
+    own_gmv = F.when(F.col("vendor_source").eqNullSafe(name), F.col("gmv"))
+    return F.struct(name.alias("vendor_source"), F.avg(own_gmv).alias("figure"))

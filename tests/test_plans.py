@@ -13,9 +13,10 @@ from tallymill.catalog import QUERIES
 from tallymill.operators import joins, ranking
 from tallymill.operators.joins import broadcast_if_small, has_hot_key, join_lookup
 from tallymill.operators.ranking import with_position
-from tallymill.plans.market import archive, competitors
+from tallymill.plans.market import archive, competitors, vendors
 from tallymill.session import spark_settings
 from tallymill.sinks import KeyedTable
+from tallymill.sources.tables import read_table
 from tallymill.storage import materialize
 from tests.compare import assert_rows
 
@@ -58,7 +59,7 @@ def shuffled_rows(monkeypatch) -> list[float]:
         counts.extend(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(df))))
         return result
 
-    for module in (joins, ranking):
+    for module in (joins, ranking, vendors):
         monkeypatch.setattr(module, "materialize", counted)
     return counts
 
@@ -140,6 +141,20 @@ def test_hot_keys_are_found_even_if_null(spark, table):
     assert rows.where(has_hot_key(rows.limit(0), ["key"])).isEmpty()
 
 
+def test_vendors_figures_reach_their_cell_in_one_shuffle(spark, sample_dir):
+    with patch.object(vendors, "materialize", wraps=materialize) as kept:
+        vendors.disagreement(read_table(spark, sample_dir, "vendor_reports"))
+    (cells,) = kept.call_args_list[0].args
+    assert len(shuffles_of(cells.select("*"))) == 1
+
+
+def test_a_hot_cell_is_reduced_before_it_is_shuffled(table, shuffled_rows):
+    rows = [(vendor, WEEK, None, "Toys", "A", n + 1.0) for vendor in "ab" for n in range(2000)]
+    pairs = vendors.disagreement(table("vendor_reports", rows))
+    assert_rows(pairs, [("Toys", "a", "b", 1, 1.0, 0.0, 100.0)])
+    assert max(shuffled_rows) < 400
+
+
 def test_delivered_and_stored_reports_meet_after_one_shuffle_each(spark, table, warehouse):
     reports = table("vendor_reports", [("amber", WEEK, "2025-07-01", "Toys", "A", 5.0)])
     archive.upsert_restatements(reports, warehouse)

@@ -120,6 +120,22 @@ def test_vendors_are_compared_only_where_both_have_a_figure(report):
     )
 
 
+@pytest.mark.parametrize("lone_vendors", [0, 20])
+def test_vendor_pairs_with_repeated_empty_and_missing_values(report, lone_vendors):
+    rows = [sent(0, gmv=gmv, vendor="") for gmv in (5.0, 5.0, 15.0, math.nan, -1.0, None)]
+    rows += [sent(0, gmv=30.0, vendor=vendor) for vendor in ("amber", " amber", "Amber", None)]
+    rows += [sent(0, "", 1.0), sent(0, None, 1.0), sent(0, gmv=1.0, category=None)]
+    rows += [sent(0, str(n), 1.0, vendor=str(n)) for n in range(lone_vendors)]
+    assert_rows(
+        report("vendor_disagreement", vendor_reports=rows),
+        [
+            ("Toys", "", "Amber", 1, 3.0, 100.0, 100.0),
+            ("Toys", "", "amber", 1, 3.0, 100.0, 50.0),
+            ("Toys", "Amber", "amber", 1, 1.0, 0.0, 50.0),
+        ],
+    )
+
+
 def test_elasticity_is_the_slope_within_series_whatever_their_levels(report):
     def point(competitor, x, y, category="Toys"):
         return sent(0, competitor, math.exp(x + y), math.exp(x), category=category)
