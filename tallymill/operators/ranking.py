Sort only the ratios for the vendors' median

Symptom: vendor_disagreement still wrote and read 103 MB of shuffle for 13 MB of input.
Evidence: The median's range sort moved 24 MB, since each ratio took its week, competitor and gap along. Week and competitor only broke ties, and the mean gap needs no order.
Fix: Sort the ratios with their source partition as the tie-breaker, so a common ratio still spans tasks, and average the gaps straight from the cells. with_position takes a task count, so that the smaller shuffle is not merged into fewer, larger tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 375 -> 403 s, shuffle 1.48 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1488 -> 1246 s, shuffle 8.86 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.86 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 400 -> 392 s, shuffle 1.42 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -16,7 +16,12 @@ from tallymill.storage import materialize
 
 
 def with_position(
-    df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = (), *, peers: bool = False
+    df: DataFrame,
+    order: Sequence[ColumnOrName],
+    by: Sequence[str] = (),
+    *,
+    peers: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
@@ -26,11 +31,18 @@ def with_position(
     With ``peers``, a column of that name counts the group's rows that equal this one in all of
     ``order``, which cannot then use ``asc`` or ``desc``. The sort has put such rows side by side,
     so counting them takes no shuffle.
+
+    ``tasks`` fixes the number of slices. It is for rows that compress so well that adaptive
+    execution would give one task too many of them.
     """
     if not by:
         one_group = df.withColumn("_all", F.lit(0))
-        return with_position(one_group, order, ["_all"], peers=peers).drop("_all")
-    numbered = df.orderBy(*by, *order).withColumns(
+        return with_position(one_group, order, ["_all"], peers=peers, tasks=tasks).drop("_all")
+    if tasks is None:
+        in_order = df.orderBy(*by, *order)
+    else:
+        in_order = df.repartitionByRange(tasks, *by, *order).sortWithinPartitions(*by, *order)
+    numbered = in_order.withColumns(
         {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
     if peers:

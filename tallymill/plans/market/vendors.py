@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import percent
 from tallymill.operators.ranking import quantile, with_position
 from tallymill.plans.market.competitors import identified
+from tallymill.session import shuffle_partitions
 from tallymill.storage import materialize
 
 CELL = ("category", "week_ending", "competitor")
@@ -46,7 +47,7 @@ def disagreement(reports: DataFrame) -> DataFrame:
         cells.select("*", F.posexplode("vendors").alias("index", "first"))
         .withColumn("second", F.explode(later_vendors))
         .select(
-            *CELL,
+            "category",
             F.col("first.vendor_source").alias("vendor_a"),
             F.col("second.vendor_source").alias("vendor_b"),
             (b / a).alias("ratio"),
@@ -54,11 +55,16 @@ def disagreement(reports: DataFrame) -> DataFrame:
         )
     )
     pair = ["category", "vendor_a", "vendor_b"]
+    # Only the median needs a sort. Equal ratios may come in any order, so the partition that they
+    # come from is enough to spread them over tasks, and takes far less room than their cell.
+    ratios = compared.select(*pair, "ratio", F.spark_partition_id().alias("origin"))
+    tasks = shuffle_partitions(reports.sparkSession)
     pairs = (
-        with_position(compared, ["ratio", "week_ending", "competitor"], pair)
+        with_position(ratios, ["ratio", "origin"], pair, tasks=tasks)
+        .unionByName(compared.select(*pair, "gap_pct"), allowMissingColumns=True)
         .groupBy(*pair)
         .agg(
-            F.count("*").alias("shared_cells"),
+            F.count("position").alias("shared_cells"),
             quantile("ratio", 0.5).alias("median_ratio"),
             F.avg("gap_pct").alias("mean_gap_pct"),
         )

@@ -155,6 +155,20 @@ def test_a_hot_cell_is_reduced_before_it_is_shuffled(table, shuffled_rows):
     assert max(shuffled_rows) < 400
 
 
+def test_the_median_sorts_bare_ratios_and_spreads_equal_ones(spark, table):
+    cells = [(WEEK, None, "Toys", str(n)) for n in range(600)]
+    rows = [(vendor, *cell, gmv) for vendor, gmv in (("a", 1.0), ("b", 3.0)) for cell in cells]
+    with (
+        spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}),
+        patch.object(ranking, "materialize", wraps=materialize) as kept,
+    ):
+        pairs = vendors.disagreement(table("vendor_reports", rows))
+    assert_rows(pairs, [("Toys", "a", "b", 600, 3.0, 100.0, 100.0)])
+    (in_order,) = kept.call_args.args
+    assert not {"week_ending", "competitor", "gap_pct"} & set(in_order.columns)
+    assert in_order.select("_slice").distinct().count() > 3
+
+
 def test_delivered_and_stored_reports_meet_after_one_shuffle_each(spark, table, warehouse):
     reports = table("vendor_reports", [("amber", WEEK, "2025-07-01", "Toys", "A", 5.0)])
     archive.upsert_restatements(reports, warehouse)

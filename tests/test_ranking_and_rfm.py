@@ -53,6 +53,13 @@ def test_positions_ranks_and_quantiles_when_groups_and_ties_span_tasks(table):
     )
 
 
+def test_a_given_number_of_slices_is_not_merged(spark):
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        positioned = with_position(spark.range(300), [F.desc("id")], tasks=3)
+    assert positioned.select(F.spark_partition_id()).distinct().count() == 3
+    assert_rows(positioned, [(number, 300, 300 - number) for number in range(300)])
+
+
 def purchases(table, customers):
     rows = [
         (0, key, TODAY - timedelta(idle), float(spend) if number == 0 else None)
